@@ -1,15 +1,47 @@
-"""Comparing job results with their plain SQL statements."""
+"""Making small tables, interrupting jobs, and comparing results with expected rows or with plain SQL."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardline.sources import files
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Interrupted(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_before_marker(pattern: str) -> Iterator[None]:
+    """Interrupt a job at its worst moment: the data is written, but the marker with a matching path is not."""
+    touch = files.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if re.search(pattern, path):
+            raise Interrupted(path)
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "touch", touch_or_stop)
+        yield
+
+
+def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the rows. Going through Arrow spares every test the start of a Python worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+
+
 def sql_connection(root: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which every table under the root is a view."""
     connection = duckdb.connect()

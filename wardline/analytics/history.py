@@ -23,11 +23,10 @@ YEAR = 365
 def patient_overdose_history(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
     """One row per cohort patient: their visits, the most in any 365 days, and how soon after the first they died."""
     visits = CohortStages(Dataset.open(spark, source), study).visits
-    start, year_later = F.col(c.START), plus_days(F.col(c.START), YEAR)
+    start = F.col(c.START)
     timeline = Timeline(visits, [c.PATIENT], start, {"so_far": Measure(F.sum, F.lit(1), Span.BEFORE)})
-    readings = timeline.read(visits, start, year_later)
     # The busiest period can always be moved to begin with a visit, so only those periods are counted.
-    counted = readings.attach(readings.attach(visits, start), year_later, "_a_year_later")
+    counted = timeline.attach(visits, start, a_year_later=plus_days(start, YEAR))
     days_to_death = F.datediff(F.max(c.DEATHDATE), F.to_date(F.min(start)))
     return counted.groupBy(c.PATIENT).agg(
         F.count("*").alias("visits"),
@@ -43,9 +42,8 @@ def cohort_lookback_features(spark: SparkSession, source: Source, study: Study =
     """Each cohort visit's earlier encounters, overdoses, procedures and allergies. Nothing dated later is used."""
     dataset = Dataset.open(spark, source)
     visits = CohortStages(dataset, study).visits.select(*c.VISIT_KEY, c.START)
-    day = F.to_date(c.START)
-    readings = _procedures_and_allergies(visits, dataset).read(visits, day)
-    rows = readings.attach(with_earlier_encounters(visits, dataset, study), day)
+    rows = with_earlier_encounters(visits, dataset, study)
+    rows = _procedures_and_allergies(visits, dataset).attach(rows, F.to_date(c.START), probes=visits)
     return rows.fillna(0, ["procedures_365", "active_allergies"]).drop(c.START)
 
 
@@ -71,9 +69,9 @@ def post_discharge_care(
     drugs = drugs.withColumns(classes).drop(c.MED_DESCRIPTION)
     drugs = within_reach(drugs, (prescribed, prescribed), discharges, (first_day, last_day), [c.PATIENT])
     next_starts = {name: Measure(F.min, F.when(F.col(name), prescribed), Span.FROM) for name in classes}
-    prescriptions = Timeline(drugs, [c.PATIENT], prescribed, next_starts).read(discharges, first_day)
+    prescriptions = Timeline(drugs, [c.PATIENT], prescribed, next_starts)
 
-    return prescriptions.attach(follow_ups.attach(discharges, stop), first_day).select(
+    return prescriptions.attach(follow_ups.attach(discharges, stop), first_day, probes=discharges).select(
         *c.VISIT_KEY,
         F.when(F.col("next_visit") <= deadline, F.col("next_visit")).alias("first_followup_timestamp"),
         *(flag(F.col(name) <= last_day).alias(name) for name in classes),
@@ -104,7 +102,7 @@ def readmission_chains(spark: SparkSession, source: Source, study: Study = OVERD
 
 def with_earlier_encounters(visits: DataFrame, dataset: Dataset, study: Study) -> DataFrame:
     """Add the encounters and emergencies of the past 365 days, all earlier overdoses, and the days since the last."""
-    start, year_ago = F.col(c.START), plus_days(F.col(c.START), -YEAR)
+    start = F.col(c.START)
     encounters = dataset.encounters(*c.VISIT_KEY, c.START, c.ENCOUNTER_CLASS, c.REASON).select(
         *c.VISIT_KEY,
         c.START,
@@ -120,8 +118,8 @@ def with_earlier_encounters(visits: DataFrame, dataset: Dataset, study: Study) -
         "overdoses": Measure(F.sum, F.col("overdose"), Span.BEFORE),
         "last_overdose": Measure(F.max, F.when(is_overdose, F.to_date(start)), Span.BEFORE),
     }
-    readings = Timeline(earlier, [c.PATIENT], start, measures).read(visits, start, year_ago)
-    return readings.attach(readings.attach(visits, start), year_ago, "_a_year_ago").select(
+    timeline = Timeline(earlier, [c.PATIENT], start, measures)
+    return timeline.attach(visits, start, a_year_ago=plus_days(start, -YEAR)).select(
         *visits.columns,
         (F.zeroifnull("encounters") - F.zeroifnull("encounters_a_year_ago")).alias("encounters_365"),
         (F.zeroifnull("emergencies") - F.zeroifnull("emergencies_a_year_ago")).alias("emergency_365"),

@@ -90,9 +90,9 @@ def readmission_pool_comparison(spark: SparkSession, source: Source, study: Stud
         measures[f"{pool}_next"] = Measure(F.min, F.when(member, start), Span.AFTER)
         counts.append((F.zeroifnull(f"{pool}_later") - F.zeroifnull(f"{pool}_later_at_close")).alias(f"{pool}_count"))
         firsts.append(F.when(F.col(f"{pool}_next") <= closes, F.col(f"{pool}_next")).alias(f"{pool}_first_timestamp"))
-    readings = Timeline(stages.pool, [c.PATIENT], start, measures).read(stages.visits, opens, closes)
     return (
-        readings.attach(readings.attach(stages.visits, opens), closes, "_at_close")
+        Timeline(stages.pool, [c.PATIENT], start, measures)
+        .attach(stages.visits, opens, at_close=closes)
         .select(*c.VISIT_KEY, *counts, *firsts)
         .where(F.col("capped_count") < F.col("full_count"))
         .withColumn("flag_lost", F.col("capped_count") == 0)

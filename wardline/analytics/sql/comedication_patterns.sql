@@ -2,7 +2,7 @@
 -- Frequent sets are grown one code at a time, each carrying the list of its patients.
 WITH RECURSIVE holders AS (
     SELECT t.code, list(DISTINCT t.patient_id) AS who
-    FROM taken_at_visit t SEMI JOIN first_visits USING (encounter_id) GROUP BY ALL
+    FROM taken_at_visit t SEMI JOIN first_visits USING (encounter_id) WHERE t.code IS NOT NULL GROUP BY ALL
 ), baskets AS (
     SELECT count(*) AS n, greatest(2, ceil(count(*) / 500)) AS needed FROM first_visits
 ), frequent AS (

@@ -1,8 +1,7 @@
 """Small building blocks for flags, labels and keyword matching."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +19,12 @@ def flag(condition: Column) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """OR of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _fold(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """AND of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _fold(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def present(*names: str) -> Column:
@@ -38,17 +37,29 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def once(*values: Column) -> Column:
+    """Select named values so that each is computed once per row.
+
+    Spark pushes a filter through a plain projection by repeating the expressions that it reads, which is wasteful when
+    those parse text. It does not push one through a generator.
+    """
+    return F.inline(F.array(F.struct(*values)))
+
+
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition holds, in the order given."""
-    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
-    return F.array_compact(labels.cast("array<string>"))
+    # Removing a placeholder compiles to Java, whereas `array_compact` would have all conditions interpreted.
+    labels = F.array(*(F.when(condition, label).otherwise("\0") for label, condition in conditions.items()))
+    return F.array_remove(labels.cast("array<string>"), "\0")
 
 
 def mentions_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether the text contains one of the keywords, ignoring case. No character of a keyword is a wildcard."""
-    alternatives = "|".join(_literal_pattern(keyword.lower()) for keyword in keywords)
-    return F.lower(text).rlike(alternatives) if alternatives else F.lit(False)
+    lowered = F.lower(text)
+    return any_of(lowered.contains(keyword.lower()) for keyword in keywords)
 
 
-def _literal_pattern(text: str) -> str:
-    return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
+def _fold(combine: Callable[[Column, Column], Column], parts: list[Column]) -> Column:
+    """Combine as a balanced tree. Spark's analyzer runs out of stack on a chain of some hundred operands."""
+    middle = len(parts) // 2
+    return combine(_fold(combine, parts[:middle]), _fold(combine, parts[middle:])) if middle else parts[0]

@@ -19,7 +19,7 @@ _DATE_FORM = rf"\A{_DAY}\z"
 _TIMESTAMP_FORM = rf"\A{_DAY}(?:T\d\d:\d\d(?::\d\d)?Z| \d\d:\d\d:\d\d)\z"
 _INTEGER_FORM = r"\A-?\d{1,12}\z"
 _NUMBER_FORM = r"\A-?\d{1,12}(?:\.\d{1,2})?\z"
-_LONGEST_FORM = len("2020-01-10T08:00:00Z")
+_LENGTHS = {"integer": (1, 13), "number": (1, 16), "date": (10, 10), "timestamp": (17, 20)}
 
 MONEY = "decimal(18,2)"
 
@@ -66,7 +66,8 @@ PARSERS: dict[str, Callable[[Column], Column]] = {
 
 def narrowest_type(text: Column, among: Sequence[str] = ("integer", "number", "date", "timestamp")) -> Column:
     """The first of the named types whose form a non-null text has, or else ``text``."""
-    found = F.when(F.octet_length(text) > _LONGEST_FORM, "text")
+    # Every form starts with a minus or a digit. That test and the length spare most values every pattern match.
+    found = F.when(~text.between("-", ":"), "text")
     for name in among:
-        found = found.when(PARSERS[name](text).isNotNull(), name)
+        found = found.when(F.octet_length(text).between(*_LENGTHS[name]) & PARSERS[name](text).isNotNull(), name)
     return found.otherwise("text")

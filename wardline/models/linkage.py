@@ -4,6 +4,10 @@ Two records can agree on each field to some level, for instance on the initial o
 asks for a least level in every field. Records with papers teach how often the pairs that a rule finds are really one
 person, and the rules that prove reliable then link all records.
 
+Papers can confirm a match but not refute one, since a person may show different papers each time. So the share of a
+rule's pairs that they confirm is divided by the share that they confirm of the pairs that agree on everything (Elkan
+and Noto, "Learning classifiers from only positive and unlabeled data", 2008).
+
 No pair is ever formed. The records that meet a rule together share its key, so their pairs are counted from the size
 of the group and linked through its smallest id. The outcome is the same as if every pair had been compared.
 """
@@ -35,17 +39,19 @@ RULES: list[Rule] = sorted(
     key=lambda rule: -sum(rule),
 )
 
+# Papers are taken to confirm at least this share of the true matches, however few they confirm of the clearest ones.
+MIN_PAPER_COVERAGE = 0.5
+
 
 class Pairs(NamedTuple):
-    """A number of pairs of records with papers, and how many of them are one person."""
+    """A number of pairs of records with papers, and how many of them the papers show to be one person."""
 
     total: int = 0
-    same_person: int = 0
+    confirmed: int = 0
 
-    @property
-    def precision(self) -> float:
-        """The share of true matches, with one false match added so that a few lucky pairs prove nothing."""
-        return self.same_person / (self.total + 1)
+    def precision(self, paper_coverage: float = 1.0) -> float:
+        """The estimated share of true matches. One false match is added, so that a few lucky pairs prove nothing."""
+        return min(1.0, self.confirmed / (self.total + 1) / paper_coverage)
 
 
 def fuzzy_patient_linkage(
@@ -54,18 +60,18 @@ def fuzzy_patient_linkage(
     """Give each registration its person by papers and similarity together.
 
     ``paper_person_id`` is its person by papers alone. ``match_rule`` is the strictest learned rule by which it matches
-    another record, and ``match_precision`` how often that rule was right; both are null if it matches none. The table
+    another record, and ``match_precision`` that rule's estimated precision; both are null if it matches none. The table
     ``linkage_rules`` records the evidence for all rules.
     """
     dataset = Dataset.open(spark, source)
     by_papers = linked_by_papers(dataset)
     records = stage(_comparable_records(dataset, by_papers))
     evidence = count_pairs(records.where("has_papers"))
-    accepted = choose_rules(evidence, min_precision)
+    accepted, coverage = choose_rules(evidence, min_precision), paper_coverage(evidence)
 
     schema = "rule int, match_rule string, pairs double, match_precision double, accepted boolean"
     report = [
-        (number, "+".join(_strictest_levels(rule)), float(pairs.total), pairs.precision, rule in accepted)
+        (number, "+".join(_strictest_levels(rule)), float(pairs.total), pairs.precision(coverage), rule in accepted)
         for number, (rule, pairs) in enumerate(evidence.items())
     ]
     rules = save(inline_table(spark, report, schema), output_folder(spark, output), "linkage_rules")
@@ -90,13 +96,18 @@ def count_pairs(records: DataFrame) -> dict[Rule, Pairs]:
 
     persons = _keys(records, RULES).groupBy("rule", "key", F.xxhash64("paper_person_id")).count()
     groups = persons.groupBy("rule", "key").agg(
-        pairs_among(F.sum("count")).alias("total"), F.sum(pairs_among(F.col("count"))).alias("same_person")
+        pairs_among(F.sum("count")).alias("total"), F.sum(pairs_among(F.col("count"))).alias("confirmed")
     )
-    totals = groups.groupBy("rule").agg(F.sum("total"), F.sum("same_person")).collect()
-    counted = {RULES[number]: Pairs(int(total), int(same_person)) for number, total, same_person in totals}
+    totals = groups.groupBy("rule").agg(F.sum("total"), F.sum("confirmed")).collect()
+    counted = {RULES[number]: Pairs(int(total), int(confirmed)) for number, total, confirmed in totals}
     return {rule: counted.get(rule, Pairs()) for rule in RULES}
 
 
+def paper_coverage(evidence: Mapping[Rule, Pairs]) -> float:
+    """The share of true matches that papers confirm, judged by the strictest rule."""
+    return max(MIN_PAPER_COVERAGE, evidence[RULES[0]].precision())
+
+
 def choose_rules(evidence: Mapping[Rule, Pairs], min_precision: float) -> list[Rule]:
     """Accept rules from strict to loose while the pairs that each *adds* are precise enough.
 
@@ -108,9 +119,9 @@ def choose_rules(evidence: Mapping[Rule, Pairs], min_precision: float) -> list[R
     for rule in RULES:
         stricter = [other for other in exact if all(mine <= theirs for mine, theirs in zip(rule, other))]
         covered = _added_up([exact[other] for other in stricter])
-        exact[rule] = Pairs(evidence[rule].total - covered.total, evidence[rule].same_person - covered.same_person)
+        exact[rule] = Pairs(evidence[rule].total - covered.total, evidence[rule].confirmed - covered.confirmed)
         new = {rule, *stricter} - accepted
-        if _added_up([exact[other] for other in new]).precision >= min_precision:
+        if _added_up([exact[other] for other in new]).precision(paper_coverage(evidence)) >= min_precision:
             accepted |= new
     return [rule for rule in RULES if rule in accepted]
 

@@ -50,7 +50,9 @@ def overdose_patient_segments(
     points = points.withColumn("features", array_to_vector(F.array(*scaling.columns().values())))
 
     def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-2, predictionCol="segment").fit(points)
+        # MLlib's block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-2, solver="row", predictionCol="segment")
+        return k_means.fit(points)
 
     model = min(map_in_parallel(spark, fit, range(attempts)), key=lambda fitted: fitted.summary.trainingCost)
     centres = [(segment, *centre.tolist()) for segment, centre in enumerate(model.clusterCenters())]

@@ -33,7 +33,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
 
     A slot with n times the mean load gets n lanes. Its facts are dealt out over them, and its lookup rows are copied
     to each. So a lane holds about 1/``SLOTS`` of the facts, ordinary keys are not copied at all, and the lookup grows
-    by at most its own size. The lane depends only on the row, so a task that is run again sends it the same way.
+    by at most its own size.
+
+    A lane is a hash of the row and of its input partition. That spreads even exact copies, and unlike a random salt
+    it sends each row the same way when a lost task is run again.
     """
     if how in ("inner", "left_semi"):
         facts = facts.where(present(*keys))
@@ -44,7 +47,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
         return rows.join(hot_slots, slot == F.col("_slot"), "left").select(*rows.columns, lane.alias("_lane"))
 
-    dealt = with_lane(facts, F.pmod(F.xxhash64(*facts.columns), lanes))
+    dealt = with_lane(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), lanes))
     copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType
 
 from wardline.functions.logic import present
 from wardline.operators.joins import stack
+from wardline.sources.scratch import stage
 
 _MOMENT, _DAY, _PROBED = "_moment", "_day", "_probed"
 
@@ -43,21 +44,6 @@ class Measure:
     span: Span
 
 
-@dataclass(frozen=True)
-class Readings:
-    """The measures of a timeline, with one row per key and probed moment."""
-
-    table: DataFrame
-    keys: Sequence[str]
-
-    def attach(self, rows: DataFrame, moment: Column, suffix: str = "") -> DataFrame:
-        """Add the measures at a moment that was probed, under their names plus ``suffix``. No row is lost."""
-        on = [*self.keys, _MOMENT]
-        names = {name: name + suffix for name in self.table.columns if name not in on}
-        joined = rows.withColumn(_MOMENT, moment).join(self.table.withColumnsRenamed(names), on, "left")
-        return joined.select(*rows.columns, *names.values())
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Events per key in time order, and the named measures to take of them.
@@ -70,12 +56,29 @@ class Timeline:
     moment: Column
     measures: Mapping[str, Measure]
 
-    def attach(self, rows: DataFrame, moment: Column) -> DataFrame:
-        """Add the measures at one moment of each row. ``rows`` is read twice, so stage it if it is costly."""
-        return self.read(rows, moment).attach(rows, moment)
-
-    def read(self, probes: DataFrame, *moments: Column) -> Readings:
-        """Take the measures at the given moments of every probe row."""
+    def attach(self, rows: DataFrame, at: Column, probes: DataFrame | None = None, **also_at: Column) -> DataFrame:
+        """Add the measures to every row; they are null where its key or moment is.
+
+        Args:
+            rows: A table with the key columns.
+            at: The moment of each row. Its measures get their plain names.
+            probes: Where to read the moments from, by default ``rows``. To compute costly rows only once, pass the
+                same rows as they were before the costly columns were added.
+            also_at: Further moments. With ``later=...``, the measure ``visits`` is also added as ``visits_later``.
+        """
+        moments = {"": at, **{f"_{name}": moment for name, moment in also_at.items()}}
+        readings = self._read(rows if probes is None else probes, list(moments.values()))
+        if also_at:
+            readings = stage(readings)
+        for suffix, moment in moments.items():
+            names = {name: name + suffix for name in self.measures}
+            keyed = rows.withColumn(_MOMENT, moment)
+            joined = keyed.join(readings.withColumnsRenamed(names), [*self.keys, _MOMENT], "left")
+            rows = joined.select(*rows.columns, *names.values())
+        return rows
+
+    def _read(self, probes: DataFrame, moments: Sequence[Column]) -> DataFrame:
+        """The measures, with one row per key and probed moment."""
         values = [measure.value.alias(name) for name, measure in self.measures.items()]
         events = self.events.select(*self.keys, self.moment.alias(_MOMENT), *values)
         asked = probes.select(*self.keys, F.explode(F.array(*moments)).alias(_MOMENT), F.lit(True).alias(_PROBED))
@@ -87,7 +90,7 @@ class Timeline:
             points = points.withColumn(_DAY, F.to_date(_MOMENT))
             points = stack([points, self._seeds(points)])
         running = points.withColumns({name: _running(name, m, group, _MOMENT) for name, m in self.measures.items()})
-        return Readings(running.where(_PROBED).select(*self.keys, _MOMENT, *self.measures), self.keys)
+        return running.where(_PROBED).select(*self.keys, _MOMENT, *self.measures)
 
     def _combine(self, rows: DataFrame, by: str) -> DataFrame:
         combined = [measure.combine(name).alias(name) for name, measure in self.measures.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.functions.csv_text import has_open_quote, split_fields, unquote
-from wardline.functions.logic import sum_or_zero
+from wardline.functions.logic import once, sum_or_zero
 from wardline.functions.parsing import NULL_TEXT, clean_text, parse_date, parse_integer, parse_number
 from wardline.operators.joins import lookup_join, stack
 from wardline.parallel import map_in_parallel
@@ -34,8 +34,6 @@ LOADED_COLUMNS = {
     "dispenses": ("DISPENSES", parse_integer),
 }
 
-_LINE_END = r"\r?\n"
-
 
 def medication_files_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the pharmacy files into one typed table, and quarantine bad files and records with their reason."""
@@ -45,15 +43,14 @@ def medication_files_ingest(spark: SparkSession, source: Source, output: str | N
     unusable_files = files.where(F.size(absent) > 0).select(
         "file_id",
         F.lit(1).cast("bigint").alias("line_no"),
-        F.when(F.size("header") == 0, "no text")
+        F.when(F.size("header") == 0, "no header")
         .otherwise(F.concat(F.lit("header lacks "), F.array_join(absent, ",")))
         .alias("reason"),
         F.col("csv_text").alias("text"),
     )
     broken_records = records.where(F.col("reason").isNotNull()).select(*unusable_files.columns)
-    values = (parse(_field(header)).alias(name) for name, (header, parse) in LOADED_COLUMNS.items())
     tables = {
-        "pharmacy_medications": records.where(F.col("reason").isNull()).select("file_id", "line_no", *values),
+        "pharmacy_medications": _typed(records.where(F.col("reason").isNull())),
         "pharmacy_quarantine": stack([unusable_files, broken_records]),
     }
     folder = output_folder(spark, output)
@@ -93,15 +90,16 @@ def medication_files_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``: the upper-cased column names of each file, with aliases resolved; empty without text."""
+    """Add ``header``: the upper-cased column names of each file, with aliases resolved; empty if it has none."""
     aliases = F.map_from_arrays(F.lit(list(HEADER_ALIASES)), F.lit(list(HEADER_ALIASES.values())))
 
     def standard_name(field: Column) -> Column:
         name = F.upper(unquote(field))
         return F.coalesce(F.try_element_at(aliases, name), name)
 
-    names = F.transform(split_fields(F.split("csv_text", _LINE_END, 2)[0]), standard_name)
-    return files.withColumn("header", F.when(F.col("csv_text") != "", names).otherwise(F.array()))
+    first_line = F.regexp_replace(F.substring_index("csv_text", "\n", 1), r"\r\z", "")
+    names = F.transform(split_fields(first_line), standard_name)
+    return files.select("*", once(F.when(first_line != "", names).otherwise(F.array()).alias("header")))
 
 
 def _absent(headers: list[str]) -> Column:
@@ -110,9 +108,9 @@ def _absent(headers: list[str]) -> Column:
 
 def _records(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, with its fields and the ``reason`` it is broken, if it is."""
-    lines = files.select("file_id", "header", F.posexplode(F.split("csv_text", _LINE_END)).alias("index", "text"))
-    records = lines.where((F.col("index") > 0) & (F.col("text") != "")).withColumns(
-        {"line_no": F.col("index").cast("bigint") + 1, "fields": split_fields(F.col("text"))}
+    lines = files.select("file_id", "header", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "text"))
+    records = lines.where((F.col("index") > 0) & (F.col("text") != "")).select(
+        "*", (F.col("index").cast("bigint") + 1).alias("line_no"), once(split_fields(F.col("text")).alias("fields"))
     )
     reason = F.when(has_open_quote(F.col("text")), "unclosed quote").when(
         F.size("fields") != F.size("header"), "wrong number of fields"
@@ -120,6 +118,14 @@ def _records(files: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason)
 
 
-def _field(header: str) -> Column:
-    """A record's value under the first header of that name; null if its file has none."""
-    return unquote(F.get("fields", F.array_position("header", header).cast("int") - 1))
+def _typed(records: DataFrame) -> DataFrame:
+    """The loaded columns, each from the first field under its header; null where the file has no such header."""
+    fields = (
+        F.get("fields", F.array_position("header", header).cast("int") - 1).alias(name)
+        for name, (header, _) in LOADED_COLUMNS.items()
+    )
+    return (
+        records.select("file_id", "line_no", *fields)
+        .withColumns({name: unquote(F.col(name)) for name in LOADED_COLUMNS})
+        .withColumns({name: parse(F.col(name)) for name, (_, parse) in LOADED_COLUMNS.items()})
+    )

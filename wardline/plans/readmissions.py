@@ -32,18 +32,15 @@ def with_first_readmission(
 ) -> DataFrame:
     """Add the earliest start among the pool visits with the same ``keys`` within ``days`` of each visit's stop.
 
-    With ``exclude_self``, the visits must be part of the pool. If ``visits`` is costly to compute, pass the same
-    visits without their costly columns as ``probes``, and it will be computed only once.
+    With ``exclude_self``, the visits must be part of the pool. For ``probes``, see ``Timeline.attach``.
     """
-    probes = visits if probes is None else probes
     start, stop, following = F.col(c.START), F.col(c.STOP), F.col("following")
     measures = {"following": Measure(F.min, start, Span.AFTER)}
     if exclude_self is False:
-        found = Timeline(pool, keys, start, measures).read(probes, stop).attach(visits, stop)
+        found = Timeline(pool, keys, start, measures).attach(visits, stop, probes)
     else:
         measures["starting"] = Measure(F.sum, F.lit(1), Span.AT)
-        readings = Timeline(pool, keys, start, measures).read(probes, stop, start)
-        found = readings.attach(readings.attach(visits, stop), start, "_at_start")
+        found = Timeline(pool, keys, start, measures).attach(visits, stop, probes, at_start=start)
         finds_only_itself = (following == start) & (F.col("starting_at_start") == 1)
         following = F.when(F.lit(exclude_self) & finds_only_itself, F.col("following_at_start")).otherwise(following)
     return found.select(*visits.columns, F.when(following <= plus_days(stop, days), following).alias(c.READMITTED_AT))
@@ -70,10 +67,9 @@ def with_candidates(visits: DataFrame, pool: DataFrame, days: int) -> DataFrame:
         "next": Measure(F.min, candidate, Span.AFTER),
         "latest": Measure(F.max, candidate, Span.UP_TO),
     }
-    opens, closes = F.col(c.STOP), plus_days(F.col(c.STOP), days)
-    readings = Timeline(pool, [c.PATIENT], F.col(c.START), measures).read(visits, opens, closes)
+    timeline = Timeline(pool, [c.PATIENT], F.col(c.START), measures)
     count = F.zeroifnull("so_far_at_close") - F.zeroifnull("so_far")
-    return readings.attach(readings.attach(visits, opens), closes, "_at_close").select(
+    return timeline.attach(visits, F.col(c.STOP), at_close=plus_days(F.col(c.STOP), days)).select(
         *visits.columns,
         count.alias("candidate_count"),
         F.when(count > 0, F.col("next")).alias("first"),

@@ -76,6 +76,10 @@ class Dataset:
             raise SchemaError(f"The dataset has no table {name}.")
         return found
 
+    def replacing(self, **tables: DataFrame) -> Dataset:
+        """The same dataset with other tables under the given names."""
+        return Dataset(lambda name: tables[name] if name in tables else self.find(name))
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """Those of the five raw tables that were delivered, by name."""
         found = {name: table for name in RAW_TABLES if (table := self.find(name)) is not None}

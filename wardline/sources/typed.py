@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.errors import SchemaError
+from wardline.functions.logic import once
 from wardline.functions.parsing import PARSERS
 from wardline.sources.dictionary import ALLERGIES, ENCOUNTERS, MEDICATIONS, PATIENTS, PROCEDURES, STANDARD_DICTIONARY
 
@@ -71,8 +72,7 @@ def typed(raw: DataFrame, table: str, names: Sequence[str] = (), keep: Sequence[
     texts = [name for name in names if _TYPES[table][raw_name(table, name)] == "text"]
     values = [typed_column(table, name) for name in texts]
     if parsed := [typed_column(table, name) for name in names if name not in texts]:
-        # Behind a generator each value is parsed once. In a plain projection every later filter would parse it again.
-        values.append(F.inline(F.array(F.struct(*parsed))))
+        values.append(once(*parsed))
     return raw.select(*values, *keep).select(*names, *keep)
 
 

@@ -8,14 +8,14 @@ recorded the batch as done, Spark repeats it with the same id and rows, and what
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardline.operators.changes import IS_DELETED, UPDATE_ID
+from wardline.session import session_settings
 from wardline.sources.dictionary import STANDARD_DICTIONARY
 from wardline.sources.scratch import scratch_folder, scratch_scope
 from wardline.sources.stored import StoredTable
@@ -98,7 +98,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _settings(self.spark, STATE_SETTINGS | partitions):
+        # A query copies the session's settings when it starts, so they need to hold only for that moment.
+        with session_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
@@ -112,19 +113,3 @@ class StreamJob(ABC):
             path = f"{scratch_folder(self.spark)}/batch"
             batch.write.parquet(path)
             self.store(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -152,7 +152,6 @@ def _with_evidence(result: DataFrame, dataset: Dataset, study: Study, codes: Seq
     if "opioid_false_pos" in codes:
         opioids = dataset.medications(*PRESCRIPTION).where(is_exposure(study))
         covered = {"opioid_until": Measure(F.max, last_active_day(), Span.BEFORE)}
-        day = medication_day(study)
         flagged = result.where(F.col(c.OPIOID_FLAG) == 1)
-        rows = Timeline(opioids, [c.PATIENT], F.col(c.MED_START), covered).read(flagged, day).attach(rows, day)
+        rows = Timeline(opioids, [c.PATIENT], F.col(c.MED_START), covered).attach(rows, medication_day(study), flagged)
     return rows

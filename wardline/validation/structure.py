@@ -12,7 +12,6 @@ from wardline.functions.parsing import resembles_null_text
 from wardline.operators.joins import stack
 from wardline.plans.cohort import CohortStages, overdose_cohort
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.inline import inline_table
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation.verdicts import verdict
 
@@ -22,9 +21,9 @@ DUPLICATE_KEY = "Duplicate key"
 
 
 def check_schema(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
-    """Whether the cohort has each of the eleven result columns."""
+    """Whether each of the eleven result columns can be read from the cohort, and how many values it has."""
     report = schema_report(overdose_cohort(spark, source, study))
-    return report.select("column_name", verdict(F.col("found_type").isNull()))
+    return report.select("column_name", "value_count", verdict(F.col("found_type").isNull()))
 
 
 def check_column_types(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
@@ -40,10 +39,18 @@ def check_sentinel_leaks(spark: SparkSession, source: Source, study: Study = OVE
 
 
 def schema_report(table: DataFrame, expected: Mapping[str, str] = c.RESULT_TYPES) -> DataFrame:
-    """One row per expected column with its expected type and the type found, which is null if it is absent."""
+    """One row per expected column and type, with the type found and its number of values; both null if it is absent."""
     found = dict(table.dtypes)
-    rows = [(name, type_name, found.get(name)) for name, type_name in expected.items()]
-    return inline_table(table.sparkSession, rows, "column_name string, expected_type string, found_type string")
+    lines = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(type_name).alias("expected_type"),
+            F.lit(found.get(name)).cast("string").alias("found_type"),
+            (F.count(name) if name in found else F.lit(None).cast("bigint")).alias("value_count"),
+        )
+        for name, type_name in expected.items()
+    )
+    return table.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def require_result_types(result: DataFrame) -> None:

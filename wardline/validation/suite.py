@@ -10,9 +10,10 @@ from wardline.functions.logic import sum_or_zero
 from wardline.operators.joins import stack
 from wardline.plans.cohort import CohortStages
 from wardline.sources.dataset import Dataset, Source
+from wardline.sources.dictionary import ENCOUNTERS
 from wardline.sources.inline import inline_table
 from wardline.sources.scratch import output_folder, save, stage
-from wardline.sources.typed import require_columns
+from wardline.sources.typed import raw_name, require_columns
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation import metrics, reconcile
 from wardline.validation.structure import grain_violations, study_leaks
@@ -42,11 +43,16 @@ class Outcome:
 
 
 def validation_report(
-    spark: SparkSession, source: Source, output: str | None = None, study: Study = OVERDOSE_STUDY
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    study: Study = OVERDOSE_STUDY,
+    result_path: str | None = None,
 ) -> DataFrame:
-    """Build the cohort, run all ten checks on it and return their verdicts."""
+    """Run all ten checks on the cohort, or on the Parquet table at ``result_path``, and return their verdicts."""
     stages = CohortStages(Dataset.open(spark, source), study)
-    return validate(stage(stages.result), stages, output_folder(spark, output)).verdicts
+    result = spark.read.parquet(result_path) if result_path else stage(stages.result)
+    return validate(result, stages, output_folder(spark, output)).verdicts
 
 
 def validate(result: DataFrame, stages: CohortStages, output: str) -> Outcome:
@@ -71,6 +77,7 @@ def validate(result: DataFrame, stages: CohortStages, output: str) -> Outcome:
 def _checks(result: DataFrame, stages: CohortStages) -> dict[str, DataFrame]:
     dataset, study = stages.dataset, stages.study
     expected = stage(reconcile.expected_keys(dataset, study))
+    evidence = _narrowed_to(result, dataset)
     counts = reconcile.count_difference(result, stages.visits)
     return {
         "recon_expected": reconcile.missing_rows(result, expected),
@@ -79,12 +86,19 @@ def _checks(result: DataFrame, stages: CohortStages) -> dict[str, DataFrame]:
         "recon_fanout": reconcile.fanout(result, stages).where(F.col("failure_reason") != reconcile.NO_FANOUT),
         "recon_no_na": study_leaks(result, dataset).withColumn("weight", F.col("na_row_count")),
         "grain": grain_violations(result, c.VISIT_KEY),
-        "cohort_criteria": reconcile.criteria_violations(result, dataset, study),
-        metrics.METRIC_CHECK: metrics.feature_violations(result, dataset, study, metrics.METRIC_CODES),
-        metrics.RANGE_CHECK: metrics.feature_violations(result, dataset, study, metrics.RANGE_CODES),
+        "cohort_criteria": reconcile.criteria_violations(result, evidence, study),
+        metrics.METRIC_CHECK: metrics.feature_violations(result, evidence, study, metrics.METRIC_CODES),
+        metrics.RANGE_CHECK: metrics.feature_violations(result, evidence, study, metrics.RANGE_CODES),
     }
 
 
+def _narrowed_to(result: DataFrame, dataset: Dataset) -> Dataset:
+    """The dataset with only the result's encounters, so that the largest source is joined once and not per check."""
+    texts = dataset.table(ENCOUNTERS).select(*(raw_name(ENCOUNTERS, n) for n in (c.ENCOUNTER, c.START, c.STOP, c.REASON)))
+    is_named = F.col(raw_name(ENCOUNTERS, c.ENCOUNTER)) == F.col(c.ENCOUNTER)
+    return dataset.replacing(raw_encounters=stage(texts.join(result.select(c.ENCOUNTER), is_named, "left_semi")))
+
+
 def _as_findings(check_name: str, rows: DataFrame) -> DataFrame:
     """A check's rows in the shape that all checks share. A row is one violation unless it has a ``weight``."""
     weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
