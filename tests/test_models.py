@@ -237,7 +237,33 @@ def test_linkage_finds_persons_whose_papers_are_hidden(spark, sample):
 
     true_pairs, found_pairs = held_out_pairs(truth.person_id), held_out_pairs(found.person_id)
     assert len(found) == len(truth) and not held_out_pairs(found.paper_person_id)
-    assert len(true_pairs & found_pairs) >= 0.95 * max(len(true_pairs), len(found_pairs)) > 100
+    assert len(true_pairs & found_pairs) >= 0.95 * len(true_pairs) > 100
+
+
+def test_linkage_keeps_twins_and_namesakes_apart(spark, deliver):
+    """Papers cannot refute a match, so precision is tested on made-up people whose identity is known."""
+    dice = random.Random(9)
+
+    def word():
+        return "".join(dice.choices("bdfgklmnprstaeiou", k=7)).title()
+
+    def someone():
+        born = date(1960, 1, 1) + timedelta(days=dice.randrange(15_000))
+        return {"birthdate": str(born), **{name: word() for name in ("first_name", "last_name", "birthplace", "city")}}
+
+    people = [someone() for _ in range(400)]
+    twins = [person | {"first_name": f"Z{word()}"} for person in people[:100]]
+    namesakes = [person | {"birthdate": someone()["birthdate"]} for person in people[100:200]]
+    unknown = [{"birthdate": "NA", "first_name": "Unidentified", "last_name": "Person"}] * 200
+    records = []
+    for number, person in enumerate(people + twins + namesakes + unknown):
+        ssn = f"999-00-{number:04d}" if dice.random() < 0.7 else "000-00-0000"
+        versions = [{}, {"first_name": person["first_name"][:4]}, {"last_name": person["last_name"].upper(), "city": None}]
+        for copy, changes in enumerate(versions[: dice.randint(1, 3) if person in people else 1]):
+            records.append({"id": f"{number}/{copy}", "ssn": ssn, **person, **changes})
+
+    found = fuzzy_patient_linkage(spark, deliver(raw_patients=records)).select("patient_id", "person_id").collect()
+    assert_same_rows(found, [(record["id"], record["id"].partition("/")[0] + "/0") for record in records])
 
 
 def test_a_loose_rule_is_judged_by_the_pairs_that_it_adds():
