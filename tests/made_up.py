@@ -139,14 +139,16 @@ class _Mess(random.Random):
 
     def tables(self) -> dict[str, list[Record]]:
         medications = [self.medication() for _ in range(350)]
+        procedures = [self.medication() | {"procedure_date": self.day()} for _ in range(250)]
+        corrected_people = [*self.people[1:], "stranger"]
         late_visits = [*self.visits[:60], "late-1", "late-2", "late-3"]
         return {
             "raw_patients": [patient("p00", "1982-03-01"), *map(self.patient, self.people[1:])],
             "raw_encounters": self.with_repeats([self.encounter(name) for name in [*self.visits, 'e,"quoted"']]),
             "raw_medications": self.with_repeats(medications + [self.varied(row) for row in medications[:40]]),
             "raw_allergies": self.with_repeats([self.medication() for _ in range(120)]),
-            "raw_procedures": self.with_repeats([{**self.medication(), "procedure_date": self.day()} for _ in range(250)]),
-            "patient_updates": self.updates([self.patient(self.choice([*self.people[1:], "stranger"])) for _ in range(25)]),
+            "raw_procedures": self.with_repeats(procedures),
+            "patient_updates": self.updates([self.patient(self.choice(corrected_people)) for _ in range(25)]),
             "encounter_updates": self.updates([self.encounter(self.choice(late_visits)) for _ in range(110)]),
             "medication_updates": self.updates([self.varied(self.choice(medications[:90])) for _ in range(110)]),
             "medication_files": self.pharmacy_files(),
@@ -168,8 +170,8 @@ class _Mess(random.Random):
             ],
         }
 
-    def spoiled(self, value: str, *malformed: str) -> str | None:
-        return value if self.random() > 0.06 else self.choice([None, "", "NA", "NA", " NA", "na", "N/A", *malformed])
+    def spoiled(self, value: str, *oddities: str) -> str | None:
+        return value if self.random() > 0.06 else self.choice([None, "", "NA", "NA", " NA", "na", "N/A", *oddities])
 
     def with_repeats(self, rows: list[Record]) -> list[Record]:
         rows = rows + self.choices(rows, k=len(rows) // 8)
@@ -180,12 +182,14 @@ class _Mess(random.Random):
 
     def day(self) -> str | None:
         day = self.moment() + timedelta(days=self.choice([-1, 0, 0, 1]))
-        return self.spoiled(f"{day:%Y-%m-%d}", "2017", "2017-02-30", "2017-06-11 approx", "2017-06-11\n")
+        malformed = ["2017", "2017-02-30", "2017-06-11 approx", "2017-06-11\n"]
+        return self.spoiled(f"{day:%Y-%m-%d}", *malformed, "0001-01-01", "9999-12-31")
 
     def time(self, moment: datetime) -> str | None:
         moment += timedelta(seconds=self.choice([-1, 0, 0, 0, 1]))
         forms = ["%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%d %H:%M:%S", *([] if moment.second else ["%Y-%m-%dT%H:%MZ"])]
-        return self.spoiled(moment.strftime(self.choice(forms)), "2017-01-10T24:00Z", "1900-01-01T00:00Z", "2017-01-10")
+        implausible = ["0001-01-01T00:00Z", "1900-01-01T00:00Z", "9999-12-31 23:59:59"]
+        return self.spoiled(moment.strftime(self.choice(forms)), "2017-01-10T24:00Z", "2017-01-10", *implausible)
 
     def amount(self) -> str | None:
         return self.spoiled(self.choice(["12.5", "12.50", "012", "-3", f"{self.uniform(0, 900):.2f}"]), "1,240.50")

@@ -39,7 +39,8 @@ def stop_before_marker(pattern: str) -> Iterator[None]:
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of the rows. Going through Arrow spares every test the start of a Python worker."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
 def sql_connection(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,7 +1,7 @@
 """The cohort's rules at their boundaries, worked out by hand.
 
 Each case is one patient. Unless it says otherwise, they were born on 1990-06-15, and their index overdose runs from
-2020-01-10 08:00 to 2020-01-12 10:00.
+2020-01-10 08:00 to 2020-01-12 10:00. Registrations, index visits and prescriptions are all delivered twice.
 """
 
 from dataclasses import dataclass, field, replace
@@ -89,7 +89,7 @@ CASES = {
 def cases(tmp_path_factory):
     patients, encounters, medications = [], [], []
     for name, case in CASES.items():
-        patients += [] if case.person is None else [patient(name, **case.person)]
+        patients += [] if case.person is None else [patient(name, **case.person)] * 2
         encounters += [encounter(name, name, **case.visit)] * 2
         encounters += [encounter(f"{name} +{n}", name, start, "NA") for n, start in enumerate(case.later_starts)]
         medications += [medication(name, *values) for values in case.medications] * 2

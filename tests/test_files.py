@@ -1,21 +1,26 @@
 """The jobs that read CSV deliveries and write exports."""
 
+import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.made_up import encounter, medication, messy_tables, patient, write_csv_delivery
 from tests.support import assert_matches_sql, assert_same_rows, sql_connection, table
 from wardline import Dataset, overdose_cohort
 from wardline import columns as c
-from wardline.errors import ReleaseError, SchemaError
+from wardline.errors import ConfigurationError, ReleaseError, SchemaError
 from wardline.plain_sql import PlainSql
 from wardline.plans.normalize import normalize_sources
 from wardline.plans.pharmacy_files import medication_files_ingest
 from wardline.plans.release import overdose_study_run, verify_export
 from wardline.profiling.inference import csv_scan_inferred, read_inferred
 from wardline.profiling.missing import profile_sentinels
+from wardline.session import session_settings
+from wardline.sources import csv_files
 from wardline.sources.csv_files import read_csv, write_csv
 from wardline.sources.dictionary import MEDICATIONS, RAW_TABLES, STANDARD_DICTIONARY
 from wardline.sources.export import EXPORT_HEADERS, read_export_lines, write_export
@@ -46,16 +51,43 @@ def test_any_text_survives_writing_and_reading(spark, output):
     assert read_csv(spark, output, null_text="NA").where("`CODE.x` IS NULL").count() == 2
 
 
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.usefixtures("every_file_is_large")
+def test_records_are_rejoined_across_the_splits_of_a_large_file(spark, tmp_path, line_end):
+    texts = ["plain", None, " a,b ", '"', "a\nb", '\n"\n\n', "a\r\nb\r\n", "a note longer than a split\n" * 14]
+    rows = list(product(texts, texts))
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("CODE.x", "last"), *rows, ()])
+    found = read_csv(spark, str(tmp_path))
+    assert found.columns == ["CODE.x", "last"]
+    assert_same_rows(found.collect(), rows * 2)
+
+
+@pytest.mark.parametrize(("second", "error"), [("B,A\n1,2\n", "different header"), ('A,B\n1,"2\n', "never closed")])
+@pytest.mark.usefixtures("every_file_is_large")
+def test_a_large_file_that_cannot_be_read_right_fails_the_read(spark, tmp_path, second, error):
+    (tmp_path / "a.csv").write_text("A,B\n1,2\n3,4\n")
+    (tmp_path / "b.csv").write_text(second)
+    with pytest.raises(PySparkException, match=error):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_headers_bind_by_name_whatever_their_case_order_or_alias(spark, tmp_path):
-    (tmp_path / "medications.csv").write_text("﻿Code,PAYER,Base_Cost,start\n007,acme,1.50,2020-01-01\n")
+    (tmp_path / "medications.csv").write_text("\ufeffCode,PAYER,Base_Cost,start\n007,acme,1.50,2020-01-01\n")
     row = Dataset.open(spark, str(tmp_path)).table(MEDICATIONS).first()
     assert row.asDict() == {"start_date": "2020-01-01", "code": "007", "base_cost": "1.50", "PAYER": "acme"}
 
 
-def test_the_whole_study_from_csv_files(spark, messy_csv, output, assert_matches):
-    stale = Path(output, "overdose_cohort.csv", "part-from-an-earlier-run.csv")
-    stale.parent.mkdir(parents=True)
-    stale.write_text("left over")
+def test_the_whole_study_from_csv_files(spark, messy_csv, cohort, output, assert_matches):
+    stale = next(Path(write_export(cohort.limit(3), output)).glob("part-*"))
     notes = Path(output, "notes.txt")
     notes.write_text("not ours")
 
@@ -64,6 +96,15 @@ def test_the_whole_study_from_csv_files(spark, messy_csv, output, assert_matches
     assert notes.exists() and not stale.exists()
 
 
+def test_a_folder_from_elsewhere_is_never_replaced(cohort, output):
+    foreign = Path(output, "overdose_cohort.csv", "theirs.csv")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not ours")
+    with pytest.raises(ConfigurationError, match="will not be replaced"):
+        write_export(cohort, output)
+    assert foreign.exists()
+
+
 def test_an_absent_source_column_stops_the_study_before_it_writes(spark, tmp_path, output):
     root = write_csv_delivery(tmp_path / "csv", raw_encounters=[encounter("e", "p")], raw_medications=[])
     Path(root, "patients.csv").write_text("Id,BIRTHDATE\np,1990-01-01\n")
@@ -103,9 +144,10 @@ def test_inference_delivers_typed_tables_with_codes_intact(spark, messy_csv, out
 
 
 def test_inference_takes_the_null_text_and_pins_and_sees_the_last_row(spark, tmp_path):
-    (tmp_path / "medications.csv").write_text("CODE,COST,DISPENSES,START\n" + "07,1,2,?\n" * 3000 + "?,1.5,2,2020-01-01")
+    lines = ["START,CODE,COST,DISPENSES", *["?,07,1,2"] * 3000, "2020-01-01,?,1.5,2"]
+    (tmp_path / "medications.csv").write_text("\n".join(lines))
     typed = read_inferred(spark, str(tmp_path), MEDICATIONS, null_text="?", pinned={"dispenses": "text"})
-    assert dict(typed.dtypes) == {"code": "bigint", "base_cost": "decimal(18,2)", "dispenses": "string", "start_date": "date"}
+    assert [type_name for _, type_name in typed.dtypes] == ["date", "bigint", "decimal(18,2)", "string"]
 
 
 def test_an_export_is_sorted_through_its_files(spark, cohort, output, assert_matches):

@@ -37,8 +37,9 @@ def test_look_alikes_ignore_case_and_spaces_only(assert_maps):
 
 
 def test_dates_must_be_real_and_exactly_written(assert_maps):
-    bad = ["2021-02-29", "1987", "1999-08", "2004-06-11 approx", "2020-1-5", " 2020-02-29", "2020-02-29\n", "0000-01-01"]
-    assert_maps(parse_date, {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(bad)})
+    impossible = ["2021-02-29", "0000-01-01"]
+    other_forms = ["1987", "1999-08", "2004-06-11 approx", "2020-1-5", " 2020-02-29", "2020-02-29\n"]
+    assert_maps(parse_date, {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(impossible + other_forms)})
 
 
 def test_the_three_forms_of_a_time_agree(assert_maps):

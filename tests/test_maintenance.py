@@ -99,7 +99,8 @@ def stages_with(spark, deliver):
 
     def build(*starts, registrations=1):
         visits = [encounter(start, "p", start, start) for start in starts]
-        root = deliver(raw_patients=[patient("p", f"199{n}-01-01") for n in range(registrations)], raw_encounters=visits)
+        patients = [patient("p", f"199{n}-01-01") for n in range(registrations)]
+        root = deliver(raw_patients=patients, raw_encounters=visits)
         return CohortStages(Dataset.open(spark, root))
 
     return build

@@ -105,7 +105,8 @@ def test_odds_ratios_are_null_without_a_finite_maximum(spark, deliver, genders):
 def test_propensity_weights_balance_the_groups(spark, sample, output):
     taken = by_sql(sample, "taken_at_visit")
     others = taken[~taken.is_opioid].dropna(subset="code").drop_duplicates(["encounter_id", "code", "since"])
-    rows = by_sql(sample, "first_visits").merge(opioid_propensity_weights(spark, sample, output).toPandas(), how="outer")
+    weights = opioid_propensity_weights(spark, sample, output).toPandas()
+    rows = by_sql(sample, "first_visits").merge(weights, how="outer")
     exposed = rows.opioid == 1
     assert (rows.opioid == rows.current_opioid_ind).all()
     assert np.allclose(rows.ip_weight, np.where(exposed, 1 / rows.propensity, 1 / (1 - rows.propensity)))
@@ -258,7 +259,8 @@ def test_linkage_keeps_twins_and_namesakes_apart(spark, deliver):
     records = []
     for number, person in enumerate(people + twins + namesakes + unknown):
         ssn = f"999-00-{number:04d}" if dice.random() < 0.7 else "000-00-0000"
-        versions = [{}, {"first_name": person["first_name"][:4]}, {"last_name": person["last_name"].upper(), "city": None}]
+        nickname, capitals = person["first_name"][:4], person["last_name"].upper()
+        versions = [{}, {"first_name": nickname}, {"last_name": capitals, "city": None}]
         for copy, changes in enumerate(versions[: dice.randint(1, 3) if person in people else 1]):
             records.append({"id": f"{number}/{copy}", "ssn": ssn, **person, **changes})
 

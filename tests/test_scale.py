@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from wardline import Dataset, build_cohort
 from wardline import columns as c
+from wardline.operators.changes import apply_changes
+from wardline.operators.timeline import Measure, Span, Timeline
 from wardline.plans.cohort import CohortStages
 from wardline.profiling.missing import profile_nulls
+from wardline.session import session_settings
+from wardline.streaming.arrivals import first_arrivals
 
 
 @pytest.fixture
@@ -37,6 +41,43 @@ def test_a_profile_scans_each_table_once(spark, messy, plan_of):
     assert plan_of(profile_nulls(spark, messy)).count("ReadSchema") == 5
 
 
+def rows_with_copies(spark):
+    """Two fifths of the rows are one and the same, moment included."""
+    number = F.when(F.col("id") % 5 < 2, 0).otherwise(F.col("id"))
+    day = F.date_from_unix_date((number % 100).cast("int"))
+    return spark.range(50_000, numPartitions=16).select(number.alias("k"), day.alias("day"), F.rand(1).alias("v"))
+
+
+def timeline_readings(rows):
+    return Timeline(rows, ["k"], F.col("day"), {"n": Measure(F.sum, F.lit(1), Span.UP_TO)}).attach(rows, F.col("day"))
+
+
+def rows_after_changes(rows):
+    return apply_changes(rows, rows.where("k % 7 = 1").withColumn("is_deleted", F.lit(False)), ["k"], "v")
+
+
+@pytest.mark.parametrize("operator", [timeline_readings, rows_after_changes])
+@pytest.mark.usefixtures("no_broadcasts")
+def test_unsalted_joins_have_a_shape_that_spark_can_split(spark, plan_of, operator):
+    """Spark splits a skewed join only if both sides come straight from a shuffle of their own."""
+    tiny_thresholds = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, tiny_thresholds):
+        result = operator(rows_with_copies(spark))
+        result.collect()
+        assert "skew=true" in plan_of(result)
+
+
+def test_a_flood_of_copies_is_merged_before_the_shuffle_and_comes_out_once(spark, plan_of):
+    rows = first_arrivals(rows_with_copies(spark).drop("v"), "k")
+    assert re.search(r"(?s)Exchange.*MapInArrow", plan_of(rows))
+    assert rows.count() == 30_001
+
+
 def test_one_patient_with_every_row_is_handled_in_linear_time(spark):
     """Pairing these visits with each other and with the prescriptions would take 10^11 comparisons."""
     count = 250_000
@@ -44,7 +85,9 @@ def test_one_patient_with_every_row_is_handled_in_linear_time(spark):
     rows = spark.range(count).select(F.col("id").cast("string"), moment.alias("time"), F.lit("p").alias("patient"))
     dataset = Dataset.of(
         raw_patients=spark.sql("SELECT 'p' AS id, '1990-01-01' AS birthdate, 'NA' AS deathdate"),
-        raw_encounters=rows.selectExpr("*", "time AS start_time", "time AS stop_time", "'Drug overdose' AS reasondescription"),
+        raw_encounters=rows.selectExpr(
+            "*", "time AS start_time", "time AS stop_time", "'Drug overdose' AS reasondescription"
+        ),
         raw_medications=rows.selectExpr(
             "patient", "id AS code", "'fentanyl' AS description", "left(time, 10) AS start_date", "'NA' AS stop_date"
         ),

@@ -46,7 +46,7 @@ def test_distinct_patients_roll_up_from_the_stored_sketches(spark, root, output)
     approx_distinct_patients(spark, root, output)
     estimates = roll_up_patients(spark.read.parquet(f"{output}/patient_sketches")).collect()
     query = """
-        SELECT coalesce(nullif(concat_ws('_', if(reason IS NULL, NULL, 'reason'), if(y IS NULL, NULL, 'year')), ''), 'total'),
+        SELECT if(reason IS NULL, if(y IS NULL, 'total', 'year'), if(y IS NULL, 'reason', 'reason_year')),
             reason, y, count(*), count(DISTINCT patient_id)
         FROM (SELECT *, year(began) AS y FROM {e}) WHERE patient_id || reason || y IS NOT NULL GROUP BY CUBE (reason, y)
     """
@@ -61,7 +61,7 @@ def test_heavy_keys(spark, root):
             counts = dict(exactly(root, f"SELECT {name}, count(*) FROM {dataset} GROUP BY ALL"))
             total = sum(counts.values())
             reported = {row.key_value: row for row in estimates if (row.dataset, row.column_name) == (dataset, name)}
-            assert {value for value, rows in counts.items() if value is not None and rows >= total / 100} <= set(reported)
+            assert {value for value, rows in counts.items() if rows >= total / 100} - {None} <= set(reported)
             for value, row in reported.items():
                 assert value is not None and counts[value] >= total / 200 and row.table_rows == total
                 assert abs(row.approx_rows - counts[value]) <= math.ceil(total / 200)

@@ -138,7 +138,8 @@ def test_several_results_are_counted_side_by_side(sound, faulty, stages):
 def test_recomputing_finds_errors_in_both_directions(faulty, stages):
     medications = medication_mismatches(faulty, stages.dataset, OVERDOSE_STUDY).collect()
     readmissions = readmission_mismatches(faulty, stages.dataset, OVERDOSE_STUDY).collect()
-    assert {row.encounter_id for row in medications} == {"false opioid", "missed opioid", "negative count", "null count"}
+    medication_faults = {"false opioid", "missed opioid", "negative count", "null count"}
+    assert {row.encounter_id for row in medications} == medication_faults
     assert [row.encounter_id for row in readmissions] == ["back before start"]
 
 

@@ -15,7 +15,7 @@ UNKNOWN_SSN = "000-00-0000"
 
 
 def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each registration the person it belongs to, following shared identity papers through chains of any length."""
+    """Give each registration its person, following shared identity papers through chains of any length."""
     dataset = Dataset.open(spark, source)
     return as_persons(dataset.patients(c.PATIENT), linked_by_papers(dataset))
 

@@ -72,9 +72,10 @@ def readmission_survival_curve(
     Death, the end of the data and the end of the window censor a visit. A readmission on the same day comes first.
     """
     visits = CohortStages(Dataset.open(spark, source), study).featured
-    readmitted_on, died_on, data_ends_on = (
-        F.datediff(moment, F.to_date(c.STOP)) for moment in (F.to_date(c.READMITTED_AT), c.DEATHDATE, F.lit(end_of_data))
-    )
+    discharged = F.to_date(c.STOP)
+    readmitted_on = F.datediff(F.to_date(c.READMITTED_AT), discharged)
+    died_on = F.datediff(c.DEATHDATE, discharged)
+    data_ends_on = F.datediff(F.lit(end_of_data), discharged)
     left_alive = (F.col(c.STOP) >= F.col(c.START)) & (data_ends_on >= 0) & (died_on.isNull() | (died_on > 0))
     last_day = F.least(readmitted_on, died_on, data_ends_on, F.lit(study.long_days))
     endings = (

@@ -10,7 +10,8 @@ from wardline.plans.cohort import VISIT
 from wardline.plans.readmissions import with_first_readmission
 from wardline.profiling.statistics import SKETCH_BITS
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 from wardline.study import ACUTE_CLASSES, END_OF_DATA, OVERDOSE_STUDY, Study
 
 

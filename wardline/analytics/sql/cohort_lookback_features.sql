@@ -1,6 +1,7 @@
 -- uses: cohort_visits, clean_encounters, clean_procedures, readings
 SELECT
-    v.patient_id, v.encounter_id, earlier.* EXCLUDE (last_overdose), v.began::DATE - last_overdose AS days_since_overdose,
+    v.patient_id, v.encounter_id, earlier.* EXCLUDE (last_overdose),
+    v.began::DATE - last_overdose AS days_since_overdose,
     (
         SELECT count(DISTINCT procedure_date::VARCHAR || p.code) FROM clean_procedures p
         WHERE p.patient = v.patient_id AND v.began::DATE - procedure_date BETWEEN 1 AND 365

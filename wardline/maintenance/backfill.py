@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from wardline.errors import ReleaseError
 from wardline.plans.cohort import CohortStages
 from wardline.sources import files
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.scratch import output_folder, stage
+from wardline.sources.outputs import claim, output_folder
+from wardline.sources.scratch import stage
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation.structure import grain_violations
 
@@ -23,19 +25,19 @@ def cohort_yearly_backfill(
     source: Source,
     output: str | None = None,
     study: Study = OVERDOSE_STUDY,
-    first_year: int | None = None,
-    last_year: int | None = None,
+    first_year: int = MINYEAR,
+    last_year: int = MAXYEAR,
     run_id: str = "backfill",
 ) -> DataFrame:
     """Publish a range of years, by default all, and summarize each year of the table.
 
-    Calling again with the same ``run_id`` resumes: finished years are skipped, and only the last year of the range,
-    which may still be filling, is rebuilt. Use a new ``run_id`` to redo the whole range.
+    Calling again with the same ``run_id`` resumes: finished years are skipped, and only the latest year in the
+    range, which may still be filling, is rebuilt. Use a new ``run_id`` to redo the whole range.
     """
     stages = CohortStages(Dataset.open(spark, source), study)
     table = YearlyCohort(spark, output_folder(spark, output))
-    known = table.years() | _years_in(stages.visits) or {study.earliest_start.year}
-    years = range(min(known) if first_year is None else first_year, (max(known) if last_year is None else last_year) + 1)
+    known = sorted(table.years() | _years_in(stages.visits))
+    years = [year for year in known if first_year <= year <= last_year]
     table.publish(stages, years, run_id)
     table.publish(stages, years[-1:], f"latest-{uuid.uuid4().hex}")
     return (
@@ -58,7 +60,8 @@ class YearlyCohort:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.path = f"{folder}/cohort_by_year"
+        self.path = claim(spark, folder, "cohort_by_year")
+        files.make_folder(spark, self.path)
 
     def read(self) -> DataFrame:
         """All published years."""

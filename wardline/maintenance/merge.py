@@ -9,7 +9,7 @@ from wardline.operators.joins import null_safe_join
 from wardline.plans.normalize import normalize_encounters, normalize_medications
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS
-from wardline.sources.scratch import output_folder
+from wardline.sources.outputs import output_folder
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import FEEDS
 

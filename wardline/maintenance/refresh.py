@@ -15,7 +15,8 @@ from wardline.plans.cohort import VISIT, build_cohort, index_visits, qualifies,
 from wardline.plans.medications import PRESCRIPTION
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS, PATIENTS
-from wardline.sources.scratch import output_folder, scratch_scope, stage
+from wardline.sources.outputs import output_folder
+from wardline.sources.scratch import scratch_scope, stage
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import FEEDS, with_updates
 from wardline.study import OVERDOSE_STUDY, Study

@@ -19,7 +19,8 @@ from wardline.operators.joins import lookup_join, null_safe_join, stack
 from wardline.plans.cohort import VISIT, CohortStages
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import claim, output_folder, save
+from wardline.sources.scratch import stage
 from wardline.study import OVERDOSE_STUDY, Study
 
 # Visits from this day on are held out of training.
@@ -50,10 +51,11 @@ def readmission_risk_model(
         )
     )
     training = _with_prior(visits.where(F.col("data_split") == "train").withColumn("weight", F.lit(1.0))).fillna(0)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), _logistic_regression()])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    pipeline = Pipeline(stages=[assembler, _logistic_regression()])
 
     folder = output_folder(spark, output)
-    scored = _scores(_saved(pipeline.fit(training), f"{folder}/readmission_risk_model"), visits, "risk")
+    scored = _scores(_saved(pipeline.fit(training), claim(spark, folder, "readmission_risk_model")), visits, "risk")
     training_rate = training.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
     held_out = scored.where(F.col("data_split") == "test").withColumn("training_rate", F.lit(training_rate))
     metrics = score_quality(held_out, "label", probabilities=["risk", "training_rate"], rankings=["earlier_overdoses"])

@@ -17,7 +17,8 @@ from wardline.plans.cohort import CohortStages, with_medications
 from wardline.plans.medications import is_exposure
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 from wardline.study import OVERDOSE_STUDY, Study
 
 PROPENSITY_COVARIATES = [c.AGE, "visit_year", "male", "other_meds"]

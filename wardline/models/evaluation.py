@@ -19,8 +19,8 @@ def score_quality(
     The area is the chance that a positive outranks a negative, a tie counting half. It comes from a running total of
     the negatives over the distinct scores, so no pairs are formed and no scores are binned.
     """
-    share = F.col(weight) if weight else F.lit(1.0)
-    scores = rows.withColumn("_share", share).unpivot([label, "_share"], [*probabilities, *rankings], "scorer", "_score")
+    weighted = rows.withColumn("_share", F.col(weight) if weight else F.lit(1.0))
+    scores = weighted.unpivot([label, "_share"], [*probabilities, *rankings], "scorer", "_score")
     levels = scores.groupBy("scorer", "_score").agg(
         F.sum(F.col("_share") * F.col(label)).alias("positives"),
         F.sum(F.col("_share") * (1 - F.col(label))).alias("negatives"),

@@ -24,7 +24,8 @@ from wardline.analytics.identity import as_persons, identity_papers, linked_by_p
 from wardline.operators.graph import connected_components, star_edges
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 
 # For each field, its levels of agreement from loose to strict. A level also asks for those before it.
 FIELDS = (("first_initial", "first_name"), ("last_sound", "last_name"), ("birthdate",), ("birthplace",), ("city",))
@@ -59,8 +60,8 @@ def fuzzy_patient_linkage(
 ) -> DataFrame:
     """Give each registration its person by papers and similarity together.
 
-    ``paper_person_id`` is its person by papers alone. ``match_rule`` is the strictest learned rule by which it matches
-    another record, and ``match_precision`` that rule's estimated precision; both are null if it matches none. The table
+    ``paper_person_id`` is its person by papers alone. ``match_rule`` is the best rule that links it to another
+    record, and ``match_precision`` that rule's estimated precision; both are null if none does. The table
     ``linkage_rules`` records the evidence for all rules.
     """
     dataset = Dataset.open(spark, source)
@@ -76,11 +77,18 @@ def fuzzy_patient_linkage(
     ]
     rules = save(inline_table(spark, report, schema), output_folder(spark, output), "linkage_rules")
 
-    members = _keys(records, accepted).select(F.col(c.PATIENT).alias("node"), "rule", "key")
+    # Whatever a rule links, a looser one links too, so only the loosest accepted rules are applied.
+    loosest = [rule for rule in accepted if not any(_is_stricter(rule, other) for other in accepted)]
+    members = _keys(records, loosest).select(F.col(c.PATIENT).alias("node"), "rule", "key")
     links = stage(star_edges(members, ["rule", "key"]))
     roots = connected_components(links.select("node", "other").union(by_papers))
     matched = links.select(F.explode(F.array("node", "other")).alias(c.PATIENT), "rule")
-    best_rule = matched.groupBy(c.PATIENT).agg(F.min("rule").alias("rule")).join(F.broadcast(rules), "rule")
+    best_rule = (
+        matched.join(F.broadcast(rules), "rule")
+        .groupBy(c.PATIENT)
+        .agg(F.max(F.struct("match_precision", "match_rule")).alias("best"))
+        .select(c.PATIENT, "best.*")
+    )
     return (
         as_persons(records.select(c.PATIENT, "paper_person_id"), roots)
         .join(best_rule, c.PATIENT, "left")
@@ -94,7 +102,9 @@ def count_pairs(records: DataFrame) -> dict[Rule, Pairs]:
     def pairs_among(size: Column) -> Column:
         return size.cast("decimal(19,0)") * (size - 1) / 2
 
-    persons = _keys(records, RULES).groupBy("rule", "key", F.xxhash64("paper_person_id")).count()
+    # Hashes keep the shuffle narrow. A rare collision nudges a count; it links nobody.
+    hashed = _keys(records, RULES).select("rule", F.xxhash64("key").alias("key"), F.xxhash64("paper_person_id"))
+    persons = hashed.toDF("rule", "key", "person").groupBy("rule", "key", "person").count()
     groups = persons.groupBy("rule", "key").agg(
         pairs_among(F.sum("count")).alias("total"), F.sum(pairs_among(F.col("count"))).alias("confirmed")
     )
@@ -117,7 +127,7 @@ def choose_rules(evidence: Mapping[Rule, Pairs], min_precision: float) -> list[R
     exact: dict[Rule, Pairs] = {}
     accepted: set[Rule] = set()
     for rule in RULES:
-        stricter = [other for other in exact if all(mine <= theirs for mine, theirs in zip(rule, other))]
+        stricter = [other for other in exact if _is_stricter(other, rule)]
         covered = _added_up([exact[other] for other in stricter])
         exact[rule] = Pairs(evidence[rule].total - covered.total, evidence[rule].confirmed - covered.confirmed)
         new = {rule, *stricter} - accepted
@@ -126,6 +136,10 @@ def choose_rules(evidence: Mapping[Rule, Pairs], min_precision: float) -> list[R
     return [rule for rule in RULES if rule in accepted]
 
 
+def _is_stricter(rule: Rule, other: Rule) -> bool:
+    return rule != other and all(mine >= theirs for mine, theirs in zip(rule, other))
+
+
 def _added_up(counts: Sequence[Pairs]) -> Pairs:
     return Pairs(*map(sum, zip(*counts)))
 

@@ -94,8 +94,10 @@ def max_covering(
     points = points.withColumn("_day", day)
     days = points.select(*keys, "_day").distinct().select("*", sizes)
     in_blocks = days.withColumn("_block", F.floor(_ordinal(F.col("_day")) / size))
-    best = in_blocks.join(blocks, [*keys, "_size", "_block"]).groupBy(*keys, "_day").agg(F.max(value).alias(value))
-    return points.join(best, [*keys, "_day"]).drop("_day")
+    # Both sides are exploded, so Spark underestimates them and must not pick a broadcast.
+    candidates = in_blocks.hint("merge").join(blocks, [*keys, "_size", "_block"])
+    best = candidates.groupBy(*keys, "_day").agg(F.max(value).alias(value))
+    return lookup_join(points, best, [*keys, "_day"]).drop("_day")
 
 
 def merge_intervals(

@@ -102,8 +102,8 @@ class CohortStages:
 
     @cached_property
     def patients(self) -> DataFrame:
-        """The columns of the registrations that the stages carry."""
-        return self.dataset.patients(c.PATIENT, c.BIRTHDATE, c.DEATHDATE, *self.patient_columns)
+        """The columns of the registrations that the stages carry. A repeated registration counts once."""
+        return self.dataset.patients(c.PATIENT, c.BIRTHDATE, c.DEATHDATE, *self.patient_columns).distinct()
 
     @cached_property
     def medications(self) -> DataFrame:

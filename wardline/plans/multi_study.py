@@ -12,7 +12,8 @@ from wardline.plans.cohort import VISIT, died_during_visit, with_age
 from wardline.plans.medications import PRESCRIPTION, medications_near, with_medication_load
 from wardline.plans.readmissions import readmission_flags, with_first_readmission
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 
 STUDY = "study_id"
 
@@ -49,7 +50,7 @@ def _pools(dataset: Dataset, reasons: list[str]) -> DataFrame:
     """One row per study and visit of its readmission pool, with the study's settings as columns."""
     # `Dataset.settings` has checked that this table is small.
     specs = F.broadcast(dataset.table("study_specs").drop("study_name").withColumnRenamed("reason", c.REASON))
-    aged = with_age(dataset.encounters(*VISIT, c.REASON, reasons=reasons).distinct(), dataset.patients())
+    aged = with_age(dataset.encounters(*VISIT, c.REASON, reasons=reasons).distinct(), dataset.patients().distinct())
     admitted = (F.col(c.START) >= midnight(F.col("earliest_start"))) & (F.col(c.AGE) >= F.col("min_age"))
     return aged.join(specs, c.REASON).where(admitted).drop(c.REASON, c.BIRTHDATE, "earliest_start", "min_age")
 

@@ -9,7 +9,8 @@ from wardline.operators.joins import side_by_side, stack
 from wardline.parallel import map_in_parallel
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import PATIENTS
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 from wardline.sources.typed import NORMALIZED_COLUMNS, raw_name, require_columns, typed
 
 
@@ -37,9 +38,10 @@ def normalize_sources(spark: SparkSession, source: Source, output: str | None =
 
 
 def staged_sources(spark: SparkSession, dataset: Dataset) -> Dataset:
-    """The study's columns of the three sources as Parquet, so that CSV is parsed once for a run with many scans."""
+    """The dataset with the study's columns of its CSV sources staged as Parquet, for a run that scans them often."""
     narrow = {table: _study_columns(dataset, table) for table in NORMALIZED_COLUMNS}
-    return Dataset.of(**dict(zip(narrow, map_in_parallel(spark, stage, narrow.values()))))
+    from_csv = {table: rows for table, rows in narrow.items() if dataset.is_csv(table)}
+    return dataset.replacing(**dict(zip(from_csv, map_in_parallel(spark, stage, from_csv.values()))))
 
 
 def _study_columns(dataset: Dataset, table: str) -> DataFrame:

@@ -15,7 +15,8 @@ from wardline.operators.joins import lookup_join, stack
 from wardline.parallel import map_in_parallel
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import HEADER_ALIASES, MEDICATIONS, STANDARD_DICTIONARY
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 
 EXPECTED_HEADERS = [field.csv_header for field in STANDARD_DICTIONARY[MEDICATIONS]]
 

@@ -13,7 +13,8 @@ from wardline.plans.normalize import staged_sources
 from wardline.sources.csv_files import read_csv
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.export import EXPORT_HEADERS, export_layout, read_export, read_export_lines, write_export
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation.structure import require_result_types
 from wardline.validation.suite import validate

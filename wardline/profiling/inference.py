@@ -12,7 +12,7 @@ from wardline.parallel import map_in_parallel
 from wardline.profiling.cells import COLUMN_ID, COLUMN_KEY, Cells, raw_cells
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
-from wardline.sources.scratch import output_folder, save
+from wardline.sources.outputs import output_folder, save
 
 # Codes look like integers, but their leading zeros matter.
 CODES_AS_TEXT = MappingProxyType({"code": "text"})

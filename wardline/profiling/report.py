@@ -11,7 +11,7 @@ from wardline.profiling.inference import infer_types
 from wardline.profiling.keys import profile_key_after_dedup, source_key_profiles
 from wardline.profiling.statistics import sketch_columns
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.scratch import output_folder, save
+from wardline.sources.outputs import output_folder, save
 
 
 def source_profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

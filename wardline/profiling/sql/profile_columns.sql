@@ -14,7 +14,8 @@ WITH typed AS (
 SELECT
     dataset, column_name, count(written) AS value_count, count(DISTINCT written) AS distinct_count,
     100 * (count(row_no) - count(written)) / nullif(count(row_no), 0) AS null_pct,
-    coalesce(min(number)::VARCHAR, min(written)) AS min_value, coalesce(max(number)::VARCHAR, max(written)) AS max_value,
+    coalesce(min(number)::VARCHAR, min(written)) AS min_value,
+    coalesce(max(number)::VARCHAR, max(written)) AS max_value,
     avg(number) AS mean_value, stddev_samp(number) AS std_value,
     quantile_disc(number, 0.25)::DOUBLE AS q25, quantile_disc(number, 0.5)::DOUBLE AS q50,
     quantile_disc(number, 0.75)::DOUBLE AS q75

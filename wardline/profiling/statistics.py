@@ -61,11 +61,13 @@ def approx_heavy_keys(
 
     found = stack(frequent_values(table, names) for table, names in columns.items())
     heavy = found.where(F.col("item").isNotNull() & (F.col("count") >= F.col("table_rows") * share * 0.75))
-    return heavy.select(*COLUMN_KEY, F.col("item").alias("key_value"), "table_rows", F.col("count").alias("approx_rows"))
+    return heavy.select(
+        *COLUMN_KEY, F.col("item").alias("key_value"), "table_rows", F.col("count").alias("approx_rows")
+    )
 
 
 def sketch_columns(cells: Cells) -> DataFrame:
-    """The statistics of ``profile_columns`` with estimated distinct counts and quartiles. Only sketches are shuffled."""
+    """The statistics of ``profile_columns`` in one pass, with distinct counts and quartiles from sketches."""
     numeric = F.col(COLUMN_ID).isin([info.column_id for info in cells.columns if _is_numeric(info)])
     values = cells.as_declared().withColumn("number", F.when(numeric, F.col("value").cast(MONEY)))
     real = F.col("number").cast("double")

@@ -42,6 +42,7 @@ class Dataset:
         """``find`` returns the table with a given name, or ``None`` if the delivery has none."""
         self._find = find
         self._opened: dict[str, DataFrame | None] = {}
+        self._from_csv: set[str] = set()
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Dataset:
@@ -58,6 +59,7 @@ class Dataset:
             if files.exists(spark, path := f"{source}/{name}.parquet"):
                 return spark.read.parquet(path)
             if name in RAW_TABLES and files.exists(spark, path := csv_path(source, name)):
+                dataset._from_csv.add(name)
                 return bind_headers(read_csv(spark, path, multiline=multiline_csv), dataset.dictionary[name])
             return None
 
@@ -76,6 +78,10 @@ class Dataset:
             raise SchemaError(f"The dataset has no table {name}.")
         return found
 
+    def is_csv(self, name: str) -> bool:
+        """Whether a table is read from CSV, where every scan parses all of its columns again."""
+        return self.find(name) is not None and name in self._from_csv
+
     def replacing(self, **tables: DataFrame) -> Dataset:
         """The same dataset with other tables under the given names."""
         return Dataset(lambda name: tables[name] if name in tables else self.find(name))

@@ -7,6 +7,7 @@ from wardline import columns as c
 from wardline.functions.csv_text import split_records
 from wardline.operators.ordering import running_total
 from wardline.sources.csv_files import DIALECT
+from wardline.sources.outputs import claim
 from wardline.sources.typed import require_columns
 
 # Result column -> CSV header. The two DATE columns hold full timestamps; the stop time is not exported.
@@ -38,10 +39,10 @@ def export_layout(result: DataFrame) -> DataFrame:
 def write_export(result: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write the folder ``overdose_cohort.csv`` under ``output``, in place of an earlier export, and return its path.
 
-    Rows ascend by start, patient and encounter through the files in name order. Spark moves the files into place only
-    when all are written, so a stopped run leaves no partial export and the next run starts clean.
+    Rows ascend by start, patient and encounter through the files in name order. The export is complete once the folder
+    has a ``_SUCCESS`` file, and the next run replaces whatever a stopped one has left.
     """
-    path = f"{output}/overdose_cohort.csv"
+    path = claim(result.sparkSession, output, "overdose_cohort.csv")
     in_order = export_layout(result).orderBy(*(F.asc_nulls_last(EXPORT_HEADERS[n]) for n in (c.START, *c.VISIT_KEY)))
     in_order.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
     return path
@@ -57,8 +58,8 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of an export as ``(line_no, line_text)``, numbered from 1 through the files in name order."""
     records = split_records(F.col("value")).alias("records")
     parts = spark.read.text(path, wholetext=True).select("_metadata.file_name", records)
-    sizes = parts.select("file_name", (F.size("records") - 1).alias("lines"))
-    extents = running_total(sizes, [], ["file_name"], F.col("lines"), "last_line")
+    sizes = parts.select(F.lit(path).alias("export"), "file_name", (F.size("records") - 1).alias("lines"))
+    extents = running_total(sizes, ["export"], ["file_name"], F.col("lines"), "last_line")
     return (
         parts.join(extents, "file_name")
         .select((F.col("last_line") - F.col("lines")).alias("earlier"), F.posexplode("records"))

@@ -16,7 +16,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, target = file_system(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+    # The paths cross to Python as one string. Fetching them one by one takes three calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, target = file_system(spark, path)
+    system.mkdirs(target)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -21,21 +21,11 @@ from wardline.sources.files import file_system
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, and return them as read from scratch space."""
-    return save(rows, scratch_folder(rows.sparkSession), "rows")
-
-
-def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write the Parquet table ``folder/name`` in place of an earlier one, and return it as read from there."""
-    path = f"{folder}/{name}"
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
-
-
-def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """Where a job writes: the requested folder, or scratch space for a trial run whose files need not be kept."""
-    return requested or scratch_folder(spark)
+def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now, and return them as read from scratch space, by their own session or the one given."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:

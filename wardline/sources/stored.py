@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wardline.operators.changes import IS_DELETED, apply_changes
 from wardline.sources import files
+from wardline.sources.inline import inline_table
 
 STEP = "step"
 
@@ -85,12 +86,13 @@ class StoredTable:
     def _commit(self, rows: DataFrame, label: str, is_snapshot: bool) -> None:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label becomes a file name and cannot be {label!r}.")
-        steps = self.steps()
-        if any(step.label == label for step in steps):
+        if self.has(label):
             return
-        step = Step(steps[-1].number + 1 if steps else 0, is_snapshot, label)
+        # A folder that a stopped writer left without a marker keeps its number and is never read.
+        taken = (name.partition("=")[2] for name in files.list_names(self.spark, self.path) if name.startswith(STEP))
+        step = Step(max(map(int, taken), default=-1) + 1, is_snapshot, label)
         removed = F.col(IS_DELETED) if IS_DELETED in rows.columns else F.lit(False)
-        rows.select(*self.columns, removed.alias(IS_DELETED)).write.parquet(self._folder(step), mode="overwrite")
+        rows.select(*self.columns, removed.alias(IS_DELETED)).write.parquet(self._folder(step))
         files.touch(self.spark, f"{self.path}/_committed/{step.marker}")
 
     def _live_steps(self) -> list[Step]:
@@ -100,7 +102,7 @@ class StoredTable:
 
     def _rows(self, steps: Sequence[Step]) -> DataFrame:
         if not steps:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema))
+            return inline_table(self.spark, [], self._stored_schema.toDDL())
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, steps))
 

@@ -15,6 +15,7 @@ from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS
 from wardline.sources.scratch import stage
 from wardline.sources.typed import typed
+from wardline.streaming.arrivals import first_arrivals
 from wardline.streaming.job import StreamJob, raw_schema
 from wardline.study import ACUTE_CLASSES, OVERDOSE_STUDY, Study
 
@@ -40,10 +41,11 @@ class ReadmissionFlags(StreamJob):
 
     def transform(self, encounters: DataFrame) -> DataFrame:
         visits = typed(encounters, ENCOUNTERS, (*VISIT, c.REASON))
-        return visits.where(qualifies(self.study)).drop(c.REASON).dropDuplicates([c.ENCOUNTER])
+        return first_arrivals(visits.where(qualifies(self.study)).drop(c.REASON), c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.pool.write_changes(readmission_pool(batch, self.dataset.patients(c.PATIENT, c.BIRTHDATE), self.study), label)
+        patients = self.dataset.patients(c.PATIENT, c.BIRTHDATE)
+        self.pool.write_changes(readmission_pool(batch, patients, self.study), label)
         pool, arrived = self.pool.read(), self.pool.history(label)
         started, stopped = self._block(c.START), self._block(c.STOP)
         readmitted = _in_blocks(pool, stopped, arrived, [started - 1, started])
@@ -87,7 +89,7 @@ class HospitalStays(StreamJob):
                 F.lit(1).alias("encounters"),
                 flag(F.col(c.REASON) == self.study.reason).alias("overdose_ind"),
             )
-            .dropDuplicates([c.ENCOUNTER])
+            .transform(first_arrivals, c.ENCOUNTER)
             .drop(c.ENCOUNTER)
         )
 
@@ -95,7 +97,8 @@ class HospitalStays(StreamJob):
         # A patient's stays lie more than a day apart, so the calendar bounds their number.
         before = self.stays.read().join(batch.select(c.PATIENT).distinct(), c.PATIENT, "left_semi")
         totals = {"encounters": F.sum, "overdose_ind": F.max}
-        after = merge_intervals(before.unionByName(batch), [c.PATIENT], "stay_start", "stay_stop", self.gap_days, totals)
+        pieces = before.unionByName(batch)
+        after = merge_intervals(pieces, [c.PATIENT], "stay_start", "stay_stop", self.gap_days, totals)
         self.stays.write_changes(changes_between(before, after, self.stays.keys), label)
 
     def result(self) -> DataFrame:

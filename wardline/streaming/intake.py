@@ -7,6 +7,7 @@ from wardline import columns as c
 from wardline.operators.changes import IS_DELETED, UPDATE_ID
 from wardline.sources.dictionary import ENCOUNTERS
 from wardline.sources.typed import typed, typed_column
+from wardline.streaming.arrivals import first_arrivals
 from wardline.streaming.job import StreamJob, raw_schema, update_schema
 
 _VALUES = (c.PATIENT, c.START, c.STOP, c.REASON)
@@ -30,7 +31,7 @@ class EncounterIntake(StreamJob):
             .when(typed_column(ENCOUNTERS, c.START).isNull(), "no_start")
             .otherwise("accepted")
         )
-        return encounters.dropDuplicates(["id"]).withColumn("status", status)
+        return first_arrivals(encounters, "id").withColumn("status", status)
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_accepted = F.col("status") == "accepted"
@@ -63,7 +64,7 @@ class EncounterUpserts(StreamJob):
             *(F.when(~F.col(IS_DELETED), F.col(name)).alias(name) for name in _VALUES),
         )
         return (
-            versions.dropDuplicates([UPDATE_ID])
+            first_arrivals(versions, UPDATE_ID)
             .groupBy(c.ENCOUNTER)
             .agg(F.max_by(version, UPDATE_ID).alias("latest"), F.count("*").alias("version_count"))
             .select(c.ENCOUNTER, "latest.*", "version_count")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from wardline.operators.changes import IS_DELETED, UPDATE_ID
 from wardline.session import session_settings
 from wardline.sources.dictionary import STANDARD_DICTIONARY
-from wardline.sources.scratch import scratch_folder, scratch_scope
+from wardline.sources.scratch import scratch_scope, stage
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import RECEIVED_AT
 
@@ -26,6 +26,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -85,7 +87,8 @@ class StreamJob(ABC):
             state_partitions: Over how many tasks the state is spread, by default ``spark.sql.shuffle.partitions``.
                 The first start fixes it.
         """
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # By default Spark ignores a file that was last modified a week before the newest one.
+        options = {"maxFileAge": "36500d", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
         feeds = [
             self.spark.readStream.schema(schema).options(**options).parquet(inbox)
             for inbox, schema in zip(inboxes, self.feed_schemas, strict=True)
@@ -110,6 +113,4 @@ class StreamJob(ABC):
         # Writing the batch down runs its stateful operators exactly once, however often `store` reads it. It is read
         # back in the job's own session because the stream's has adaptive execution, and so skew handling, turned off.
         with scratch_scope():
-            path = f"{scratch_folder(self.spark)}/batch"
-            batch.write.parquet(path)
-            self.store(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
+            self.store(stage(batch, self.spark), f"batch-{batch_id}")

@@ -14,6 +14,7 @@ from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS
 from wardline.sources.scratch import stage
 from wardline.sources.typed import typed
+from wardline.streaming.arrivals import first_arrivals
 from wardline.streaming.job import StreamJob, raw_schema
 from wardline.study import OVERDOSE_STUDY, Study
 
@@ -33,7 +34,7 @@ class OpioidOverdoseAlerts(StreamJob):
 
     def transform(self, encounters: DataFrame) -> DataFrame:
         visits = typed(encounters, ENCOUNTERS, (*c.VISIT_KEY, c.START, c.REASON))
-        return visits.where(qualifies(self.study)).drop(c.REASON).dropDuplicates([c.ENCOUNTER])
+        return first_arrivals(visits.where(qualifies(self.study)).drop(c.REASON), c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
         pool = readmission_pool(batch, self.dataset.patients(c.PATIENT, c.BIRTHDATE), self.study)
@@ -67,7 +68,7 @@ class WeeklyOverdoseCounts(StreamJob):
             *c.VISIT_KEY,
             F.trunc(F.to_date(c.START), "week").alias("week_start"),
             flag(F.col(c.REASON) == self.study.reason).alias("is_overdose"),
-        ).dropDuplicates([c.ENCOUNTER])
+        ).transform(first_arrivals, c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
         keys = self.counts.keys
@@ -114,7 +115,7 @@ class PostOverdoseOpioids(StreamJob):
             typed(encounters, ENCOUNTERS, (*c.VISIT_KEY, c.START, c.REASON))
             .where((F.col(c.REASON) == self.study.reason) & present(c.PATIENT, c.START))
             .drop(c.REASON)
-            .dropDuplicates([c.ENCOUNTER])
+            .transform(first_arrivals, c.ENCOUNTER)
             .withColumn("block", F.explode(F.array(block, block + 1)))
             .withColumn("lane", F.pmod(F.hash(c.ENCOUNTER), F.lit(self.lanes)))
         )
@@ -122,7 +123,7 @@ class PostOverdoseOpioids(StreamJob):
             typed(medications, MEDICATIONS, (c.PATIENT, c.MED_DESCRIPTION, c.MED_START))
             .where(is_exposure(self.study) & present(c.PATIENT, c.MED_START))
             .drop(c.MED_DESCRIPTION)
-            .dropDuplicates()
+            .transform(first_arrivals, c.PATIENT, c.MED_START)
             .withColumn("block", day_block(F.col(c.MED_START), self.days + 1))
             .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
         )

@@ -15,7 +15,7 @@ from wardline.plans.cohort import VISIT
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ALLERGIES, ENCOUNTERS, MEDICATIONS, PROCEDURES, Field
 from wardline.sources.inline import inline_table
-from wardline.sources.scratch import output_folder, save
+from wardline.sources.outputs import output_folder, save
 from wardline.sources.typed import require_columns, typed
 from wardline.validation.verdicts import breaches, verdict
 

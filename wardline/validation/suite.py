@@ -12,7 +12,8 @@ from wardline.plans.cohort import CohortStages
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS
 from wardline.sources.inline import inline_table
-from wardline.sources.scratch import output_folder, save, stage
+from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 from wardline.sources.typed import raw_name, require_columns
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation import metrics, reconcile
@@ -94,7 +95,8 @@ def _checks(result: DataFrame, stages: CohortStages) -> dict[str, DataFrame]:
 
 def _narrowed_to(result: DataFrame, dataset: Dataset) -> Dataset:
     """The dataset with only the result's encounters, so that the largest source is joined once and not per check."""
-    texts = dataset.table(ENCOUNTERS).select(*(raw_name(ENCOUNTERS, n) for n in (c.ENCOUNTER, c.START, c.STOP, c.REASON)))
+    needed = [raw_name(ENCOUNTERS, name) for name in (c.ENCOUNTER, c.START, c.STOP, c.REASON)]
+    texts = dataset.table(ENCOUNTERS).select(*needed)
     is_named = F.col(raw_name(ENCOUNTERS, c.ENCOUNTER)) == F.col(c.ENCOUNTER)
     return dataset.replacing(raw_encounters=stage(texts.join(result.select(c.ENCOUNTER), is_named, "left_semi")))
 
