@@ -128,6 +128,17 @@ def test_a_null_flag_fails_on_request(faulty, stages):
     assert ("null flag", "null flag", "ind_not_01") in found.collect()
 
 
+def test_criteria_that_cannot_be_verified_fail_on_request(spark, sound, deliver):
+    nothing = Dataset.open(spark, deliver())
+    assert reconcile.criteria_violations(sound, nothing, OVERDOSE_STUDY).isEmpty()
+    assert reconcile.criteria_violations(sound, nothing, OVERDOSE_STUDY, nulls_fail=True).count() == 3 * sound.count()
+
+
+def test_unreadable_text_in_a_result_does_not_stop_the_suite(sound, stages, output):
+    as_text = sound.select(*(F.col(name).cast("string") for name in sound.columns))
+    assert validate(as_text.withColumn(c.MED_COUNT, F.lit("many")), stages, output).failed_checks == ("nulls_ranges",)
+
+
 def test_several_results_are_counted_side_by_side(sound, faulty, stages):
     both = sound.withColumn("release", F.lit("old")).union(faulty.withColumn("release", F.lit("new")))
     rows = violation_counts(both, stages.dataset, OVERDOSE_STUDY, "release", ["old", "new"]).collect()

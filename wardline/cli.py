@@ -24,8 +24,8 @@ from wardline.validation.verdicts import FAIL
 
 log = logging.getLogger(__name__)
 
-# Exit statuses other than 0.
-CHECK_FAILED, JOB_STOPPED = 1, 2
+# Exit statuses. Python also uses 1 for an uncaught error, and argparse uses 2 for wrong arguments.
+JOB_STOPPED, CHECK_FAILED = 1, 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -16,13 +17,13 @@ from wardline.streaming.job import StreamJob
 from wardline.streaming.surveillance import OpioidOverdoseAlerts, PostOverdoseOpioids, WeeklyOverdoseCounts
 from wardline.validation import metrics, recompute, reconcile, source_checks, structure, suite
 
-_MODULES = (
-    *(release, cohort, normalize, stages, multi_study, pharmacy_files),
-    *(report, missing, inference, statistics, keys),
-    *(suite, source_checks, structure, reconcile, metrics, recompute),
-    *(sensitivity, exposure, outcomes, population, history, costs, identity),
-    *(merge, refresh, backfill),
-    *(bootstrap, effects, hazard, classifiers, segments, linkage),
+_MODULES_BY_PACKAGE = (
+    (release, cohort, normalize, stages, multi_study, pharmacy_files),
+    (report, missing, inference, statistics, keys),
+    (suite, source_checks, structure, reconcile, metrics, recompute),
+    (sensitivity, exposure, outcomes, population, history, costs, identity),
+    (merge, refresh, backfill),
+    (bootstrap, effects, hazard, classifiers, segments, linkage),
 )
 
 
@@ -35,7 +36,7 @@ def _is_job(function: Callable) -> bool:
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in chain.from_iterable(_MODULES_BY_PACKAGE)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
 }

@@ -48,12 +48,14 @@ def overdose_patient_segments(
 
     points = patients.withColumns({"log_visits": F.log("visits"), "log_medications": F.log1p("mean_current_meds")})
     scaling = Scaling.of(points, COORDINATES)
-    points = points.withColumn("features", array_to_vector(F.array(*scaling.columns().values())))
+    features = array_to_vector(F.array(*scaling.columns().values()))
+    # Most patients share their point with many others, so the passes of k-means read a small weighted table.
+    distinct_points = stage(points.groupBy(*COORDINATES).count()).withColumn("features", features)
 
     def fit(attempt: int) -> KMeansModel:
         # MLlib's block solver fails when there are fewer distinct points than clusters.
-        k_means = KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-2, solver="row", predictionCol="segment")
-        return k_means.fit(points)
+        k_means = KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-2, solver="row", weightCol="count")
+        return k_means.setPredictionCol("segment").fit(distinct_points)
 
     model = min(map_in_parallel(spark, fit, range(attempts)), key=lambda fitted: fitted.summary.trainingCost)
     centres = [(segment, *centre.tolist()) for segment, centre in enumerate(model.clusterCenters())]
@@ -61,4 +63,4 @@ def overdose_patient_segments(
     folder = output_folder(spark, output)
     save(inline_table(spark, scaling.moments, Scaling.SCHEMA), folder, "segment_scaling")
     save(inline_table(spark, centres, centre_schema), folder, "segment_centres")
-    return model.transform(points).select(*patients.columns, "segment")
+    return model.transform(points.withColumn("features", features)).select(*patients.columns, "segment")

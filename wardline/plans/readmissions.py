@@ -48,7 +48,7 @@ def with_first_readmission(
 
 def readmission_flags(readmitted_at: Column, short_days: int | Column, short_anchor: str | Column) -> dict[str, Column]:
     """The long-window and the short-window flag, given the start of the first readmission."""
-    anchor = F.when(F.lit(short_anchor) == "stop", F.col(c.STOP)).otherwise(F.col(c.START))
+    anchor = F.when(F.lit(short_anchor == "stop"), F.col(c.STOP)).otherwise(F.col(c.START))
     return {
         c.READMIT_90: flag(readmitted_at.isNotNull()),
         c.READMIT_30: flag(readmitted_at <= plus_days(anchor, short_days)),

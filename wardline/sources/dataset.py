@@ -42,29 +42,16 @@ class Dataset:
         """``find`` returns the table with a given name, or ``None`` if the delivery has none."""
         self._find = find
         self._opened: dict[str, DataFrame | None] = {}
-        self._from_csv: set[str] = set()
 
-    @classmethod
-    def of(cls, **tables: DataFrame) -> Dataset:
+    @staticmethod
+    def of(**tables: DataFrame) -> Dataset:
         """A dataset of DataFrames from anywhere, such as ``Dataset.of(raw_patients=spark.table("ehr.patients"))``."""
-        return cls(tables.get)
+        return Dataset(tables.get)
 
-    @classmethod
-    def open(cls, spark: SparkSession, source: Source, multiline_csv: bool = True) -> Dataset:
+    @staticmethod
+    def open(spark: SparkSession, source: Source, multiline_csv: bool = True) -> Dataset:
         """The dataset under a root folder, which holds ``raw_patients.parquet`` or ``patients.csv``, and so on."""
-        if isinstance(source, Dataset):
-            return source
-
-        def find(name: str) -> DataFrame | None:
-            if files.exists(spark, path := f"{source}/{name}.parquet"):
-                return spark.read.parquet(path)
-            if name in RAW_TABLES and files.exists(spark, path := csv_path(source, name)):
-                dataset._from_csv.add(name)
-                return bind_headers(read_csv(spark, path, multiline=multiline_csv), dataset.dictionary[name])
-            return None
-
-        dataset = cls(find)
-        return dataset
+        return source if isinstance(source, Dataset) else _Folder(spark, str(source), multiline_csv)
 
     def find(self, name: str) -> DataFrame | None:
         """A table as delivered, or ``None`` if there is none."""
@@ -80,7 +67,11 @@ class Dataset:
 
     def is_csv(self, name: str) -> bool:
         """Whether a table is read from CSV, where every scan parses all of its columns again."""
-        return self.find(name) is not None and name in self._from_csv
+        return False
+
+    def reopened(self) -> Dataset:
+        """The dataset with the files that it has now. An open table keeps showing those that it had when opened."""
+        return Dataset(self._find)
 
     def replacing(self, **tables: DataFrame) -> Dataset:
         """The same dataset with other tables under the given names."""
@@ -146,5 +137,28 @@ class Dataset:
         return {concept: tuple(found) for concept, found in keywords.items()}
 
 
+class _Folder(Dataset):
+    def __init__(self, spark: SparkSession, root: str, multiline_csv: bool) -> None:
+        super().__init__(self._read)
+        self._spark = spark
+        self._root = root
+        self._multiline_csv = multiline_csv
+
+    def is_csv(self, name: str) -> bool:
+        has_csv = name in RAW_TABLES and files.exists(self._spark, csv_path(self._root, name))
+        return has_csv and not self._has_parquet(name)
+
+    def _has_parquet(self, name: str) -> bool:
+        return files.exists(self._spark, f"{self._root}/{name}.parquet")
+
+    def _read(self, name: str) -> DataFrame | None:
+        if self._has_parquet(name):
+            return self._spark.read.parquet(f"{self._root}/{name}.parquet")
+        if self.is_csv(name):
+            text = read_csv(self._spark, csv_path(self._root, name), multiline=self._multiline_csv)
+            return bind_headers(text, self.dictionary[name])
+        return None
+
+
 # What a job reads: the root folder of a delivery, or a dataset that is already open.
 Source = str | Dataset

@@ -31,7 +31,7 @@ class ReadmissionFlags(StreamJob):
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
-        """``source`` holds the stored patients."""
+        """``source`` holds the stored patients, which every batch reads anew."""
         super().__init__(spark, output)
         self.dataset = Dataset.open(spark, source)
         self.study = study
@@ -44,7 +44,7 @@ class ReadmissionFlags(StreamJob):
         return first_arrivals(visits.where(qualifies(self.study)).drop(c.REASON), c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        patients = self.dataset.patients(c.PATIENT, c.BIRTHDATE)
+        patients = self.dataset.reopened().patients(c.PATIENT, c.BIRTHDATE)
         self.pool.write_changes(readmission_pool(batch, patients, self.study), label)
         pool, arrived = self.pool.read(), self.pool.history(label)
         started, stopped = self._block(c.START), self._block(c.STOP)

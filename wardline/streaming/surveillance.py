@@ -26,7 +26,7 @@ class OpioidOverdoseAlerts(StreamJob):
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
-        """``source`` holds the stored patients and medications."""
+        """``source`` holds the stored patients and medications, which every batch reads anew."""
         super().__init__(spark, output)
         self.dataset = Dataset.open(spark, source)
         self.study = study
@@ -37,9 +37,10 @@ class OpioidOverdoseAlerts(StreamJob):
         return first_arrivals(visits.where(qualifies(self.study)).drop(c.REASON), c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        pool = readmission_pool(batch, self.dataset.patients(c.PATIENT, c.BIRTHDATE), self.study)
+        dataset = self.dataset.reopened()
+        pool = readmission_pool(batch, dataset.patients(c.PATIENT, c.BIRTHDATE), self.study)
         visits, day = stage(index_visits(pool, self.study)), medication_day(self.study)
-        prescriptions = self.dataset.medications(c.PATIENT, c.MED_DESCRIPTION, c.MED_START, c.MED_STOP)
+        prescriptions = dataset.medications(c.PATIENT, c.MED_DESCRIPTION, c.MED_START, c.MED_STOP)
         opioids = medications_near(visits, prescriptions.where(is_exposure(self.study)).drop(c.MED_DESCRIPTION), day)
         exposed = max_covering(visits, day, opioids, F.col(c.MED_START), last_active_day(), [c.PATIENT], c.MED_START)
         self.alerts.write_changes(exposed.withColumnRenamed(c.MED_START, "latest_opioid_start"), label)
@@ -55,7 +56,7 @@ class WeeklyOverdoseCounts(StreamJob):
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
-        """``source`` holds the stored patients."""
+        """``source`` holds the stored patients, which every batch reads anew."""
         super().__init__(spark, output)
         self.dataset = Dataset.open(spark, source)
         self.study = study
@@ -72,7 +73,7 @@ class WeeklyOverdoseCounts(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         keys = self.counts.keys
-        located = lookup_join(batch, self.dataset.patients(c.PATIENT, c.STATE), [c.PATIENT], "left")
+        located = lookup_join(batch, self.dataset.reopened().patients(c.PATIENT, c.STATE), [c.PATIENT], "left")
         added = (
             located.fillna("unknown", [c.STATE])
             .groupBy(*keys)

@@ -4,11 +4,13 @@ The jobs here take the cohort built from the extract as the published one and ho
 stand after all updates. The functions below them take any result table.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import columns as c
-from wardline.functions.logic import sum_or_zero
+from wardline.functions.logic import any_of, sum_or_zero
 from wardline.operators.intervals import EDGE, STEP, edges
 from wardline.operators.joins import lookup_join, side_by_side
 from wardline.operators.timeline import Measure, Span, Timeline
@@ -129,10 +131,10 @@ def fanout(result: DataFrame, stages: CohortStages) -> DataFrame:
     return counts.withColumns({"fanout_ratio": ratio, "failure_reason": finding})
 
 
-def criteria_violations(result: DataFrame, dataset: Dataset, study: Study) -> DataFrame:
+def criteria_violations(result: DataFrame, dataset: Dataset, study: Study, nulls_fail: bool = False) -> DataFrame:
     """Result rows that break an inclusion criterion, by their own values or by those of the sources.
 
-    Nulls pass, as do rows whose encounter or patient is gone; ``unexpected_rows`` finds those.
+    A value that is null, or whose encounter or patient is gone, breaks no rule unless ``nulls_fail``.
     """
     published = result.select(*c.VISIT_KEY, c.START, c.AGE)
     encounters = (
@@ -142,11 +144,16 @@ def criteria_violations(result: DataFrame, dataset: Dataset, study: Study) -> Da
     )
     rows = lookup_join(published, dataset.patients(c.PATIENT, c.BIRTHDATE), [c.PATIENT], "left")
     source_age = _years_between(F.col(c.BIRTHDATE), F.col("source_start"))
-    too_young, too_old = F.least(c.AGE, source_age) < study.min_age, F.greatest(c.AGE, source_age) > study.max_age
+
+    def broken(conditions: Iterable[Column]) -> Column:
+        return F.coalesce(any_of(conditions), F.lit(nulls_fail))
+
     rules = {
-        WRONG_REASON: F.col("other_reason"),
-        EARLY_START: F.to_date(F.least(c.START, "source_start")) < study.earliest_start,
-        WRONG_AGE.format(study=study): too_young | too_old,
+        WRONG_REASON: broken([F.col("other_reason")]),
+        EARLY_START: broken(F.to_date(start) < study.earliest_start for start in (c.START, "source_start")),
+        WRONG_AGE.format(study=study): broken(
+            ~age.between(study.min_age, study.max_age) for age in (F.col(c.AGE), source_age)
+        ),
     }
     return breaches(rows.join(encounters, c.ENCOUNTER, "left"), rules, c.VISIT_KEY, "violation_type")
 

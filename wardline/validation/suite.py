@@ -63,7 +63,7 @@ def validate(result: DataFrame, stages: CohortStages, output: str) -> Outcome:
     ``violations`` and ``verdicts`` are written under ``output``. Every check reads ``result``, so pass a stored table.
     """
     require_columns(result, c.RESULT_COLUMNS, "The result")
-    checks = _checks(result.select(*c.RESULT_COLUMNS), stages)
+    checks = _checks(_with_text_parsed(result.select(*c.RESULT_COLUMNS)), stages)
     findings = stack(_as_findings(name, rows) for name, rows in checks.items())
     violations = save(findings, output, "violations", partition_by="check_name")
 
@@ -75,6 +75,12 @@ def validate(result: DataFrame, stages: CohortStages, output: str) -> Outcome:
     return Outcome(verdicts, violations, tuple(failed))
 
 
+def _with_text_parsed(result: DataFrame) -> DataFrame:
+    """A result read from CSV holds text. A value that does not parse becomes null, so that it cannot stop the run."""
+    texts = [name for name, type_name in result.dtypes if type_name == "string"]
+    return result.withColumns({name: F.col(name).try_cast(c.RESULT_TYPES[name]) for name in texts})
+
+
 def _checks(result: DataFrame, stages: CohortStages) -> dict[str, DataFrame]:
     dataset, study = stages.dataset, stages.study
     expected = stage(reconcile.expected_keys(dataset, study))
