@@ -20,7 +20,7 @@ from wardline.plans.release import overdose_study_run, verify_export
 from wardline.profiling.inference import csv_scan_inferred, read_inferred
 from wardline.profiling.missing import profile_sentinels
 from wardline.session import session_settings
-from wardline.sources import csv_files
+from wardline.sources import large_csv
 from wardline.sources.csv_files import read_csv, write_csv
 from wardline.sources.dictionary import MEDICATIONS, RAW_TABLES, STANDARD_DICTIONARY
 from wardline.sources.export import EXPORT_HEADERS, read_export_lines, write_export
@@ -53,7 +53,7 @@ def test_any_text_survives_writing_and_reading(spark, output):
 
 @pytest.fixture
 def every_file_is_large(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(large_csv, "is_worth_splitting", lambda spark, path: True)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         yield
 
@@ -71,12 +71,19 @@ def test_records_are_rejoined_across_the_splits_of_a_large_file(spark, tmp_path,
     assert_same_rows(found.collect(), rows * 2)
 
 
-@pytest.mark.parametrize(("second", "error"), [("B,A\n1,2\n", "different header"), ('A,B\n1,"2\n', "never closed")])
+@pytest.mark.parametrize(
+    ("second", "error", "message"),
+    [
+        ("B,A\n1,2\n", PySparkException, "different header"),
+        ('A,B\n1,"2\n', SchemaError, "never closed"),
+        ('A,B\n1,2"\n3,4"\n', PySparkException, "inside an unquoted field"),
+    ],
+)
 @pytest.mark.usefixtures("every_file_is_large")
-def test_a_large_file_that_cannot_be_read_right_fails_the_read(spark, tmp_path, second, error):
+def test_a_large_file_that_cannot_be_read_right_fails_the_read(spark, tmp_path, second, error, message):
     (tmp_path / "a.csv").write_text("A,B\n1,2\n3,4\n")
     (tmp_path / "b.csv").write_text(second)
-    with pytest.raises(PySparkException, match=error):
+    with pytest.raises(error, match=message):
         read_csv(spark, str(tmp_path)).collect()
 
 

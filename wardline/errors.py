@@ -6,7 +6,7 @@ class WardlineError(Exception):
 
 
 class SchemaError(WardlineError):
-    """A table lacks a column that the job needs, or holds it with the wrong type."""
+    """A table or column that the job needs is absent, has the wrong type, or cannot be read."""
 
 
 class ReleaseError(WardlineError):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import day_block
 from wardline.functions.logic import flag
-from wardline.operators.joins import is_small, lookup_join
+from wardline.operators.joins import lookup_join
+from wardline.operators.sizing import is_small
 
 EDGE, STEP = "edge", "step"
 

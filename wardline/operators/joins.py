@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.logic import all_of, present
+from wardline.operators.sizing import is_small
 
 # Keys are hashed into this many slots to measure their load. It bounds the table of hot slots that is broadcast.
 SLOTS = 4096
@@ -70,12 +71,6 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _hot_slots(facts: DataFrame, slot: Column) -> DataFrame:
     loads = facts.groupBy(slot.alias("_slot")).agg(F.count("*").alias("load"))
     shares = loads.agg(F.collect_list(F.struct("_slot", "load")).alias("loads"), F.sum("load").alias("total"))

@@ -12,6 +12,7 @@ from wardline.functions.csv_text import has_open_quote, split_fields, unquote
 from wardline.functions.logic import once, sum_or_zero
 from wardline.functions.parsing import NULL_TEXT, clean_text, parse_date, parse_integer, parse_number
 from wardline.operators.joins import lookup_join, stack
+from wardline.operators.sizing import spread
 from wardline.parallel import map_in_parallel
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import HEADER_ALIASES, MEDICATIONS, STANDARD_DICTIONARY
@@ -100,7 +101,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
     first_line = F.regexp_replace(F.substring_index("csv_text", "\n", 1), r"\r\z", "")
     names = F.transform(split_fields(first_line), standard_name)
-    return files.select("*", once(F.when(first_line != "", names).otherwise(F.array()).alias("header")))
+    return spread(files).select("*", once(F.when(first_line != "", names).otherwise(F.array()).alias("header")))
 
 
 def _absent(headers: list[str]) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.logic import column
 from wardline.functions.parsing import PARSERS, clean_text
 from wardline.operators.joins import stack
+from wardline.operators.sizing import spread
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import STANDARD_DICTIONARY, Dictionary
 from wardline.sources.inline import inline_table
@@ -49,7 +50,7 @@ class Cells:
 
     def as_written(self, only: Selection | None = None) -> DataFrame:
         """``(column_id, value)`` for every cell. Columns that ``only`` rejects are not read."""
-        return self._unpivot(only, lambda info: column(info.column_name))
+        return self._unpivot(self.tables, only, lambda info: column(info.column_name))
 
     def as_declared(self, only: Selection | None = None) -> DataFrame:
         """The same with each value read as its declared type and written out again; null if missing or malformed."""
@@ -58,7 +59,8 @@ class Cells:
             value = column(info.column_name)
             return value if info.declared_type == "text" else PARSERS[info.declared_type](value).cast("string")
 
-        return self._unpivot(only, rewritten).withColumn("value", clean_text(F.col("value")))
+        tables = {name: spread(table) for name, table in self.tables.items()}
+        return self._unpivot(tables, only, rewritten).withColumn("value", clean_text(F.col("value")))
 
     def report(self, *statistics: DataFrame) -> DataFrame:
         """One row per column, also of an empty table: its ``ColumnInfo`` and its row of each table of statistics."""
@@ -73,9 +75,11 @@ class Cells:
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         return self.report(self.as_written().groupBy(COLUMN_ID).agg(*counts)).fillna(0, list(conditions))
 
-    def _unpivot(self, only: Selection | None, value: Callable[[ColumnInfo], Column]) -> DataFrame:
+    def _unpivot(
+        self, tables: Mapping[str, DataFrame], only: Selection | None, value: Callable[[ColumnInfo], Column]
+    ) -> DataFrame:
         parts = []
-        for dataset, table in self.tables.items():
+        for dataset, table in tables.items():
             if chosen := [info for info in filter(only, self.columns) if info.dataset == dataset]:
                 ids = F.lit([info.column_id for info in chosen])
                 cells = table.select(F.posexplode(F.array(*map(value, chosen))).alias("position", "value"))

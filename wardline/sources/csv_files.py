@@ -6,19 +6,16 @@ column's type, and no extra pass is spent on inference.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions.csv_text import has_open_quote, split_fields, unquote
 from wardline.functions.logic import column
 from wardline.functions.parsing import clean_text
+from wardline.sources import large_csv
 from wardline.sources.dictionary import HEADER_ALIASES, Field
 
 # RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# Spark reads a file whose values may hold line breaks in a single task. Above this size that is not acceptable.
-MAX_UNSPLIT_BYTES = 2**30
+_QUOTING = {"escape": '"'}
+DIALECT = {**_QUOTING, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_path(root: str, table: str) -> str:
@@ -32,12 +29,12 @@ def read_csv(spark: SparkSession, path: str, null_text: str | None = None, multi
     Empty fields are null, and so is ``null_text`` if given. All files of a folder must have the same header; one that
     differs fails the read instead of being bound by position.
 
-    With ``multiline``, quoted values may hold line breaks, and splitting a large file takes an extra pass and a
-    shuffle. Turn it off when the sender rules line breaks out.
+    With ``multiline``, quoted values may hold line breaks, and a huge file takes several times the work to read
+    in parallel. Turn it off when the sender rules line breaks out.
     """
     table = spark.read.options(**DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
-    if multiline and _has_large_file(spark, path):
-        table = _parse_records(_records(spark, path), table.columns)
+    if multiline and large_csv.is_worth_splitting(spark, path):
+        table = large_csv.read_in_splits(spark, path, table.columns, _QUOTING)
     if null_text is None:
         return table
     return table.select(*(clean_text(column(name), null_text).alias(name) for name in table.columns))
@@ -69,56 +66,3 @@ def with_csv_headers(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def _standard(header: str) -> str:
     return HEADER_ALIASES.get(header.upper(), header.upper())
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    listing = spark.read.format("binaryFile").load(path)
-    return not listing.where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of files that are read in splits, as ``text`` and ``is_header``.
-
-    A record spans lines from one line with an odd number of quotes to the next. Counting those lines, across splits
-    first and then within each, tells every line whether it stands alone or which record it is a piece of.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-        has_open_quote(F.col("value")).cast("int").alias("odd"),
-    )
-    in_file = Window.partitionBy("file")
-    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
-    odd_before = F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")
-    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
-    splits = splits.select(
-        "file", "split", F.when(F.sum("odd").over(in_file) % 2 == 0, odd_before).otherwise(unclosed).alias("odd_before")
-    )
-
-    in_split = Window.partitionBy("file", "split").orderBy("position")
-    counted = lines.join(splits, ["file", "split"]).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_split),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
-        }
-    )
-    is_piece = (F.col("odd") == 1) | (F.col("odd_so_far") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))["text"]
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
-        .agg(F.array_join(in_order, "\n").alias("text"), F.max("is_header").alias("is_header"))
-    )
-    return counted.where(~is_piece).select("text", "is_header").union(rejoined.select("text", "is_header"))
-
-
-def _parse_records(records: DataFrame, headers: list[str]) -> DataFrame:
-    rows = records.withColumn("text", F.rtrim("text", F.lit("\r"))).where(F.col("text") != "")
-    fields = split_fields(F.col("text"))
-    same_header = F.transform(fields, lambda field: F.lower(unquote(field))) == F.lit([h.lower() for h in headers])
-    other_header = F.raise_error(F.concat(F.lit("A file has a different header: "), "text"))
-    data = rows.where(F.when(~F.col("is_header"), True).when(same_header, False).otherwise(other_header))
-    values = (F.nullif(unquote(F.get("fields", index)), F.lit("")) for index in range(len(headers)))
-    return data.select(fields.alias("fields")).select(*values).toDF(*headers)

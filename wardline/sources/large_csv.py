@@ -1,0 +1,85 @@
+"""Reading one huge CSV file in parallel although its values may hold line breaks.
+
+Spark gives such a file to a single task, because a reader that starts in the middle cannot know whether it is inside
+quotes. But a record spans lines exactly from one line with an odd number of quotes to the next. So the file is read
+as plain lines in splits, those lines are counted across splits, and the pieces of each record are put back together.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardline.errors import SchemaError
+from wardline.functions.csv_text import has_open_quote
+from wardline.functions.logic import once
+from wardline.sources.scratch import stage
+
+# A smaller file is read soon enough by one task.
+MIN_BYTES = 2**30
+
+# About how many times the work of a plain read it takes to read in splits.
+RELATIVE_COST = 8
+
+# Whole fields, and then a quoted one that goes on in the next line.
+_ENDS_INSIDE_FIELD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+
+
+def is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether all cores would read the path in splits sooner than one core reads its largest file."""
+    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    return bool(total) and largest > max(MIN_BYTES, RELATIVE_COST * total / spark.sparkContext.defaultParallelism)
+
+
+def read_in_splits(spark: SparkSession, path: str, headers: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+    """The text columns of files that all have these headers. Another header, or a stray quote, fails the read."""
+    text = F.col("text")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    names = [f"field_{index}" for index in range(len(headers))]
+    fields = F.from_csv(line, ", ".join(f"{name} string" for name in names), options).alias("fields")
+    records = _records(_lines(spark, path)).where(~text.isin("", "\r"))
+    rows = records.select("is_header", once(fields)).select("is_header", "fields.*")
+
+    same_header = F.lower(F.concat_ws(",", *names)) == ",".join(headers).lower()
+    other_header = F.raise_error(f"A file of {path} has a different header.")
+    is_data = F.when(~F.col("is_header"), True).when(same_header, False).otherwise(other_header)
+    return rows.where(is_data).select(*names).toDF(*headers)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    # Where Spark cuts a file depends on the cores that it has at the moment, so the cut is made once and kept.
+    return stage(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("text"),
+            has_open_quote(F.col("value")).cast("int").alias("odd"),
+        )
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    if unclosed := lines.groupBy("file").agg(F.sum("odd").alias("odd")).where(F.col("odd") % 2 == 1).first():
+        raise SchemaError(f"A quote is never closed in {unclosed.file}.")
+    odd_before = F.sum("odd").over(Window.partitionBy("file").orderBy("split")) - F.col("odd")
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
+    splits = splits.select("file", "split", odd_before.alias("odd_before"))
+
+    in_split = Window.partitionBy("file", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.join(splits, ["file", "split"]).withColumns(
+        {
+            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_split),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    )
+    is_piece = (F.col("odd") == 1) | (F.col("odd_so_far") % 2 == 1)
+    is_stray = (F.col("odd") == 1) & (F.col("odd_so_far") % 2 == 1) & ~F.col("text").rlike(_ENDS_INSIDE_FIELD)
+    stray_quote = F.raise_error(F.concat(F.lit("There is a quote inside an unquoted field of "), "file"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))["text"]
+    rejoined = (
+        counted.where(F.when(is_stray, stray_quote).otherwise(is_piece))
+        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
+        .agg(F.array_join(in_order, "\n").alias("text"), F.max("is_header").alias("is_header"))
+    )
+    return counted.where(~is_piece).select("text", "is_header").union(rejoined.select("text", "is_header"))

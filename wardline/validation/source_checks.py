@@ -10,6 +10,7 @@ from wardline import columns as c
 from wardline.functions.logic import any_of, labels_that_apply, sum_or_zero
 from wardline.functions.parsing import PARSERS, clean_text
 from wardline.operators.joins import lookup_join, stack
+from wardline.operators.sizing import spread
 from wardline.parallel import map_in_parallel
 from wardline.plans.cohort import VISIT
 from wardline.sources.dataset import Dataset, Source
@@ -64,7 +65,7 @@ def check_dictionary_conformance(spark: SparkSession, source: Source, output: st
     """
     dataset = Dataset.open(spark, source)
     fields = dataset.dictionary
-    marked = {name: mark_breaches(table, fields[name]) for name, table in dataset.raw_tables().items()}
+    marked = {name: mark_breaches(spread(table), fields[name]) for name, table in dataset.raw_tables().items()}
     folder = output_folder(spark, output)
 
     def check(name: str) -> DataFrame:
