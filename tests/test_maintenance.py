@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.made_up import encounter, medication, patient, update
 from tests.support import Interrupted, assert_matches_sql, assert_same_rows, sql_connection, stop_before_marker, table
-from wardline import Dataset, build_cohort
+from wardline import Dataset, Study, build_cohort
 from wardline import columns as c
-from wardline.errors import ReleaseError
+from wardline.errors import ConfigurationError, ReleaseError
 from wardline.maintenance.backfill import YearlyCohort
 from wardline.maintenance.deliveries import Delivery, monthly_deliveries
 from wardline.maintenance.merge import MergedSource, merge_encounter_updates
@@ -92,6 +92,9 @@ def test_a_refresh_writes_only_what_changes_and_survives_a_stop(spark, deliver,
     assert {row.patient_id for row in cohort.table.history(january.label).collect()} == {"giver", "taker"}
     assert {row.patient_id for row in cohort.table.history(february.label).collect()} == {"newcomer", "medicated"}
 
+    with pytest.raises(ConfigurationError, match="other settings"):
+        LiveCohort(spark, dataset, output, Study(max_age=64))
+
 
 @pytest.fixture
 def stages_with(spark, deliver):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.made_up import encounter, medication, messy_tables, patient, write_table
 from tests.support import assert_matches_sql, sql_connection, stop_before_marker
+from wardline.errors import ConfigurationError
 from wardline.jobs import STREAM_JOBS
 from wardline.plain_sql import PlainSql
 from wardline.streaming.episodes import HospitalStays
@@ -60,6 +61,12 @@ def test_a_batch_that_is_stored_twice_counts_once_and_a_late_encounter_fuses_sta
     assert stays_after(2, 3) == [(1, 3, 3)]
 
 
+def test_a_job_cannot_be_resumed_with_other_settings(spark, output):
+    HospitalStays(spark, output)
+    with pytest.raises(ConfigurationError, match="other settings"):
+        HospitalStays(spark, output, gap_days=2)
+
+
 def test_an_alert_is_stored_by_the_batch_that_brings_its_visit(spark, deliver, tmp_path, output):
     root = deliver(raw_patients=[patient("p")], raw_medications=[medication("p", "2019-01-01", description="fentanyl")])
     write_table(tmp_path / "inbox" / "0.parquet", "raw_encounters", [encounter("e", "p")])

@@ -58,9 +58,9 @@ class MergedSource:
         changes = newer.withColumnsRenamed({UPDATE_ID: LAST_UPDATE, IS_DELETED: _REMOVED})
         self.table.write_changes(changes, delivery.label)
 
-    def read(self) -> DataFrame:
-        """The current rows, with the number of the update that wrote each; null if none has."""
-        return self.table.read().where(~F.col(_REMOVED)).drop(_REMOVED)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows as in ``StoredTable.read``, with the number of the update that wrote each, if one has."""
+        return self.table.read(only).where(~F.col(_REMOVED)).drop(_REMOVED)
 
 
 def _merge_all(dataset: Dataset, source: str, initial: DataFrame, folder: str) -> DataFrame:

@@ -9,13 +9,13 @@ from wardline.functions.logic import labels_that_apply
 from wardline.maintenance.deliveries import Delivery, monthly_deliveries
 from wardline.maintenance.merge import INITIAL_LOAD, MergedSource
 from wardline.operators.changes import changes_between, compare
-from wardline.operators.joins import lookup_join, stack
+from wardline.operators.joins import stack
 from wardline.parallel import map_in_parallel
 from wardline.plans.cohort import VISIT, build_cohort, index_visits, qualifies, readmission_pool, with_features
 from wardline.plans.medications import PRESCRIPTION
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS, PATIENTS
-from wardline.sources.outputs import output_folder
+from wardline.sources.outputs import output_folder, pin_settings
 from wardline.sources.scratch import scratch_scope, stage
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import FEEDS, with_updates
@@ -63,6 +63,7 @@ class LiveCohort:
         """Open the stored cohort, building it from the dataset's extract unless an earlier run has."""
         self.spark = spark
         self.study = study
+        pin_settings(spark, f"{folder}/live_cohort", study)
         # An encounter outside the study can only enter it through an update, and an update brings the whole row.
         initial = {
             PATIENTS: dataset.patients(),
@@ -74,7 +75,7 @@ class LiveCohort:
         self.table = StoredTable(spark, f"{folder}/live_cohort", StructType.fromDDL(c.RESULT_SCHEMA), c.VISIT_KEY)
         if not self.table.has(INITIAL_LOAD):
             with scratch_scope():
-                self.table.write_snapshot(self._build(self.sources[PATIENTS].read()), INITIAL_LOAD)
+                self.table.write_snapshot(self._build(), INITIAL_LOAD)
 
     def apply(self, delivery: Delivery) -> None:
         """Merge a delivery into the sources, then insert, update and delete the cohort rows that it changes."""
@@ -83,9 +84,8 @@ class LiveCohort:
         map_in_parallel(self.spark, lambda name: self.sources[name].merge(delivery), delivery.updates)
         with scratch_scope():
             touched = stage(self._patients_touched(delivery.label))
-            rebuilt = self._build(self.sources[PATIENTS].read().join(touched, c.PATIENT, "left_semi"))
-            stored = lookup_join(self.table.read(), touched, [c.PATIENT], "left_semi")
-            self.table.write_changes(changes_between(stored, rebuilt, c.VISIT_KEY), delivery.label)
+            changes = changes_between(self.table.read(touched), self._build(touched), c.VISIT_KEY)
+            self.table.write_changes(changes, delivery.label)
 
     def _patients_touched(self, label: str) -> DataFrame:
         """The patients of the merged rows, and all who have ever held one of the merged encounters."""
@@ -93,8 +93,10 @@ class LiveCohort:
         holders = self.sources[ENCOUNTERS].table.history().join(merged[ENCOUNTERS], c.ENCOUNTER, "left_semi")
         return stack(rows.select(c.PATIENT) for rows in (merged[PATIENTS], merged[MEDICATIONS], holders)).distinct()
 
-    def _build(self, patients: DataFrame) -> DataFrame:
+    def _build(self, patient_ids: DataFrame | None = None) -> DataFrame:
+        """The cohort rows of the given patients, or of all, by the sources as they stand."""
+        patients = self.sources[PATIENTS].read(patient_ids).select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE)
         encounters = self.sources[ENCOUNTERS].read().where(qualifies(self.study)).select(*VISIT)
-        medications = self.sources[MEDICATIONS].read().select(*PRESCRIPTION)
-        pool = stage(readmission_pool(encounters, patients.select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE), self.study))
+        medications = self.sources[MEDICATIONS].read(patient_ids).select(*PRESCRIPTION)
+        pool = stage(readmission_pool(encounters, patients, self.study))
         return with_features(index_visits(pool, self.study), pool, medications, self.study).select(*c.RESULT_COLUMNS)

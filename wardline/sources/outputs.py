@@ -4,6 +4,8 @@ A job never writes to its output folder itself, only to entries of it that the j
 entries, but only if this package created them: a folder of the same name from anywhere else stops the job.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import ConfigurationError
@@ -26,6 +28,14 @@ def claim(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:
+    """Tie a folder that is built up over many runs to the settings of the first, and refuse any others."""
+    fingerprint = hashlib.sha256(repr(settings).encode()).hexdigest()
+    if set(files.list_names(spark, f"{folder}/_settings")) - {fingerprint}:
+        raise ConfigurationError(f"{folder} was begun with other settings. Use those, or a new output folder.")
+    files.touch(spark, f"{folder}/_settings/{fingerprint}")
+
+
 def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write the Parquet table ``folder/name`` in place of an earlier run's, and return it as read from there."""
     path = claim(rows.sparkSession, folder, name)

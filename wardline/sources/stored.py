@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.operators.changes import IS_DELETED, apply_changes
+from wardline.operators.joins import lookup_join
 from wardline.sources import files
 from wardline.sources.inline import inline_table
 
@@ -60,14 +61,22 @@ class StoredTable:
         """Whether a step with this label has been committed."""
         return any(step.label == label for step in self.steps())
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing this state while later steps are written."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. The DataFrame keeps showing this state while later steps are written.
+
+        ``only`` holds distinct values of some key columns. Other rows are left out before the steps are merged.
+        """
+
+        def rows_of(steps: list[Step]) -> DataFrame:
+            rows = self._rows(steps)
+            return rows if only is None else lookup_join(rows, only, only.columns, "left_semi")
+
         live = self._live_steps()
         changes = [step for step in live if not step.is_snapshot]
         if not (self.keys and changes):
-            return self._rows(live).select(*self.columns)
-        snapshot = self._rows([step for step in live if step.is_snapshot]).select(*self.columns)
-        return apply_changes(snapshot, self._rows(changes), self.keys, STEP)
+            return rows_of(live).select(*self.columns)
+        snapshot = rows_of([step for step in live if step.is_snapshot]).select(*self.columns)
+        return apply_changes(snapshot, rows_of(changes), self.keys, STEP)
 
     def history(self, label: str | None = None) -> DataFrame:
         """Every row that was ever written, superseded or not; or those written under one label."""

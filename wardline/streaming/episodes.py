@@ -32,7 +32,7 @@ class ReadmissionFlags(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
         """``source`` holds the stored patients, which every batch reads anew."""
-        super().__init__(spark, output)
+        super().__init__(spark, output, study)
         self.dataset = Dataset.open(spark, source)
         self.study = study
         self.pool = self.table("pool", c.schema_of(*VISIT, c.AGE))
@@ -71,7 +71,7 @@ class HospitalStays(StreamJob):
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, study: Study = OVERDOSE_STUDY, gap_days: int = 1) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, study, gap_days)
         self.study = study
         self.gap_days = gap_days
         schema = "stay_start timestamp_ntz, stay_stop timestamp_ntz, encounters bigint, overdose_ind int"
@@ -94,8 +94,7 @@ class HospitalStays(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        # A patient's stays lie more than a day apart, so the calendar bounds their number.
-        before = self.stays.read().join(batch.select(c.PATIENT).distinct(), c.PATIENT, "left_semi")
+        before = self.stays.read(batch.select(c.PATIENT).distinct())
         totals = {"encounters": F.sum, "overdose_ind": F.max}
         pieces = before.unionByName(batch)
         after = merge_intervals(pieces, [c.PATIENT], "stay_start", "stay_stop", self.gap_days, totals)

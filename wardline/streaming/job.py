@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from wardline.operators.changes import IS_DELETED, UPDATE_ID
 from wardline.session import session_settings
 from wardline.sources.dictionary import STANDARD_DICTIONARY
+from wardline.sources.outputs import pin_settings
 from wardline.sources.scratch import scratch_scope, stage
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import RECEIVED_AT
@@ -49,9 +50,11 @@ class StreamJob(ABC):
     feed_schemas: Sequence[str]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, *settings: object) -> None:
+        """``settings`` are those that shape the job's state and tables, and so cannot change on a restart."""
         self.spark = spark
         self.folder = f"{output}/{self.name}"
+        pin_settings(spark, self.folder, settings)
 
     @abstractmethod
     def transform(self, *feeds: DataFrame) -> DataFrame:

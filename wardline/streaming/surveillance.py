@@ -27,7 +27,7 @@ class OpioidOverdoseAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
         """``source`` holds the stored patients and medications, which every batch reads anew."""
-        super().__init__(spark, output)
+        super().__init__(spark, output, study)
         self.dataset = Dataset.open(spark, source)
         self.study = study
         self.alerts = self.table("alerts", f"{c.schema_of(*c.VISIT_KEY, c.START, c.AGE)}, latest_opioid_start date")
@@ -57,7 +57,7 @@ class WeeklyOverdoseCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
         """``source`` holds the stored patients, which every batch reads anew."""
-        super().__init__(spark, output)
+        super().__init__(spark, output, study)
         self.dataset = Dataset.open(spark, source)
         self.study = study
         schema = f"week_start date, {c.STATE} string, encounters bigint, overdoses bigint"
@@ -95,7 +95,7 @@ class PostOverdoseOpioids(StreamJob):
 
     Either side may arrive first. The join is keyed by patient and block of the calendar, so an overdose meets only the
     distinct start dates of two blocks. ``lanes`` further splits the overdoses of one patient and block, at the price
-    of keeping each start date once per lane. The first start fixes both ``days`` and ``lanes``.
+    of keeping each start date once per lane.
     """
 
     name = "post_overdose_opioids"
@@ -104,7 +104,7 @@ class PostOverdoseOpioids(StreamJob):
     def __init__(
         self, spark: SparkSession, output: str, study: Study = OVERDOSE_STUDY, days: int = 30, lanes: int = 4
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, study, days, lanes)
         self.study = study
         self.days = days
         self.lanes = lanes
