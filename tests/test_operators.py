@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table
-from wardline.operators.changes import apply_changes, changes_between
+from wardline.operators.changes import apply_changes, changes_between, latest_per_key
 from wardline.operators.graph import connected_components, follow_links
 from wardline.operators.intervals import join_covering, max_covering, merge_intervals
 from wardline.operators.joins import salted_join
@@ -159,7 +159,7 @@ def test_changes_replace_all_rows_of_a_key_even_a_null_one(spark):
     stored = table(spark, [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5), ("c", 6)], "k string, v int")
     changes = [("a", 7, 2, False), ("a", 8, 1, True), (None, None, 3, False), ("b", 0, 4, True), ("new", 0, 5, True)]
     changes = table(spark, changes, "k string, v int, version int, is_deleted boolean")
-    found = apply_changes(stored, changes, ["k"], "version")
+    found = apply_changes(stored, latest_per_key(changes, ["k"], "version"), ["k"])
     assert_same_rows(found.collect(), [("a", 7), (None, None), ("c", 5), ("c", 6)])
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardline import Dataset, build_cohort
 from wardline import columns as c
-from wardline.operators.changes import apply_changes
+from wardline.operators.changes import apply_changes, latest_per_key
 from wardline.operators.timeline import Measure, Span, Timeline
 from wardline.plans.cohort import CohortStages
 from wardline.profiling.missing import profile_nulls
 from wardline.session import session_settings
+from wardline.sources.updates import with_updates
 from wardline.streaming.arrivals import first_arrivals
 
 
@@ -41,6 +42,10 @@ def test_a_profile_scans_each_table_once(spark, messy, plan_of):
     assert plan_of(profile_nulls(spark, messy)).count("ReadSchema") == 5
 
 
+def test_updated_patients_are_scanned_once_when_the_feed_has_all_columns_needed(spark, messy, plan_of):
+    assert plan_of(with_updates(Dataset.open(spark, messy)).patients()).count("raw_patients") == 1
+
+
 def rows_with_copies(spark):
     """Two fifths of the rows are one and the same, moment included."""
     number = F.when(F.col("id") % 5 < 2, 0).otherwise(F.col("id"))
@@ -53,7 +58,8 @@ def timeline_readings(rows):
 
 
 def rows_after_changes(rows):
-    return apply_changes(rows, rows.where("k % 7 = 1").withColumn("is_deleted", F.lit(False)), ["k"], "v")
+    changes = rows.where("k % 7 = 1").withColumn("is_deleted", F.lit(False))
+    return apply_changes(rows, latest_per_key(changes, ["k"], "v"), ["k"])
 
 
 @pytest.mark.parametrize("operator", [timeline_readings, rows_after_changes])

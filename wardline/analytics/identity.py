@@ -34,8 +34,10 @@ def linked_by_papers(dataset: Dataset) -> DataFrame:
 
 def as_persons(records: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``person_id`` and the person's ``record_count``. A record without a root is a person of its own."""
-    sizes = roots.groupBy(F.col("root").alias("person_id")).agg((F.count("*") + 1).alias("record_count"))
-    persons = records.join(roots.toDF(c.PATIENT, "person_id"), c.PATIENT, "left")
-    persons = persons.withColumn("person_id", F.coalesce("person_id", c.PATIENT))
-    counted = lookup_join(persons, sizes, ["person_id"], "left").fillna(1, ["record_count"])
-    return counted.select(*records.columns, "person_id", "record_count")
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("record_count"))
+    members = lookup_join(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    return records.join(members.withColumnRenamed("node", c.PATIENT), c.PATIENT, "left").select(
+        *records.columns,
+        F.coalesce("root", c.PATIENT).alias("person_id"),
+        F.coalesce("record_count", F.lit(1)).alias("record_count"),
+    )

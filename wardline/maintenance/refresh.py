@@ -97,6 +97,7 @@ class LiveCohort:
         """The cohort rows of the given patients, or of all, by the sources as they stand."""
         patients = self.sources[PATIENTS].read(patient_ids).select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE)
         encounters = self.sources[ENCOUNTERS].read().where(qualifies(self.study)).select(*VISIT)
-        medications = self.sources[MEDICATIONS].read(patient_ids).select(*PRESCRIPTION)
         pool = stage(readmission_pool(encounters, patients, self.study))
-        return with_features(index_visits(pool, self.study), pool, medications, self.study).select(*c.RESULT_COLUMNS)
+        visits = index_visits(pool, self.study)
+        medications = self.sources[MEDICATIONS].read(visits.select(c.PATIENT).distinct()).select(*PRESCRIPTION)
+        return with_features(visits, pool, medications, self.study, narrowed=True).select(*c.RESULT_COLUMNS)

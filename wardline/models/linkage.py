@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.analytics.identity import as_persons, identity_papers, linked_by_papers
+from wardline.functions.logic import present
 from wardline.operators.graph import connected_components, star_edges
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
@@ -79,7 +80,7 @@ def fuzzy_patient_linkage(
 
     # Whatever a rule links, a looser one links too, so only the loosest accepted rules are applied.
     loosest = [rule for rule in accepted if not any(_is_stricter(rule, other) for other in accepted)]
-    members = _keys(records, loosest).select(F.col(c.PATIENT).alias("node"), "rule", "key")
+    members = _keys(records, loosest, " || '|' || ").select(F.col(c.PATIENT).alias("node"), "rule", "key")
     links = stage(star_edges(members, ["rule", "key"]))
     roots = connected_components(links.select("node", "other").union(by_papers))
     matched = links.select(F.explode(F.array("node", "other")).alias(c.PATIENT), "rule")
@@ -99,18 +100,16 @@ def fuzzy_patient_linkage(
 def count_pairs(records: DataFrame) -> dict[Rule, Pairs]:
     """For every rule, the pairs of records that meet it."""
 
-    def pairs_among(size: Column) -> Column:
-        return size.cast("decimal(19,0)") * (size - 1) / 2
+    def pairs_by_rule(rows: DataFrame, *also_equal: str) -> DataFrame:
+        groups = _keys(rows, RULES, " ^ ").groupBy("rule", "key", *also_equal).count().where(F.col("count") > 1)
+        return groups.groupBy("rule").agg(F.sum(F.col("count").cast("decimal(19,0)") * (F.col("count") - 1) / 2))
 
-    # Hashes keep the shuffle narrow. A rare collision nudges a count; it links nobody.
-    hashed = _keys(records, RULES).select("rule", F.xxhash64("key").alias("key"), F.xxhash64("paper_person_id"))
-    persons = hashed.toDF("rule", "key", "person").groupBy("rule", "key", "person").count()
-    groups = persons.groupBy("rule", "key").agg(
-        pairs_among(F.sum("count")).alias("total"), F.sum(pairs_among(F.col("count"))).alias("confirmed")
-    )
-    totals = groups.groupBy("rule").agg(F.sum("total"), F.sum("confirmed")).collect()
-    counted = {RULES[number]: Pairs(int(total), int(confirmed)) for number, total, confirmed in totals}
-    return {rule: counted.get(rule, Pairs()) for rule in RULES}
+    # Keys made of hashes keep the shuffle narrow. A rare collision nudges a count; it links nobody.
+    levels = itertools.chain.from_iterable(FIELDS)
+    hashed = records.withColumns({name: F.when(present(name), F.xxhash64(F.lit(name), name)) for name in levels})
+    total = dict(pairs_by_rule(hashed).collect())
+    confirmed = dict(pairs_by_rule(hashed.where(F.col("record_count") > 1), "paper_person_id").collect())
+    return {rule: Pairs(int(total.get(number, 0)), int(confirmed.get(number, 0))) for number, rule in enumerate(RULES)}
 
 
 def paper_coverage(evidence: Mapping[Rule, Pairs]) -> float:
@@ -153,24 +152,22 @@ def _comparable_records(dataset: Dataset, by_papers: DataFrame) -> DataFrame:
     texts = ("first_name", "last_name", "birthplace", "city")
     documented = identity_papers(dataset).select(c.PATIENT).distinct().withColumn("has_papers", F.lit(True))
     return (
-        dataset.patients(c.PATIENT, c.BIRTHDATE, *texts)
-        .withColumns({name: letters(name) for name in texts})
+        as_persons(dataset.patients(c.PATIENT, c.BIRTHDATE, *texts), by_papers)
+        .withColumnRenamed("person_id", "paper_person_id")
+        .withColumns({c.BIRTHDATE: F.col(c.BIRTHDATE).cast("string"), **{name: letters(name) for name in texts}})
         .withColumns({"first_initial": F.left("first_name", F.lit(1)), "last_sound": F.soundex("last_name")})
         .join(documented, c.PATIENT, "left")
-        .join(by_papers.toDF(c.PATIENT, "paper_person_id"), c.PATIENT, "left")
-        .withColumn("paper_person_id", F.coalesce("paper_person_id", c.PATIENT))
     )
 
 
-def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per record and rule for which it has all values, with the rule's number and those values as ``key``."""
+def _keys(records: DataFrame, rules: Sequence[Rule], operator: str) -> DataFrame:
+    """One row per record and rule for which it has all values: the rule's number, and those values as one ``key``."""
 
     def key(rule: Rule) -> str:
-        names = (name for levels, level in zip(FIELDS, rule) for name in levels[:level])
-        return " || '|' || ".join(f"string({name})" for name in names)
+        return operator.join(name for levels, level in zip(FIELDS, rule) for name in levels[:level])
 
-    keys = F.array(*(F.expr(key(rule) if rule in rules else "string(NULL)") for rule in RULES))
-    return records.select("*", F.posexplode(keys).alias("rule", "key")).where(F.col("key").isNotNull())
+    keys = F.array(*(F.when(F.lit(rule in rules), F.expr(key(rule))) for rule in RULES))
+    return records.select("*", F.posexplode(keys).alias("rule", "key")).where(present("key"))
 
 
 def _strictest_levels(rule: Rule) -> list[str]:

@@ -22,11 +22,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The table after the changes: a key's highest version replaces all its rows, or removes them if ``IS_DELETED``."""
-    untouched = null_safe_join(table, changes.select(*keys).distinct(), keys, "left_anti")
-    written = latest_per_key(changes, keys, version).where(~F.col(IS_DELETED))
-    return untouched.unionByName(written.select(*table.columns))
+def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table after changes, one per key: each replaces all rows of its key, or removes them if ``IS_DELETED``."""
+    untouched = null_safe_join(table, changes.select(*keys), keys, "left_anti")
+    return untouched.unionByName(changes.where(~F.col(IS_DELETED)).select(*table.columns))
 
 
 def compare(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

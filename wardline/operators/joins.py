@@ -20,7 +20,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     """Join facts, of which any share may have the same key, to a table with one or a few rows per key.
 
     The lookup is broadcast if it is within the session's broadcast limit. Beyond that the join is salted, unless the
-    facts are so few that it cannot matter. Select the columns you need first: the salt is a hash of the whole row.
+    facts are so few that it cannot matter.
+
+    Salting hashes whole rows and reads the keys an extra time. So select the columns you need first, and prefer facts
+    that come from a scan or a ``distinct`` to ones that come from another join.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)

@@ -68,17 +68,22 @@ def died_during_visit() -> Column:
     return flag(F.col(c.DEATHDATE).between(F.to_date(c.START), F.to_date(c.STOP)))
 
 
-def with_medications(visits: DataFrame, medications: DataFrame, study: Study) -> DataFrame:
-    """Add the count of active medications and the flag for the study's drugs."""
+def with_medications(visits: DataFrame, medications: DataFrame, study: Study, narrowed: bool = False) -> DataFrame:
+    """Add the count of active medications and the flag for the study's drugs.
+
+    Prescriptions that cannot matter are dropped first, unless they are already ``narrowed`` to the visits' patients.
+    """
     day = medication_day(study)
     marked = medications.withColumn("is_exposure", is_exposure(study)).drop(c.MED_DESCRIPTION, c.ENCOUNTER)
-    nearby = medications_near(visits, marked, day)
+    nearby = marked if narrowed else medications_near(visits, marked, day)
     return with_medication_load(visits, nearby, day, {c.OPIOID_FLAG: F.col("is_exposure")})
 
 
-def with_features(visits: DataFrame, pool: DataFrame, medications: DataFrame, study: Study) -> DataFrame:
+def with_features(
+    visits: DataFrame, pool: DataFrame, medications: DataFrame, study: Study, narrowed: bool = False
+) -> DataFrame:
     """Add all features to any subset of the pool. ``visits`` is read several times, so it should be staged."""
-    medicated = with_medications(visits, medications, study)
+    medicated = with_medications(visits, medications, study, narrowed)
     return with_readmissions(medicated, pool, study, probes=visits).withColumn(c.DEATH_FLAG, died_during_visit())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.operators.changes import IS_DELETED, apply_changes
+from wardline.operators.changes import IS_DELETED, apply_changes, latest_per_key
 from wardline.operators.joins import lookup_join
 from wardline.sources import files
 from wardline.sources.inline import inline_table
@@ -76,7 +76,7 @@ class StoredTable:
         if not (self.keys and changes):
             return rows_of(live).select(*self.columns)
         snapshot = rows_of([step for step in live if step.is_snapshot]).select(*self.columns)
-        return apply_changes(snapshot, rows_of(changes), self.keys, STEP)
+        return apply_changes(snapshot, latest_per_key(rows_of(changes), self.keys, STEP), self.keys)
 
     def history(self, label: str | None = None) -> DataFrame:
         """Every row that was ever written, superseded or not; or those written under one label."""

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline import columns as c
-from wardline.operators.changes import IS_DELETED, UPDATE_ID, apply_changes
+from wardline.operators.changes import IS_DELETED, UPDATE_ID, apply_changes, latest_per_key
 from wardline.sources.dataset import Dataset
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS, PATIENTS
 from wardline.sources.typed import typed, typed_column
@@ -37,11 +38,12 @@ def with_updates(dataset: Dataset) -> Dataset:
         if raw is None or updates is None:
             return raw
         key = {f"_key_{part}": typed_column(name, part) for part in FEEDS[name].key}
-        raw, updates = raw.withColumns(key), updates.withColumns(key)
-        if not_sent := [column for column in raw.columns if column not in updates.columns]:
+        raw, latest = raw.withColumns(key), latest_per_key(updates.withColumns(key), list(key), UPDATE_ID)
+        if not_sent := [column for column in raw.columns if column not in latest.columns]:
             # With one row per key on its right, Spark drops this join from any job that does not read these columns.
-            updates = updates.join(raw.select(*key, *not_sent).dropDuplicates(list(key)), list(key), "left")
-        return apply_changes(raw, updates, list(key), UPDATE_ID).drop(*key)
+            kept = raw.groupBy(*key).agg(*(F.max(column).alias(column) for column in not_sent))
+            latest = latest.join(kept, list(key), "left")
+        return apply_changes(raw, latest, list(key)).drop(*key)
 
     return Dataset(find)
 
