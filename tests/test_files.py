@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from wardline.sources import large_csv
 from wardline.sources.csv_files import read_csv, write_csv
 from wardline.sources.dictionary import MEDICATIONS, RAW_TABLES, STANDARD_DICTIONARY
 from wardline.sources.export import EXPORT_HEADERS, read_export_lines, write_export
-from wardline.sources.scratch import scratch_scope, stage
+from wardline.sources.scratch import stage
 
 MESSY = {name: rows for name, rows in messy_tables(seed=7).items() if name in RAW_TABLES}
 
@@ -93,6 +94,13 @@ def test_headers_bind_by_name_whatever_their_case_order_or_alias(spark, tmp_path
     assert row.asDict() == {"start_date": "2020-01-01", "code": "007", "base_cost": "1.50", "PAYER": "acme"}
 
 
+def test_files_of_one_table_are_never_bound_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A,B\n1,2\n")
+    (tmp_path / "b.csv").write_text("B,A\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_the_whole_study_from_csv_files(spark, messy_csv, cohort, output, assert_matches):
     stale = next(Path(write_export(cohort.limit(3), output)).glob("part-*"))
     notes = Path(output, "notes.txt")
@@ -191,14 +199,3 @@ def test_pharmacy_quarantine_says_where_and_why(spark, deliver, output):
             (2, 4, "unclosed quote", '1,2,3,"4'),
         ],
     )
-
-
-def test_a_scratch_scope_frees_only_what_was_staged_inside_it(spark):
-    def staged_file():
-        return Path(stage(spark.range(1)).inputFiles()[0].removeprefix("file://"))
-
-    outer = staged_file()
-    with scratch_scope():
-        inner = staged_file()
-        assert inner.exists()
-    assert outer.exists() and not inner.exists()

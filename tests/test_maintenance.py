@@ -116,7 +116,7 @@ def files_of(output, year):
 def test_a_backfill_resumes_where_it_stopped(spark, stages_with, output):
     stages = stages_with("2019-12-31T00:00Z", "2020-01-05T00:00Z")
     yearly = YearlyCohort(spark, output)
-    with stop_before_marker("first/2020"), pytest.raises(Interrupted):
+    with stop_before_marker("finished/2020"), pytest.raises(Interrupted):
         yearly.publish(stages, [2019, 2020], "first", years_per_pass=1)
     finished = files_of(output, 2019)
 

@@ -12,7 +12,7 @@ from wardline.errors import ReleaseError
 from wardline.plans.cohort import CohortStages
 from wardline.sources import files
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.outputs import claim, output_folder
+from wardline.sources.outputs import claim, output_folder, pin_settings
 from wardline.sources.scratch import stage
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation.structure import grain_violations
@@ -74,20 +74,21 @@ class YearlyCohort:
 
     def finished_years(self, run_id: str) -> set[int]:
         """The years that a run has published."""
-        return {int(name) for name in files.list_names(self.spark, f"{self.path}/_finished/{run_id}")}
+        return {int(name) for name in files.list_names(self.spark, f"{self.path}/_runs/{run_id}/finished")}
 
     def publish(self, stages: CohortStages, years: Iterable[int], run_id: str, years_per_pass: int = 16) -> None:
         """Replace those of the years that this run has not finished, and no others.
 
         Every pass scans the prescriptions once, and a stop loses at most one pass.
         """
+        pin_settings(self.spark, f"{self.path}/_runs/{run_id}", stages.study)
         pending = sorted(set(years) - self.finished_years(run_id))
         for first in range(0, len(pending), years_per_pass):
             batch = pending[first : first + years_per_pass]
             visits = stages.visits.where(F.year(c.START).isin(batch))
             self._replace(batch, stage(stages.with_features(visits).select(*c.RESULT_COLUMNS)))
             for year in batch:
-                files.touch(self.spark, f"{self.path}/_finished/{run_id}/{year}")
+                files.touch(self.spark, f"{self.path}/_runs/{run_id}/finished/{year}")
 
     def _replace(self, years: list[int], rows: DataFrame) -> None:
         if violation := grain_violations(rows, c.VISIT_KEY).first():
