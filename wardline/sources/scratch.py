@@ -30,15 +30,12 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that every executor can reach."""
-    path = f"{_shared_root(spark)}/wardline-{uuid.uuid4().hex}"
-    system, folder = file_system(spark, path)
-    system.mkdirs(folder)
-    scope = _cleanup.get()
-    if scope is None:
-        system.deleteOnExit(folder)
-    else:
-        scope.callback(system.delete, folder, True)
-    return path
+    return _new_folder(spark, _cleanup.get())
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """Make a scratch folder that stays until the application exits, whatever scope it is made in."""
+    return _new_folder(spark, None)
 
 
 @contextmanager
@@ -49,6 +46,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> str:
+    path = f"{_shared_root(spark)}/wardline-{uuid.uuid4().hex}"
+    system, folder = file_system(spark, path)
+    system.mkdirs(folder)
+    if scope is None:
+        system.deleteOnExit(folder)
+    else:
+        scope.callback(system.delete, folder, True)
+    return path
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
