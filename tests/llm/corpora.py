@@ -85,6 +85,10 @@ def fold_case(text: str) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
 
 
+def verbatim_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def normalized_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold_case(text or ""))
 

@@ -1,7 +1,5 @@
 """Benchmark decontamination against a comparison of every window with every place."""
 
-import math
-
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, normalized_words, odd_docs, passed_on, plan_of, prose
@@ -34,10 +32,10 @@ def by_brute_force(docs, benchmark, containment=1.0):
         if containment == 1:
             return window == words
         shingles = range(max(len(window) - 2, 1))
-        return sum(window[at : at + 3] == words[at : at + 3] for at in shingles) >= math.ceil(containment * len(shingles))
+        return sum(window[at : at + 3] == words[at : at + 3] for at in shingles) >= containment * len(shingles)
 
-    split = [(item_id, normalized_words(text)) for item_id, text in benchmark]
-    windows = [(item_id, words[at : at + 10]) for item_id, words in split if words for at in range(max(len(words) - 9, 1))]
+    split = [(item_id, words) for item_id, text in benchmark if (words := normalized_words(text))]
+    windows = [(item_id, words[at : at + 10]) for item_id, words in split for at in range(max(len(words) - 9, 1))]
     for doc_id, text in docs:
         words, hit, found = normalized_words(text), set(), set()
         for item_id, window in windows:
@@ -78,7 +76,8 @@ def test_partial_containment_finds_edited_passages(spark):
 
 
 def test_spans_and_the_rows_that_stay(spark):
-    docs, benchmark = corpus(spark, [(1, "say two words, two words; not two"), (2, "two"), (3, None)]), items(spark, ITEMS)
+    docs = corpus(spark, [(1, "say two words, two words; not two"), (2, "two"), (3, None)])
+    benchmark = items(spark, ITEMS)
     assert dict(passed_on(mark_contamination(docs, benchmark), "doc_id", "hit_spans")) == {1: [(1, 5)], 2: [], 3: []}
     assert_same_rows(drop_contaminated(docs, benchmark).collect(), docs.where("doc_id > 1").collect())
 

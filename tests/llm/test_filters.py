@@ -57,7 +57,8 @@ def test_toxicity_on_held_out_documents(spark, sample_data):
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_data, tmp_path):
     folder, held_out = str(sample_data / "sf0.01"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, folder, "labels").withColumn("toxic", F.when(held_out, 1).otherwise(F.col("toxic")))
-    altered = write_folder(tmp_path, labels=labels, documents=read_table(spark, folder, "documents").select("doc_id", "text"))
+    bare = read_table(spark, folder, "documents").select("doc_id", "text")
+    altered = write_folder(tmp_path, labels=labels, documents=bare)
     assert_same_rows(toxicity_scores(spark, altered).collect(), toxicity_scores(spark, folder).collect())
 
 

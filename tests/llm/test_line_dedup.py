@@ -35,8 +35,8 @@ def test_what_counts_as_the_same_line(spark):
 
 def test_odd_rows_and_a_line_in_every_document(spark):
     hot = [(n, f"{prose(n, 5)}\nall rights reserved\n{prose(n % 700, 4)}\nAll rights reserved") for n in range(1500)]
-    word_edges = [(2000, "\n".join("all rights reserved" if n in (0, 63, 64, 255) else f"line {n:09}" for n in range(257)))]
-    docs = [*hot, *word_edges, *odd_docs()]
+    word_edges = "\n".join("all rights reserved" if n in (0, 63, 64, 255) else f"line {n:09}" for n in range(257))
+    docs = [*hot, (2000, word_edges), *odd_docs()]
     assert_same_rows(deduped(spark, docs), by_brute_force(docs))
 
 

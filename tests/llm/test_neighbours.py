@@ -32,7 +32,7 @@ def test_recall_with_an_index_tuned_on_a_sample(spark, kind):
     assert [(row.query_id, row["rank"]) for row in found] == [(q, r) for q in range(0, 3000, 20) for r in range(1, 21)]
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     np.fill_diagonal(products, -np.inf)
-    assert [row.score for row in found] == pytest.approx([products[row.query_id, row.vec_id] for row in found], rel=1e-12)
+    assert all(row.score == pytest.approx(products[row.query_id, row.vec_id], rel=1e-12) for row in found)
     truth = np.argsort(-products[::20], axis=1, kind="stable")[:, :20]
     assert np.mean([row.vec_id in truth[row.query_id // 20] for row in found]) >= 0.9
 

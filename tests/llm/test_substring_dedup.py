@@ -1,16 +1,14 @@
 """Substring de-duplication against a loop over all windows."""
 
-import re
-
 import pytest
 
-from tests.llm.corpora import corpus, in_id_order, odd_docs, passed_on, plan_of, prose
+from tests.llm.corpora import corpus, in_id_order, odd_docs, passed_on, plan_of, prose, verbatim_words
 from tests.support import assert_same_rows
 from wardline.llm.substring_dedup import dedup_substrings
 
 
 def by_brute_force(docs, size):
-    split = [(doc_id, re.findall(r"[^\x20\x09-\x0D]+", text or "")) for doc_id, text in docs]
+    split = [(doc_id, verbatim_words(text)) for doc_id, text in docs]
     owner = {}
     for doc_id, words in sorted(split, key=lambda doc: in_id_order(doc[0])):
         removed = set()

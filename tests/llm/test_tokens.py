@@ -38,7 +38,9 @@ def check_counts(spark, docs, path, **options):
     assert [count for _, count in counted] == list(map(len, library_ids(path, [text for text, _ in counted])))
 
 
-@pytest.mark.parametrize("name, frequent", [(COUNTING_VOCABULARY, 0), (COUNTING_VOCABULARY, 500), (STORAGE_VOCABULARY, 500)])
+@pytest.mark.parametrize(
+    "name, frequent", [(COUNTING_VOCABULARY, 0), (COUNTING_VOCABULARY, 500), (STORAGE_VOCABULARY, 500)]
+)
 def test_counts_do_not_depend_on_the_tier_that_answers(spark, name, frequent):
     check_counts(spark, odd_docs(), vocabulary_file(name), frequent_pieces=frequent)
 
@@ -108,7 +110,8 @@ def test_a_store_holds_the_whole_stream_in_order_and_reads_parts_of_it(spark, ou
     assert layout.num_row_groups > 1 and used in token_ids.encodings
     assert doc_ids.has_column_index and token_ids.has_offset_index
 
-    for start, stop in [(0, 1), (stored[7].start, stored[9].start), (1000, len(stream) // 2), (len(stream) - 3, 10**9), (5, 5)]:
+    whole_documents, past_the_end = (stored[7].start, stored[9].start), (len(stream) - 3, 10**9)
+    for start, stop in [(0, 1), (5, 5), whole_documents, (1000, len(stream) // 2), past_the_end]:
         pieces = store.stretch(start, stop).orderBy("start").collect()
         assert [token for row in pieces for token in row.token_ids] == stream[start:stop]
     lengths = plan_of(store.documents().where("doc_id = 7").select("n_tokens"))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import normalized_words
+from tests.llm.corpora import normalized_words, verbatim_words
 from wardline.llm.piece_cache import ABSENT, KEY_BYTES, EncodingCache, PieceTable
 from wardline.llm.pretokens import PreTokenizer
 from wardline.llm.words import NORMALIZED, VERBATIM, Bytes, Words
@@ -19,6 +19,7 @@ from wardline.llm.workers import batch_function
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 fragments = st.sampled_from([*"''  \n\t\x00\x1cstrevmldZ7.é日🙂½ 　\u0085", "longerword", "<s>"])
+lookalikes = st.sampled_from(["a", "a\x00", "b", "x" * 8, "x" * 16 + "y", "x" * 8 + "y" + "x" * 8])
 batches = st.lists(st.none() | st.lists(fragments, max_size=25).map("".join), max_size=6)
 thorough = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
@@ -31,13 +32,13 @@ def by_text(pieces, offsets):
 @given(batches)
 def test_words_are_those_of_the_patterns(texts):
     column = pa.array(["sliced off", *texts], pa.string())[1:]
-    for rule, find in ((VERBATIM, lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")), (NORMALIZED, normalized_words)):
+    for rule, find in ((VERBATIM, verbatim_words), (NORMALIZED, normalized_words)):
         words = Words(column, rule)
         assert by_text(words.take(np.arange(len(words))), words.offsets) == list(map(find, texts))
 
 
 @thorough
-@given(st.lists(st.sampled_from(["a", "a\x00", "b", "x" * 8, "x" * 16 + "y", "x" * 8 + "y" + "x" * 8])), st.integers(1, 7))
+@given(st.lists(lookalikes), st.integers(1, 7))
 def test_shingles_hash_alike_only_if_they_are_equal(sequence, width):
     hashes = Words(pa.array([" ".join(sequence)]), VERBATIM).shingles(width)
     pairs = {(tuple(sequence[at : at + width]), hashes[at]) for at in range(len(sequence) - width + 1)}

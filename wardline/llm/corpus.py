@@ -35,6 +35,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"), *key)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The ``ROW_KEY``, and all the caller's columns in the struct ``row``."""
+    return docs.select(*row_key(), F.struct("*")).toDF(*ROW_KEY, "row")
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A variant of the name that no column has."""
     taken = {column.lower() for column in rows.columns}
@@ -55,9 +60,9 @@ def attach(docs: DataFrame, facts: DataFrame, value: Callable[[Column], Column],
     ``facts`` has at most one row per ``ROW_KEY``. Copies of a text differ in their ids, so they do not meet in a task.
     """
     name = free_name(docs, "_facts")
-    packed = facts.select(F.struct(*facts.columns).alias(name))
+    as_struct = facts.select(F.struct(*facts.columns).alias(name))
     same_row = [value == F.col(name)[part] for part, value in zip(ROW_KEY, row_key())]
-    return derive(docs.join(packed, same_row, "left"), value(F.col(name)), results).drop(name)
+    return derive(docs.join(as_struct, same_row, "left"), value(F.col(name)), results).drop(name)
 
 
 def sample_texts(docs: DataFrame, ids: DataFrame, limit: int, seed: int = 0) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each operator applied, with production settings, to the whole tables of a corpus folder.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) for some of them,
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Where an operator gives long texts or lists, its job
-reports digests, by which two runs can be compared without storing either.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Where an operator gives long texts or lists, its
+job reports digests, by which two runs can be compared without storing either.
 """
 
 import hashlib

@@ -76,7 +76,7 @@ def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
         F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     )
     keys = trimmed.where(F.length("line") >= min_length).withColumn("line", folded)
-    return keys.select(*ROW_KEY, "position", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
+    return keys.withColumns({"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")}).drop("line")
 
 
 def _hot_line_owners(hashes: DataFrame) -> DataFrame:

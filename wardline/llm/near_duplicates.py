@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm import ragged
 from wardline.llm.bag_minhash import Bags, band_hashes, signatures
-from wardline.llm.corpus import LAST_ID, ROW_KEY, keyed, row_key, staged
+from wardline.llm.corpus import LAST_ID, ROW_KEY, keyed, packed, staged
 from wardline.llm.recurrence import Marks, find_recurring, records
 from wardline.llm.workers import batch_function, map_batches
 from wardline.operators.graph import connected_components
@@ -64,9 +64,8 @@ def near_duplicate_classes(docs: DataFrame, rule: SimilarityRule = SimilarityRul
     rows = stage(_sketch(keyed(docs), rule))
     first = F.min(F.struct("doc", "sketch")).alias("first")
     distinct = rows.groupBy(*_TEXT_KEY).agg(first, F.count("*").alias("copies"))
-    nodes = stage(
-        distinct.select(*_TEXT_KEY, "copies", "first.doc", "first.sketch.*", F.monotonically_increasing_id().alias("node"))
-    )
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = stage(distinct.select(*_TEXT_KEY, "copies", "first.doc", "first.sketch.*", node))
     members = stage(_neighbourhoods(nodes))
     texts = _texts_of(keyed(docs), nodes.join(members, "node", "left_semi"))
 
@@ -75,7 +74,8 @@ def near_duplicate_classes(docs: DataFrame, rule: SimilarityRule = SimilarityRul
     merged = _components(_verify(_exhaustive_tiles(unsettled, rule), texts, rule))
 
     labelled = stage(_relabel(_relabel(nodes.drop("bands").withColumn("label", F.col("node")), rough), merged))
-    classes = labelled.groupBy("label").agg(F.min(F.struct(*ROW_KEY)).alias("head"), F.sum("copies").alias("class_size"))
+    head = F.min(F.struct(*ROW_KEY)).alias("head")
+    classes = stage(labelled.groupBy("label").agg(head, F.sum("copies").alias("class_size")))
     by_text = labelled.select(*_TEXT_KEY, "label").join(classes, "label")
     return rows.join(by_text, _TEXT_KEY).select(
         "doc_id",
@@ -92,12 +92,11 @@ def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
     Of rows that are equal in id and text, a hash of the other columns picks one.
     """
     heads = near_duplicate_classes(docs, rule).where("is_representative").groupBy(*ROW_KEY).count()
-    packed = docs.select(*row_key(), F.struct("*")).toDF(*ROW_KEY, "row")
-    kept = packed.join(heads.where("count = 1"), ROW_KEY, "left_semi")
+    kept = packed(docs).join(heads.where("count = 1"), ROW_KEY, "left_semi")
     repeated = heads.where("count > 1")
     if not repeated.isEmpty():
         number = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.to_json("row"))))
-        once = packed.withColumn("number", number).where("number = 1").drop("number")
+        once = packed(docs).withColumn("number", number).where("number = 1").drop("number")
         kept = kept.unionByName(once.join(repeated, ROW_KEY, "left_semi"))
     return kept.select("row.*")
 
@@ -107,7 +106,8 @@ def _sketch(rows: DataFrame, rule: SimilarityRule) -> DataFrame:
         bags = Bags.of(texts, rule.shingle_words)
         sizes = bags.sizes()
         bands = band_hashes(signatures(bags, rule.bands * rule.band_size), rule.bands)[sizes > 0]
-        return ragged.to_struct(size=sizes, bands=ragged.to_lists(bands.ravel(), ragged.offsets_of(sizes > 0) * rule.bands))
+        offsets = ragged.offsets_of(sizes > 0) * rule.bands
+        return ragged.to_struct(size=sizes, bands=ragged.to_lists(bands.ravel(), offsets))
 
     sketched = batch_function(rows.sparkSession, sketch, "size bigint, bands array<bigint>")("text")
     return rows.select("doc_id", *ROW_KEY, F.xxhash64(F.lit(1), "text").alias("text_check"), sketched.alias("sketch"))
@@ -132,7 +132,8 @@ def _scattered_tiles(members: DataFrame, rule: SimilarityRule) -> DataFrame:
     hubs = F.array(F.min("hub"), F.min_by("hub", F.xxhash64("node", "hub")))
     choices = members.groupBy("node", "size").agg(hubs.alias("hubs"))
     dealt = choices.select("node", "size", F.posexplode("hubs").alias("turn", "hub"))
-    sizes = dealt.groupBy("hub").agg(_blocks(F.lit(True), rule).alias("blocks"), F.count_distinct("node").alias("nodes"))
+    blocks = _blocks(F.lit(True), rule).alias("blocks")
+    sizes = dealt.groupBy("hub").agg(blocks, F.count_distinct("node").alias("nodes"))
     tile = F.xxhash64("hub", F.pmod(F.xxhash64("node", "turn"), F.col("blocks")))
     placed = dealt.join(stage(sizes.where("nodes > 1")), "hub").select(tile.alias("tile"), "node").distinct()
     return placed.withColumns({"label": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)})
@@ -142,7 +143,8 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """``(leader, node, label, size)`` for hubs with several classes. Hubs with the same largest class are merged."""
     labelled = stage(_relabel(members.withColumn("label", F.col("node")), components))
     leader = F.max(F.struct("count", "label"))["label"]
-    hubs = labelled.groupBy("hub", "label").count().groupBy("hub").agg(leader.alias("leader"), F.count("*").alias("classes"))
+    classes = labelled.groupBy("hub", "label").count()
+    hubs = classes.groupBy("hub").agg(leader.alias("leader"), F.count("*").alias("classes"))
     return labelled.join(stage(hubs.where("classes > 1")), "hub").select("leader", "node", "label", "size").distinct()
 
 
@@ -151,7 +153,8 @@ def _able_to_match(unsettled: DataFrame, texts: DataFrame, rule: SimilarityRule)
     """A text that is linked to another shares at least the threshold's part of its shingles with it."""
     sizes = unsettled.select("node", "size").distinct()
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    shared = find_recurring(texts.join(sizes, "node", "left_semi"), ["node"], _SharedShingles(rule.shingle_words), total)
+    their_texts = texts.join(sizes, "node", "left_semi")
+    shared = find_recurring(their_texts, ["node"], _SharedShingles(rule.shingle_words), total)
     counted = unsettled.join(shared.select("node", F.size("positions").alias("shared")), "node")
     return counted.where(F.col("shared") >= F.floor(F.col("size") * rule.threshold)).drop("shared")
 

@@ -46,18 +46,19 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and an ``embedding``. The score is their inner product in double precision, and ties go
-    to the smaller id. A vector with the query's own id is skipped. A query whose buckets hold fewer than ``k`` vectors is
-    compared with all of them, as is every query if ``exact`` is set.
+    Both tables have a ``vec_id`` and an ``embedding``. The score is their inner product in double precision, and ties
+    go to the smaller id. A vector with the query's own id is skipped. A query whose buckets hold fewer than ``k``
+    vectors is compared with all of them, as is every query if ``exact`` is set.
 
     Rows take no part if they have no id, or a vector that is null, zero, not all finite, or of another length than most
-    of ``vectors``. Of rows that share an id, the smallest vector stands for it. Other columns are ignored, and if either
-    table is empty, so is the result.
+    of ``vectors``. Of rows that share an id, the smallest vector stands for it. Other columns are ignored, and if
+    either table is empty, so is the result.
     """
     vectors = stage(_usable(vectors))
     length = F.size("embedding")
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)
-    shapes = vectors.groupBy(length.alias("length")).agg(F.count("*").alias("n"), F.sqrt(F.max(squares)).alias("radius"))
+    radius = F.sqrt(F.max(squares)).alias("radius")
+    shapes = vectors.groupBy(length.alias("length")).agg(F.count("*").alias("n"), radius)
     shape = shapes.orderBy(F.desc("n"), "length").first()
     if shape is None:
         return inline_table(vectors.sparkSession, [], _RESULT)

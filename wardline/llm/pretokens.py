@@ -79,7 +79,7 @@ class PreTokenizer:
 @cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point, asked of the tokenizers library itself: Python may know another Unicode version."""
-    everything = "".join(map(chr, range(0xD800))) + np.arange(0xE000, 0x110000, dtype="<u4").tobytes().decode("utf-32le")
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32le", errors="ignore")
     kinds = np.full(0x110000, _OTHER, np.uint8)
     for kind, members in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
         keep_members = normalizers.Replace(Regex(f"[^{members}]+"), "")

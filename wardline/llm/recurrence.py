@@ -1,8 +1,8 @@
 """Comparing a fingerprint per word across a whole corpus, at a few bytes each.
 
 A Spark row per word would shuffle many times the corpus. Instead every batch of texts packs its fingerprints into one
-binary packet per hash bucket. Each bucket is judged by one task, and the verdicts return to the batch's directory, which
-knows the rows that they belong to. A batch sends equal fingerprints once, so a hot one costs one entry per batch.
+binary packet per hash bucket. Each bucket is judged by one task, and the verdicts return to the batch's directory,
+which knows the rows that they belong to. A batch sends equal fingerprints once, so a hot one costs one entry per batch.
 """
 
 import io

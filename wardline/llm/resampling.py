@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import ROW_KEY, keyed, row_key, staged
+from wardline.llm.corpus import ROW_KEY, keyed, packed, staged
 from wardline.llm.words import VERBATIM, Words, top_bits
 from wardline.llm.workers import batch_function, count_slots
 from wardline.operators.ordering import running_total
@@ -50,7 +50,7 @@ def importance_ranking(docs: DataFrame, target: DataFrame, slot_bits: int = 16,
 def resample(docs: DataFrame, target: DataFrame, k: int, slot_bits: int = 16, seed: int = 0) -> DataFrame:
     """The first ``k`` rows of ``importance_ranking`` with all their columns. Repeated rows stay or go together."""
     drawn = importance_ranking(docs, target, slot_bits, seed).where(F.col("draw") <= k)
-    return docs.select(*row_key(), F.struct("*")).toDF(*ROW_KEY, "row").join(drawn, ROW_KEY, "left_semi").select("row.*")
+    return packed(docs).join(drawn, ROW_KEY, "left_semi").select("row.*")
 
 
 def log_ratios(in_target: np.ndarray, in_raw: np.ndarray) -> np.ndarray:

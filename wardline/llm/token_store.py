@@ -71,8 +71,8 @@ class TokenStore:
     def write(self, docs: DataFrame, vocabulary_path: str | Path, end_id: int, layout: Layout = Layout()) -> None:
         """Encode every whole text with a ``.json`` vocabulary, append ``end_id``, and store the ids in order of id.
 
-        A null or empty text gives just ``end_id``. Every row is stored: those that share an id in the order of a hash of
-        their texts, those without an id last. Other columns are ignored, and an empty table gives an empty store. A
+        A null or empty text gives just ``end_id``. Every row is stored: those that share an id in the order of a hash
+        of their texts, those without an id last. Other columns are ignored, and an empty table gives an empty store. A
         store is written once; a folder that already holds one is refused.
         """
         if files.exists(self.spark, f"{self.folder}/tokens"):

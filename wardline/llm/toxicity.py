@@ -24,13 +24,13 @@ from wardline.sources.scratch import scratch_scope, stage
 SLOT_BITS = 22
 # A word also counts under its first so many bytes, so that what is learned carries over to its other forms.
 STEM_BYTES = (4, 5, 6, 7)
-# Rates are taken per this many words, of a text lengthened by as many. One word alone is then not a rate of 100 percent.
+# Rates are taken per this many words, of a text lengthened by as many, so that a lone word is not 100 percent.
 RATE_WORDS = 100
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_toxic`` and ``max_unlabelled`` whole texts, with at most ``max_features``."""
+    """The model is fitted on at most ``max_toxic`` and ``max_unlabelled`` whole texts and ``max_features``."""
 
     max_toxic: int = 4_000
     max_unlabelled: int = 16_000
@@ -54,7 +54,9 @@ class ToxicityModel:
         return _sigmoid((_rates(texts, self.slots) * self.weights).sum(axis=1) + self.bias)
 
 
-def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, toxic_ids: DataFrame, prior: float, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, and from all ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic documents in ``docs``. Null, repeated and unknown ids add nothing. Without a toxic
@@ -77,8 +79,8 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, training
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, judged on the whole text.
 
-    Equal texts get equal scores whatever their ids, and a null or empty text scores as one without a telling word. Other
-    columns are passed on, and an empty table stays empty.
+    Equal texts get equal scores whatever their ids, and a null or empty text scores as one without a telling word.
+    Other columns are passed on, and an empty table stays empty.
     """
     score = batch_function(docs.sparkSession, lambda texts: pa.array(model.score(texts)), "double")
     return docs.withColumn("toxicity", score(whole_text()))
@@ -159,7 +161,8 @@ def _telling_slots(toxic: DataFrame, unlabelled: DataFrame, training: Training)
 
 def _collect_rates(texts: DataFrame, slots: np.ndarray) -> np.ndarray:
     def rates(column: pa.Array) -> pa.ListArray:
-        return ragged.to_lists(_rates(column, slots).astype(np.float32).ravel(), np.arange(len(column) + 1) * len(slots))
+        matrix = _rates(column, slots).astype(np.float32)
+        return ragged.to_lists(matrix.ravel(), np.arange(len(column) + 1) * len(slots))
 
     rows = texts.select("doc_id", batch_function(texts.sparkSession, rates, "array<float>")("text").alias("rates"))
     return rows.toArrow().sort_by("doc_id")["rates"].combine_chunks().flatten().to_numpy().reshape(-1, len(slots))

@@ -3,7 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -20,6 +22,7 @@ BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -29,9 +32,10 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_LIMIT, None) is None:
         spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
-    if spark.sparkContext not in _supplied:
-        _supplied.add(spark.sparkContext)
-        spark.sparkContext.addPyFile(_write_archive(spark))
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            spark.sparkContext.addPyFile(_write_archive(spark))
+            _supplied.add(spark.sparkContext)
 
 
 def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -74,9 +78,6 @@ def _write_archive(spark: SparkSession) -> str:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     system, target = file_system(spark, f"{lasting_folder(spark)}/wardline-workers.zip")
-    stream = system.create(target)
-    try:
+    with closing(system.create(target)) as stream:
         stream.write(content.getvalue())
-    finally:
-        stream.close()
     return system.makeQualified(target).toString()
