@@ -3,8 +3,8 @@
 Each stage takes the documents that the one before it kept, and all but the last return them with the same columns. The
 corpus folder also holds the ``labels`` that the toxicity model learns from and the ``benchmark`` to keep out.
 
-Every stage takes null ids and texts, repeated rows, further columns of any name and an empty table. The operator that it
-calls says what each of them gives.
+Every stage takes null ids and texts, repeated rows, further columns of any name and an empty table. The operator that
+it calls says what each of them gives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return deduped.select(F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
+    return deduped.withColumn("row", F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row"))).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
