@@ -4,18 +4,27 @@ Every column is read as text and typed afterwards, so codes keep their leading z
 column's type, and no extra pass is spent on inference.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardline.errors import SchemaError
 from wardline.functions.logic import column
 from wardline.functions.parsing import clean_text
-from wardline.sources import large_csv
+from wardline.parallel import map_in_parallel
+from wardline.sources import files
 from wardline.sources.dictionary import HEADER_ALIASES, Field
 
 # RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
-_QUOTING = {"escape": '"'}
-DIALECT = {**_QUOTING, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"escape": '"', "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# A quoted value that runs on for more characters than this is taken for a quote that was never closed.
+LONGEST_VALUE = 2**22
 
 
 def csv_path(root: str, table: str) -> str:
@@ -23,18 +32,26 @@ def csv_path(root: str, table: str) -> str:
     return f"{root}/{table.removeprefix('raw_')}.csv"
 
 
-def read_csv(spark: SparkSession, path: str, null_text: str | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    null_text: str | None = None,
+    multiline: bool = True,
+    longest_value: int = LONGEST_VALUE,
+) -> DataFrame:
     """Read a CSV file, or a folder of them, as text columns named by the header.
 
     Empty fields are null, and so is ``null_text`` if given. All files of a folder must have the same header; one that
     differs fails the read instead of being bound by position.
 
-    With ``multiline``, quoted values may hold line breaks, and a huge file takes several times the work to read
-    in parallel. Turn it off when the sender rules line breaks out.
+    With ``multiline``, quoted values may hold line breaks, which stay as they are written, and each file is one task.
+    Turn it off when the sender rules line breaks out, and the same parser reads a large file in splits. A value longer
+    than ``longest_value`` fails the read rather than swallow the rest of its file; it is never cut short.
     """
-    table = spark.read.options(**DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
-    if multiline and large_csv.is_worth_splitting(spark, path):
-        table = large_csv.read_in_splits(spark, path, table.columns, _QUOTING)
+    if multiline:
+        table = _read_whole_files(spark, path, longest_value)
+    else:
+        table = spark.read.options(**DIALECT).csv(path, enforceSchema=False)
     if null_text is None:
         return table
     return table.select(*(clean_text(column(name), null_text).alias(name) for name in table.columns))
@@ -64,5 +81,37 @@ def with_csv_headers(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return table.toDF(*(headers.get(name, name) for name in table.columns))
 
 
+def _read_whole_files(spark: SparkSession, path: str, longest_value: int) -> DataFrame:
+    """Tell the parser how each file's header ends. Left to find that out, it rewrites the line breaks in values too."""
+
+    def line_end_of(name: str) -> str | None:
+        beginning = files.first_bytes(spark, name, 2**14)
+        found = re.match(rb"\s*+[^\r\n]*+(\r\n?|\n)", beginning + b"\n")
+        return found[1].decode() if found else None
+
+    def read(paths: str | list[str], line_end: str) -> DataFrame:
+        options = {"multiLine": True, "enforceSchema": False, "lineSep": line_end, "maxCharsPerColumn": longest_value}
+        reader = spark.read.options(**DIALECT, **options)
+        table = reader.csv(paths)
+        if line_end == "\n":
+            return table
+        # Here a record that ends in a bare line feed would run into the next one, which would be lost.
+        checked = reader.csv(paths, StructType(list(table.schema)).add("_corrupt_record", "string"))
+        runs_on = F.col("_corrupt_record").isNotNull() & column(table.columns[-1]).contains("\n")
+        refusal = F.raise_error(f"A record of {path} does not end as its header does.")
+        return checked.where(F.when(runs_on, refusal).otherwise(True)).drop("_corrupt_record")
+
+    names, by_line_end = files.data_files(spark, path), defaultdict(list)
+    for name, line_end in zip(names, map_in_parallel(spark, line_end_of, names)):
+        if line_end:
+            by_line_end[line_end].append(name)
+    if len(by_line_end) <= 1:
+        return read(path, next(iter(by_line_end), "\n"))
+    first, *others = (read(paths, line_end) for line_end, paths in by_line_end.items())
+    if any(other.columns != first.columns for other in others):
+        raise SchemaError(f"A file of {path} has a different header.")
+    return reduce(lambda above, below: above.union(below), others, first)
+
+
 def _standard(header: str) -> str:
     return HEADER_ALIASES.get(header.upper(), header.upper())

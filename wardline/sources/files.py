@@ -1,8 +1,11 @@
 """File operations through Hadoop's file system API, so that paths on HDFS or an object store work as local ones do."""
 
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,7 +37,51 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    system, target = file_system(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, target = file_system(spark, path)
+    with closing(system.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read at or under a path."""
+    return sorted(map(unquote, _listing(spark, path).inputFiles()))
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file, uncompressed."""
+    system, target = file_system(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(target)
+    stored = system.open(target)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under a path."""
+    system, target = file_system(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and times of the data files at or under a path. None of them is opened."""
+    marks = F.xxhash64("path", "length", "modificationTime")
+    return f"{(_listing(spark, path).agg(F.bit_xor(marks)).first()[0] or 0) % 2**64:016x}"
+
+
 def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
