@@ -33,14 +33,16 @@ def within_reach(
     probes: DataFrame,
     reach: tuple[Column, Column],
     keys: Sequence[str],
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """The intervals whose ``extent`` touches the stretch that the ``reach`` of their key's probes spans, ends included.
 
-    When the probes are a cohort and the intervals a whole source, this leaves little to aggregate.
+    When the probes are a cohort and the intervals a whole source, this leaves little to aggregate. For ``key_rows``,
+    see ``lookup_join``.
     """
     stretches = probes.groupBy(*keys).agg(F.min(reach[0]).alias("_since"), F.max(reach[1]).alias("_until"))
     touches = (extent[0] <= F.col("_until")) & (extent[1] >= F.col("_since"))
-    return lookup_join(intervals, stretches, keys).where(touches).select(*intervals.columns)
+    return lookup_join(intervals, stretches, keys, key_rows=key_rows).where(touches).select(*intervals.columns)
 
 
 def join_covering(

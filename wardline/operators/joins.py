@@ -16,23 +16,28 @@ SLOTS = 4096
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner", key_rows: DataFrame | None = None
+) -> DataFrame:
     """Join facts, of which any share may have the same key, to a table with one or a few rows per key.
 
     The lookup is broadcast if it is within the session's broadcast limit. Beyond that the join is salted, unless the
     facts are so few that it cannot matter.
 
     Salting hashes whole rows and reads the keys an extra time. So select the columns you need first, and prefer facts
-    that come from a scan or a ``distinct`` to ones that come from another join.
+    that come from a scan or a ``distinct`` to ones that come from another join. ``key_rows`` is a cheaper table
+    with about the same keys to read instead, such as the key column of the source without the parsed ones.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if is_small(facts):
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, key_rows)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner", key_rows: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that gives each key as many lanes as its share of the facts calls for.
 
     A slot with n times the mean load gets n lanes. Its facts are dealt out over them, and its lookup rows are copied
@@ -42,10 +47,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     A lane is a hash of the row and of its input partition. That spreads even exact copies, and unlike a random salt
     it sends each row the same way when a lost task is run again.
     """
+    measured = facts if key_rows is None else key_rows
     if how in ("inner", "left_semi"):
-        facts = facts.where(present(*keys))
+        facts, measured = facts.where(present(*keys)), measured.where(present(*keys))
     slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
-    hot_slots = F.broadcast(_hot_slots(facts, slot))
+    hot_slots = F.broadcast(_hot_slots(measured, slot))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
@@ -56,6 +62,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which the rows with a null in their key, which match nothing, do not gather in one task.
+
+    They are routed by their input partition. Taking them around the join in a union would compute ``rows`` twice.
+    """
+    route = F.when(present(*keys), -1).otherwise(F.spark_partition_id())
+    routed_rows, routed_lookup = (table.withColumn("_route", route) for table in (rows, lookup))
+    return routed_rows.join(routed_lookup, [*keys, "_route"], "left").drop("_route")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
     """An equi-join in which null equals null. The result has the key columns of the left side."""
     right_keys = {key: f"_right_{key}" for key in keys}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from wardline.functions.logic import present
-from wardline.operators.joins import stack
+from wardline.operators.joins import left_join, stack
 from wardline.sources.scratch import stage
 
 _MOMENT, _DAY, _PROBED = "_moment", "_day", "_probed"
@@ -48,7 +48,7 @@ class Measure:
 class Timeline:
     """Events per key in time order, and the named measures to take of them.
 
-    ``moment`` is a date or a timestamp in whole seconds. Events with a null key or moment are ignored.
+    ``moment`` is a date or a timestamp. Events with a null key or moment are ignored.
     """
 
     events: DataFrame
@@ -73,7 +73,7 @@ class Timeline:
         for suffix, moment in moments.items():
             names = {name: name + suffix for name in self.measures}
             keyed = rows.withColumn(_MOMENT, moment)
-            joined = keyed.join(readings.withColumnsRenamed(names), [*self.keys, _MOMENT], "left")
+            joined = left_join(keyed, readings.withColumnsRenamed(names), [*self.keys, _MOMENT])
             rows = joined.select(*rows.columns, *names.values())
         return rows
 

@@ -68,14 +68,18 @@ def died_during_visit() -> Column:
     return flag(F.col(c.DEATHDATE).between(F.to_date(c.START), F.to_date(c.STOP)))
 
 
+def mark_exposures(medications: DataFrame, study: Study) -> DataFrame:
+    """Prescriptions with ``is_exposure`` in place of their description, which can be long."""
+    return medications.withColumn("is_exposure", is_exposure(study)).drop(c.MED_DESCRIPTION, c.ENCOUNTER)
+
+
 def with_medications(visits: DataFrame, medications: DataFrame, study: Study, narrowed: bool = False) -> DataFrame:
     """Add the count of active medications and the flag for the study's drugs.
 
-    Prescriptions that cannot matter are dropped first, unless they are already ``narrowed`` to the visits' patients.
+    The prescriptions are marked and those that cannot matter dropped, unless they are already ``narrowed`` that way.
     """
     day = medication_day(study)
-    marked = medications.withColumn("is_exposure", is_exposure(study)).drop(c.MED_DESCRIPTION, c.ENCOUNTER)
-    nearby = marked if narrowed else medications_near(visits, marked, day)
+    nearby = medications if narrowed else medications_near(visits, mark_exposures(medications, study), day)
     return with_medication_load(visits, nearby, day, {c.OPIOID_FLAG: F.col("is_exposure")})
 
 
@@ -115,6 +119,12 @@ class CohortStages:
         """The columns of the prescriptions that the features need."""
         return self.dataset.medications(*PRESCRIPTION)
 
+    @cached_property
+    def nearby_medications(self) -> DataFrame:
+        """The prescriptions that can be active at a cohort visit, as ``mark_exposures`` gives them."""
+        marked, patient_ids = mark_exposures(self.medications, self.study), self.dataset.medications(c.PATIENT)
+        return medications_near(self.visits, marked, medication_day(self.study), patient_ids)
+
     @cached_property
     def aged(self) -> DataFrame:
         """Qualifying encounters of registered patients, at any age."""
@@ -147,4 +157,4 @@ class CohortStages:
 
     def with_features(self, visits: DataFrame) -> DataFrame:
         """Some of the cohort's visits with their features, which still draw on the whole history."""
-        return with_features(visits, self.pool, self.medications, self.study)
+        return with_features(visits, self.pool, self.nearby_medications, self.study, narrowed=True)

@@ -62,9 +62,11 @@ def with_medication_load(
     )
 
 
-def medications_near(visits: DataFrame, medications: DataFrame, day: Column) -> DataFrame:
+def medications_near(
+    visits: DataFrame, medications: DataFrame, day: Column, key_rows: DataFrame | None = None
+) -> DataFrame:
     """The prescriptions that overlap the stretch from their patient's first visit to the last."""
-    return within_reach(medications, (F.col(c.MED_START), last_active_day()), visits, (day, day), [c.PATIENT])
+    return within_reach(medications, (F.col(c.MED_START), last_active_day()), visits, (day, day), [c.PATIENT], key_rows)
 
 
 def join_active(visits: DataFrame, medications: DataFrame, day: Column) -> DataFrame:
