@@ -1,19 +1,20 @@
 """Finding repeated registrations from names, birth data and towns, where identity papers do not show them.
 
-Two records can agree on each field to some level, for instance on the initial or on the whole first name. A *rule*
-asks for a least level in every field. Records with papers teach how often the pairs that a rule finds are really one
-person, and the rules that prove reliable then link all records.
+Records can agree on each field to some level, for instance on the initial or on the whole first name. A *rule* is one
+level per field, and a *group* is all the records that agree on just that much. Groups with papers teach how often such
+a group is one person, and the groups of the kinds that prove reliable are linked.
 
-Papers can confirm a match but not refute one, since a person may show different papers each time. So the share of a
-rule's pairs that they confirm is divided by the share that they confirm of the pairs that agree on everything (Elkan
-and Noto, "Learning classifiers from only positive and unlabeled data", 2008).
+Agreement says less the more records share the values, so groups are judged by their rule and their *commonness*
+together. A crowd of "John Doe" records is then a kind of its own, which neither gains from the evidence on rare names
+nor spoils it. Every group has one vote, whatever its size, and no pair of records is ever formed.
 
-No pair is ever formed. The records that meet a rule together share its key, so their pairs are counted from the size
-of the group and linked through its smallest id. The outcome is the same as if every pair had been compared.
+Papers can confirm a match but not refute one, since a person may show different papers each time. So the share of
+groups that they confirm is divided by the share that they confirm of the clearest ones (Elkan and Noto, "Learning
+classifiers from only positive and unlabeled data", 2008).
 """
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,39 +23,49 @@ from pyspark.sql import functions as F
 from wardline import columns as c
 from wardline.analytics.identity import as_persons, identity_papers, linked_by_papers
 from wardline.functions.logic import present
+from wardline.models.spelling import with_names_in_order, with_shared_spellings
 from wardline.operators.graph import connected_components, star_edges
+from wardline.operators.joins import lookup_join
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
 from wardline.sources.outputs import output_folder, save
 from wardline.sources.scratch import stage
 
-# For each field, its levels of agreement from loose to strict. A level also asks for those before it.
-FIELDS = (("first_initial", "first_name"), ("last_sound", "last_name"), ("birthdate",), ("birthplace",), ("city",))
-
-# Rules whose levels add up to less than this match too many strangers to be worth measuring.
-MIN_STRENGTH = 4
+# For each field, its levels of agreement from loose to strict. A level also asks for those before it. All but
+# `first_as_written` overlook a typing error, and first and last name in each other's place.
+FIELDS = (
+    ("first_initial", "first_name", "first_as_written"),
+    ("last_name",),
+    ("birth_name",),
+    ("birthdate",),
+    ("birthplace",),
+    ("city",),
+)
 
-# A rule is one level per field, with 0 for a field that it ignores. The strictest come first.
+# A rule is one level per field, with 0 for a field on which the records differ. The loosest come first.
 Rule = tuple[int, ...]
-RULES: list[Rule] = sorted(
-    (rule for rule in itertools.product(*(range(len(levels) + 1) for levels in FIELDS)) if sum(rule) >= MIN_STRENGTH),
-    key=lambda rule: -sum(rule),
-)
+RULES: list[Rule] = sorted(itertools.product(*(range(len(levels) + 1) for levels in FIELDS)), key=sum)[1:]
+
+# Commonness is 0 for values that up to this many records share, 1 up to its square, and so on.
+COMMONNESS_STEP = 8
 
 # Papers are taken to confirm at least this share of the true matches, however few they confirm of the clearest ones.
 MIN_PAPER_COVERAGE = 0.5
 
 
-class Pairs(NamedTuple):
-    """A number of pairs of records with papers, and how many of them the papers show to be one person."""
+class Kind(NamedTuple):
+    """A kind of group."""
+
+    rule: Rule
+    commonness: int
+
+
+class Votes(NamedTuple):
+    """The groups in which all records have papers, and how many of them the papers show to be one person."""
 
     total: int = 0
     confirmed: int = 0
 
-    def precision(self, paper_coverage: float = 1.0) -> float:
-        """The estimated share of true matches. One false match is added, so that a few lucky pairs prove nothing."""
-        return min(1.0, self.confirmed / (self.total + 1) / paper_coverage)
-
 
 def fuzzy_patient_linkage(
     spark: SparkSession, source: Source, output: str | None = None, min_precision: float = 0.75
@@ -63,112 +74,113 @@ def fuzzy_patient_linkage(
 
     ``paper_person_id`` is its person by papers alone. ``match_rule`` is the best rule that links it to another
     record, and ``match_precision`` that rule's estimated precision; both are null if none does. The table
-    ``linkage_rules`` records the evidence for all rules.
+    ``linkage_rules`` records the evidence for all kinds of group.
     """
     dataset = Dataset.open(spark, source)
     by_papers = linked_by_papers(dataset)
     records = stage(_comparable_records(dataset, by_papers))
-    evidence = count_pairs(records.where("has_papers"))
-    accepted, coverage = choose_rules(evidence, min_precision), paper_coverage(evidence)
+    groups = stage(_groups(records))
+    tallies = groups.groupBy("rule", "commonness").agg(F.count("confirmed"), F.count_if("confirmed")).collect()
+    evidence = {Kind(RULES[rule], commonness): Votes(*votes) for rule, commonness, *votes in tallies}
 
-    schema = "rule int, match_rule string, pairs double, match_precision double, accepted boolean"
+    schema = "rule int, commonness int, match_rule string, groups bigint, match_precision double, accepted boolean"
     report = [
-        (number, "+".join(_strictest_levels(rule)), float(pairs.total), pairs.precision(coverage), rule in accepted)
-        for number, (rule, pairs) in enumerate(evidence.items())
+        (RULES.index(kind.rule), kind.commonness, _name(kind.rule), evidence[kind].total, share, share >= min_precision)
+        for kind, share in estimate_precision(evidence).items()
     ]
-    rules = save(inline_table(spark, report, schema), output_folder(spark, output), "linkage_rules")
+    kinds = save(inline_table(spark, report, schema), output_folder(spark, output), "linkage_rules")
 
-    # Whatever a rule links, a looser one links too, so only the loosest accepted rules are applied.
-    loosest = [rule for rule in accepted if not any(_is_stricter(rule, other) for other in accepted)]
-    members = _keys(records, loosest, " || '|' || ").select(F.col(c.PATIENT).alias("node"), "rule", "key")
-    links = stage(star_edges(members, ["rule", "key"]))
+    reliable = groups.join(F.broadcast(kinds.where("accepted")), ["rule", "commonness"])
+    reliable = reliable.select("rule", "key", F.struct("match_precision", "match_rule").alias("match"))
+    keys = _keys(records, {rule for rule, *_, accepted in report if accepted}).select(c.PATIENT, "rule", "key")
+    members = stage(lookup_join(keys, stage(reliable), ["rule", "key"]))
+    links = star_edges(members.withColumnRenamed(c.PATIENT, "node"), ["rule", "key"])
     roots = connected_components(links.select("node", "other").union(by_papers))
-    matched = links.select(F.explode(F.array("node", "other")).alias(c.PATIENT), "rule")
-    best_rule = (
-        matched.join(F.broadcast(rules), "rule")
-        .groupBy(c.PATIENT)
-        .agg(F.max(F.struct("match_precision", "match_rule")).alias("best"))
-        .select(c.PATIENT, "best.*")
-    )
     return (
         as_persons(records.select(c.PATIENT, "paper_person_id"), roots)
-        .join(best_rule, c.PATIENT, "left")
-        .select(c.PATIENT, "person_id", "record_count", "paper_person_id", "match_rule", "match_precision")
+        .join(members.groupBy(c.PATIENT).agg(F.max("match").alias("best")), c.PATIENT, "left")
+        .select(c.PATIENT, "person_id", "record_count", "paper_person_id", "best.match_rule", "best.match_precision")
     )
 
 
-def count_pairs(records: DataFrame) -> dict[Rule, Pairs]:
-    """For every rule, the pairs of records that meet it."""
-
-    def pairs_by_rule(rows: DataFrame, *also_equal: str) -> DataFrame:
-        groups = _keys(rows, RULES, " ^ ").groupBy("rule", "key", *also_equal).count().where(F.col("count") > 1)
-        return groups.groupBy("rule").agg(F.sum(F.col("count").cast("decimal(19,0)") * (F.col("count") - 1) / 2))
-
-    # Keys made of hashes keep the shuffle narrow. A rare collision nudges a count; it links nobody.
-    levels = itertools.chain.from_iterable(FIELDS)
-    hashed = records.withColumns({name: F.when(present(name), F.xxhash64(F.lit(name), name)) for name in levels})
-    total = dict(pairs_by_rule(hashed).collect())
-    confirmed = dict(pairs_by_rule(hashed.where(F.col("record_count") > 1), "paper_person_id").collect())
-    return {rule: Pairs(int(total.get(number, 0)), int(confirmed.get(number, 0))) for number, rule in enumerate(RULES)}
-
-
-def paper_coverage(evidence: Mapping[Rule, Pairs]) -> float:
-    """The share of true matches that papers confirm, judged by the strictest rule."""
-    return max(MIN_PAPER_COVERAGE, evidence[RULES[0]].precision())
+def estimate_precision(evidence: Mapping[Kind, Votes]) -> dict[Kind, float]:
+    """For each kind, the estimated share of its groups that are one person.
 
-
-def choose_rules(evidence: Mapping[Rule, Pairs], min_precision: float) -> list[Rule]:
-    """Accept rules from strict to loose while the pairs that each *adds* are precise enough.
-
-    A loose rule also finds all the easy matches of the stricter ones, and would look reliable on their merit. So the
-    pairs are first split by the exact levels to which they agree, by subtracting those of all stricter rules.
+    A kind starts with one vote at the precision of the best kind that agrees on less or on commoner values, or at zero.
+    So a few lucky groups prove nothing, a rare kind inherits from a weaker one, and its own votes soon outweigh both.
     """
-    exact: dict[Rule, Pairs] = {}
-    accepted: set[Rule] = set()
-    for rule in RULES:
-        stricter = [other for other in exact if _is_stricter(other, rule)]
-        covered = _added_up([exact[other] for other in stricter])
-        exact[rule] = Pairs(evidence[rule].total - covered.total, evidence[rule].confirmed - covered.confirmed)
-        new = {rule, *stricter} - accepted
-        if _added_up([exact[other] for other in new]).precision(paper_coverage(evidence)) >= min_precision:
-            accepted |= new
-    return [rule for rule in RULES if rule in accepted]
-
-
-def _is_stricter(rule: Rule, other: Rule) -> bool:
-    return rule != other and all(mine >= theirs for mine, theirs in zip(rule, other))
-
-
-def _added_up(counts: Sequence[Pairs]) -> Pairs:
-    return Pairs(*map(sum, zip(*counts)))
+    clearest = evidence.get(Kind(RULES[-1], 0), Votes())
+    coverage = max(MIN_PAPER_COVERAGE, (clearest.confirmed + 1) / (clearest.total + 1))
+    precision: dict[Kind, float] = {}
+    for kind in sorted(evidence, key=lambda kind: sum(kind.rule) - kind.commonness):
+        prior = max((share for other, share in precision.items() if _is_weaker(other, kind)), default=0.0)
+        precision[kind] = min(1.0, (evidence[kind].confirmed / coverage + prior) / (evidence[kind].total + 1))
+    return precision
+
+
+def _is_weaker(kind: Kind, other: Kind) -> bool:
+    return kind.commonness >= other.commonness and all(mine <= theirs for mine, theirs in zip(kind.rule, other.rule))
+
+
+def _groups(records: DataFrame) -> DataFrame:
+    """``(rule, key, commonness, confirmed)`` of each group; the last is null unless all members have papers."""
+    levels = list(itertools.chain.from_iterable(FIELDS))
+    # Hashes keep the shuffle narrow. A missing value is hashed with the record's id, so that it agrees with nothing.
+    marks = {f"mark_{name}": F.hash(F.coalesce(name, c.PATIENT)) for name in levels}
+    marked = records.withColumns({**marks, "holder": F.when(F.col("has_papers"), F.xxhash64("paper_person_id"))})
+    agrees_on = sum(F.when(F.min(mark) == F.max(mark), 2**bit).otherwise(0) for bit, mark in enumerate(marks))
+    sharing = _keys(marked, range(len(RULES))).groupBy("rule", "key")
+    counted = sharing.agg(
+        F.count("*").alias("records"),
+        agrees_on.alias("agrees_on"),
+        F.max("namesakes").alias("namesakes"),
+        F.when(F.count("holder") == F.count("*"), F.min("holder") == F.max("holder")).alias("confirmed"),
+    )
+    # Records that all agree on the next level of some field are a group of that stricter rule instead.
+    next_levels = [
+        sum(2 ** levels.index(field[level]) for field, level in zip(FIELDS, rule) if level < len(field))
+        for rule in RULES
+    ]
+    agrees_no_further = F.col("agrees_on").bitwiseAND(F.lit(next_levels)[F.col("rule")]) == 0
+    commonness = F.floor(F.log(float(COMMONNESS_STEP), F.greatest("records", "namesakes") - 0.5)).cast("int")
+    groups = counted.where((F.col("records") > 1) & agrees_no_further)
+    return groups.select("rule", "key", commonness.alias("commonness"), "confirmed")
 
 
 def _comparable_records(dataset: Dataset, by_papers: DataFrame) -> DataFrame:
-    """Each registration's levels of ``FIELDS``, and what its papers say."""
+    """Each registration's levels of ``FIELDS``, what its papers say, and how many share its names and birth date."""
 
     def letters(name: str) -> Column:
         return F.nullif(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", ""), F.lit(""))
 
-    texts = ("first_name", "last_name", "birthplace", "city")
-    documented = identity_papers(dataset).select(c.PATIENT).distinct().withColumn("has_papers", F.lit(True))
-    return (
-        as_persons(dataset.patients(c.PATIENT, c.BIRTHDATE, *texts), by_papers)
-        .withColumnRenamed("person_id", "paper_person_id")
-        .withColumns({c.BIRTHDATE: F.col(c.BIRTHDATE).cast("string"), **{name: letters(name) for name in texts}})
-        .withColumns({"first_initial": F.left("first_name", F.lit(1)), "last_sound": F.soundex("last_name")})
-        .join(documented, c.PATIENT, "left")
+    texts = ("first_name", "last_name", "maiden", "birthplace", "city")
+    plain = dataset.patients(c.PATIENT, c.BIRTHDATE, *texts).withColumns(
+        {c.BIRTHDATE: F.col(c.BIRTHDATE).cast("string"), **{name: letters(name) for name in texts}}
     )
+    ordered = with_names_in_order(stage(plain.withColumn("first_as_written", F.col("first_name"))))
+    named = stage(ordered.withColumn("birth_name", F.coalesce("maiden", "last_name")))
+    spelled = with_shared_spellings(named, ["first_name", "last_name", "birth_name", "birthplace", "city"])
+    identity = F.xxhash64("first_name", "last_name", c.BIRTHDATE)
+    records = stage(spelled.withColumns({"first_initial": F.left("first_name", F.lit(1)), "identity": identity}))
+
+    namesakes = records.groupBy("identity").agg(F.count("*").alias("namesakes"))
+    documented = identity_papers(dataset).select(c.PATIENT).distinct().withColumn("has_papers", F.lit(True))
+    persons = as_persons(lookup_join(records, namesakes, ["identity"]), by_papers)
+    return persons.withColumnRenamed("person_id", "paper_person_id").join(documented, c.PATIENT, "left")
 
 
-def _keys(records: DataFrame, rules: Sequence[Rule], operator: str) -> DataFrame:
-    """One row per record and rule for which it has all values: the rule's number, and those values as one ``key``."""
+def _keys(records: DataFrame, rule_numbers: Iterable[int]) -> DataFrame:
+    """One row per record and given rule for which it has all values: the rule's number, and their hash as ``key``."""
+    levels = itertools.chain.from_iterable(FIELDS)
+    hashed = records.withColumns({f"_{name}": F.when(present(name), F.xxhash64(F.lit(name), name)) for name in levels})
+    wanted = {number: " ^ ".join(f"_{name}" for name in _levels(RULES[number])) for number in rule_numbers}
+    keys = F.expr(f"array({', '.join(wanted.get(number, 'bigint(NULL)') for number in range(len(RULES)))})")
+    return hashed.select(*records.columns, F.posexplode(keys).alias("rule", "key")).where(present("key"))
 
-    def key(rule: Rule) -> str:
-        return operator.join(name for levels, level in zip(FIELDS, rule) for name in levels[:level])
 
-    keys = F.array(*(F.when(F.lit(rule in rules), F.expr(key(rule))) for rule in RULES))
-    return records.select("*", F.posexplode(keys).alias("rule", "key")).where(present("key"))
+def _levels(rule: Rule) -> list[str]:
+    return [name for levels, level in zip(FIELDS, rule) for name in levels[:level]]
 
 
-def _strictest_levels(rule: Rule) -> list[str]:
-    return [levels[level - 1] for levels, level in zip(FIELDS, rule) if level]
+def _name(rule: Rule) -> str:
+    return "+".join(levels[level - 1] for levels, level in zip(FIELDS, rule) if level)
