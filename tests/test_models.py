@@ -12,12 +12,14 @@ from tests.made_up import encounter, medication, patient
 from tests.support import assert_same_rows, sql_connection, table
 from wardline import Dataset
 from wardline.analytics.identity import PAPERS
+from wardline.errors import ConvergenceError
 from wardline.models.bootstrap import readmission_rate_bootstrap
-from wardline.models.classifiers import readmission_risk_model, unlabelled_overdose_scores
-from wardline.models.effects import opioid_propensity_weights, readmission_odds_ratios
+from wardline.models.classifiers import discharge_features, readmission_risk_model, unlabelled_overdose_scores
+from wardline.models.effects import logistic_loss, opioid_propensity_weights, readmission_odds_ratios
 from wardline.models.evaluation import score_quality
 from wardline.models.hazard import follow_up_spells, recurrent_overdose_hazard
-from wardline.models.linkage import RULES, Pairs, choose_rules, fuzzy_patient_linkage
+from wardline.models.linkage import RULES, Kind, Votes, estimate_precision, fuzzy_patient_linkage
+from wardline.models.newton import minimize
 from wardline.models.segments import overdose_patient_segments
 from wardline.plain_sql import PlainSql
 from wardline.plans.cohort import CohortStages
@@ -102,6 +104,42 @@ def test_odds_ratios_are_null_without_a_finite_maximum(spark, deliver, genders):
     assert [row[1:] for row in readmission_odds_ratios(spark, root).collect()] == [(80, None, None, None)] * 5
 
 
+def logistic_fit(spark, cells, loss=logistic_loss):
+    return minimize(table(spark, [(1, *cell) for cell in cells], "a int, x int, ones double, zeros double"), "ax", loss)
+
+
+def test_a_nearly_separated_fit_takes_as_many_steps_as_it_needs(spark):
+    """Each step gains about one in log odds, so this takes some fifty."""
+    fit = logistic_fit(spark, [(-1, 1.0, 1e21), (1, 1e21, 1.0)])
+    assert fit.coefficients == pytest.approx([0, np.log(1e21)], abs=1e-6)
+
+
+@pytest.mark.parametrize("middle", [[], [(3, 40.0, 70.0)]], ids=["completely", "but for a tie"])
+def test_separated_rows_have_no_fit(spark, middle):
+    assert logistic_fit(spark, [(0, 0.0, 9.0), (2, 0.0, 1.0), *middle, (4, 2.0, 0.0), (50, 1.0, 0.0)]) is None
+
+
+def test_a_fit_that_stalls_says_so(spark):
+    def with_a_wrong_slope(log_odds):
+        loss = logistic_loss(log_odds)
+        return loss._replace(slope=-loss.slope)
+
+    with pytest.raises(ConvergenceError):
+        logistic_fit(spark, [(0, 1.0, 3.0), (1, 3.0, 1.0)], with_a_wrong_slope)
+
+
+def test_nothing_dated_after_a_visits_stop_changes_its_features(spark, deliver):
+    visits = [encounter("plain", "p"), encounter("backwards", "q", "2020-03-01T00:00Z", "2020-01-12T00:00Z")]
+    later = [encounter(f"{name} again", name, "2020-02-01T00:00Z", encounterclass="emergency") for name in "pq"]
+    opioids = [medication(name, "2020-02-01", description="fentanyl") for name in "pq"]
+
+    def features(**tables):
+        dataset = Dataset.open(spark, deliver(raw_patients=[patient("p"), patient("q")], **tables))
+        return discharge_features(dataset).where("encounter_id IN ('plain', 'backwards')").drop("label").collect()
+
+    assert_same_rows(features(raw_encounters=visits + later, raw_medications=opioids), features(raw_encounters=visits))
+
+
 def test_propensity_weights_balance_the_groups(spark, sample, output):
     taken = by_sql(sample, "taken_at_visit")
     others = taken[~taken.is_opioid].dropna(subset="code").drop_duplicates(["encounter_id", "code", "since"])
@@ -268,13 +306,53 @@ def test_linkage_keeps_twins_and_namesakes_apart(spark, deliver):
     assert_same_rows(found, [(record["id"], record["id"].partition("/")[0] + "/0") for record in records])
 
 
-def test_a_loose_rule_is_judged_by_the_pairs_that_it_adds():
-    strictest, without_birthdate = (2, 2, 1, 1, 1), (2, 2, 0, 1, 1)
-    evidence = {rule: Pairs(1000, 1000) if rule[2] else Pairs(1020, 1001) for rule in RULES}
-    accepted = choose_rules(evidence, min_precision=0.75)
-    assert strictest in accepted and without_birthdate not in accepted
+def test_linkage_overlooks_slips_and_is_not_misled_by_crowds_of_placeholders(spark, deliver):
+    """Each of 600 made-up people is registered twice, with one kind of slip. A third of them have no papers."""
+    dice = random.Random(4)
+
+    def word():
+        return "".join(dice.choices("bdfgklmnprstaeiou", k=7))
+
+    def mistyped(text):
+        at = dice.randrange(len(text))
+        return text[:at] + dice.choice(["", "x", "x" + text[at]]) + text[at + 1 :]
+
+    slips = [
+        lambda person: {},
+        lambda person: {"first_name": person["last_name"], "last_name": person["first_name"]},
+        lambda person: {name: mistyped(person[name]) for name in ("last_name", "birthplace", "city")},
+        lambda person: {name: mistyped(person[name]) for name in ("first_name", "last_name", "birthplace", "city")},
+        lambda person: {"last_name": word(), "maiden": person["last_name"], "city": word()},
+    ]
+    towns, records = [word() for _ in range(60)], []
+    for number in range(600):
+        born = date(1980, 1, 1) + timedelta(days=dice.randrange(300))
+        person = {"first_name": word(), "last_name": word(), "birthdate": str(born), "birthplace": dice.choice(towns)}
+        person |= {"city": dice.choice(towns), "ssn": f"999-00-{number:04d}" if number % 3 else None}
+        records += [{"id": f"{number}/0", **person}, {"id": f"{number}/1", **person, **slips[number % 5](person)}]
+    doe = {"last_name": "Doe", "birthdate": "1900-01-01", "birthplace": "Unknown", "city": "Unknown"}
+    records += [{"id": f"john {n}/0", "first_name": "John", **doe} for n in range(240)]
+    records += [{"id": f"jane {n}/0", "first_name": "Janet", **doe, "ssn": f"999-11-{n:04d}"} for n in range(60)]
+    records += [{"id": f"baby {n}/0", "first_name": "Baby", **doe, "city": towns[n % 60]} for n in range(180)]
+
+    found = fuzzy_patient_linkage(spark, deliver(raw_patients=records)).select("patient_id", "person_id").collect()
+    assert_same_rows(found, [(record["id"], record["id"].partition("/")[0] + "/0") for record in records])
+
+
+def test_a_kind_without_votes_inherits_only_from_weaker_kinds_and_its_own_votes_overrule_that():
+    without_first, without_city, loose = (0, 1, 1, 1, 1, 1), (3, 1, 1, 1, 1, 0), (0, 0, 0, 1, 1, 0)
+    evidence = {
+        Kind(loose, 0): Votes(100, 95),
+        Kind(without_city, 0): Votes(),
+        Kind(without_city, 1): Votes(),
+        Kind(without_first, 0): Votes(20, 0),
+        Kind((1, 0, 0, 0, 0, 1), 0): Votes(1, 1),
+    }
+    reliable = [kind for kind, share in estimate_precision(evidence).items() if share >= 0.75]
+    assert reliable == [Kind(loose, 0), Kind(without_city, 0)]
 
 
 @pytest.mark.parametrize(("confirmed", "links"), [(600, True), (5, False)])
 def test_matches_that_papers_miss_do_not_discredit_a_rule_unless_nearly_all_are_missed(confirmed, links):
-    assert bool(choose_rules(dict.fromkeys(RULES, Pairs(1000, confirmed)), min_precision=0.75)) == links
+    (share,) = estimate_precision({Kind(RULES[-1], 0): Votes(1000, confirmed)}).values()
+    assert (share >= 0.75) == links

@@ -15,3 +15,7 @@ class ReleaseError(WardlineError):
 
 class ConfigurationError(WardlineError):
     """The session or a configuration table cannot be used as it is."""
+
+
+class ConvergenceError(WardlineError):
+    """A model's fit stalled before it reached its minimum."""

@@ -16,7 +16,8 @@ from wardline.functions.demographics import male_flag
 from wardline.functions.logic import flag, present
 from wardline.models.evaluation import score_quality
 from wardline.operators.joins import lookup_join, null_safe_join, stack
-from wardline.plans.cohort import VISIT, CohortStages
+from wardline.plans.cohort import VISIT, CohortStages, died_during_visit, with_medications
+from wardline.plans.readmissions import with_readmissions
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
 from wardline.sources.outputs import claim, output_folder, save
@@ -39,19 +40,10 @@ def readmission_risk_model(
     The model is saved as ``readmission_risk_model`` and the scores come from the reloaded copy. The table
     ``readmission_risk_metrics`` compares it with ranking by earlier overdoses and with predicting the training rate.
     """
-    dataset = Dataset.open(spark, source)
-    stages = CohortStages(dataset, study, encounter_columns=(c.ENCOUNTER_CLASS,), patient_columns=(c.GENDER,))
-    features = _discharge_features()
-    visits = stage(
-        with_earlier_encounters(stage(stages.featured), dataset, study).select(
-            *c.VISIT_KEY,
-            _split(test_from).alias("data_split"),
-            F.col(c.READMIT_90).alias("label"),
-            *(value.cast("double").alias(name) for name, value in features.items()),
-        )
-    )
+    known = discharge_features(Dataset.open(spark, source), study)
+    visits = stage(known.withColumn("data_split", _split(test_from)).drop(c.START))
     training = _with_prior(visits.where(F.col("data_split") == "train").withColumn("weight", F.lit(1.0))).fillna(0)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = VectorAssembler(inputCols=list(_discharge_features()), outputCol="features")
     pipeline = Pipeline(stages=[assembler, _logistic_regression()])
 
     folder = output_folder(spark, output)
@@ -104,6 +96,22 @@ def unlabelled_overdose_scores(
     return _scores(model, encounters, "score").select(c.ENCOUNTER, "data_split", "label", "score")
 
 
+def discharge_features(dataset: Dataset, study: Study = OVERDOSE_STUDY) -> DataFrame:
+    """Each cohort visit's key, start and ``label``, with features that draw on no other record dated after its stop.
+
+    A visit that is recorded as stopping before it starts therefore looks back from its stop.
+    """
+    stages = CohortStages(dataset, study, encounter_columns=(c.ENCOUNTER_CLASS,), patient_columns=(c.GENDER,))
+    labelled = with_readmissions(stages.visits, stages.pool, study).withColumn("recorded_start", F.col(c.START))
+    visits = stage(labelled.withColumn(c.START, F.least(c.START, c.STOP)))
+    return with_earlier_encounters(stage(with_medications(visits, stages.medications, study)), dataset, study).select(
+        *c.VISIT_KEY,
+        F.col("recorded_start").alias(c.START),
+        F.col(c.READMIT_90).alias("label"),
+        *(value.cast("double").alias(name) for name, value in _discharge_features().items()),
+    )
+
+
 def _discharge_features() -> dict[str, Column]:
     """Counts enter as logarithms, so that a patient with thousands of visits does not set the scale for all."""
     return {
@@ -111,8 +119,8 @@ def _discharge_features() -> dict[str, Column]:
         "male": male_flag(F.col(c.GENDER)),
         "inpatient": flag(F.col(c.ENCOUNTER_CLASS) == "inpatient"),
         "no_discharge": flag(F.col(c.STOP).isNull()),
-        "stop_before_start": flag(F.col(c.STOP) < F.col(c.START)),
-        "died": F.col(c.DEATH_FLAG),
+        "stop_before_start": flag(F.col(c.STOP) < F.col("recorded_start")),
+        "died": died_during_visit(),
         "opioid": F.col(c.OPIOID_FLAG),
         "medications": F.log1p(c.MED_COUNT),
         "earlier_overdoses": F.log1p("prior_overdoses"),

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import columns as c
-from wardline.errors import WardlineError
 from wardline.functions.demographics import male_flag
 from wardline.functions.logic import flag
 from wardline.models.newton import Loss, minimize, predictor, ratios_with_intervals, sigmoid
@@ -41,7 +40,7 @@ def readmission_odds_ratios(spark: SparkSession, source: Source, study: Study =
         "male": male_flag(F.col(c.GENDER)),
     }
     visits = stages.with_features(stages.first_visits).withColumns(terms)
-    fit = minimize(_tabulate(visits, list(terms), c.READMIT_90), list(terms), _logistic_loss)
+    fit = minimize(_tabulate(visits, list(terms), c.READMIT_90), list(terms), logistic_loss)
     estimates = [[None] * 3] * len(terms)
     if fit:
         estimates = ratios_with_intervals(fit.coefficients, np.linalg.inv(fit.information))
@@ -83,8 +82,6 @@ def with_propensity_weights(rows: DataFrame, exposed: str, covariates: list[str]
     scaled = rows.withColumns(terms)
     # The ridge weighs as much as one row. It keeps the fit finite when the groups do not overlap.
     fit = minimize(_tabulate(scaled, list(terms), exposed), list(terms), _balancing_loss, ridge=1.0)
-    if fit is None:
-        raise WardlineError("The propensity model did not converge.")
     unbounded = sigmoid(predictor(list(terms), fit.coefficients))
     propensity = F.least(F.greatest(unbounded, F.lit(_PROPENSITY_MARGIN)), F.lit(1 - _PROPENSITY_MARGIN))
     own_chance = F.when(F.col(exposed) == 1, propensity).otherwise(1 - propensity)
@@ -110,13 +107,16 @@ def _tabulate(rows: DataFrame, terms: list[str], outcome: str) -> DataFrame:
     return stage(rows.groupBy(*terms).agg(F.sum(outcome).alias("ones"), F.sum(1 - F.col(outcome)).alias("zeros")))
 
 
-def _logistic_loss(log_odds: Column) -> Loss:
+def logistic_loss(log_odds: Column) -> Loss:
+    """The negative log likelihood of a row with counts of ``ones`` and ``zeros``."""
     ones, zeros = F.col("ones"), F.col("zeros")
     chance, complement = sigmoid(log_odds), sigmoid(-log_odds)
     return Loss(
         value=ones * _softplus(-log_odds) + zeros * _softplus(log_odds),
         slope=zeros * chance - ones * complement,
         curvature=(ones + zeros) * chance * complement,
+        resists_rise=zeros > 0,
+        resists_fall=ones > 0,
     )
 
 
@@ -129,6 +129,8 @@ def _balancing_loss(log_odds: Column) -> Loss:
         value=against + towards + (zeros - ones) * log_odds,
         slope=towards - against + zeros - ones,
         curvature=against + towards,
+        resists_rise=zeros > 0,
+        resists_fall=ones > 0,
     )
 
 

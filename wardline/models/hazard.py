@@ -106,12 +106,12 @@ def follow_up_spells(stages: CohortStages, end_of_data: date) -> DataFrame:
 
 def _estimate(spells: DataFrame, cells: DataFrame, outcome: str) -> list[list[float | None]]:
     def poisson_loss(log_rate: Column) -> Loss:
-        expected = F.col("years") * F.exp(log_rate)
-        return Loss(value=expected - F.col(outcome) * log_rate, slope=expected - F.col(outcome), curvature=expected)
+        events, expected = F.col(outcome), F.col("years") * F.exp(log_rate)
+        return Loss(expected - events * log_rate, expected - events, expected, F.col("years") > 0, events > 0)
 
-    fit = None if cells.where(F.col(outcome) > 0).isEmpty() else minimize(cells, TERMS, poisson_loss, _RIDGE)
-    if fit is None:
+    if cells.where(F.col(outcome) > 0).isEmpty():
         return [[None] * 3] * len(TERMS)
+    fit = minimize(cells, TERMS, poisson_loss, _RIDGE)
     residuals = spells.withColumn("residual", poisson_loss(predictor(TERMS, fit.coefficients)).slope)
     scores = residuals.groupBy(c.PATIENT).agg(*(F.sum(F.col("residual") * F.col(term)).alias(term) for term in TERMS))
     meat = symmetric(scores.agg(cross_products(TERMS, F.lit(1.0))).first()[0]) + _RIDGE * np.eye(len(TERMS))

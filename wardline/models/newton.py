@@ -12,22 +12,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.errors import ConvergenceError
 from wardline.functions.logic import sum_or_zero
 
 # The normal quantile of a 95 percent confidence interval.
 Z_95 = 1.96
 
-MAX_STEPS = 40
 _TOLERANCE = 1e-9
 _SINGULAR = 1e-11
+_SEPARATED = 1e-7
 
 
 class Loss(NamedTuple):
-    """A row's convex loss, and its first and second derivative by the linear predictor."""
+    """A row's convex loss, and its first and second derivative by the linear predictor.
+
+    ``resists_rise`` and ``resists_fall`` say whether the loss grows without bound as the predictor rises or falls.
+    """
 
     value: Column
     slope: Column
     curvature: Column
+    resists_rise: Column
+    resists_fall: Column
 
 
 @dataclass(frozen=True)
@@ -39,36 +45,53 @@ class Fit:
 
 
 def minimize(rows: DataFrame, terms: Sequence[str], loss: Callable[[Column], Loss], ridge: float = 0.0) -> Fit | None:
-    """Minimize the summed loss plus ``ridge / 2`` times the squared coefficients; ``None`` without a unique minimum.
+    """Minimize the summed loss plus ``ridge / 2`` times the squared coefficients, in as many steps as it takes.
+
+    The result is ``None`` only if no unique minimum exists, which a ridge rules out: a term is redundant, or the rows
+    are separated, in that some direction moves no row the way that its loss resists. A fit that stops making progress
+    for any other reason raises ``ConvergenceError``.
 
     ``terms`` name non-null numeric columns. ``rows`` is read once per step, so it should be staged, and it helps to
     sum up rows with equal terms first.
     """
-    at_row = loss(F.col("_predictor"))
+    at_row, move = loss(F.col("_predictor")), F.col("_move")
+    resisted = F.greatest(F.when(at_row.resists_rise, move), F.when(at_row.resists_fall, -move), F.lit(0.0))
     totals = [
         sum_or_zero(at_row.value),
         F.array(*(sum_or_zero(at_row.slope * F.col(term)) for term in terms)),
         cross_products(terms, at_row.curvature),
+        F.max(resisted) < _SEPARATED * F.max(F.abs(move)),
     ]
 
-    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        value, gradient, hessian = rows.withColumn("_predictor", predictor(terms, at)).agg(*totals).first()
-        return value + ridge / 2 * at @ at, gradient + ridge * at, symmetric(hessian) + ridge * np.eye(len(at))
-
-    best, lowest, step = np.zeros(len(terms)), np.inf, np.zeros(len(terms))
-    for _ in range(MAX_STEPS):
-        value, gradient, hessian = evaluate(best + step)
-        overshot = not value <= lowest + _TOLERANCE * abs(lowest)
-        if overshot:
-            step /= 4
-            continue
-        best, lowest = best + step, value
-        if _is_singular(hessian):
-            return None
-        step = -np.linalg.solve(hessian, gradient)
-        if np.abs(step).max() < _TOLERANCE:
+    def evaluate(at: np.ndarray, step: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, bool]:
+        moved = rows.withColumns({"_predictor": predictor(terms, at), "_move": predictor(terms, step)})
+        value, gradient, hessian, separates = moved.agg(*totals).first()
+        hessian = symmetric(hessian) + ridge * np.eye(len(at))
+        return value + ridge / 2 * at @ at, gradient + ridge * at, hessian, separates
+
+    best = np.zeros(len(terms))
+    lowest, gradient, hessian, _ = evaluate(best, best)
+    if not ridge and _is_singular(hessian):
+        return None
+    flattest = np.abs(gradient).max()
+    while True:
+        try:
+            step = -np.linalg.solve(hessian, gradient)
+        except np.linalg.LinAlgError as error:
+            raise ConvergenceError(f"The loss has lost its curvature at {best}.") from error
+        if np.abs(step).max() < _TOLERANCE * max(1, np.abs(best).max()):
             return Fit(best + step, hessian)
-    return None
+        while True:
+            value, gradient, hessian, separates = evaluate(best + step, step)
+            if separates and not ridge:
+                return None
+            # Close to the minimum the loss changes by less than its rounding error, and the slope shows the progress.
+            if value < lowest or (value <= lowest + _TOLERANCE * abs(lowest) and np.abs(gradient).max() < flattest / 2):
+                break
+            step /= 4
+            if not _TOLERANCE <= np.abs(step).max() < np.inf:
+                raise ConvergenceError(f"No step lowers the loss at {best}.")
+        best, lowest, flattest = best + step, min(lowest, value), min(flattest, np.abs(gradient).max())
 
 
 def predictor(terms: Sequence[str], coefficients: np.ndarray) -> Column:
