@@ -8,10 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardline.session import session_settings
 from wardline.sources import files
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -36,6 +37,27 @@ def stop_before_marker(pattern: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def scans_of_writes() -> Iterator[list[tuple[str, set[str]]]]:
+    """Note the path and the columns of the file scans behind the Parquet tables written inside the block.
+
+    Adaptive execution is off meanwhile, because only then does a plan show beforehand which shuffles it reuses.
+    """
+    scans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plan = explain(writer._df._jdf.queryExecution(), "formatted")
+        for path, schema in re.findall(r"(?s)Location: [^\n]*\[([^\n]*)\].*?ReadSchema: ([^\n]*)", plan):
+            scans.append((path, set(re.findall(r"(\w+):", schema))))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        with session_settings(SparkSession.active(), {"spark.sql.adaptive.enabled": "false"}):
+            yield scans
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of the rows. Going through Arrow spares every test the start of a Python worker."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

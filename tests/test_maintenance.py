@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.made_up import encounter, medication, patient, update
@@ -10,35 +11,68 @@ from tests.support import Interrupted, assert_matches_sql, assert_same_rows, sql
 from wardline import Dataset, Study, build_cohort
 from wardline import columns as c
 from wardline.errors import ConfigurationError, ReleaseError
-from wardline.maintenance.backfill import YearlyCohort
+from wardline.maintenance.backfill import YearlyCohort, cohort_yearly_backfill
 from wardline.maintenance.deliveries import Delivery, monthly_deliveries
 from wardline.maintenance.merge import MergedSource, merge_encounter_updates
 from wardline.maintenance.refresh import LiveCohort
 from wardline.plain_sql import PlainSql
 from wardline.plans.cohort import CohortStages
+from wardline.session import session_settings
 from wardline.sources import stored
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import FEEDS, typed_updates, with_updates
 
 
-def test_a_stored_table_takes_snapshots_without_changing_its_rows(spark, output, monkeypatch):
-    monkeypatch.setattr(stored, "SNAPSHOT_EVERY", 2)
+@pytest.fixture
+def many_files(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_compaction_bounds_what_a_read_opens_and_changes_no_row(spark, output, monkeypatch, keys):
+    monkeypatch.setattr(stored, "MAX_LIVE_STEPS", 3)
+    base = spark.range(20_000).selectExpr("id AS k", "xxhash64(id) AS v")
+    numbers, expected = StoredTable(spark, output, base.schema, keys, keys), [tuple(row) for row in base.collect()]
+    assert numbers.read().isEmpty()
+    numbers.write_snapshot(base, "base")
+    for turn in range(9):
+        key, removed = turn % 4, bool(keys) and turn in (1, 6)
+        changes = table(spark, [(key, turn, removed)], "k bigint, v bigint, is_deleted boolean")
+        numbers.write_changes(changes, str(turn))
+        expected = [row for row in expected if not keys or row[0] != key] + [(key, turn)] * (not removed)
+        assert len({Path(name).parent for name in numbers.read().inputFiles()}) <= 3
+    numbers.write_changes(changes.withColumn("v", F.lit(-1)), "0")
+    assert_same_rows(numbers.read().collect(), expected)
+    assert numbers.live_steps()[0].label == "base" and numbers.history("0").collect() == [(0, 0)]
+
+
+def test_changes_that_outgrow_the_table_become_a_snapshot(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_STEPS", 2)
     steps = [[("a", 1, False), ("b", 1, False)], [("a", 2, False)], [("b", 0, True)], [("c", 4, False)]]
     changes = [table(spark, rows, "k string, v int, is_deleted boolean") for rows in steps]
     numbers = StoredTable(spark, output, changes[0].drop("is_deleted").schema, ["k"])
-    assert numbers.read().isEmpty()
     for label, rows in enumerate(changes):
         numbers.write_changes(rows, str(label))
-    numbers.write_changes(changes[0], "0")
     assert_same_rows(numbers.read().collect(), [("a", 2), ("c", 4)])
     assert [step.is_snapshot for step in numbers.steps()] == [False, False, False, True, False]
 
 
+@pytest.mark.usefixtures("many_files")
+def test_a_lookup_opens_only_its_files_and_a_hot_value_fills_several(spark, output):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS v")
+    numbers = StoredTable(spark, output, rows.schema, ["k", "v"], ["k"])
+    numbers.write_snapshot(rows, "base")
+    rare, hot = (numbers.read(spark.range(key, key + 1).toDF("k")) for key in (7, 0))
+    assert (rare.collect(), hot.count()) == ([(7, 7)], 3000)
+    assert len(rare.inputFiles()) == 1 and 3 <= len(hot.inputFiles()) < len(numbers.read().inputFiles())
+
+
 def test_merging_is_the_same_split_reversed_and_repeated(spark, messy, output):
     dataset = Dataset.open(spark, messy)
     updates = typed_updates(dataset, MEDICATIONS)
-    merged = MergedSource(MEDICATIONS, dataset.medications().distinct(), output)
+    merged = MergedSource(dataset, MEDICATIONS, dataset.medications().distinct(), output)
     for label, wanted in {"newer": "update_id >= 55", "older": "update_id < 55", "again": "update_id % 2 = 0"}.items():
         merged.merge(Delivery(label, {MEDICATIONS: updates.where(wanted)}))
     assert_matches_sql(merged.read(), sql_connection(messy), PlainSql().query("merge_medication_updates"))
@@ -52,14 +86,18 @@ def test_a_stopped_merge_stays_readable_and_a_rerun_finishes_it(spark, deliver,
         update(3, 2, encounter("kept", "q")),
     ]
     root = deliver(raw_encounters=extract, encounter_updates=updates)
-    with stop_before_marker("2026-02"), pytest.raises(Interrupted):
+    with stop_before_marker("_committed/.*2026-02"), pytest.raises(Interrupted):
         merge_encounter_updates(spark, root, output)
-    halfway = MergedSource(ENCOUNTERS, Dataset.open(spark, root).encounters(), output).read()
+    dataset = Dataset.open(spark, root)
+    halfway = MergedSource(dataset, ENCOUNTERS, dataset.encounters(), output).read()
     assert halfway.select(*c.VISIT_KEY).collect() == [("p", "kept")]
     assert merge_encounter_updates(spark, root, output).select(*c.VISIT_KEY).collect() == [("q", "kept")]
 
-    month_has_grown = deliver(encounter_updates=[*updates, update(4, 2, encounter("kept", "r"))])
+    updates.append(update(4, 2, encounter("kept", "r")))
+    month_has_grown = deliver(raw_encounters=extract[::-1], encounter_updates=updates)
     assert merge_encounter_updates(spark, month_has_grown, output).select(*c.VISIT_KEY).collect() == [("r", "kept")]
+    with pytest.raises(ConfigurationError, match="another extract"):
+        merge_encounter_updates(spark, deliver(raw_encounters=extract[:1], encounter_updates=updates), output)
 
 
 def test_a_patient_update_leaves_the_columns_that_it_does_not_carry(spark, deliver):
@@ -81,7 +119,7 @@ def test_a_refresh_writes_only_what_changes_and_survives_a_stop(spark, deliver,
     )
     dataset = Dataset.open(spark, root)
     january, february = monthly_deliveries(dataset, list(FEEDS))
-    with stop_before_marker("live_cohort/.*2026-01"), pytest.raises(Interrupted):
+    with stop_before_marker("live_cohort/_committed/.*2026-01"), pytest.raises(Interrupted):
         LiveCohort(spark, dataset, output).apply(january)
 
     cohort = LiveCohort(spark, dataset, output)
@@ -94,6 +132,31 @@ def test_a_refresh_writes_only_what_changes_and_survives_a_stop(spark, deliver,
 
     with pytest.raises(ConfigurationError, match="other settings"):
         LiveCohort(spark, dataset, output, Study(max_age=64))
+    with pytest.raises(ConfigurationError, match="another extract of raw_patients"):
+        LiveCohort(spark, dataset.replacing(raw_patients=dataset.table("raw_patients").limit(1)), output)
+
+
+@pytest.mark.usefixtures("many_files")
+def test_a_delivery_for_one_patient_opens_a_small_share_of_the_stored_files(spark, deliver, output, monkeypatch):
+    names = [f"p{number}" for number in range(400)]
+    root = deliver(
+        raw_patients=map(patient, names),
+        raw_encounters=[encounter(f"e-{name}", name) for name in names],
+        raw_medications=[medication(name, "2019-01-01") for name in names],
+        encounter_updates=[update(1, 1, encounter("e-p7", "p7", stop="NA"))],
+    )
+    dataset = Dataset.open(spark, root)
+    cohort, (delivery,) = LiveCohort(spark, dataset, output), monthly_deliveries(dataset, list(FEEDS))
+    stored_files, opened, read = set(Path(output).rglob("part-*")), set(), DataFrameReader.parquet
+
+    def note_and_read(reader, *paths):
+        opened.update(map(Path, paths))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    cohort.apply(delivery)
+    assert 0 < len([file for file in stored_files if {file, file.parent} & opened]) <= len(stored_files) / 6
+    assert cohort.table.history(delivery.label).select(c.PATIENT, c.STOP).collect() == [("p7", None)]
 
 
 @pytest.fixture
@@ -117,23 +180,36 @@ def test_a_backfill_resumes_where_it_stopped(spark, stages_with, output):
     stages = stages_with("2019-12-31T00:00Z", "2020-01-05T00:00Z")
     yearly = YearlyCohort(spark, output)
     with stop_before_marker("finished/2020"), pytest.raises(Interrupted):
-        yearly.publish(stages, [2019, 2020], "first", years_per_pass=1)
+        yearly.publish(stages, [2019, 2020], years_per_pass=1)
     finished = files_of(output, 2019)
 
-    yearly.publish(stages, [2019, 2020], "first")
+    yearly.publish(stages, [2019, 2020])
     assert files_of(output, 2019) == finished
     assert_same_rows(yearly.read().select("visit_year", c.READMIT_30).collect(), [(2019, 1), (2020, 0)])
 
 
+def test_changed_sources_redo_every_year_whether_the_last_backfill_finished_or_not(spark, stages_with, output):
+    def rerun_with(*starts):
+        stages = stages_with(*starts)
+        cohort_yearly_backfill(spark, stages.dataset, output)
+        assert_same_rows(YearlyCohort(spark, output).read().drop("visit_year").collect(), stages.result.collect())
+
+    rerun_with("2018-06-01T00:00Z", "2020-06-01T00:00Z")
+    rerun_with("2018-07-01T00:00Z", "2020-06-01T00:00Z")
+    with stop_before_marker("finished/2020"), pytest.raises(Interrupted):
+        rerun_with("2018-08-01T00:00Z", "2020-06-01T00:00Z")
+    rerun_with("2018-09-01T00:00Z", "2020-06-01T00:00Z")
+
+
 def test_a_rebuild_replaces_only_its_years_even_with_nothing(spark, stages_with, output):
     yearly = YearlyCohort(spark, output)
-    yearly.publish(stages_with("2019-06-01T00:00Z", "2020-06-01T00:00Z"), [2019, 2020], "first")
-    yearly.publish(stages_with("2021-06-01T00:00Z", "2022-06-01T00:00Z"), [2020, 2021], "second")
+    yearly.publish(stages_with("2019-06-01T00:00Z", "2020-06-01T00:00Z"), [2019, 2020])
+    yearly.publish(stages_with("2021-06-01T00:00Z", "2022-06-01T00:00Z"), [2020, 2021])
     assert_same_rows(yearly.read().select(F.year(c.START)).collect(), [(2019,), (2021,)])
 
 
 def test_a_year_with_a_broken_grain_is_not_published(spark, stages_with, output):
     yearly = YearlyCohort(spark, output)
     with pytest.raises(ReleaseError, match="Duplicate key"):
-        yearly.publish(stages_with("2019-06-01T00:00Z", registrations=2), [2019], "first")
-    assert not yearly.years() and not yearly.finished_years("first")
+        yearly.publish(stages_with("2019-06-01T00:00Z", registrations=2), [2019])
+    assert not yearly.years() and not yearly.finished_years()

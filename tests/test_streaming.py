@@ -1,17 +1,18 @@
 """Each streaming job ends with the result of its plain SQL statement, despite disorder, repeats and a crash."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.made_up import encounter, medication, messy_tables, patient, write_table
-from tests.support import assert_matches_sql, sql_connection, stop_before_marker
+from tests.support import assert_matches_sql, scans_of_writes, sql_connection, stop_before_marker
 from wardline.errors import ConfigurationError
 from wardline.jobs import STREAM_JOBS
 from wardline.plain_sql import PlainSql
 from wardline.streaming.episodes import HospitalStays
-from wardline.streaming.surveillance import OpioidOverdoseAlerts
+from wardline.streaming.surveillance import OpioidOverdoseAlerts, PostOverdoseOpioids
 
 # Job -> its feeds, and the table that it commits last in a batch.
 SETUPS = {
@@ -39,7 +40,8 @@ def test_resumes_after_a_crash_in_the_middle_of_a_batch(spark, messy, tmp_path,
     def run():
         return STREAM_JOBS[name](spark, output, **stored_tables).run(*inboxes, **PACE)
 
-    with stop_before_marker(f"/{last_table}/.*batch-1"), pytest.raises(StreamingQueryException, match="Interrupted"):
+    last_marker = f"/{last_table}/_committed/.*batch-1"
+    with stop_before_marker(last_marker), pytest.raises(StreamingQueryException, match="Interrupted"):
         run()
     assert_matches_sql(run(), sql_connection(messy), PlainSql().query(name))
 
@@ -80,3 +82,35 @@ def test_an_alert_is_stored_by_the_batch_that_brings_its_visit(spark, deliver, t
     finally:
         query.stop()
     assert spark.conf.getAll == settings_before
+
+
+def test_stored_sources_are_read_again_only_when_their_files_change(spark, deliver, tmp_path, output):
+    opioids = [medication(name, "2019-01-01", description="fentanyl") for name in "pq"]
+    root = deliver(raw_patients=[patient("p")], raw_medications=opioids)
+
+    def sources_scanned_for(visit, of):
+        write_table(tmp_path / "inbox" / f"{visit}.parquet", "raw_encounters", [encounter(visit, of)])
+        with scans_of_writes() as scans:
+            alerts = OpioidOverdoseAlerts(spark, output, root).run(str(tmp_path / "inbox"), **PACE)
+        assert visit in [row.encounter_id for row in alerts.collect()]
+        return [path.rpartition("/")[2] for path, _ in scans if root in path]
+
+    assert sources_scanned_for("first", "p") == ["raw_patients.parquet", "raw_medications.parquet"]
+    assert sources_scanned_for("second", "p") == []
+    write_table(Path(root, "raw_patients.parquet"), "raw_patients", [patient("p"), patient("q")])
+    assert sources_scanned_for("third", "q") == ["raw_patients.parquet"]
+
+
+def test_the_lanes_of_the_join_follow_the_state_partitions_of_the_first_start(spark, tmp_path, output, capsys):
+    inboxes = [str(tmp_path / name) for name in ("visits", "drugs")]
+    opioid = medication("p", "2020-01-11", description="fentanyl")
+    write_table(Path(inboxes[1], "0.parquet"), "raw_medications", [opioid])
+    for turn, partitions in enumerate((3, 2)):
+        visits = [encounter(f"{turn}/{number}", "p") for number in range(20)]
+        write_table(Path(inboxes[0], f"{turn}.parquet"), "raw_encounters", visits)
+        job = PostOverdoseOpioids(spark, output)
+        query = job.start(*inboxes, state_partitions=partitions)
+        query.awaitTermination()
+        query.explain()
+        assert "explode([0,1,2])" in capsys.readouterr().out
+    assert job.result().count() == 40

@@ -1,6 +1,6 @@
 """The cohort as a Parquet table partitioned by visit year, in which each year can be rebuilt alone."""
 
-import uuid
+import hashlib
 from collections.abc import Iterable
 from datetime import MAXYEAR, MINYEAR
 
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.errors import ReleaseError
-from wardline.plans.cohort import CohortStages
+from wardline.plans.cohort import CohortStages, with_features
 from wardline.sources import files
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.outputs import claim, output_folder, pin_settings
+from wardline.sources.outputs import claim, output_folder
 from wardline.sources.scratch import stage
+from wardline.sources.typed import NORMALIZED_COLUMNS
+from wardline.sources.versions import source_versions
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation.structure import grain_violations
 
@@ -27,19 +29,19 @@ def cohort_yearly_backfill(
     study: Study = OVERDOSE_STUDY,
     first_year: int = MINYEAR,
     last_year: int = MAXYEAR,
-    run_id: str = "backfill",
 ) -> DataFrame:
     """Publish a range of years, by default all, and summarize each year of the table.
 
-    Calling again with the same ``run_id`` resumes: finished years are skipped, and only the latest year in the
-    range, which may still be filling, is rebuilt. Use a new ``run_id`` to redo the whole range.
+    A run that was stopped is resumed if its sources and study are unchanged; any other call rebuilds the whole range.
+    The latest year in the range, which may still be filling, is then rebuilt alone.
     """
     stages = CohortStages(Dataset.open(spark, source), study)
     table = YearlyCohort(spark, output_folder(spark, output))
     known = sorted(table.years() | _years_in(stages.visits))
     years = [year for year in known if first_year <= year <= last_year]
-    table.publish(stages, years, run_id)
-    table.publish(stages, years[-1:], f"latest-{uuid.uuid4().hex}")
+    medications = stage(stages.nearby_medications)
+    table.publish(stages, years, medications=medications)
+    table.publish(stages, years[-1:], medications=medications)
     return (
         table.read()
         .groupBy(YEAR)
@@ -72,23 +74,42 @@ class YearlyCohort:
         names = files.list_names(self.spark, self.path)
         return {int(name.removeprefix(f"{YEAR}=")) for name in names if name.startswith(f"{YEAR}=")}
 
-    def finished_years(self, run_id: str) -> set[int]:
-        """The years that a run has published."""
-        return {int(name) for name in files.list_names(self.spark, f"{self.path}/_runs/{run_id}/finished")}
+    def finished_years(self) -> set[int]:
+        """The years that the latest run has published."""
+        folders = (f"{self.path}/_runs/{run}/finished" for run in self._runs()[-1:])
+        return {int(name) for folder in folders for name in files.list_names(self.spark, folder)}
 
-    def publish(self, stages: CohortStages, years: Iterable[int], run_id: str, years_per_pass: int = 16) -> None:
-        """Replace those of the years that this run has not finished, and no others.
+    def publish(
+        self, stages: CohortStages, years: Iterable[int], years_per_pass: int = 16, medications: DataFrame | None = None
+    ) -> None:
+        """Replace the years, and no others. Those that a stopped run of the same study and sources finished are kept.
 
-        Every pass scans the prescriptions once, and a stop loses at most one pass.
+        A stop loses at most one pass. The passes share ``medications``, the staged ``nearby_medications``.
         """
-        pin_settings(self.spark, f"{self.path}/_runs/{run_id}", stages.study)
-        pending = sorted(set(years) - self.finished_years(run_id))
+        run = self._begin_or_resume(stages)
+        pending = sorted(set(years) - self.finished_years())
+        medications = stage(stages.nearby_medications) if medications is None else medications
         for first in range(0, len(pending), years_per_pass):
             batch = pending[first : first + years_per_pass]
             visits = stages.visits.where(F.year(c.START).isin(batch))
-            self._replace(batch, stage(stages.with_features(visits).select(*c.RESULT_COLUMNS)))
+            featured = with_features(visits, stages.pool, medications, stages.study, narrowed=True)
+            self._replace(batch, stage(featured.select(*c.RESULT_COLUMNS)))
             for year in batch:
-                files.touch(self.spark, f"{self.path}/_runs/{run_id}/finished/{year}")
+                files.touch(self.spark, f"{run}/finished/{year}")
+        files.touch(self.spark, f"{run}/complete")
+
+    def _begin_or_resume(self, stages: CohortStages) -> str:
+        """The folder of the run's record. Only the latest run can be resumed, as a later one may have undone it."""
+        inputs = (stages.study, source_versions(stages.dataset, NORMALIZED_COLUMNS))
+        fingerprint, count = hashlib.sha256(repr(inputs).encode()).hexdigest(), len(self._runs())
+        latest, new = (f"{self.path}/_runs/{number:08d}-{fingerprint}" for number in (count - 1, count))
+        if files.exists(self.spark, latest) and not files.exists(self.spark, f"{latest}/complete"):
+            return latest
+        files.make_folder(self.spark, new)
+        return new
+
+    def _runs(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, f"{self.path}/_runs") if name[:8].isdigit()]
 
     def _replace(self, years: list[int], rows: DataFrame) -> None:
         if violation := grain_violations(rows, c.VISIT_KEY).first():

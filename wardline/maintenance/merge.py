@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline import columns as c
 from wardline.maintenance.deliveries import Delivery, monthly_deliveries
 from wardline.operators.changes import IS_DELETED, UPDATE_ID, latest_per_key
 from wardline.operators.joins import null_safe_join
@@ -10,10 +11,13 @@ from wardline.plans.normalize import normalize_encounters, normalize_medications
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS
 from wardline.sources.outputs import output_folder
+from wardline.sources.scratch import scratch_scope, stage
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import FEEDS
+from wardline.sources.versions import pin_extract
 
 LAST_UPDATE = "last_update_id"
+FORMER_PATIENT = "former_patient_id"
 INITIAL_LOAD = "initial"
 
 _REMOVED = "removed"
@@ -38,33 +42,41 @@ class MergedSource:
     therefore never undoes a newer one, and deliveries can be repeated, split or reordered.
     """
 
-    def __init__(self, source: str, initial: DataFrame, folder: str) -> None:
-        """Open the table, writing the ``initial`` rows unless an earlier run has."""
-        rows = initial.withColumns({LAST_UPDATE: F.lit(None).cast("bigint"), _REMOVED: F.lit(False)})
+    def __init__(self, dataset: Dataset, source: str, initial: DataFrame, folder: str) -> None:
+        """Open the table, writing the ``initial`` rows unless an earlier run has. Another extract is refused."""
+        spark, path, key = initial.sparkSession, f"{folder}/{source.replace('raw_', 'merged_')}", FEEDS[source].key
+        pin_extract(spark, path, dataset, source)
+        never_updated = {LAST_UPDATE: F.lit(None).cast("bigint"), FORMER_PATIENT: F.lit(None).cast("string")}
+        rows = initial.withColumns({**never_updated, _REMOVED: F.lit(False)})
         self.source = source
-        self.table = StoredTable(
-            initial.sparkSession, f"{folder}/{source.replace('raw_', 'merged_')}", rows.schema, FEEDS[source].key
-        )
+        self.table = StoredTable(spark, path, rows.schema, key, cluster_by=key[:1])
         self.table.write_snapshot(rows, INITIAL_LOAD)
 
     def merge(self, delivery: Delivery) -> None:
-        """Write those of the delivery's updates that are newer than the stored row of their key."""
+        """Write those of the delivery's updates that are newer than the stored row of their key.
+
+        Each also records the ``FORMER_PATIENT``, that of the row it replaces.
+        """
+        if self.table.has(delivery.label):
+            return
         key = self.table.keys
-        incoming = latest_per_key(delivery.updates[self.source], key, UPDATE_ID)
-        # Files without an updated row are skipped by their statistics, so the bulk of the table is not read.
-        updated_before = self.table.read().where(F.col(LAST_UPDATE).isNotNull()).select(*key, LAST_UPDATE)
-        is_newer = F.coalesce(F.col(UPDATE_ID) > F.col(LAST_UPDATE), F.lit(True))
-        newer = null_safe_join(incoming, updated_before, key, "left").where(is_newer).drop(LAST_UPDATE)
-        changes = newer.withColumnsRenamed({UPDATE_ID: LAST_UPDATE, IS_DELETED: _REMOVED})
-        self.table.write_changes(changes, delivery.label)
+        with scratch_scope():
+            incoming = stage(latest_per_key(delivery.updates[self.source], key, UPDATE_ID))
+            stored = self.table.read_around(incoming).groupBy(*key)
+            replaced = stored.agg(F.max(LAST_UPDATE).alias(LAST_UPDATE), F.max(c.PATIENT).alias(FORMER_PATIENT))
+            is_newer = F.coalesce(F.col(UPDATE_ID) > F.col(LAST_UPDATE), F.lit(True))
+            newer = null_safe_join(incoming, replaced, key, "left").where(is_newer).drop(LAST_UPDATE)
+            changes = newer.withColumnsRenamed({UPDATE_ID: LAST_UPDATE, IS_DELETED: _REMOVED})
+            self.table.write_changes(changes, delivery.label)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows as in ``StoredTable.read``, with the number of the update that wrote each, if one has."""
-        return self.table.read(only).where(~F.col(_REMOVED)).drop(_REMOVED)
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of ``StoredTable.read_around``, with the update that wrote each, if one has."""
+        rows = self.table.read() if around is None else self.table.read_around(around)
+        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, FORMER_PATIENT)
 
 
 def _merge_all(dataset: Dataset, source: str, initial: DataFrame, folder: str) -> DataFrame:
-    stored = MergedSource(source, initial, folder)
+    stored = MergedSource(dataset, source, initial, folder)
     for delivery in monthly_deliveries(dataset, [source]):
         stored.merge(delivery)
     return stored.read()

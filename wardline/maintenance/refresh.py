@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from wardline import columns as c
 from wardline.functions.logic import labels_that_apply
 from wardline.maintenance.deliveries import Delivery, monthly_deliveries
-from wardline.maintenance.merge import INITIAL_LOAD, MergedSource
-from wardline.operators.changes import changes_between, compare
+from wardline.maintenance.merge import FORMER_PATIENT, INITIAL_LOAD, MergedSource
+from wardline.operators.changes import IS_DELETED, changes_between, compare
 from wardline.operators.joins import stack
 from wardline.parallel import map_in_parallel
 from wardline.plans.cohort import VISIT, build_cohort, index_visits, qualifies, readmission_pool, with_features
@@ -54,7 +54,10 @@ def describe_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 class LiveCohort:
     """A cohort stored under ``folder`` beside the merged sources from which it is built.
 
-    All features of a visit come from its own patient's records, so a delivery redoes only the patients it touches.
+    All features of a visit come from its own patient's records, so a delivery redoes only the patients it touches,
+    and opens only the files that hold them. Updates name an encounter by its id, so the study's encounters are kept a
+    second time, by patient.
+
     The cohort's step is committed last and is the record that a delivery has been applied. After a stop the delivery
     is simply applied again: sources that already have it skip it.
     """
@@ -70,34 +73,46 @@ class LiveCohort:
             ENCOUNTERS: dataset.encounters(*VISIT, c.REASON, reasons=[study.reason]).distinct(),
             MEDICATIONS: dataset.medications(),
         }
-        merged = map_in_parallel(spark, lambda name: MergedSource(name, initial[name], f"{folder}/sources"), initial)
-        self.sources = dict(zip(initial, merged))
-        self.table = StoredTable(spark, f"{folder}/live_cohort", StructType.fromDDL(c.RESULT_SCHEMA), c.VISIT_KEY)
+
+        def merged(name: str) -> MergedSource:
+            return MergedSource(dataset, name, initial[name], f"{folder}/sources")
+
+        def by_patient(name: str, schema: str) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), c.VISIT_KEY, [c.PATIENT])
+
+        self.sources = dict(zip(initial, map_in_parallel(spark, merged, initial)))
+        self.qualifying = by_patient("sources/qualifying_encounters", c.schema_of(*VISIT))
+        self.table = by_patient("live_cohort", c.RESULT_SCHEMA)
         if not self.table.has(INITIAL_LOAD):
+            self.qualifying.write_snapshot(self.sources[ENCOUNTERS].read().where(qualifies(study)), INITIAL_LOAD)
             with scratch_scope():
-                self.table.write_snapshot(self._build(), INITIAL_LOAD)
+                everything = self.qualifying.read(), self.sources[PATIENTS].read(), self.sources[MEDICATIONS].read()
+                self.table.write_snapshot(self._build(*everything), INITIAL_LOAD)
 
     def apply(self, delivery: Delivery) -> None:
         """Merge a delivery into the sources, then insert, update and delete the cohort rows that it changes."""
         if self.table.has(delivery.label):
             return
         map_in_parallel(self.spark, lambda name: self.sources[name].merge(delivery), delivery.updates)
+        merged = {name: source.table.history(delivery.label) for name, source in self.sources.items()}
+        holder = F.explode(F.array_distinct(F.array(c.PATIENT, FORMER_PATIENT))).alias(c.PATIENT)
+        holders = merged[ENCOUNTERS].select(holder, c.ENCOUNTER).dropna()
+        self.qualifying.write_changes(self._as_they_stand(holders), delivery.label)
         with scratch_scope():
-            touched = stage(self._patients_touched(delivery.label))
-            changes = changes_between(self.table.read(touched), self._build(touched), c.VISIT_KEY)
-            self.table.write_changes(changes, delivery.label)
-
-    def _patients_touched(self, label: str) -> DataFrame:
-        """The patients of the merged rows, and all who have ever held one of the merged encounters."""
-        merged = {name: source.table.history(label) for name, source in self.sources.items()}
-        holders = self.sources[ENCOUNTERS].table.history().join(merged[ENCOUNTERS], c.ENCOUNTER, "left_semi")
-        return stack(rows.select(c.PATIENT) for rows in (merged[PATIENTS], merged[MEDICATIONS], holders)).distinct()
-
-    def _build(self, patient_ids: DataFrame | None = None) -> DataFrame:
-        """The cohort rows of the given patients, or of all, by the sources as they stand."""
-        patients = self.sources[PATIENTS].read(patient_ids).select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE)
-        encounters = self.sources[ENCOUNTERS].read().where(qualifies(self.study)).select(*VISIT)
-        pool = stage(readmission_pool(encounters, patients, self.study))
-        visits = index_visits(pool, self.study)
-        medications = self.sources[MEDICATIONS].read(visits.select(c.PATIENT).distinct()).select(*PRESCRIPTION)
-        return with_features(visits, pool, medications, self.study, narrowed=True).select(*c.RESULT_COLUMNS)
+            concerned = (merged[PATIENTS], merged[MEDICATIONS], holders)
+            touched = stage(stack(rows.select(c.PATIENT) for rows in concerned).dropna().distinct())
+            patients = self.sources[PATIENTS].read(touched).join(touched, c.PATIENT, "left_semi")
+            records = self.qualifying.read_around(touched), patients, self.sources[MEDICATIONS].read(touched)
+            rebuilt = self._build(*map_in_parallel(self.spark, stage, records))
+            self.table.write_changes(changes_between(self.table.read(touched), rebuilt, c.VISIT_KEY), delivery.label)
+
+    def _as_they_stand(self, visit_keys: DataFrame) -> DataFrame:
+        """For each key its qualifying encounter, or a removal. A later delivery may already have been merged."""
+        current = self.sources[ENCOUNTERS].read(visit_keys).where(qualifies(self.study))
+        return visit_keys.join(current, c.VISIT_KEY, "left").withColumn(IS_DELETED, F.col(c.START).isNull())
+
+    def _build(self, qualifying: DataFrame, patients: DataFrame, medications: DataFrame) -> DataFrame:
+        """The cohort rows of the given patients."""
+        pool = stage(readmission_pool(qualifying, patients.select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE), self.study))
+        featured = with_features(index_visits(pool, self.study), pool, medications.select(*PRESCRIPTION), self.study)
+        return featured.select(*c.RESULT_COLUMNS)

@@ -69,6 +69,10 @@ class Dataset:
         """Whether a table is read from CSV, where every scan parses all of its columns again."""
         return False
 
+    def file_stamp(self, name: str) -> str | None:
+        """A text that changes whenever the files of a table do; ``None`` if the table is not simply some files."""
+        return None
+
     def reopened(self) -> Dataset:
         """The dataset with the files that it has now. An open table keeps showing those that it had when opened."""
         return Dataset(self._find)
@@ -148,6 +152,11 @@ class _Folder(Dataset):
         has_csv = name in RAW_TABLES and files.exists(self._spark, csv_path(self._root, name))
         return has_csv and not self._has_parquet(name)
 
+    def file_stamp(self, name: str) -> str | None:
+        if self._has_parquet(name):
+            return files.stamp(self._spark, f"{self._root}/{name}.parquet")
+        return files.stamp(self._spark, csv_path(self._root, name)) if self.is_csv(name) else None
+
     def _has_parquet(self, name: str) -> bool:
         return files.exists(self._spark, f"{self._root}/{name}.parquet")
 

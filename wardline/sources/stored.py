@@ -1,13 +1,19 @@
 """A keyed Parquet table that changes by small steps and can be read whenever a writer stops.
 
-Each step is a numbered folder with a label: a snapshot of all rows, or the changed keys only. A step counts once its
-marker file exists, and is never altered afterwards. So a change costs as much as the rows it touches, a reader sees
+Each step is a folder with a number and a label: a snapshot of all rows, or the changed keys only. A step counts once
+its marker file exists, and is never altered afterwards. So a change costs as much as the rows it touches, a reader sees
 the last complete state, and a step that is repeated under the same label is skipped.
+
+Neither a read nor a write slows down as steps accumulate. The newest step names the few that make up the table, small
+ones are merged as they pile up, and no folder that grows is ever listed.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,100 +26,178 @@ from wardline.operators.joins import lookup_join
 from wardline.sources import files
 from wardline.sources.inline import inline_table
 
-STEP = "step"
+# A table is made up of at most this many steps.
+MAX_LIVE_STEPS = 8
+# Clustered rows are sorted by a hash below this number. It bounds the list of hashes that a lookup collects.
+CLUSTER_HASHES = 2**16
 
-# After this many steps of changes the next write also takes a snapshot, which keeps reads from slowing down.
-SNAPSHOT_EVERY = 32
+_STEP, _HASH = "step", "cluster_hash"
 
 
 class Step(NamedTuple):
-    """A committed step, as named by its marker file."""
+    """A step, as named by its marker file. ``attempt`` keeps it apart from what a stopped writer has left."""
 
     number: int
     is_snapshot: bool
+    attempt: str
     label: str
 
     @classmethod
-    def parse(cls, marker: str) -> Step:
-        number, kind, label = marker.split("_", 2)
-        return cls(int(number), kind == "snapshot", label)
+    def parse(cls, number: int, marker: str) -> Step:
+        kind, attempt, label = marker.split("_", 2)
+        return cls(number, kind == "snapshot", attempt, label)
 
     @property
     def marker(self) -> str:
-        return f"{self.number:08d}_{'snapshot' if self.is_snapshot else 'changes'}_{self.label}"
+        return f"{'snapshot' if self.is_snapshot else 'changes'}_{self.attempt}_{self.label}"
 
 
 class StoredTable:
-    """The table at ``path``. It has one writer at a time. Without ``keys``, rows can only be added."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()) -> None:
+    """The table at ``path``. It has one writer at a time. Without ``keys``, rows can only be added.
+
+    ``cluster_by`` names the columns by which rows are looked up, among the keys if there are any. Each file then holds
+    one range of their hashes, and a value with very many rows fills several files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.cluster_by = list(cluster_by)
         self.columns = schema.fieldNames()
-        self._stored_schema = StructType(list(schema.toNullable())).add(IS_DELETED, "boolean").add(STEP, "integer")
+        self._stored_schema = StructType(list(schema.toNullable())).add(IS_DELETED, "boolean").add(_STEP, "integer")
+        if cluster_by:
+            self._stored_schema.add(_HASH, "integer")
+            values = (F.col(name).cast(schema[name].dataType) for name in cluster_by)
+            self._hash = F.pmod(F.xxhash64(*values), F.lit(CLUSTER_HASHES)).cast("int")
 
     def steps(self) -> list[Step]:
-        """The committed steps, oldest first."""
-        return [Step.parse(marker) for marker in files.list_names(self.spark, f"{self.path}/_committed")]
+        """All committed steps, oldest first."""
+        return [self._step(number) for number in range(self._step_count())]
+
+    def live_steps(self) -> list[Step]:
+        """The steps that make up the table, oldest first."""
+        newest = self._step(self._step_count() - 1)
+        return [Step(*step) for step in self._note(newest, "live")] if newest else []
 
     def has(self, label: str) -> bool:
         """Whether a step with this label has been committed."""
-        return any(step.label == label for step in self.steps())
+        return bool(self._labelled(label))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. The DataFrame keeps showing this state while later steps are written.
 
-        ``only`` holds distinct values of some key columns. Other rows are left out before the steps are merged.
+        ``only`` holds the wanted values of the ``cluster_by`` columns, once each. Files without them are not opened.
         """
+        if only is None:
+            return self._current(self.live_steps())
+        return lookup_join(self.read_around(only), only, self.cluster_by, "left_semi").select(*self.columns)
 
-        def rows_of(steps: list[Step]) -> DataFrame:
-            rows = self._rows(steps)
-            return rows if only is None else lookup_join(rows, only, only.columns, "left_semi")
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share their ``cluster_by`` values with any of ``rows``, and some others.
 
-        live = self._live_steps()
-        changes = [step for step in live if not step.is_snapshot]
-        if not (self.keys and changes):
-            return rows_of(live).select(*self.columns)
-        snapshot = rows_of([step for step in live if step.is_snapshot]).select(*self.columns)
-        return apply_changes(snapshot, latest_per_key(rows_of(changes), self.keys, STEP), self.keys)
+        It spares the join of ``read`` to a caller that joins on those columns anyway.
+        """
+        hashes = sorted(row[0] for row in rows.select(self._hash).distinct().collect())
+        return self._current(self.live_steps(), hashes)
 
-    def history(self, label: str | None = None) -> DataFrame:
-        """Every row that was ever written, superseded or not; or those written under one label."""
-        return self._rows([step for step in self.steps() if label in (None, step.label)]).select(*self.columns)
+    def history(self, label: str) -> DataFrame:
+        """The rows that were written under a label, superseded or not."""
+        return self._rows(self._labelled(label)).select(*self.columns)
 
     def write_snapshot(self, rows: DataFrame, label: str) -> None:
         """Make these rows the whole table."""
-        self._commit(rows, label, is_snapshot=True)
+        self._commit(rows, label, below=[], is_snapshot=True)
 
     def write_changes(self, rows: DataFrame, label: str) -> None:
         """Let each row replace all rows of its key, or remove them if it has a true ``is_deleted`` column."""
-        self._commit(rows, label, is_snapshot=False)
-        if self.keys and len(self._live_steps()) > SNAPSHOT_EVERY:
-            self.write_snapshot(self.read(), f"after-{label}")
-
-    def _commit(self, rows: DataFrame, label: str, is_snapshot: bool) -> None:
-        if not re.fullmatch(r"[\w.-]+", label):
+        self._commit(rows, label, below=self.live_steps())
+        if len(live := self.live_steps()) > MAX_LIVE_STEPS:
+            self._compact(live)
+
+    def _compact(self, live: list[Step]) -> None:
+        """Merge the newest steps, and each older one that is no larger than twice them. Large steps seldom move."""
+        sizes = [files.size_of(self.spark, self._folder(step)) for step in live]
+        first = MAX_LIVE_STEPS - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._changes(live[first:]) if first else self._current(live)
+        merged = rows if self.cluster_by else rows.hint("rebalance")
+        self._commit(merged, f"compacted-{live[-1].number}", below=live[:first], is_snapshot=first == 0)
+
+    def _commit(self, rows: DataFrame, label: str, below: list[Step], is_snapshot: bool = False) -> None:
+        if not re.fullmatch(r"\w[\w.-]*", label):
             raise ValueError(f"A label becomes a file name and cannot be {label!r}.")
         if self.has(label):
             return
-        # A folder that a stopped writer left without a marker keeps its number and is never read.
-        taken = (name.partition("=")[2] for name in files.list_names(self.spark, self.path) if name.startswith(STEP))
-        step = Step(max(map(int, taken), default=-1) + 1, is_snapshot, label)
+        step = Step(self._step_count(), is_snapshot, uuid.uuid4().hex, label)
         removed = F.col(IS_DELETED) if IS_DELETED in rows.columns else F.lit(False)
-        rows.select(*self.columns, removed.alias(IS_DELETED)).write.parquet(self._folder(step))
-        files.touch(self.spark, f"{self.path}/_committed/{step.marker}")
+        self._write(rows.select(*self.columns, removed.alias(IS_DELETED), F.lit(step.number).alias(_STEP)), step)
+        files.write_text(self.spark, f"{self._folder(step)}/_live.json", json.dumps([*below, step]))
+        files.touch(self.spark, f"{self.path}/_labels/{label}/{step.number}")
+        files.touch(self.spark, f"{self.path}/_committed/{step.number}/{step.marker}")
+
+    def _write(self, rows: DataFrame, step: Step) -> None:
+        folder = self._folder(step)
+        if not self.cluster_by:
+            rows.write.parquet(folder)
+            return
+        ranged = rows.withColumn(_HASH, self._hash).repartitionByRange(_HASH, F.xxhash64(*self.columns))
+        ranged.sortWithinPartitions(_HASH).write.parquet(folder)
+        by_file = self.spark.read.schema(self._stored_schema).parquet(folder).groupBy("_metadata.file_name")
+        ranges = by_file.agg(F.min(_HASH), F.max(_HASH)).collect()
+        files.write_text(self.spark, f"{folder}/_ranges.json", json.dumps(ranges))
+
+    def _current(self, live: list[Step], hashes: list[int] | None = None) -> DataFrame:
+        snapshots, changes = ([step for step in live if step.is_snapshot == wanted] for wanted in (True, False))
+        if not (self.keys and changes):
+            return self._rows(live, hashes).select(*self.columns)
+        snapshot = self._rows(snapshots, hashes).select(*self.columns)
+        return apply_changes(snapshot, self._changes(changes, hashes), self.keys)
 
-    def _live_steps(self) -> list[Step]:
-        steps = self.steps()
-        last_snapshot = max((index for index, step in enumerate(steps) if step.is_snapshot), default=0)
-        return steps[last_snapshot:]
+    def _changes(self, steps: list[Step], hashes: list[int] | None = None) -> DataFrame:
+        rows = self._rows(steps, hashes)
+        return latest_per_key(rows, self.keys, _STEP) if self.keys else rows
 
-    def _rows(self, steps: Sequence[Step]) -> DataFrame:
-        if not steps:
+    def _rows(self, steps: list[Step], hashes: list[int] | None = None) -> DataFrame:
+        paths = [path for step in steps for path in self._paths(step, hashes)]
+        if not paths:
             return inline_table(self.spark, [], self._stored_schema.toDDL())
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, steps))
+        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return rows if hashes is None else rows.where(f"{_HASH} IN ({', '.join(map(str, hashes))})")
+
+    def _paths(self, step: Step, hashes: list[int] | None) -> list[str]:
+        folder = self._folder(step)
+        if hashes is None:
+            return [folder]
+        ranges = self._note(step, "ranges")
+        return [f"{folder}/{name}" for name, low, top in ranges if bisect_left(hashes, low) < bisect_right(hashes, top)]
+
+    def _step_count(self) -> int:
+        """Steps are numbered without gaps, so the first free number is found by doubling and halving."""
+        bound = 1
+        while self._step(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=lambda number: self._step(number) is None)
+
+    def _step(self, number: int) -> Step | None:
+        markers = files.list_names(self.spark, f"{self.path}/_committed/{number}")
+        return Step.parse(number, markers[0]) if markers else None
+
+    def _labelled(self, label: str) -> list[Step]:
+        """A label is noted before its step is committed, so the number may have gone to another step instead."""
+        tried = (self._step(int(number)) for number in files.list_names(self.spark, f"{self.path}/_labels/{label}"))
+        return [step for step in tried if step and step.label == label]
+
+    def _note(self, step: Step, name: str) -> list:
+        return json.loads(files.read_text(self.spark, f"{self._folder(step)}/_{name}.json"))
 
     def _folder(self, step: Step) -> str:
-        return f"{self.path}/{STEP}={step.number}"
+        return f"{self.path}/step-{step.number:08d}-{step.attempt}"

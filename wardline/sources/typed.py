@@ -52,26 +52,42 @@ def raw_name(table: str, name: str) -> str:
     return _RAW_NAMES[table].get(name, name)
 
 
+def declared_type(table: str, name: str) -> str:
+    """The type that a standard or raw column is meant to hold."""
+    return _TYPES[table][raw_name(table, name)]
+
+
+def study_columns(raw: DataFrame, table: str) -> DataFrame:
+    """The raw columns behind the normalized ones."""
+    names = [raw_name(table, name) for name in NORMALIZED_COLUMNS[table]]
+    require_columns(raw, names, table)
+    return raw.select(*names)
+
+
 def typed_column(table: str, name: str) -> Column:
     """The cleaned value of a standard column, as an expression over the raw table."""
-    source = raw_name(table, name)
-    return PARSERS[_TYPES[table][source]](F.col(source)).alias(name)
+    return PARSERS[declared_type(table, name)](F.col(raw_name(table, name))).alias(name)
 
 
 def typed(raw: DataFrame, table: str, names: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw row, with null for missing and malformed values.
 
     Args:
-        raw: Rows in the layout of ``table``.
+        raw: Rows in the layout of ``table``. A column that already holds timestamps is taken as it is.
         table: The name of a raw table.
         names: The standard columns wanted; by default the normalized ones.
         keep: Columns of ``raw`` to pass on untouched.
     """
     names = names or NORMALIZED_COLUMNS[table]
     require_columns(raw, (raw_name(table, name) for name in names), table)
-    texts = [name for name in names if _TYPES[table][raw_name(table, name)] == "text"]
+    texts = [name for name in names if declared_type(table, name) == "text"]
     values = [typed_column(table, name) for name in texts]
-    if parsed := [typed_column(table, name) for name in names if name not in texts]:
+
+    def parsed_value(name: str) -> Column:
+        source = raw_name(table, name)
+        return F.col(source).alias(name) if (source, "timestamp_ntz") in raw.dtypes else typed_column(table, name)
+
+    if parsed := [parsed_value(name) for name in names if name not in texts]:
         values.append(once(*parsed))
     return raw.select(*values, *keep).select(*names, *keep)
 

@@ -8,11 +8,10 @@ from wardline.functions.dates import day_block
 from wardline.functions.logic import flag, present
 from wardline.operators.changes import changes_between
 from wardline.operators.intervals import merge_intervals
-from wardline.operators.joins import lookup_join
 from wardline.plans.cohort import VISIT, index_visits, qualifies, readmission_pool
 from wardline.plans.readmissions import with_readmissions
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.dictionary import ENCOUNTERS
+from wardline.sources.dictionary import ENCOUNTERS, PATIENTS
 from wardline.sources.scratch import stage
 from wardline.sources.typed import typed
 from wardline.streaming.arrivals import first_arrivals
@@ -24,18 +23,20 @@ class ReadmissionFlags(StreamJob):
     """Keep the readmission flags of every cohort visit current. A readmission may arrive before its index visit.
 
     The calendar is cut into blocks as long as the readmission window. A new visit can only readmit one that stopped in
-    its own block or the one before, so a batch revises just those, and not its patients' whole histories.
+    its own block or the one before, so a batch revises just those, and not its patients' whole histories. The pool
+    files each visit under the block of its start and that of its stop, so that it can be looked up by either.
     """
 
     name = "readmission_flags"
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
-        """``source`` holds the stored patients, which every batch reads anew."""
+        """``source`` holds the stored patients. Every batch sees them as they then are."""
         super().__init__(spark, output, study)
-        self.dataset = Dataset.open(spark, source)
+        dataset = Dataset.open(spark, source)
+        self.patients = self.lookup(dataset, PATIENTS, lambda now: now.patients(c.PATIENT, c.BIRTHDATE))
         self.study = study
-        self.pool = self.table("pool", c.schema_of(*VISIT, c.AGE))
+        self.pool = self.table("pool", f"{c.schema_of(*VISIT, c.AGE)}, block bigint", cluster_by=[c.PATIENT, "block"])
         schema = c.schema_of(*c.VISIT_KEY, c.READMIT_90, c.READMIT_30, c.READMITTED_AT)
         self.flags = self.table("flags", schema, c.VISIT_KEY)
 
@@ -44,13 +45,14 @@ class ReadmissionFlags(StreamJob):
         return first_arrivals(visits.where(qualifies(self.study)).drop(c.REASON), c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        patients = self.dataset.reopened().patients(c.PATIENT, c.BIRTHDATE)
-        self.pool.write_changes(readmission_pool(batch, patients, self.study), label)
-        pool, arrived = self.pool.read(), self.pool.history(label)
         started, stopped = self._block(c.START), self._block(c.STOP)
-        readmitted = _in_blocks(pool, stopped, arrived, [started - 1, started])
+        blocks = F.explode(F.array_distinct(F.array(started, F.coalesce(stopped, started))))
+        visits = readmission_pool(batch, self.patients.around(batch), self.study)
+        self.pool.write_changes(visits.withColumn("block", blocks), label)
+        arrived = self.pool.history(label).drop("block")
+        readmitted = self._in_blocks(stopped, arrived, [started - 1, started])
         affected = stage(index_visits(readmitted.union(arrived), self.study).distinct())
-        candidates = _in_blocks(pool, started, affected, [stopped, stopped + 1])
+        candidates = self._in_blocks(started, affected, [stopped, stopped + 1])
         self.flags.write_changes(with_readmissions(affected, candidates, self.study), label)
 
     def result(self) -> DataFrame:
@@ -59,6 +61,11 @@ class ReadmissionFlags(StreamJob):
     def _block(self, name: str) -> Column:
         return day_block(F.col(name), max(self.study.long_days, 1))
 
+    def _in_blocks(self, block: Column, others: DataFrame, their_blocks: list[Column]) -> DataFrame:
+        """The pool visits whose patient and block are among those of the other table."""
+        wanted = others.select(c.PATIENT, F.explode(F.array(*their_blocks)).alias("block")).dropna().distinct()
+        return self.pool.read(wanted).where(F.col("block") == block).drop("block")
+
 
 class HospitalStays(StreamJob):
     """Group acute encounters into stays, so that a transfer within a day is not taken for a readmission.
@@ -75,7 +82,7 @@ class HospitalStays(StreamJob):
         self.study = study
         self.gap_days = gap_days
         schema = "stay_start timestamp_ntz, stay_stop timestamp_ntz, encounters bigint, overdose_ind int"
-        self.stays = self.table("stays", f"{c.PATIENT} string, {schema}", [c.PATIENT, "stay_start"])
+        self.stays = self.table("stays", f"{c.PATIENT} string, {schema}", [c.PATIENT, "stay_start"], [c.PATIENT])
 
     def transform(self, encounters: DataFrame) -> DataFrame:
         is_acute = F.col(c.ENCOUNTER_CLASS).isin(*ACUTE_CLASSES)
@@ -102,9 +109,3 @@ class HospitalStays(StreamJob):
 
     def result(self) -> DataFrame:
         return self.stays.read()
-
-
-def _in_blocks(rows: DataFrame, block: Column, others: DataFrame, their_blocks: list[Column]) -> DataFrame:
-    """The rows whose patient and block are among those of the other table."""
-    wanted = others.select(c.PATIENT, F.explode(F.array(*their_blocks)).alias("block")).distinct()
-    return lookup_join(rows.withColumn("block", block), wanted, [c.PATIENT, "block"], "left_semi").select(*rows.columns)

@@ -8,7 +8,7 @@ recorded the batch as done, Spark repeats it with the same id and rows, and what
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,11 +16,14 @@ from pyspark.sql.types import StructType
 
 from wardline.operators.changes import IS_DELETED, UPDATE_ID
 from wardline.session import session_settings
+from wardline.sources import files
+from wardline.sources.dataset import Dataset
 from wardline.sources.dictionary import STANDARD_DICTIONARY
 from wardline.sources.outputs import pin_settings
 from wardline.sources.scratch import scratch_scope, stage
 from wardline.sources.stored import StoredTable
 from wardline.sources.updates import RECEIVED_AT
+from wardline.streaming.lookups import PatientLookup
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,6 +52,8 @@ class StreamJob(ABC):
     name: str
     feed_schemas: Sequence[str]
     output_mode = "append"
+    # Known once the job starts.
+    state_partitions: int
 
     def __init__(self, spark: SparkSession, output: str, *settings: object) -> None:
         """``settings`` are those that shape the job's state and tables, and so cannot change on a restart."""
@@ -96,6 +101,7 @@ class StreamJob(ABC):
             self.spark.readStream.schema(schema).options(**options).parquet(inbox)
             for inbox, schema in zip(inboxes, self.feed_schemas, strict=True)
         ]
+        self.state_partitions = self._pin_state_partitions(state_partitions)
         writer = (
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)
@@ -103,14 +109,25 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
         # A query copies the session's settings when it starts, so they need to hold only for that moment.
         with session_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), keys)
+        return StoredTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), keys, cluster_by)
+
+    def lookup(self, dataset: Dataset, source: str, narrow: Callable[[Dataset], DataFrame]) -> PatientLookup:
+        """The job's own copy of what it needs of a stored source."""
+        return PatientLookup(self.spark, f"{self.folder}/{source.replace('raw_', 'known_')}", dataset, source, narrow)
+
+    def _pin_state_partitions(self, requested: int | None) -> int:
+        if recorded := files.list_names(self.spark, f"{self.folder}/_state_partitions"):
+            return int(recorded[0])
+        count = requested or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files.touch(self.spark, f"{self.folder}/_state_partitions/{count}")
+        return count
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful operators exactly once, however often `store` reads it. It is read

@@ -11,7 +11,7 @@ from wardline.operators.joins import lookup_join, stack
 from wardline.plans.cohort import index_visits, qualifies, readmission_pool
 from wardline.plans.medications import is_exposure, last_active_day, medication_day, medications_near
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS
+from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS, PATIENTS
 from wardline.sources.scratch import stage
 from wardline.sources.typed import typed
 from wardline.streaming.arrivals import first_arrivals
@@ -26,10 +26,12 @@ class OpioidOverdoseAlerts(StreamJob):
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
-        """``source`` holds the stored patients and medications, which every batch reads anew."""
+        """``source`` holds the stored patients and medications. Every batch sees them as they then are."""
         super().__init__(spark, output, study)
-        self.dataset = Dataset.open(spark, source)
+        dataset = Dataset.open(spark, source)
         self.study = study
+        self.patients = self.lookup(dataset, PATIENTS, lambda now: now.patients(c.PATIENT, c.BIRTHDATE))
+        self.opioids = self.lookup(dataset, MEDICATIONS, self._opioid_courses)
         self.alerts = self.table("alerts", f"{c.schema_of(*c.VISIT_KEY, c.START, c.AGE)}, latest_opioid_start date")
 
     def transform(self, encounters: DataFrame) -> DataFrame:
@@ -37,17 +39,20 @@ class OpioidOverdoseAlerts(StreamJob):
         return first_arrivals(visits.where(qualifies(self.study)).drop(c.REASON), c.ENCOUNTER)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        dataset = self.dataset.reopened()
-        pool = readmission_pool(batch, dataset.patients(c.PATIENT, c.BIRTHDATE), self.study)
+        pool = readmission_pool(batch, self.patients.around(batch), self.study)
         visits, day = stage(index_visits(pool, self.study)), medication_day(self.study)
-        prescriptions = dataset.medications(c.PATIENT, c.MED_DESCRIPTION, c.MED_START, c.MED_STOP)
-        opioids = medications_near(visits, prescriptions.where(is_exposure(self.study)).drop(c.MED_DESCRIPTION), day)
+        opioids = medications_near(visits, self.opioids.around(visits), day)
         exposed = max_covering(visits, day, opioids, F.col(c.MED_START), last_active_day(), [c.PATIENT], c.MED_START)
         self.alerts.write_changes(exposed.withColumnRenamed(c.MED_START, "latest_opioid_start"), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _opioid_courses(self, dataset: Dataset) -> DataFrame:
+        prescriptions = dataset.medications(c.PATIENT, c.MED_DESCRIPTION, c.MED_START, c.MED_STOP)
+        by_start = prescriptions.where(is_exposure(self.study)).groupBy(c.PATIENT, c.MED_START)
+        return by_start.agg(F.max(last_active_day()).alias(c.MED_STOP))
+
 
 class WeeklyOverdoseCounts(StreamJob):
     """Count encounters and overdoses per week and state. A late encounter revises its week, however long ago."""
@@ -56,12 +61,12 @@ class WeeklyOverdoseCounts(StreamJob):
     feed_schemas = (raw_schema(ENCOUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, source: Source, study: Study = OVERDOSE_STUDY) -> None:
-        """``source`` holds the stored patients, which every batch reads anew."""
+        """``source`` holds the stored patients. Every batch sees them as they then are."""
         super().__init__(spark, output, study)
-        self.dataset = Dataset.open(spark, source)
+        self.patients = self.lookup(Dataset.open(spark, source), PATIENTS, lambda now: now.patients(c.PATIENT, c.STATE))
         self.study = study
         schema = f"week_start date, {c.STATE} string, encounters bigint, overdoses bigint"
-        self.counts = self.table("counts", schema, ["week_start", c.STATE])
+        self.counts = self.table("counts", schema, ["week_start", c.STATE], cluster_by=["week_start"])
 
     def transform(self, encounters: DataFrame) -> DataFrame:
         dated = typed(encounters, ENCOUNTERS, (*c.VISIT_KEY, c.START, c.REASON)).where(present(c.START))
@@ -73,14 +78,14 @@ class WeeklyOverdoseCounts(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         keys = self.counts.keys
-        located = lookup_join(batch, self.dataset.reopened().patients(c.PATIENT, c.STATE), [c.PATIENT], "left")
+        located = lookup_join(batch, self.patients.around(batch), [c.PATIENT], "left")
         added = (
             located.fillna("unknown", [c.STATE])
             .groupBy(*keys)
             .agg(F.count("*").alias("encounters"), F.sum("is_overdose").alias("overdoses"), F.lit(True).alias("is_new"))
         )
         totals = (
-            stack([added, self.counts.read()])
+            stack([added, self.counts.read_around(batch)])
             .groupBy(*keys)
             .agg(*(F.sum(name).alias(name) for name in ("encounters", "overdoses")), F.max("is_new").alias("revised"))
         )
@@ -95,14 +100,14 @@ class PostOverdoseOpioids(StreamJob):
 
     Either side may arrive first. The join is keyed by patient and block of the calendar, so an overdose meets only the
     distinct start dates of two blocks. ``lanes`` further splits the overdoses of one patient and block, at the price
-    of keeping each start date once per lane.
+    of keeping each start date once per lane. By default there is one lane per state partition.
     """
 
     name = "post_overdose_opioids"
     feed_schemas = (raw_schema(ENCOUNTERS), raw_schema(MEDICATIONS))
 
     def __init__(
-        self, spark: SparkSession, output: str, study: Study = OVERDOSE_STUDY, days: int = 30, lanes: int = 4
+        self, spark: SparkSession, output: str, study: Study = OVERDOSE_STUDY, days: int = 30, lanes: int | None = None
     ) -> None:
         super().__init__(spark, output, study, days, lanes)
         self.study = study
@@ -111,14 +116,14 @@ class PostOverdoseOpioids(StreamJob):
         self.matches = self.table("matches", f"{c.schema_of(*c.VISIT_KEY)}, {c.MED_START} date, days_after int")
 
     def transform(self, encounters: DataFrame, medications: DataFrame) -> DataFrame:
-        block = day_block(F.col(c.START), self.days + 1)
+        block, lanes = day_block(F.col(c.START), self.days + 1), self.lanes or self.state_partitions
         overdoses = (
             typed(encounters, ENCOUNTERS, (*c.VISIT_KEY, c.START, c.REASON))
             .where((F.col(c.REASON) == self.study.reason) & present(c.PATIENT, c.START))
             .drop(c.REASON)
             .transform(first_arrivals, c.ENCOUNTER)
             .withColumn("block", F.explode(F.array(block, block + 1)))
-            .withColumn("lane", F.pmod(F.hash(c.ENCOUNTER), F.lit(self.lanes)))
+            .withColumn("lane", F.pmod(F.hash(c.ENCOUNTER), F.lit(lanes)))
         )
         opioid_starts = (
             typed(medications, MEDICATIONS, (c.PATIENT, c.MED_DESCRIPTION, c.MED_START))
@@ -126,7 +131,7 @@ class PostOverdoseOpioids(StreamJob):
             .drop(c.MED_DESCRIPTION)
             .transform(first_arrivals, c.PATIENT, c.MED_START)
             .withColumn("block", day_block(F.col(c.MED_START), self.days + 1))
-            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+            .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
         )
         nearby = overdoses.join(opioid_starts, [c.PATIENT, "block", "lane"])
         matches = nearby.withColumn("days_after", F.datediff(c.MED_START, F.to_date(c.START)))
