@@ -50,17 +50,23 @@ class Cells:
 
     def as_written(self, only: Selection | None = None) -> DataFrame:
         """``(column_id, value)`` for every cell. Columns that ``only`` rejects are not read."""
-        return self._unpivot(self.tables, only, lambda info: column(info.column_name))
+        return self._unpivot(self.tables, only)
 
-    def as_declared(self, only: Selection | None = None) -> DataFrame:
-        """The same with each value read as its declared type and written out again; null if missing or malformed."""
-
-        def rewritten(info: ColumnInfo) -> Column:
-            value = column(info.column_name)
-            return value if info.declared_type == "text" else PARSERS[info.declared_type](value).cast("string")
+    def as_declared(self, prepare: Callable[[DataFrame], DataFrame] = lambda cells: cells) -> DataFrame:
+        """The same with each value read as its declared type and written out again; null if missing or malformed.
 
+        ``prepare`` can first add columns to the cells as they are written.
+        """
+        rewritten = clean_text(F.col("value"))
+        for type_name in sorted({info.declared_type for info in self.columns} - {"text"}):
+            parsed = PARSERS[type_name](F.col("value")).cast("string")
+            rewritten = F.when(self.is_declared(type_name), parsed).otherwise(rewritten)
         tables = {name: spread(table) for name, table in self.tables.items()}
-        return self._unpivot(tables, only, rewritten).withColumn("value", clean_text(F.col("value")))
+        return prepare(self._unpivot(tables, None)).withColumn("value", rewritten)
+
+    def is_declared(self, type_name: str) -> Column:
+        """Whether a cell's column is declared to have the type."""
+        return F.col(COLUMN_ID).isin([info.column_id for info in self.columns if info.declared_type == type_name])
 
     def report(self, *statistics: DataFrame) -> DataFrame:
         """One row per column, also of an empty table: its ``ColumnInfo`` and its row of each table of statistics."""
@@ -75,14 +81,13 @@ class Cells:
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         return self.report(self.as_written().groupBy(COLUMN_ID).agg(*counts)).fillna(0, list(conditions))
 
-    def _unpivot(
-        self, tables: Mapping[str, DataFrame], only: Selection | None, value: Callable[[ColumnInfo], Column]
-    ) -> DataFrame:
+    def _unpivot(self, tables: Mapping[str, DataFrame], only: Selection | None) -> DataFrame:
         parts = []
         for dataset, table in tables.items():
             if chosen := [info for info in filter(only, self.columns) if info.dataset == dataset]:
                 ids = F.lit([info.column_id for info in chosen])
-                cells = table.select(F.posexplode(F.array(*map(value, chosen))).alias("position", "value"))
+                values = F.array(*(column(info.column_name) for info in chosen))
+                cells = table.select(F.posexplode(values).alias("position", "value"))
                 parts.append(cells.select(ids[F.col("position")].alias(COLUMN_ID), "value"))
         return stack(parts) if parts else inline_table(self.spark, [], f"{COLUMN_ID} int, value string")
 

@@ -17,6 +17,8 @@ from wardline.sources.outputs import output_folder, save
 # Codes look like integers, but their leading zeros matter.
 CODES_AS_TEXT = MappingProxyType({"code": "text"})
 
+_KIND_BITS = {name: 2**number for number, name in enumerate(PARSERS)}
+
 
 def profile_schema(spark: SparkSession, source: Source) -> DataFrame:
     """The columns of each source, with the type of their values as written and once placeholders count as null."""
@@ -84,21 +86,31 @@ def infer_types(cells: Cells, null_text: str = NULL_TEXT, pinned: Mapping[str, s
     ``raw_type`` takes ``null_text`` as a value. ``pinned_type`` takes it as null, and yields to ``pinned``, which maps
     column names to types. ``leading_zero_values`` counts the values that an integer type would damage.
     """
+    found = with_kind(cells.as_written()).groupBy(COLUMN_ID).agg(*type_aggregates(null_text))
+    return types_from(cells.report(found), pinned)
+
+
+def with_kind(cells: DataFrame) -> DataFrame:
+    """Add what ``type_aggregates`` need to cells as written: the ``written`` value, and its ``kind``."""
     value = F.col("value")
-    kinds = cells.as_written().where(value != "").select(
-        COLUMN_ID,
-        narrowest_type(value).alias("kind"),
-        (value == null_text).alias("is_placeholder"),
-        (value.startswith("0") & value.rlike(r"\A\d\d+\z")).alias("has_leading_zero"),
-    )
-    tallies = kinds.groupBy(COLUMN_ID, "kind", "is_placeholder").agg(F.count_if("has_leading_zero").alias("zeros"))
-    found = tallies.groupBy(COLUMN_ID).agg(
-        F.collect_set("kind").alias("all_kinds"),
-        F.collect_set(F.when(~F.col("is_placeholder"), F.col("kind"))).alias("real_kinds"),
-        F.sum("zeros").alias("zeros"),
-    )
+    return cells.withColumns({"written": value, "kind": F.when(value != "", narrowest_type(value))})
+
+
+def type_aggregates(null_text: str = NULL_TEXT) -> list[Column]:
+    """The aggregates per column from which ``types_from`` tells its type."""
+    written = F.col("written")
+    kind_bit = F.coalesce(*(F.when(F.col("kind") == name, bit) for name, bit in _KIND_BITS.items()))
+    return [
+        F.bit_or(kind_bit).alias("all_kinds"),
+        F.bit_or(F.when(written != null_text, kind_bit)).alias("real_kinds"),
+        F.count_if(written.startswith("0") & written.rlike(r"\A\d\d+\z")).alias("zeros"),
+    ]
+
+
+def types_from(report: DataFrame, pinned: Mapping[str, str] = CODES_AS_TEXT) -> DataFrame:
+    """The result of ``infer_types``, from a report with the ``type_aggregates``."""
     pins = (F.when(F.lower("column_name") == name.lower(), type_name) for name, type_name in pinned.items())
-    return cells.report(found).select(
+    return report.select(
         *COLUMN_KEY,
         "column_no",
         _common_type(F.col("all_kinds")).alias("raw_type"),
@@ -127,5 +139,7 @@ def _kinds(cells: DataFrame) -> DataFrame:
 
 
 def _common_type(kinds: Column) -> Column:
-    all_numbers = F.sort_array(kinds) == F.lit(["integer", "number"])
-    return F.when(F.size(kinds) == 1, kinds[0]).when(all_numbers, "number").otherwise("text")
+    found = F.when(kinds == _KIND_BITS["integer"] + _KIND_BITS["number"], "number")
+    for name, bit in _KIND_BITS.items():
+        found = found.when(kinds == bit, name)
+    return found.otherwise("text")

@@ -7,26 +7,37 @@ from wardline.functions.logic import column
 from wardline.operators.joins import stack
 from wardline.parallel import map_in_parallel
 from wardline.profiling.cells import declared_cells
-from wardline.profiling.inference import infer_types
+from wardline.profiling.inference import type_aggregates, types_from, with_kind
 from wardline.profiling.keys import profile_key_after_dedup, source_key_profiles
-from wardline.profiling.statistics import sketch_columns
+from wardline.profiling.statistics import sketch_columns, summary_from
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.outputs import output_folder, save
+from wardline.sources.scratch import stage
 
 
 def source_profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write sample rows, inferred types and column statistics, and write and return sizes, keys and date coverage."""
+    """Write sample rows, inferred types and column statistics, and write and return sizes, keys and date coverage.
+
+    A CSV source is parsed once, and types and statistics come from the same pass.
+    """
     dataset = Dataset.open(spark, source)
-    cells = declared_cells(spark, dataset)
-    parts = {
-        "source_report": stack([source_key_profiles(dataset, cells.tables), profile_key_after_dedup(spark, dataset)]),
-        "sample_rows": profile_row_sample(spark, dataset),
-        "inferred_types": infer_types(cells),
-        "column_statistics": sketch_columns(cells),
-    }
-    folder = output_folder(spark, output)
-    report, *_ = map_in_parallel(spark, lambda name: save(parts[name], folder, name), parts)
-    return report
+    from_csv = {name: table for name, table in dataset.raw_tables().items() if dataset.is_csv(name)}
+    dataset = dataset.replacing(**dict(zip(from_csv, map_in_parallel(spark, stage, from_csv.values()))))
+    cells, folder = declared_cells(spark, dataset), output_folder(spark, output)
+
+    def write_keys() -> DataFrame:
+        profiles = [source_key_profiles(dataset, cells.tables), profile_key_after_dedup(spark, dataset)]
+        return save(stack(profiles), folder, "source_report")
+
+    def write_samples() -> None:
+        save(profile_row_sample(spark, dataset), folder, "sample_rows")
+
+    def write_columns() -> None:
+        sketched = stage(sketch_columns(cells, cells.as_declared(with_kind), *type_aggregates()))
+        save(types_from(sketched), folder, "inferred_types")
+        save(summary_from(sketched), folder, "column_statistics")
+
+    return map_in_parallel(spark, lambda write: write(), [write_keys, write_samples, write_columns])[0]
 
 
 def profile_table_sizes(spark: SparkSession, source: Source) -> DataFrame:

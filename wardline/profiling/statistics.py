@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wardline.functions.parsing import MONEY
 from wardline.operators.joins import stack
 from wardline.operators.ordering import running_total
-from wardline.profiling.cells import COLUMN_ID, COLUMN_KEY, Cells, ColumnInfo, declared_cells
+from wardline.profiling.cells import COLUMN_ID, COLUMN_KEY, Cells, declared_cells
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS
+from wardline.sources.scratch import stage
 
 QUARTILES = (25, 50, 75)
 
@@ -28,18 +29,29 @@ def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Exact counts and extremes of every column, and the mean, deviation and quartiles of the numeric ones."""
     cells = declared_cells(spark, source)
     frequencies = cells.as_declared().groupBy(COLUMN_ID, "value").agg(F.count("*").alias("rows"))
-    counts = frequencies.groupBy(COLUMN_ID).agg(
+    # One line for each number, and one for all other values of a column, so that the tables are read only once.
+    lines = stage(
+        frequencies.groupBy(COLUMN_ID, _number(cells)).agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("value_count"),
+            F.count("value").alias("distinct_count"),
+            *_extremes("value"),
+        )
+    )
+    counts = lines.groupBy(COLUMN_ID).agg(
         F.sum("rows").alias("total_rows"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("value_count"),
-        F.count("value").alias("distinct_count"),
-        *_extremes("value"),
+        *(F.sum(name).alias(name) for name in ("value_count", "distinct_count")),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
     )
-    return _summary(cells.report(counts, _exact_distribution(cells)), "distinct_count")
+    numbers = lines.select(COLUMN_ID, "number", "rows").dropna()
+    return summary_from(cells.report(counts, _exact_distribution(numbers)), "distinct_count")
 
 
 def approx_column_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct counts and quartiles of every column, for a delivery too large to profile exactly."""
-    summary = sketch_columns(declared_cells(spark, source))
+    cells = declared_cells(spark, source)
+    summary = summary_from(sketch_columns(cells, cells.as_declared()))
     return summary.select(*COLUMN_KEY, "value_count", "approx_distinct", *(f"q{percent}" for percent in QUARTILES))
 
 
@@ -66,10 +78,12 @@ def approx_heavy_keys(
     )
 
 
-def sketch_columns(cells: Cells) -> DataFrame:
-    """The statistics of ``profile_columns`` in one pass, with distinct counts and quartiles from sketches."""
-    numeric = F.col(COLUMN_ID).isin([info.column_id for info in cells.columns if _is_numeric(info)])
-    values = cells.as_declared().withColumn("number", F.when(numeric, F.col("value").cast(MONEY)))
+def sketch_columns(cells: Cells, declared: DataFrame, *more: Column) -> DataFrame:
+    """A report for ``summary_from``, with distinct counts and quartiles from sketches, and with ``more`` aggregates.
+
+    It takes one pass over ``declared``, a result of ``cells.as_declared``.
+    """
+    values = declared.select("*", _number(cells))
     real = F.col("number").cast("double")
     quartiles = F.percentile_approx(real, [percent / 100 for percent in QUARTILES])
     sketched = values.groupBy(COLUMN_ID).agg(
@@ -81,15 +95,14 @@ def sketch_columns(cells: Cells) -> DataFrame:
         F.avg(real).alias("mean_value"),
         F.stddev_samp(real).alias("std_value"),
         *(quartiles[index].alias(f"q{percent}") for index, percent in enumerate(QUARTILES)),
+        *more,
     )
-    return _summary(cells.report(sketched), "approx_distinct")
+    return cells.report(sketched)
 
 
-def _exact_distribution(cells: Cells) -> DataFrame:
+def _exact_distribution(frequencies: DataFrame) -> DataFrame:
     """Quartiles from cumulative frequencies. Spark's exact ``percentile`` would gather a column in one task."""
     number, rows, total = F.col("number"), F.col("rows"), F.col("total")
-    values = cells.as_declared(_is_numeric).select(COLUMN_ID, F.col("value").cast(MONEY).alias("number")).dropna()
-    frequencies = values.groupBy(COLUMN_ID, "number").agg(F.count("*").alias("rows"))
     ranked = running_total(frequencies, [COLUMN_ID], ["number"], rows, "at_or_below")
     means = ranked.groupBy(COLUMN_ID).agg(
         F.sum(rows).alias("total"), (F.sum(number * rows).cast("double") / F.sum(rows)).alias("mean_value")
@@ -106,8 +119,8 @@ def _exact_distribution(cells: Cells) -> DataFrame:
     )
 
 
-def _summary(report: DataFrame, distinct: str) -> DataFrame:
-    """Dates and timestamps are written so that they sort as text; only numbers need extremes of their own."""
+def summary_from(report: DataFrame, distinct: str = "approx_distinct") -> DataFrame:
+    """The statistics as they are shown. Dates and times sort as text, so only numbers need extremes of their own."""
     return report.fillna(0, ["value_count", distinct]).select(
         *COLUMN_KEY,
         "value_count",
@@ -125,5 +138,5 @@ def _extremes(name: str) -> tuple[Column, Column]:
     return F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")
 
 
-def _is_numeric(info: ColumnInfo) -> bool:
-    return info.declared_type == "number"
+def _number(cells: Cells) -> Column:
+    return F.when(cells.is_declared("number"), F.col("value").cast(MONEY)).alias("number")
