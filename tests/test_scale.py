@@ -1,19 +1,24 @@
 """Properties that matter on a cluster and can be seen on one machine."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import scans_of_writes
 from wardline import Dataset, build_cohort
 from wardline import columns as c
+from wardline.maintenance.backfill import cohort_yearly_backfill
 from wardline.operators.changes import apply_changes, latest_per_key
 from wardline.operators.timeline import Measure, Span, Timeline
 from wardline.plans.cohort import CohortStages
 from wardline.profiling.missing import profile_nulls
+from wardline.profiling.statistics import profile_columns
 from wardline.session import session_settings
 from wardline.sources.updates import with_updates
 from wardline.streaming.arrivals import first_arrivals
+from wardline.validation.suite import validation_report
 
 
 @pytest.fixture
@@ -42,6 +47,20 @@ def test_a_profile_scans_each_table_once(spark, messy, plan_of):
     assert plan_of(profile_nulls(spark, messy)).count("ReadSchema") == 5
 
 
+@pytest.mark.parametrize(("job", "most"), [(validation_report, 3), (cohort_yearly_backfill, 2), (profile_columns, 1)])
+@pytest.mark.usefixtures("no_broadcasts")
+def test_jobs_of_many_steps_scan_each_source_a_few_times_at_most(spark, messy, job, most):
+    with scans_of_writes() as scans:
+        job(spark, messy)
+    assert max(Counter(path for path, _ in scans if "/raw_" in path).values()) == most
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_load_per_patient_is_counted_from_the_key_column_alone(spark, messy, plan_of):
+    schemas = re.findall(r"(?s)raw_medications.*?ReadSchema: (\S*)", plan_of(build_cohort(Dataset.open(spark, messy))))
+    assert len([schema for schema in schemas if schema != "struct<patient:string>"]) == 1
+
+
 def test_updated_patients_are_scanned_once_when_the_feed_has_all_columns_needed(spark, messy, plan_of):
     assert plan_of(with_updates(Dataset.open(spark, messy)).patients()).count("raw_patients") == 1
 
@@ -78,6 +97,15 @@ def test_unsalted_joins_have_a_shape_that_spark_can_split(spark, plan_of, operat
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_rows_without_a_moment_do_not_gather_in_one_task(spark):
+    rows = spark.range(40_000, numPartitions=64).selectExpr("0 AS k", "if(id = 0, DATE '2020-01-01', NULL) AS day")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        readings = timeline_readings(rows).select(F.spark_partition_id(), "n").collect()
+    assert Counter(n for _, n in readings) == {None: 39_999, 1: 1}
+    assert max(Counter(task for task, _ in readings).values()) < 12_000
+
+
 def test_a_flood_of_copies_is_merged_before_the_shuffle_and_comes_out_once(spark, plan_of):
     rows = first_arrivals(rows_with_copies(spark).drop("v"), "k")
     assert re.search(r"(?s)Exchange.*MapInArrow", plan_of(rows))

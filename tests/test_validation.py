@@ -1,22 +1,29 @@
 """Every check must be seen to fire. The faults below are made up for that purpose."""
 
 import json
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import encounter, medication, patient, write_delivery
-from tests.support import table
-from wardline import OVERDOSE_STUDY, Dataset
+from tests.support import assert_same_rows, table
+from wardline import OVERDOSE_STUDY, Dataset, Study
 from wardline import columns as c
-from wardline.errors import SchemaError
+from wardline.errors import ConfigurationError, SchemaError
+from wardline.jobs import BATCH_JOBS
+from wardline.plans import cohort
 from wardline.plans.cohort import CohortStages
+from wardline.sources.csv_files import write_csv
+from wardline.sources.export import export_layout, write_export
 from wardline.sources.scratch import stage
 from wardline.validation import reconcile, structure
+from wardline.validation.audit import VISIT_CHECKS, stored_export_audit
 from wardline.validation.metrics import RANGE_CODES, feature_violations, violation_counts
-from wardline.validation.recompute import medication_mismatches, readmission_mismatches
+from wardline.validation.recompute import medication_mismatches, readmission_mismatches, recon_medication_features
 from wardline.validation.source_checks import check_dictionary_conformance, check_source_constraints
-from wardline.validation.suite import validate
+from wardline.validation.suite import validate, validation_report
 
 # Visit -> the fault put into its row, as column and SQL value.
 FAULTS = {
@@ -70,6 +77,14 @@ def faulty(sound):
     return stage(rows.union(sound.where(F.col(c.ENCOUNTER) == "doubled")))
 
 
+@pytest.fixture(scope="module")
+def handed_out(faulty, tmp_path_factory):
+    """The paths of the faulty cohort as a stored table and as an export."""
+    folder = str(tmp_path_factory.mktemp("handed_out"))
+    faulty.write.parquet(f"{folder}/table")
+    return {"table": f"{folder}/table", "export": write_export(faulty, folder)}
+
+
 def test_a_sound_cohort_passes_all_ten_checks(sound, stages, output):
     outcome = validate(sound, stages, output)
     assert outcome.passed
@@ -172,3 +187,121 @@ def test_nonconforming_rows_are_set_aside_unchanged(spark, deliver, output):
     assert spark.read.parquet(f"{output}/raw_allergies/conformance=accepted").count() == 2
     (row,) = spark.read.parquet(f"{output}/raw_allergies/conformance=quarantined").collect()
     assert row.asDict() == bad | {"missing_columns": ["patient"], "malformed_columns": ["start_date"]}
+
+
+@pytest.mark.parametrize(
+    ("job", "form", "visits"),
+    [
+        ("recon_missing", "export", {"no patient", "swapped"}),
+        ("recon_unexpected", "table", {"no patient", "sprain"}),
+        ("check_cohort_criteria", "export", {"sprain", "too early", "too old"}),
+        ("recon_medication_features", "export", {"false opioid", "missed opioid", "negative count", "null count"}),
+        ("recon_readmissions", "export", {"back before start"}),
+        ("range_violations", "table", {"death flag 2", "negative count", "null count", "back before start"}),
+        (
+            "metric_violations",
+            "export",
+            {"death flag 2", "false death", "missed death", "false opioid"}
+            | {"only 30 days", "flag without time", "back before start"},
+        ),
+    ],
+)
+def test_each_check_fires_on_a_cohort_that_was_handed_out(spark, stages, handed_out, job, form, visits):
+    found = BATCH_JOBS[job](spark, stages.dataset, result_path=handed_out[form])
+    assert {row.encounter_id for row in found.collect()} == visits
+
+
+START, STOP, EARLIER = datetime(2020, 1, 10, 8), datetime(2020, 1, 12, 10), datetime(2020, 1, 9, 8)
+
+
+@pytest.mark.parametrize(
+    ("job", "code", "rows"),
+    [
+        ("check_opioid_flag", "opioid_false_pos", [("false opioid", 1, START)]),
+        ("check_window_nesting", "read30_no90", [("only 30 days", 1, 0)]),
+        (
+            "check_readmission_nullity",
+            "read_date_null",
+            [("flag without time", 1, None), ("back before start", 0, EARLIER)],
+        ),
+        ("check_flag_domain", "ind_not_01", [("death flag 2", 2, 0, 0, 0)]),
+        ("check_count_range", "count_neg_or_null", [("negative count", -1), ("null count", None)]),
+        ("check_time_order", "read_date_before", [("back before start", START, EARLIER)]),
+        (
+            "check_death_flag",
+            "death_ind_inc",
+            [
+                ("death flag 2", 2, START, STOP, None),
+                ("false death", 1, START, STOP, None),
+                ("missed death", 0, START, STOP, date(2020, 1, 11)),
+            ],
+        ),
+    ],
+)
+def test_a_single_rule_shows_the_values_that_break_it(spark, stages, handed_out, job, code, rows):
+    found = BATCH_JOBS[job](spark, stages.dataset, result_path=handed_out["export"])
+    assert_same_rows(found.drop(c.PATIENT).collect(), [(*row, code) for row in rows])
+
+
+def test_checks_of_the_whole_cohort_fire_too(spark, stages, handed_out):
+    def run(job, form, **options):
+        return BATCH_JOBS[job](spark, stages.dataset, result_path=handed_out[form], **options).collect()
+
+    assert run("recon_counts", "export")[0].failure_type == reconcile.TOO_MANY_ROWS
+    assert run("recon_fanout", "table")[0].failure_reason == reconcile.GRAIN_CHANGED
+    assert len(run("violation_legend", "table")) == 7
+    assert run("validation_report", "export", checks=("grain",)) == [("grain", "FAIL", 2)]
+    passed = {row.check_name for row in run("validation_report", "table") if row.status == "PASS"}
+    assert passed == {"schema", "recon_no_na"}
+
+
+def test_checks_of_shape_fire_on_a_stored_table(spark, sound, stages, output):
+    sound.drop(c.AGE).withColumn(c.DEATH_FLAG, F.lit("no")).write.parquet(f"{output}/misshapen")
+    sound.withColumn(c.PATIENT, F.lit("na")).write.parquet(f"{output}/leaking")
+    for job, failing in {"check_schema": [c.AGE], "check_column_types": [c.AGE, c.DEATH_FLAG]}.items():
+        report = BATCH_JOBS[job](spark, stages.dataset, result_path=f"{output}/misshapen").collect()
+        assert [row.column_name for row in report if row.status == "FAIL"] == failing
+    leaks = structure.check_sentinel_leaks(spark, stages.dataset, result_path=f"{output}/leaking")
+    assert leaks.collect() == [("overdose_cohort", c.PATIENT, sound.count())]
+    with pytest.raises(SchemaError, match=c.AGE):
+        validation_report(spark, stages.dataset, result_path=f"{output}/misshapen")
+
+
+def test_an_audit_runs_the_chosen_checks_and_leaves_the_export_alone(spark, stages, handed_out, output):
+    export, before = handed_out["export"], sorted(Path(handed_out["export"]).iterdir())
+    everything = stored_export_audit(spark, stages.dataset, export, output).collect()
+    assert {row.check_name for row in everything} == set(VISIT_CHECKS)
+    rows = {(row.encounter_id, row.violation): row for row in everything}
+    assert rows["sprain", reconcile.WRONG_REASON].source_reason == "Sprain"
+    assert rows["swapped", reconcile.MISSING_ROW][4:14] == (*[None] * 8, "Drug overdose", START)
+    mismatch = rows["negative count", "medication_mismatch"]
+    assert (mismatch.stored_count, mismatch.expected_count) == (-1, 0)
+
+    alone = stored_export_audit(spark, stages.dataset, export, output, checks=("range_violations", "grain", "schema"))
+    assert_same_rows(alone.collect(), [row for row in everything if row.check_name == "range_violations"])
+    verdicts = spark.read.parquet(f"{output}/audit_verdicts").collect()
+    assert_same_rows(verdicts, [("range_violations", "FAIL", 4), ("grain", "FAIL", 2), ("schema", "PASS", 0)])
+    assert sorted(Path(export).iterdir()) == before
+
+
+def test_an_audit_names_an_absent_column_and_refuses_an_unknown_check(spark, sound, stages, output):
+    write_csv(export_layout(sound).drop("AGE_AT_VISIT"), output)
+    with pytest.raises(SchemaError, match="AGE_AT_VISIT"):
+        stored_export_audit(spark, stages.dataset, output)
+    with pytest.raises(ConfigurationError, match="Choose among"):
+        stored_export_audit(spark, stages.dataset, output, checks=("nonesuch",))
+
+
+def test_a_bug_in_the_build_is_found_by_recomputing(spark, stages, monkeypatch):
+    build = cohort.with_medication_load
+
+    def too_early(visits, medications, day, exposures):
+        return build(visits, medications, F.date_sub(day, 1000), exposures)
+
+    monkeypatch.setattr(cohort, "with_medication_load", too_early)
+    assert recon_medication_features(spark, stages.dataset).collect() == [("missed opioid",) * 2 + (0, 1, 0, 1)]
+
+
+def test_recomputing_agrees_with_the_build_when_times_of_day_count(spark, messy):
+    built = CohortStages(Dataset.open(spark, messy), Study(medications_by_timestamp=True))
+    assert medication_mismatches(built.result, built.dataset, built.study).isEmpty()

@@ -1,4 +1,8 @@
-"""Row rules for a cohort's features: do they agree with the sources and each other, and are they in range?"""
+"""Row rules for a cohort's features: do they agree with the sources and each other, and are they in range?
+
+Each job checks the stored result or CSV export at ``result_path``, or else the cohort built from the extract. A job for
+one rule also shows the values that break it.
+"""
 
 from collections.abc import Sequence
 from itertools import product
@@ -10,7 +14,7 @@ from wardline import columns as c
 from wardline.functions.logic import any_of
 from wardline.operators.joins import lookup_join, stack
 from wardline.operators.timeline import Measure, Span, Timeline
-from wardline.plans.cohort import build_cohort
+from wardline.plans.cohort import CohortStages
 from wardline.plans.medications import PRESCRIPTION, is_exposure, last_active_day, medication_day
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.inline import inline_table
@@ -18,6 +22,7 @@ from wardline.sources.scratch import stage
 from wardline.sources.typed import require_columns
 from wardline.sources.updates import with_updates
 from wardline.study import OVERDOSE_STUDY, Study
+from wardline.validation.published import published_cohort
 from wardline.validation.verdicts import breaches
 
 METRIC_CHECK, RANGE_CHECK = "metric_logic", "nulls_ranges"
@@ -36,66 +41,94 @@ METRIC_CODES = tuple(code for code, check, _ in LEGEND if check == METRIC_CHECK)
 RANGE_CODES = tuple(code for code, check, _ in LEGEND if check == RANGE_CHECK)
 ALL_CODES = METRIC_CODES + RANGE_CODES
 
+FLAGS = (c.DEATH_FLAG, c.OPIOID_FLAG, c.READMIT_90, c.READMIT_30)
+
 
-def metric_violations(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def metric_violations(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Published death, opioid and readmission flags that contradict the updated sources or each other."""
-    return _check_published(spark, source, study, METRIC_CODES)
+    return _check_published(spark, source, study, result_path, METRIC_CODES)
 
 
-def range_violations(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def range_violations(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Cohort rows with an impossible flag, medication count or readmission time."""
-    return _check_published(spark, source, study, RANGE_CODES)
+    return _check_published(spark, source, study, result_path, RANGE_CODES)
 
 
-def check_death_flag(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_death_flag(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Published death flags that the updated death date or stop contradicts."""
-    return _check_published(spark, source, study, ["death_ind_inc"])
+    shown = (c.DEATH_FLAG, c.START, "source_stop", "source_deathdate")
+    return _check_published(spark, source, study, result_path, ["death_ind_inc"], *shown)
 
 
-def check_opioid_flag(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_opioid_flag(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Published opioid flags that no updated prescription supports."""
-    return _check_published(spark, source, study, ["opioid_false_pos"])
+    return _check_published(spark, source, study, result_path, ["opioid_false_pos"], c.OPIOID_FLAG, c.START)
 
 
-def check_window_nesting(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_window_nesting(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Visits that are readmitted within the short window but not within the long one."""
-    return _check_published(spark, source, study, ["read30_no90"])
+    return _check_published(spark, source, study, result_path, ["read30_no90"], c.READMIT_30, c.READMIT_90)
 
 
-def check_readmission_nullity(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_readmission_nullity(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Visits that have a readmission time without the flag, or the flag without a time."""
-    return _check_published(spark, source, study, ["read_date_null"])
+    return _check_published(spark, source, study, result_path, ["read_date_null"], c.READMIT_90, c.READMITTED_AT)
 
 
-def check_flag_domain(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_flag_domain(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Visits with a flag that is neither 0 nor 1."""
-    return _check_published(spark, source, study, ["ind_not_01"])
+    return _check_published(spark, source, study, result_path, ["ind_not_01"], *FLAGS)
 
 
-def check_count_range(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_count_range(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Visits whose medication count is null or negative."""
-    return _check_published(spark, source, study, ["count_neg_or_null"])
+    return _check_published(spark, source, study, result_path, ["count_neg_or_null"], c.MED_COUNT)
 
 
-def check_time_order(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_time_order(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Visits that are readmitted before they start, which follows from a stop recorded before the start."""
-    return _check_published(spark, source, study, ["read_date_before"])
+    return _check_published(spark, source, study, result_path, ["read_date_before"], c.START, c.READMITTED_AT)
 
 
-def violation_legend(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def violation_legend(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """The violation codes that occur in the published cohort, with their descriptions and counts."""
-    found = _check_published(spark, source, study, ALL_CODES)
+    found = _check_published(spark, source, study, result_path, ALL_CODES)
     counts = found.groupBy("violation_code").agg(F.count("*").alias("violation_count"))
     legend = inline_table(spark, LEGEND, "violation_code string, check_name string, description string")
     return F.broadcast(legend).join(counts, "violation_code")
 
 
 def feature_violations(
-    result: DataFrame, dataset: Dataset, study: Study, codes: Sequence[str] = ALL_CODES, nulls_fail: bool = False
+    result: DataFrame,
+    dataset: Dataset,
+    study: Study,
+    codes: Sequence[str] = ALL_CODES,
+    nulls_fail: bool = False,
+    keep: Sequence[str] = c.VISIT_KEY,
 ) -> DataFrame:
     """One row per row of any result table and code that it violates. A null flag passes unless ``nulls_fail``."""
     rules = _rules(study, nulls_fail)
-    return breaches(_with_evidence(result, dataset, study, codes), {code: rules[code] for code in codes}, c.VISIT_KEY)
+    return breaches(_with_evidence(result, dataset, study, codes), {code: rules[code] for code in codes}, keep)
 
 
 def violation_counts(results: DataFrame, dataset: Dataset, study: Study, by: str, names: Sequence[str]) -> DataFrame:
@@ -109,12 +142,14 @@ def violation_counts(results: DataFrame, dataset: Dataset, study: Study, by: str
     return lines.groupBy(by, "violation_code").agg(F.count("found").alias("violation_count"))
 
 
-def _check_published(spark: SparkSession, source: Source, study: Study, codes: Sequence[str]) -> DataFrame:
+def _check_published(
+    spark: SparkSession, source: Source, study: Study, result_path: str | None, codes: Sequence[str], *shown: str
+) -> DataFrame:
     dataset = Dataset.open(spark, source)
-    published = build_cohort(dataset, study)
+    published = published_cohort(spark, CohortStages(dataset, study), result_path)
     if "opioid_false_pos" in codes:
         published = stage(published)
-    return feature_violations(published, with_updates(dataset), study, codes)
+    return feature_violations(published, with_updates(dataset), study, codes, keep=[*c.VISIT_KEY, *shown])
 
 
 def _rules(study: Study, nulls_fail: bool = False) -> dict[str, Column]:
@@ -124,7 +159,7 @@ def _rules(study: Study, nulls_fail: bool = False) -> dict[str, Column]:
     required_death_flag = F.when(death_day.isNull(), 0).when(
         death_day.between(F.to_date(c.START), F.to_date("source_stop")), 1
     )
-    flags = [F.col(name) for name in (c.DEATH_FLAG, c.OPIOID_FLAG, c.READMIT_90, c.READMIT_30)]
+    flags = [F.col(name) for name in FLAGS]
     has_opioid = F.coalesce(F.col("opioid_until") >= medication_day(study), F.lit(False))
     return {
         "death_ind_inc": F.col("in_sources") & (~died.isin(0, 1) | (died != required_death_flag)),

@@ -1,11 +1,16 @@
-"""Recomputing a published cohort's features from the sources, which catches errors in both directions."""
+"""Recomputing a published cohort's features from the sources, which catches errors in both directions.
+
+The features are found by ranking, which shares no logic with the timelines that build them. The jobs check the stored
+result or CSV export at ``result_path``, or else the cohort built from the extract.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.functions.dates import plus_days
-from wardline.operators.joins import stack
+from wardline.functions.logic import any_of, flag, labels_that_apply, present
+from wardline.operators.joins import left_join, lookup_join, stack
 from wardline.operators.ordering import running_total
 from wardline.plans.cohort import VISIT, CohortStages, with_medications
 from wardline.plans.readmissions import describe_first_readmission, readmission_flags, with_readmissions
@@ -13,19 +18,35 @@ from wardline.sources.dataset import Dataset, Source
 from wardline.sources.scratch import stage
 from wardline.sources.updates import with_updates
 from wardline.study import OVERDOSE_STUDY, Study
+from wardline.validation.published import read_result
 
 
-def recon_medication_features(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def recon_medication_features(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Published visits whose medication count or opioid flag differs from what the updated prescriptions give."""
     stages = CohortStages(Dataset.open(spark, source), study)
-    published = stage(with_medications(stages.visits.select(*c.VISIT_KEY, c.START), stages.medications, study))
+    if result_path:
+        published = read_result(spark, result_path)
+    else:
+        published = with_medications(stages.visits, stages.nearby_medications, study, narrowed=True)
     return medication_mismatches(published, with_updates(stages.dataset), study)
 
 
-def recon_readmissions(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
-    """Published visits whose first readmission differs from what the updated encounters and patients give."""
+def recon_readmissions(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
+    """Published visits whose first readmission differs from what the updated encounters and patients give.
+
+    An export has no stop times, so those of the extract stand in for them.
+    """
     stages = CohortStages(Dataset.open(spark, source), study)
-    published = with_readmissions(stages.visits, stages.pool, study)
+    if result_path:
+        encounters = stages.dataset.encounters(c.ENCOUNTER, c.STOP).groupBy(c.ENCOUNTER)
+        stored = left_join(read_result(spark, result_path), encounters.agg(F.max(c.STOP).alias("sent")), [c.ENCOUNTER])
+        published = stored.withColumn(c.STOP, F.coalesce(c.STOP, "sent"))
+    else:
+        published = with_readmissions(stages.visits, stages.pool, study)
     return readmission_mismatches(published, with_updates(stages.dataset), study)
 
 
@@ -43,21 +64,35 @@ def first_readmission_ranked(spark: SparkSession, source: Source, study: Study =
 
 def medication_mismatches(result: DataFrame, dataset: Dataset, study: Study) -> DataFrame:
     """Rows of any result whose medication features differ from those recomputed for its own patient and start."""
-    published = result.select(
+    published = stage(result.select(*c.VISIT_KEY, c.START, c.MED_COUNT, c.OPIOID_FLAG))
+    return with_medication_mismatch(published, dataset, study).select(
         *c.VISIT_KEY,
-        c.START,
         F.col(c.MED_COUNT).alias("published_count"),
+        "expected_count",
         F.col(c.OPIOID_FLAG).alias("published_opioid_ind"),
+        "expected_opioid_ind",
     )
-    both = with_medications(published, CohortStages(dataset, study).medications, study)
-    agree = F.equal_null("published_count", c.MED_COUNT) & F.equal_null("published_opioid_ind", c.OPIOID_FLAG)
-    return both.where(~agree).select(
-        *c.VISIT_KEY,
-        "published_count",
-        F.col(c.MED_COUNT).alias("expected_count"),
-        "published_opioid_ind",
-        F.col(c.OPIOID_FLAG).alias("expected_opioid_ind"),
+
+
+def with_medication_mismatch(result: DataFrame, dataset: Dataset, study: Study) -> DataFrame:
+    """The same rows of a stored result, whole, with ``expected_count`` and ``expected_opioid_ind``.
+
+    Visits are ranked among their patient's starts and stops, and what is active is the starts so far less the stops.
+    """
+    moment = F.col(c.START) if study.medications_by_timestamp else F.to_date(c.START).cast("timestamp_ntz")
+    visits, tallies = result.withColumn("moment", moment), ["coded", "opioid"]
+    probes = visits.select(c.PATIENT, "moment").dropna().distinct().withColumn("tally", F.explode(F.lit(tallies)))
+    merged = stack([_starts_and_stops(dataset, result, study), probes])
+    # A visit's null change sorts it before the starts and stops of the same moment, neither of which counts yet.
+    ranked = running_total(merged, [c.PATIENT, "tally"], ["moment", "change"], F.zeroifnull("change"), "open")
+    active = ranked.where("change IS NULL").groupBy(c.PATIENT, "moment").pivot("tally", tallies).max("open")
+    both = left_join(visits, active, [c.PATIENT, "moment"]).select(
+        *result.columns,
+        F.zeroifnull("coded").alias("expected_count"),
+        flag(F.col("opioid") > 0).alias("expected_opioid_ind"),
     )
+    agree = F.equal_null(c.MED_COUNT, "expected_count") & F.equal_null(c.OPIOID_FLAG, "expected_opioid_ind")
+    return both.where(~agree)
 
 
 def readmission_mismatches(result: DataFrame, dataset: Dataset, study: Study) -> DataFrame:
@@ -80,6 +115,23 @@ def readmission_mismatches(result: DataFrame, dataset: Dataset, study: Study) ->
     )
 
 
+def _starts_and_stops(dataset: Dataset, result: DataFrame, study: Study) -> DataFrame:
+    """A ``change`` of 1 and one of -1 for each medication of the result's patients, in each ``tally`` that it is in."""
+    prescriptions = dataset.medications(c.PATIENT, c.MED_CODE, c.MED_DESCRIPTION, c.MED_START, c.MED_STOP)
+    is_opioid = any_of(F.instr(F.lower(c.MED_DESCRIPTION), keyword.lower()) > 0 for keyword in study.keywords)
+    marked = prescriptions.withColumn("is_opioid", is_opioid).drop(c.MED_DESCRIPTION)
+    own = lookup_join(marked, result.select(c.PATIENT).distinct(), [c.PATIENT], key_rows=dataset.medications(c.PATIENT))
+    courses = (
+        own.withColumn("tally", F.explode(labels_that_apply({"coded": present(c.MED_CODE), "opioid": own.is_opioid})))
+        .groupBy(c.PATIENT, "tally", c.MED_CODE, c.MED_START)
+        .agg(F.when(F.every(present(c.MED_STOP)), F.max(c.MED_STOP)).alias(c.MED_STOP))
+        .where(F.col(c.MED_START) <= F.coalesce(c.MED_STOP, c.MED_START))
+    )
+    ends = courses.unpivot([c.PATIENT, "tally"], [c.MED_START, c.MED_STOP], "end", "day").dropna()
+    change = F.when(F.col("end") == c.MED_START, 1).otherwise(-1)
+    return ends.select(c.PATIENT, "tally", F.col("day").cast("timestamp_ntz").alias("moment"), change.alias("change"))
+
+
 def _rank(probes: DataFrame, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number each patient's pool visits by start and id, and find where each probe's ``moment`` falls among them.
 
@@ -98,4 +150,5 @@ def _rank(probes: DataFrame, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_ranked(rows: DataFrame, ranked: DataFrame, name: str) -> DataFrame:
-    return rows.join(ranked.withColumnRenamed("visit", name), [c.PATIENT, "rank"], "left")
+    """Salted, because all of a patient's probes without a moment, or between the same two visits, have one rank."""
+    return lookup_join(rows, ranked.withColumnRenamed("visit", name), [c.PATIENT, "rank"], "left")

@@ -1,10 +1,10 @@
 """Reconciliation: does a published cohort hold exactly the visits that the sources call for?
 
-The jobs here take the cohort built from the extract as the published one and hold it against the sources as they
-stand after all updates. The functions below them take any result table.
+The jobs here hold the published cohort against the sources as they stand after all updates. That cohort is the stored
+result or CSV export at ``result_path``, or else the one built from the extract. The functions below take any table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from wardline.plans.medications import last_active_day, medication_day, medicati
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.updates import with_updates
 from wardline.study import OVERDOSE_STUDY, Study
+from wardline.validation.published import published_cohort, published_visits
 from wardline.validation.verdicts import breaches
 
 # The findings of these checks, worded as the readers of their reports know them.
@@ -44,34 +45,48 @@ def recon_expected_keys(spark: SparkSession, source: Source, study: Study = OVER
     return expected_keys(with_updates(Dataset.open(spark, source)), study)
 
 
-def recon_missing(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def recon_missing(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Visits that qualify by the updated sources but are not in the published cohort."""
     dataset = Dataset.open(spark, source)
-    return missing_rows(CohortStages(dataset, study).visits, recon_expected_keys(spark, dataset, study))
+    published = published_visits(spark, dataset, study, result_path)
+    return missing_rows(published, recon_expected_keys(spark, dataset, study))
 
 
-def recon_unexpected(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def recon_unexpected(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Published visits that no longer qualify by the updated sources."""
     dataset = Dataset.open(spark, source)
-    return unexpected_rows(CohortStages(dataset, study).visits, recon_expected_keys(spark, dataset, study))
+    published = published_visits(spark, dataset, study, result_path)
+    return unexpected_rows(published, recon_expected_keys(spark, dataset, study))
 
 
-def recon_counts(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def recon_counts(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """The size of the published cohort beside the size that the updated sources call for."""
     dataset = Dataset.open(spark, source)
-    return count_difference(CohortStages(dataset, study).visits, recon_expected_keys(spark, dataset, study))
+    published = published_visits(spark, dataset, study, result_path)
+    return count_difference(published, recon_expected_keys(spark, dataset, study))
 
 
-def recon_fanout(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def recon_fanout(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Whether visits are lost or multiplied between their selection and the final result."""
     stages = CohortStages(Dataset.open(spark, source), study)
-    return fanout(stages.result, stages)
+    counts = fanout(published_cohort(spark, stages, result_path), stages)
+    return side_by_side(counts, _joined_rows(stages)).select("base_rows", "joined_rows", *counts.columns[1:])
 
 
-def check_cohort_criteria(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_cohort_criteria(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Published visits whose reason, date or age is outside the study by the updated sources."""
     dataset = Dataset.open(spark, source)
-    return criteria_violations(CohortStages(dataset, study).visits, with_updates(dataset), study)
+    return criteria_violations(published_visits(spark, dataset, study, result_path), with_updates(dataset), study)
 
 
 def expected_keys(dataset: Dataset, study: Study) -> DataFrame:
@@ -88,9 +103,9 @@ def missing_rows(result: DataFrame, expected: DataFrame) -> DataFrame:
     return expected.join(result, c.VISIT_KEY, "left_anti").withColumn("failure_reason", F.lit(MISSING_ROW))
 
 
-def unexpected_rows(result: DataFrame, expected: DataFrame) -> DataFrame:
-    """Result rows whose key is not expected."""
-    strays = result.select(*c.VISIT_KEY).join(expected, c.VISIT_KEY, "left_anti")
+def unexpected_rows(result: DataFrame, expected: DataFrame, keep: Sequence[str] = c.VISIT_KEY) -> DataFrame:
+    """The columns ``keep`` of the result rows whose key is not expected."""
+    strays = result.select(*keep).join(expected, c.VISIT_KEY, "left_anti")
     return strays.withColumn("failure_reason", F.lit(UNEXPECTED_ROW))
 
 
@@ -103,21 +118,9 @@ def count_difference(result: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def fanout(result: DataFrame, stages: CohortStages) -> DataFrame:
-    """One row: the number of visits before, while and after medications are attached, and what is wrong with them.
-
-    ``joined_rows`` is the size that a plain left join to the active prescriptions would have. It is counted on a
-    timeline, because that join is exactly what a hot patient makes unaffordable.
-    """
-    day = medication_day(stages.study)
-    prescriptions = medications_near(stages.visits, stages.dataset.medications(), day).distinct()
-    steps = edges(prescriptions, F.col(c.MED_START), last_active_day())
-    active = Timeline(steps, [c.PATIENT], F.col(EDGE), {"active": Measure(F.sum, F.col(STEP), Span.BEFORE)})
+    """One row: the numbers of visits, of their distinct keys and of result rows, and what is wrong with them."""
     counts = side_by_side(
-        stages.visits.agg(F.count("*").alias("base_rows")),
-        active.attach(stages.visits, day).agg(
-            sum_or_zero(F.greatest("active", F.lit(1))).alias("joined_rows"),
-            F.count_distinct(*c.VISIT_KEY).alias("pre_group"),
-        ),
+        stages.visits.agg(F.count("*").alias("base_rows"), F.count_distinct(*c.VISIT_KEY).alias("pre_group")),
         result.agg(F.count("*").alias("final_rows")),
     )
     base, keys = F.col("base_rows"), F.col("pre_group")
@@ -131,12 +134,14 @@ def fanout(result: DataFrame, stages: CohortStages) -> DataFrame:
     return counts.withColumns({"fanout_ratio": ratio, "failure_reason": finding})
 
 
-def criteria_violations(result: DataFrame, dataset: Dataset, study: Study, nulls_fail: bool = False) -> DataFrame:
+def criteria_violations(
+    result: DataFrame, dataset: Dataset, study: Study, nulls_fail: bool = False, keep: Sequence[str] = c.VISIT_KEY
+) -> DataFrame:
     """Result rows that break an inclusion criterion, by their own values or by those of the sources.
 
     A value that is null, or whose encounter or patient is gone, breaks no rule unless ``nulls_fail``.
     """
-    published = result.select(*c.VISIT_KEY, c.START, c.AGE)
+    published = result.select(*dict.fromkeys([*c.VISIT_KEY, c.START, c.AGE, *keep]))
     encounters = (
         dataset.encounters(c.ENCOUNTER, c.START, c.REASON)
         .groupBy(c.ENCOUNTER)
@@ -155,7 +160,19 @@ def criteria_violations(result: DataFrame, dataset: Dataset, study: Study, nulls
             ~age.between(study.min_age, study.max_age) for age in (F.col(c.AGE), source_age)
         ),
     }
-    return breaches(rows.join(encounters, c.ENCOUNTER, "left"), rules, c.VISIT_KEY, "violation_type")
+    return breaches(rows.join(encounters, c.ENCOUNTER, "left"), rules, keep, "violation_type")
+
+
+def _joined_rows(stages: CohortStages) -> DataFrame:
+    """The size that a plain left join of the visits to their active prescriptions would have.
+
+    It is counted on a timeline, because that join is exactly what a hot patient makes unaffordable.
+    """
+    dataset, day = stages.dataset, medication_day(stages.study)
+    prescriptions = medications_near(stages.visits, dataset.medications(), day, dataset.medications(c.PATIENT))
+    steps = edges(prescriptions.distinct(), F.col(c.MED_START), last_active_day())
+    active = Timeline(steps, [c.PATIENT], F.col(EDGE), {"active": Measure(F.sum, F.col(STEP), Span.BEFORE)})
+    return active.attach(stages.visits, day).agg(sum_or_zero(F.greatest("active", F.lit(1))).alias("joined_rows"))
 
 
 def _years_between(earlier: Column, later: Column) -> Column:

@@ -1,2 +1,6 @@
--- uses: cohort_visits
-SELECT patient_id, encounter_id, 'read30_no90' AS violation_code FROM cohort_visits WHERE back_30 > back_90
+-- uses: overdose_cohort
+SELECT
+    patient_id, encounter_id, readmission_30_day_ind, readmission_90_day_ind,
+    'read30_no90' AS violation_code
+FROM overdose_cohort
+WHERE readmission_30_day_ind > readmission_90_day_ind

@@ -1,4 +1,7 @@
-"""Checks of a table's shape: its columns, their types, its key, and placeholders that survived loading."""
+"""Checks of a table's shape: its columns, their types, its key, and placeholders that survived loading.
+
+Each job checks the stored result or CSV export at ``result_path``, or else the cohort built from the extract.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,9 +13,10 @@ from wardline.errors import SchemaError
 from wardline.functions.logic import any_of, present
 from wardline.functions.parsing import resembles_null_text
 from wardline.operators.joins import stack
-from wardline.plans.cohort import CohortStages, overdose_cohort
+from wardline.plans.cohort import overdose_cohort
 from wardline.sources.dataset import Dataset, Source
 from wardline.study import OVERDOSE_STUDY, Study
+from wardline.validation.published import published_visits, read_as_stored
 from wardline.validation.verdicts import verdict
 
 # The violation types of the grain check.
@@ -20,22 +24,30 @@ NULL_KEY = "NULL primary key detected"
 DUPLICATE_KEY = "Duplicate key"
 
 
-def check_schema(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_schema(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Whether each of the eleven result columns can be read from the cohort, and how many values it has."""
-    report = schema_report(overdose_cohort(spark, source, study))
+    cohort = read_as_stored(spark, result_path) if result_path else overdose_cohort(spark, source, study)
+    report = schema_report(cohort)
     return report.select("column_name", "value_count", verdict(F.col("found_type").isNull()))
 
 
-def check_column_types(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_column_types(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Whether each result column has its intended type."""
-    report = schema_report(overdose_cohort(spark, source, study))
+    cohort = read_as_stored(spark, result_path) if result_path else overdose_cohort(spark, source, study)
+    report = schema_report(cohort)
     return report.select("*", verdict(~F.col("found_type").eqNullSafe(F.col("expected_type"))))
 
 
-def check_sentinel_leaks(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
+def check_sentinel_leaks(
+    spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY, result_path: str | None = None
+) -> DataFrame:
     """Count look-alikes of ``NA`` that loading kept as text, in the three normalized sources and the cohort's ids."""
     dataset = Dataset.open(spark, source)
-    return study_leaks(CohortStages(dataset, study).visits, dataset)
+    return study_leaks(published_visits(spark, dataset, study, result_path), dataset)
 
 
 def schema_report(table: DataFrame, expected: Mapping[str, str] = c.RESULT_TYPES) -> DataFrame:
@@ -88,17 +100,18 @@ def study_leaks(result: DataFrame, dataset: Dataset) -> DataFrame:
 def leak_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each text column that has any, the number of values that are ``NA`` apart from case and outer spaces."""
     values = stack(
-        table.unpivot(F.lit(name).alias("table_name"), _text_columns(table), "column_name", "value")
+        table.unpivot(F.lit(name).alias("table_name"), text_columns(table), "column_name", "value")
         for name, table in tables.items()
-        if _text_columns(table)
+        if text_columns(table)
     )
     leaks = values.where(resembles_null_text(F.col("value")))
     return leaks.groupBy("table_name", "column_name").agg(F.count("*").alias("na_row_count"))
 
 
 def _leaking_rows(table: DataFrame) -> DataFrame:
-    return table.where(any_of(resembles_null_text(F.col(name)) for name in _text_columns(table)))
+    return table.where(any_of(resembles_null_text(F.col(name)) for name in text_columns(table)))
 
 
-def _text_columns(table: DataFrame) -> list[str]:
+def text_columns(table: DataFrame) -> list[str]:
+    """The names of the columns that hold text."""
     return [name for name, type_name in table.dtypes if type_name == "string"]

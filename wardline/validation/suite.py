@@ -1,27 +1,31 @@
 """All checks of a cohort in one run, with one verdict each."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import columns as c
-from wardline.functions.logic import sum_or_zero
+from wardline.errors import ConfigurationError
+from wardline.functions.logic import any_of, mentions_any, sum_or_zero
+from wardline.functions.parsing import NULL_TEXT, resembles_null_text
 from wardline.operators.joins import stack
+from wardline.parallel import map_in_parallel
 from wardline.plans.cohort import CohortStages
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.dictionary import ENCOUNTERS
+from wardline.sources.dictionary import ENCOUNTERS, MEDICATIONS, PATIENTS
 from wardline.sources.inline import inline_table
 from wardline.sources.outputs import output_folder, save
 from wardline.sources.scratch import stage
-from wardline.sources.typed import raw_name, require_columns
+from wardline.sources.typed import NORMALIZED_COLUMNS, raw_name, study_columns
 from wardline.study import OVERDOSE_STUDY, Study
 from wardline.validation import metrics, reconcile
-from wardline.validation.structure import grain_violations, study_leaks
+from wardline.validation.published import as_result, published_cohort
+from wardline.validation.structure import grain_violations, study_leaks, text_columns
 from wardline.validation.verdicts import FAIL, verdict
 
-SCHEMA_CHECK = "schema"
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -43,68 +47,119 @@ class Outcome:
         return not self.failed_checks
 
 
+class Evidence:
+    """The raw rows that the checks of a result consult. Each table is staged when first used, and then shared.
+
+    Attributes:
+        notable: All patients, the encounters with the study's reason, the prescriptions of its drugs, and any other
+            row with a look-alike of ``NA``.
+        about_result: The same, but with the encounters that the result names, whatever their reason.
+    """
+
+    def __init__(self, result: DataFrame, stages: CohortStages) -> None:
+        self.result = result
+        self.stages = stages
+        self.notable = Dataset(self._notable_rows)
+        self.about_result = Dataset(lambda name: self._named() if name == ENCOUNTERS else self.notable.find(name))
+
+    @cached_property
+    def expected_keys(self) -> DataFrame:
+        """The keys that the result should have."""
+        return stage(reconcile.expected_keys(self.notable, self.stages.study))
+
+    def stage_all(self) -> None:
+        """Stage everything side by side, for a run that will need it all."""
+        steps = [
+            lambda: self.expected_keys,
+            lambda: self.notable.table(MEDICATIONS),
+            lambda: self.about_result.table(ENCOUNTERS),
+        ]
+        map_in_parallel(self.result.sparkSession, lambda step: step(), steps)
+
+    def _notable_rows(self, table: str) -> DataFrame | None:
+        if table not in NORMALIZED_COLUMNS:
+            return None
+        raw, study = study_columns(self.stages.dataset.table(table), table), self.stages.study
+        in_study = {
+            PATIENTS: F.lit(True),
+            ENCOUNTERS: F.col(raw_name(ENCOUNTERS, c.REASON)) == study.reason,
+            MEDICATIONS: mentions_any(F.col(raw_name(MEDICATIONS, c.MED_DESCRIPTION)), study.keywords),
+        }
+        leaks = any_of(resembles_null_text(F.col(name)) & (F.col(name) != NULL_TEXT) for name in text_columns(raw))
+        return stage(raw.where(in_study[table] | leaks))
+
+    def _named(self) -> DataFrame:
+        needed = [raw_name(ENCOUNTERS, name) for name in (c.ENCOUNTER, c.START, c.STOP, c.REASON)]
+        texts = self.stages.dataset.table(ENCOUNTERS).select(*needed)
+        is_named = F.col(raw_name(ENCOUNTERS, c.ENCOUNTER)) == F.col(c.ENCOUNTER)
+        return stage(texts.join(self.result.select(c.ENCOUNTER), is_named, "left_semi"))
+
+
+def _fanout_check(evidence: Evidence) -> DataFrame:
+    return reconcile.fanout(evidence.result, evidence.stages).where(F.col("failure_reason") != reconcile.NO_FANOUT)
+
+
+def _feature_check(codes: Sequence[str]) -> Callable[[Evidence], DataFrame]:
+    return lambda e: metrics.feature_violations(e.result, e.about_result, e.stages.study, codes)
+
+
+# Each check's violating rows. The schema check has none: an absent column stops the run before any check.
+CHECKS: dict[str, Callable[[Evidence], DataFrame]] = {
+    "schema": lambda e: e.result.where(F.lit(False)),
+    "recon_expected": lambda e: reconcile.missing_rows(e.result, e.expected_keys),
+    "recon_unexpected": lambda e: reconcile.unexpected_rows(e.result, e.expected_keys),
+    "recon_counts": lambda e: reconcile.count_difference(e.result, e.stages.visits).where("difference != 0"),
+    "recon_fanout": _fanout_check,
+    "recon_no_na": lambda e: study_leaks(e.result, e.notable).withColumn("weight", F.col("na_row_count")),
+    "grain": lambda e: grain_violations(e.result, c.VISIT_KEY),
+    "cohort_criteria": lambda e: reconcile.criteria_violations(e.result, e.about_result, e.stages.study),
+    metrics.METRIC_CHECK: _feature_check(metrics.METRIC_CODES),
+    metrics.RANGE_CHECK: _feature_check(metrics.RANGE_CODES),
+}
+ALL_CHECKS = tuple(CHECKS)
+
+
 def validation_report(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     study: Study = OVERDOSE_STUDY,
     result_path: str | None = None,
+    checks: tuple[str, ...] = ALL_CHECKS,
 ) -> DataFrame:
-    """Run all ten checks on the cohort, or on the Parquet table at ``result_path``, and return their verdicts."""
+    """Run the checks on the cohort, or on the stored result or export at ``result_path``, and return their verdicts."""
     stages = CohortStages(Dataset.open(spark, source), study)
-    result = spark.read.parquet(result_path) if result_path else stage(stages.result)
-    return validate(result, stages, output_folder(spark, output)).verdicts
+    result = stage(published_cohort(spark, stages, result_path))
+    return validate(result, stages, output_folder(spark, output), checks).verdicts
 
 
-def validate(result: DataFrame, stages: CohortStages, output: str) -> Outcome:
+def validate(result: DataFrame, stages: CohortStages, output: str, checks: Sequence[str] = ALL_CHECKS) -> Outcome:
     """Check any table with the result's columns against the dataset and study of ``stages``.
 
     An absent column raises ``SchemaError``, as no other check could run. Otherwise all checks finish, and the tables
     ``violations`` and ``verdicts`` are written under ``output``. Every check reads ``result``, so pass a stored table.
     """
-    require_columns(result, c.RESULT_COLUMNS, "The result")
-    checks = _checks(_with_text_parsed(result.select(*c.RESULT_COLUMNS)), stages)
-    findings = stack(_as_findings(name, rows) for name, rows in checks.items())
-    violations = save(findings, output, "violations", partition_by="check_name")
-
-    names = inline_table(result.sparkSession, [(name,) for name in (SCHEMA_CHECK, *checks)], "check_name string")
-    count = sum_or_zero("weight")
-    totals = stack([names, violations]).groupBy("check_name").agg(verdict(count > 0), count.alias("violation_count"))
-    verdicts = save(totals, output, "verdicts")
+    if not checks or set(checks) - set(CHECKS):
+        raise ConfigurationError(f"Choose among the checks {', '.join(CHECKS)}.")
+    evidence = Evidence(as_result(result), stages)
+    if set(checks) == set(CHECKS):
+        evidence.stage_all()
+    violations = save(findings(evidence, checks), output, "violations", partition_by="check_name")
+    verdicts = save(verdicts_of(violations, checks), output, "verdicts")
     failed = sorted(row.check_name for row in verdicts.where(F.col("status") == FAIL).collect())
     return Outcome(verdicts, violations, tuple(failed))
 
 
-def _with_text_parsed(result: DataFrame) -> DataFrame:
-    """A result read from CSV holds text. A value that does not parse becomes null, so that it cannot stop the run."""
-    texts = [name for name, type_name in result.dtypes if type_name == "string"]
-    return result.withColumns({name: F.col(name).try_cast(c.RESULT_TYPES[name]) for name in texts})
-
-
-def _checks(result: DataFrame, stages: CohortStages) -> dict[str, DataFrame]:
-    dataset, study = stages.dataset, stages.study
-    expected = stage(reconcile.expected_keys(dataset, study))
-    evidence = _narrowed_to(result, dataset)
-    counts = reconcile.count_difference(result, stages.visits)
-    return {
-        "recon_expected": reconcile.missing_rows(result, expected),
-        "recon_unexpected": reconcile.unexpected_rows(result, expected),
-        "recon_counts": counts.where(F.col("failure_type") != reconcile.COUNTS_MATCH),
-        "recon_fanout": reconcile.fanout(result, stages).where(F.col("failure_reason") != reconcile.NO_FANOUT),
-        "recon_no_na": study_leaks(result, dataset).withColumn("weight", F.col("na_row_count")),
-        "grain": grain_violations(result, c.VISIT_KEY),
-        "cohort_criteria": reconcile.criteria_violations(result, evidence, study),
-        metrics.METRIC_CHECK: metrics.feature_violations(result, evidence, study, metrics.METRIC_CODES),
-        metrics.RANGE_CHECK: metrics.feature_violations(result, evidence, study, metrics.RANGE_CODES),
-    }
-
-
-def _narrowed_to(result: DataFrame, dataset: Dataset) -> Dataset:
-    """The dataset with only the result's encounters, so that the largest source is joined once and not per check."""
-    needed = [raw_name(ENCOUNTERS, name) for name in (c.ENCOUNTER, c.START, c.STOP, c.REASON)]
-    texts = dataset.table(ENCOUNTERS).select(*needed)
-    is_named = F.col(raw_name(ENCOUNTERS, c.ENCOUNTER)) == F.col(c.ENCOUNTER)
-    return dataset.replacing(raw_encounters=stage(texts.join(result.select(c.ENCOUNTER), is_named, "left_semi")))
+def findings(evidence: Evidence, checks: Sequence[str]) -> DataFrame:
+    """The violating rows of the named checks, in the shape of ``Outcome.violations``."""
+    return stack(_as_findings(name, CHECKS[name](evidence)) for name in dict.fromkeys(checks))
+
+
+def verdicts_of(violations: DataFrame, checks: Sequence[str]) -> DataFrame:
+    """One verdict per named check, from rows with a ``check_name`` and a ``weight``."""
+    names = inline_table(violations.sparkSession, [(name,) for name in checks], "check_name string")
+    count = sum_or_zero("weight")
+    return stack([names, violations]).groupBy("check_name").agg(verdict(count > 0), count.alias("violation_count"))
 
 
 def _as_findings(check_name: str, rows: DataFrame) -> DataFrame:
