@@ -30,3 +30,8 @@ def age_in_years(birthdate: Column, on: Column) -> Column:
     """Completed years. A 29 February birthday passes on 1 March in years without one."""
     birthday_ahead = F.month(on) * 100 + F.dayofmonth(on) < F.month(birthdate) * 100 + F.dayofmonth(birthdate)
     return (F.year(on) - F.year(birthdate) - birthday_ahead.cast("int")).cast("bigint")
+
+
+def birthday(birthdate: Column, age: int) -> Column:
+    """The first day on which ``age_in_years`` gives this age."""
+    return F.date_add(F.add_months(F.trunc(birthdate, "month"), 12 * age), F.dayofmonth(birthdate) - 1)

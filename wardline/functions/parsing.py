@@ -6,6 +6,7 @@ Times are UTC and are held without a zone, which keeps every result independent
 """
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ NULL_TEXT = "NA"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE_FORM = rf"\A{_DAY}\z"
 _TIMESTAMP_FORM = rf"\A{_DAY}(?:T\d\d:\d\d(?::\d\d)?Z| \d\d:\d\d:\d\d)\z"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_ISO_TIMESTAMP_FORM = rf"\A{_DAY}[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?(?:Z|{_OFFSET})?\z"
 _INTEGER_FORM = r"\A-?\d{1,12}\z"
 _NUMBER_FORM = r"\A-?\d{1,12}(?:\.\d{1,2})?\z"
 _LENGTHS = {"integer": (1, 13), "number": (1, 16), "date": (10, 10), "timestamp": (17, 20)}
@@ -45,6 +48,14 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_FORM), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
 
 
+def parse_iso_timestamp(text: Column) -> Column:
+    """A real time with optional seconds and up to six decimals, and ``Z``, an offset like ``+05:30`` or no zone."""
+    has_offset = F.substring(text, -6, 1).isin("+", "-")
+    on_the_clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.substring_index(text, "Z", 1))
+    offset = F.when(has_offset, F.right(text, F.lit(6))).otherwise("00:00").try_cast("interval hour to minute")
+    return F.when(text.rlike(_ISO_TIMESTAMP_FORM), on_the_clock.try_cast("timestamp_ntz") - offset)
+
+
 def parse_integer(text: Column) -> Column:
     """An optional minus and up to twelve digits."""
     return F.when(text.rlike(_INTEGER_FORM), text.try_cast("bigint"))
@@ -63,6 +74,10 @@ PARSERS: dict[str, Callable[[Column], Column]] = {
     "text": clean_text,
 }
 
+# The ways of writing a time that a study can be told to accept.
+TimeForms = Literal["strict", "iso"]
+TIME_PARSERS: dict[TimeForms, Callable[[Column], Column]] = {"strict": parse_timestamp, "iso": parse_iso_timestamp}
+
 
 def narrowest_type(text: Column, among: Sequence[str] = ("integer", "number", "date", "timestamp")) -> Column:
     """The first of the named types whose form a non-null text has, or else ``text``."""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.logic import flag, sum_or_zero
-from wardline.functions.parsing import clean_text
+from wardline.functions.parsing import PARSERS, TIME_PARSERS, TimeForms, clean_text
 from wardline.operators.joins import side_by_side, stack
 from wardline.parallel import map_in_parallel
 from wardline.sources.dataset import Dataset, Source
-from wardline.sources.dictionary import PATIENTS
+from wardline.sources.dictionary import ENCOUNTERS, PATIENTS
 from wardline.sources.outputs import output_folder, save
 from wardline.sources.scratch import stage
-from wardline.sources.typed import NORMALIZED_COLUMNS, raw_name, require_columns, typed
+from wardline.sources.typed import NORMALIZED_COLUMNS, declared_type, study_columns, typed
 
 
 def normalize_encounters(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,22 +32,46 @@ def normalize_patients(spark: SparkSession, source: Source) -> DataFrame:
 def normalize_sources(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the three normalized tables, and account for the rows read and written and the values lost."""
     dataset = Dataset.open(spark, source)
-    narrow = {table: _study_columns(dataset, table) for table in NORMALIZED_COLUMNS}
+    narrow = {table: study_columns(dataset.table(table), table) for table in NORMALIZED_COLUMNS}
     folder = output_folder(spark, output)
     return stack(map_in_parallel(spark, lambda table: _load(narrow[table], table, folder), narrow))
 
 
 def staged_sources(spark: SparkSession, dataset: Dataset) -> Dataset:
     """The dataset with the study's columns of its CSV sources staged as Parquet, for a run that scans them often."""
-    narrow = {table: _study_columns(dataset, table) for table in NORMALIZED_COLUMNS}
+    narrow = {table: study_columns(dataset.table(table), table) for table in NORMALIZED_COLUMNS}
     from_csv = {table: rows for table, rows in narrow.items() if dataset.is_csv(table)}
     return dataset.replacing(**dict(zip(from_csv, map_in_parallel(spark, stage, from_csv.values()))))
 
 
-def _study_columns(dataset: Dataset, table: str) -> DataFrame:
-    names = [raw_name(table, name) for name in NORMALIZED_COLUMNS[table]]
-    require_columns(dataset.table(table), names, table)
-    return dataset.table(table).select(*names)
+def with_time_forms(dataset: Dataset, time_forms: TimeForms) -> Dataset:
+    """The dataset with the times of its encounters read in the given forms."""
+    if time_forms == "strict":
+        return dataset
+    times = {name: TIME_PARSERS[time_forms](F.col(name)) for name in ("start_time", "stop_time")}
+    return dataset.replacing(raw_encounters=dataset.table(ENCOUNTERS).withColumns(times))
+
+
+def unreadable_times(dataset: Dataset, time_forms: TimeForms = "strict") -> DataFrame:
+    """For each date and time column that the study uses, how many values are missing and how many are malformed."""
+    parsers = {"date": PARSERS["date"], "timestamp": TIME_PARSERS[time_forms]}
+
+    def of_table(table: str) -> DataFrame:
+        raw = study_columns(dataset.table(table), table)
+        lines = [
+            F.struct(
+                F.lit(table).alias("dataset"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("rows_read"),
+                (F.count("*") - F.count(clean_text(F.col(name)))).alias("missing_values"),
+                (F.count(clean_text(F.col(name))) - F.count(parse(F.col(name)))).alias("malformed_values"),
+            )
+            for name in raw.columns
+            if (parse := parsers.get(declared_type(table, name)))
+        ]
+        return raw.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+    return stack(map(of_table, NORMALIZED_COLUMNS))
 
 
 def _load(raw: DataFrame, table: str, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.errors import ReleaseError
+from wardline.functions.parsing import TimeForms
 from wardline.operators.joins import side_by_side
+from wardline.parallel import map_in_parallel
 from wardline.plans.cohort import CohortStages, overdose_cohort
-from wardline.plans.normalize import staged_sources
+from wardline.plans.normalize import staged_sources, unreadable_times, with_time_forms
 from wardline.sources.csv_files import read_csv
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.export import EXPORT_HEADERS, export_layout, read_export, read_export_lines, write_export
@@ -23,20 +25,32 @@ log = logging.getLogger(__name__)
 
 
 def overdose_study_run(
-    spark: SparkSession, source: Source, output: str | None = None, study: Study = OVERDOSE_STUDY
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    study: Study = OVERDOSE_STUDY,
+    time_forms: TimeForms = "strict",
 ) -> DataFrame:
     """Read a delivery, build the cohort, validate it and export it; return the export as read back.
 
-    ``output`` receives the export, the verdicts and the violating rows. A failed data check is recorded and logged but
-    does not hold the export back. An absent source or result column stops the run before anything is replaced.
+    ``output`` receives the export, the verdicts, the violating rows and the counts of ``unreadable_times``. A failed
+    data check is recorded and logged but does not hold the export back. An absent source or result column stops the run
+    before anything is replaced. With ``time_forms="iso"``, times may also have decimals, an offset or no zone.
     """
-    stages = CohortStages(staged_sources(spark, Dataset.open(spark, source)), study)
-    result = stage(stages.result)
-    folder = output_folder(spark, output)
-    outcome = validate(result, stages, folder)
-    if not outcome.passed:
-        log.warning("Exporting although these checks failed: %s", ", ".join(outcome.failed_checks))
-    return read_export(spark, write_export(result, folder))
+    dataset = staged_sources(spark, Dataset.open(spark, source))
+    _, export_path = _run_study(spark, dataset, output_folder(spark, output), study, time_forms)
+    return read_export(spark, export_path)
+
+
+def mixed_timestamp_study_run(
+    spark: SparkSession, source: Source, output: str | None = None, study: Study = OVERDOSE_STUDY
+) -> DataFrame:
+    """Run the study with all ISO forms of time accepted, and mark the visits that a strict run would have lost."""
+    dataset = staged_sources(spark, Dataset.open(spark, source))
+    result, _ = _run_study(spark, dataset, output_folder(spark, output), study, "iso")
+    strictly_read = dataset.encounters(c.ENCOUNTER, c.START, reasons=[study.reason])
+    lost = strictly_read.where(F.col(c.START).isNull()).select(c.ENCOUNTER, F.lit(True).alias("lost_if_strict"))
+    return result.join(lost.distinct(), c.ENCOUNTER, "left").select(*result.columns, "lost_if_strict").fillna(False)
 
 
 def export_projection(spark: SparkSession, source: Source, study: Study = OVERDOSE_STUDY) -> DataFrame:
@@ -92,3 +106,21 @@ def verify_export(result: DataFrame, path: str, output: str) -> DataFrame:
         "export_values",
     )
     return counts.select(F.inline(per_column))
+
+
+def _run_study(
+    spark: SparkSession, dataset: Dataset, folder: str, study: Study, time_forms: TimeForms
+) -> tuple[DataFrame, str]:
+    """The cohort, and the path of its export."""
+    stages = CohortStages(with_time_forms(dataset, time_forms), study)
+
+    def record_unreadable_times() -> None:
+        for line in save(unreadable_times(dataset, time_forms), folder, "unreadable_times").collect():
+            if line.malformed_values:
+                log.warning("%d values of %s.%s are malformed.", line.malformed_values, line.dataset, line.column_name)
+
+    result, _ = map_in_parallel(spark, lambda step: step(), [lambda: stage(stages.result), record_unreadable_times])
+    outcome = validate(result, stages, folder)
+    if not outcome.passed:
+        log.warning("Exporting although these checks failed: %s", ", ".join(outcome.failed_checks))
+    return result, write_export(result, folder)

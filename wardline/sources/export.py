@@ -27,7 +27,7 @@ EXPORT_HEADERS = {
 # About 30 MB: a recipient can open a file, and a task can hold one.
 ROWS_PER_FILE = 250_000
 
-_FORMAT = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "lineSep": "\n"}
+_FORMAT = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "lineSep": "\n"}
 
 
 def export_layout(result: DataFrame) -> DataFrame:
@@ -44,7 +44,9 @@ def write_export(result: DataFrame, output: str, rows_per_file: int = ROWS_PER_F
     """
     path = claim(result.sparkSession, output, "overdose_cohort.csv")
     in_order = export_layout(result).orderBy(*(F.asc_nulls_last(EXPORT_HEADERS[n]) for n in (c.START, *c.VISIT_KEY)))
-    in_order.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
+    # As text, a time has decimals only if it needs them.
+    texts = in_order.select(*(F.col(header).cast("string") for header in in_order.columns))
+    texts.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
     return path
 
 
