@@ -1,6 +1,8 @@
 """The jobs that read CSV deliveries and write exports."""
 
 import csv
+import gzip
+from datetime import datetime
 from itertools import product
 from pathlib import Path
 
@@ -10,21 +12,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.made_up import encounter, medication, messy_tables, patient, write_csv_delivery
-from tests.support import assert_matches_sql, assert_same_rows, sql_connection, table
+from tests.support import assert_matches_sql, assert_same_rows, scans_of_writes, sql_connection, table
 from wardline import Dataset, overdose_cohort
 from wardline import columns as c
 from wardline.errors import ConfigurationError, ReleaseError, SchemaError
 from wardline.plain_sql import PlainSql
+from wardline.plans.multi_study import multi_study_cohorts
 from wardline.plans.normalize import normalize_sources
+from wardline.plans.patient_timeline import patient_record, patient_timeline_store
 from wardline.plans.pharmacy_files import medication_files_ingest
-from wardline.plans.release import overdose_study_run, verify_export
+from wardline.plans.release import mixed_timestamp_study_run, overdose_study_run, verify_export
+from wardline.plans.research_release import TRAITS, cohort_research_release
 from wardline.profiling.inference import csv_scan_inferred, read_inferred
 from wardline.profiling.missing import profile_sentinels
+from wardline.profiling.report import profile_row_sample, source_profile_report
 from wardline.session import session_settings
-from wardline.sources import large_csv
 from wardline.sources.csv_files import read_csv, write_csv
 from wardline.sources.dictionary import MEDICATIONS, RAW_TABLES, STANDARD_DICTIONARY
-from wardline.sources.export import EXPORT_HEADERS, read_export_lines, write_export
+from wardline.sources.export import EXPORT_HEADERS, read_export, read_export_lines, write_export
 from wardline.sources.scratch import stage
 
 MESSY = {name: rows for name, rows in messy_tables(seed=7).items() if name in RAW_TABLES}
@@ -53,16 +58,15 @@ def test_any_text_survives_writing_and_reading(spark, output):
 
 
 @pytest.fixture
-def every_file_is_large(spark, monkeypatch):
-    monkeypatch.setattr(large_csv, "is_worth_splitting", lambda spark, path: True)
+def every_file_is_large(spark):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         yield
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 @pytest.mark.usefixtures("every_file_is_large")
-def test_records_are_rejoined_across_the_splits_of_a_large_file(spark, tmp_path, line_end):
-    texts = ["plain", None, " a,b ", '"', "a\nb", '\n"\n\n', "a\r\nb\r\n", "a note longer than a split\n" * 14]
+def test_line_breaks_in_values_stay_as_written_whatever_ends_the_records(spark, tmp_path, line_end):
+    texts = ["plain", None, " a,b ", '"', "a\nb", '\n"\n\n', "x\r\ny", "a\r\nb\r\n", "a\r", "a long note\n" * 30]
     rows = list(product(texts, texts))
     for name in ("a.csv", "b.csv"):
         with open(tmp_path / name, "w", newline="") as file:
@@ -72,20 +76,35 @@ def test_records_are_rejoined_across_the_splits_of_a_large_file(spark, tmp_path,
     assert_same_rows(found.collect(), rows * 2)
 
 
-@pytest.mark.parametrize(
-    ("second", "error", "message"),
-    [
-        ("B,A\n1,2\n", PySparkException, "different header"),
-        ('A,B\n1,"2\n', SchemaError, "never closed"),
-        ('A,B\n1,2"\n3,4"\n', PySparkException, "inside an unquoted field"),
-    ],
-)
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 @pytest.mark.usefixtures("every_file_is_large")
-def test_a_large_file_that_cannot_be_read_right_fails_the_read(spark, tmp_path, second, error, message):
-    (tmp_path / "a.csv").write_text("A,B\n1,2\n3,4\n")
-    (tmp_path / "b.csv").write_text(second)
-    with pytest.raises(error, match=message):
-        read_csv(spark, str(tmp_path)).collect()
+def test_stray_quotes_and_blank_lines_read_the_same_whole_and_in_splits(spark, tmp_path, line_end, multiline):
+    lines = ["", "A,B,C", *['1,5" needle,a', "", '2,"x,""y""", b '] * 40]
+    (tmp_path / "a.csv").write_text(line_end.join(lines), newline="")
+    found = read_csv(spark, str(tmp_path), multiline=multiline)
+    assert found.columns == ["A", "B", "C"]
+    assert_same_rows(found.collect(), [("1", '5" needle', "a"), ("2", 'x,"y"', " b ")] * 40)
+
+
+def test_files_of_one_table_may_be_compressed_and_mix_lf_and_crlf(spark, tmp_path):
+    (tmp_path / "a b.csv.gz").write_bytes(gzip.compress(b'A,B\r\n1,"x\r\ny"\r\n'))
+    (tmp_path / "c.csv").write_bytes(b'A,B\n2,"x\r\ny"\n3,z\n')
+    (tmp_path / "empty.csv").touch()
+    assert_same_rows(read_csv(spark, str(tmp_path)).collect(), [("1", "x\r\ny"), ("2", "x\r\ny"), ("3", "z")])
+
+
+def test_records_that_end_unlike_their_header_are_never_lost_in_silence(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"A,B\r\n1,x\n2,y\r\n")
+    with pytest.raises(PySparkException, match="does not end as its header"):
+        read_csv(spark, str(tmp_path)).select("A").collect()
+
+
+def test_an_unclosed_quote_cannot_gather_a_file_into_one_value(spark, tmp_path):
+    # The file is broken on purpose.
+    (tmp_path / "a.csv").write_text('A,B\n0,0\n1,"open\n' + "2,fine\n" * 1000 + '3,"open\n')
+    with pytest.raises(Py4JJavaError, match="exceeds the maximum number of characters"):
+        read_csv(spark, str(tmp_path), longest_value=500).collect()
 
 
 def test_headers_bind_by_name_whatever_their_case_order_or_alias(spark, tmp_path):
@@ -109,6 +128,32 @@ def test_the_whole_study_from_csv_files(spark, messy_csv, cohort, output, assert
     assert_matches(overdose_study_run(spark, messy_csv, output), "export_projection")
     assert_matches(spark.read.parquet(f"{output}/verdicts"), "validation_report")
     assert notes.exists() and not stale.exists()
+    unreadable = spark.read.parquet(f"{output}/unreadable_times")
+    lost_in_loading = normalize_sources(spark, messy_csv).agg(F.sum("malformed_values")).first()[0]
+    assert unreadable.agg(F.count("*"), F.sum("malformed_values")).first() == (6, lost_in_loading)
+
+
+def test_other_forms_of_time_are_accepted_on_request_and_the_rest_is_counted(spark, tmp_path, output):
+    readable = {
+        "2020-01-10T08:00Z": datetime(2020, 1, 10, 8),
+        "2020-01-10T08:00:00.25Z": datetime(2020, 1, 10, 8, 0, 0, 250_000),
+        "2020-01-10 00:10+05:30": datetime(2020, 1, 9, 18, 40),
+        "2020-01-10T23:59:59.999999-00:30": datetime(2020, 1, 11, 0, 29, 59, 999_999),
+        "2020-01-10T08:00-18:00": datetime(2020, 1, 11, 2),
+        "2017-10-15T00:30": datetime(2017, 10, 15, 0, 30),
+    }
+    endings = ["T08:00+18:01", "T08:00+05:60", "T08:00:00.1234567", "T08:00.5", "T24:00", "T08:00+0530", "T08:00Z ", ""]
+    starts = [*readable, *(f"2020-01-10{ending}" for ending in endings), "2020-02-30T08:00", "NA"]
+    visits = [encounter(f"at {start}", "p", start, None) for start in starts]
+    root = write_csv_delivery(tmp_path / "csv", raw_patients=[patient("p")], raw_encounters=visits, raw_medications=[])
+
+    found = mixed_timestamp_study_run(spark, root, output).select(c.ENCOUNTER, c.START, "lost_if_strict")
+    assert_same_rows(found.collect(), [(f"at {text}", time, text != starts[0]) for text, time in readable.items()])
+    exported = read_export(spark, f"{output}/overdose_cohort.csv").collect()
+    assert [row.HOSPITAL_ENCOUNTER_DATE for row in exported] == sorted(readable.values())
+    counts = {row.column_name: row[2:] for row in spark.read.parquet(f"{output}/unreadable_times").collect()}
+    assert (counts["start_time"], counts["stop_time"]) == ((16, 1, 9), (16, 16, 0))
+    assert [row.status for row in spark.read.parquet(f"{output}/verdicts").collect()] == ["PASS"] * 10
 
 
 def test_a_folder_from_elsewhere_is_never_replaced(cohort, output):
@@ -199,3 +244,53 @@ def test_pharmacy_quarantine_says_where_and_why(spark, deliver, output):
             (2, 4, "unclosed quote", '1,2,3,"4'),
         ],
     )
+
+
+def test_the_profile_parses_each_csv_once_and_writes_all_its_tables(spark, messy, messy_csv, output, assert_matches):
+    with scans_of_writes() as scans:
+        assert_matches(source_profile_report(spark, messy_csv, output), "source_profile_report")
+    assert len([path for path, _ in scans if path.endswith(".csv")]) == len(RAW_TABLES)
+    samples = profile_row_sample(spark, messy_csv).collect()
+    assert_same_rows(spark.read.parquet(f"{output}/sample_rows").collect(), samples)
+    assert_matches(spark.read.parquet(f"{output}/inferred_types"), "profile_schema")
+    exact = ["dataset", "column_name", "value_count", "null_pct", "min_value", "max_value", "mean_value", "std_value"]
+    expected = sql_connection(messy).sql(PlainSql().query("profile_columns")).select(*exact).fetchall()
+    assert_same_rows(spark.read.parquet(f"{output}/column_statistics").select(*exact).collect(), expected)
+
+
+def test_one_of_several_studies_can_be_read_alone(spark, messy, output):
+    multi_study_cohorts(spark, messy, output)
+    (folder,) = Path(output).glob("*/study_id=1")
+    alone = spark.read.parquet(str(folder))
+    expected = sql_connection(messy).sql(PlainSql().query("overdose_cohort")).select(*c.VISIT_KEY, c.READMITTED_AT)
+    assert_same_rows(alone.select(*c.VISIT_KEY, c.READMITTED_AT).collect(), expected.fetchall())
+
+
+def test_a_research_release_has_only_large_groups_and_accounts_for_the_rest(spark, messy, cohort, output):
+    cohort_research_release(spark, messy, output, secret="made up for this test", min_patients=9)
+    release = spark.read.parquet(f"{output}/research_release")
+    sizes = release.groupBy(*TRAITS).agg(F.count_distinct("patient_token")).collect()
+    assert sizes and min(size for *_, size in sizes) >= 9
+    account = spark.read.parquet(f"{output}/research_release_account").first()
+    assert account.withheld > 0 and (account.released, account.visits) == (release.count(), cohort.count())
+    values = {str(value) for row in release.collect() for value in row}
+    assert not values & {value for row in cohort.select(*c.VISIT_KEY).collect() for value in row}
+
+
+def test_a_timeline_replaces_the_last_one_and_a_lookup_is_pruned(spark, deliver, output, capsys):
+    patient_timeline_store(spark, deliver(raw_patients=[patient("gone")]), output)
+    root = deliver(
+        raw_patients=[patient("p", died="2020-01-10"), patient("undated", None)],
+        raw_encounters=[encounter("e", "p"), encounter("e", "p"), encounter("stray", "NA"), encounter("other", "q")],
+        raw_medications=[medication("p", "2020-01-10", code=code) for code in (None, "1")],
+    )
+    assert {row.patient_id for row in patient_timeline_store(spark, root, output).collect()} == {"p", "q"}
+
+    record = patient_record(spark, output, "p")
+    events = [("birth", None), ("encounter", None), ("medication", "1"), ("medication", None), ("death", None)]
+    assert record.select("event_type", "code").collect() == events
+    record.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(shelf" in plan and "EqualTo(patient_id,p)" in plan
+    set_aside = spark.read.parquet(f"{output}/timeline_quarantine").select("source", "reason").collect()
+    assert_same_rows(set_aside, [("raw_patients", "no_time"), ("raw_encounters", "no_patient")])

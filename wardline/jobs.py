@@ -6,22 +6,31 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from wardline.analytics import costs, exposure, history, identity, outcomes, population, sensitivity
+from wardline.analytics import costs, exposure, history, identity, outcomes, population, screening, sensitivity
 from wardline.maintenance import backfill, merge, refresh
 from wardline.models import bootstrap, classifiers, effects, hazard, linkage, segments
-from wardline.plans import cohort, multi_study, normalize, pharmacy_files, release, stages
+from wardline.plans import (
+    cohort,
+    multi_study,
+    normalize,
+    patient_timeline,
+    pharmacy_files,
+    release,
+    research_release,
+    stages,
+)
 from wardline.profiling import inference, keys, missing, report, statistics
 from wardline.streaming.episodes import HospitalStays, ReadmissionFlags
 from wardline.streaming.intake import EncounterIntake, EncounterUpserts
 from wardline.streaming.job import StreamJob
 from wardline.streaming.surveillance import OpioidOverdoseAlerts, PostOverdoseOpioids, WeeklyOverdoseCounts
-from wardline.validation import metrics, recompute, reconcile, source_checks, structure, suite
+from wardline.validation import audit, metrics, recompute, reconcile, source_checks, structure, suite
 
 _MODULES_BY_PACKAGE = (
-    (release, cohort, normalize, stages, multi_study, pharmacy_files),
+    (release, cohort, normalize, stages, multi_study, pharmacy_files, research_release, patient_timeline),
     (report, missing, inference, statistics, keys),
-    (suite, source_checks, structure, reconcile, metrics, recompute),
-    (sensitivity, exposure, outcomes, population, history, costs, identity),
+    (suite, audit, source_checks, structure, reconcile, metrics, recompute),
+    (sensitivity, exposure, screening, outcomes, population, history, costs, identity),
     (merge, refresh, backfill),
     (bootstrap, effects, hazard, classifiers, segments, linkage),
 )
