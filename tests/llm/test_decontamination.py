@@ -48,7 +48,7 @@ def by_brute_force(docs, benchmark, containment=1.0):
 
 def marked(spark, docs, benchmark, **options):
     result = mark_contamination(corpus(spark, docs), items(spark, benchmark), **options)
-    assert plan_of(result).count("<lambda>") == 1
+    assert plan_of(result).count("on_batches") == 1
     return passed_on(result, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
 

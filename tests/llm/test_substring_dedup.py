@@ -20,7 +20,7 @@ def by_brute_force(docs, size):
 
 def check(spark, docs, size):
     result = dedup_substrings(corpus(spark, docs), size)
-    assert plan_of(result).count("<lambda>") == 1
+    assert plan_of(result).count("on_batches") == 1
     assert_same_rows(passed_on(result, "doc_id", "n_words", "n_removed", "kept_text"), by_brute_force(docs, size))
 
 

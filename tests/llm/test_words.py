@@ -2,6 +2,7 @@
 
 import re
 from itertools import pairwise
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import normalized_words, verbatim_words
+from wardline.llm import workers
 from wardline.llm.piece_cache import ABSENT, KEY_BYTES, EncodingCache, PieceTable
 from wardline.llm.pretokens import PreTokenizer
 from wardline.llm.words import NORMALIZED, VERBATIM, Bytes, Words
@@ -83,3 +85,18 @@ def test_workers_get_batches_of_a_bounded_size(spark):
     size = batch_function(spark, lambda texts: pa.array([texts.nbytes] * len(texts)), "bigint")
     sizes = spark.range(0, 500, 1, 1).select(size(F.rpad(F.col("id").cast("string"), 1000, "x")))
     assert max(row[0] for row in sizes.collect()) < 40_000
+
+
+def test_a_worker_reads_ahead_only_while_it_cannot_hand_over_a_result(monkeypatch):
+    def batches():
+        for number in range(4):
+            if number == 3:
+                exhausted.set()
+            yield number
+
+    exhausted = Event()
+    results = workers.keep_reading(lambda numbers: (10 * number for number in numbers), batches())
+    assert next(results) == 0 and not exhausted.is_set()
+    monkeypatch.setattr(workers, "STALL_SECONDS", 0.01)
+    assert next(results) == 10 and exhausted.wait(30)
+    assert list(results) == [20, 30]

@@ -2,10 +2,13 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable
 from contextlib import closing
+from itertools import islice
 from pathlib import Path
-from threading import Lock
+from threading import Event, Lock, Thread
+from typing import Iterator, TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -20,6 +23,11 @@ from wardline.sources.scratch import lasting_folder
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+# A worker that has been unable to hand over a result for this long takes in one more batch.
+STALL_SECONDS = 2.0
+
+Batch = TypeVar("Batch")
+Result = TypeVar("Result")
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -43,8 +51,15 @@ def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], result
 
     It is declared non-deterministic only so that Spark never copies it into a filter and runs it twice.
     """
+
+    def compute_all(batches: Iterator[pa.Array | tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return (compute(*batch) if isinstance(batch, tuple) else compute(batch) for batch in batches)
+
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return keep_reading(compute_all, batches)
+
     prepare_workers(spark)
-    return F.arrow_udf(lambda *columns: compute(*columns), result_type).asNondeterministic()
+    return F.arrow_udf(on_batches, result_type).asNondeterministic()
 
 
 def map_batches(
@@ -52,7 +67,37 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` on prepared workers."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(lambda batches: keep_reading(compute, batches), schema)
+
+
+def keep_reading(compute: Callable[[Iterator[Batch]], Iterator[Result]], batches: Iterator[Batch]) -> Iterator[Result]:
+    """``compute(batches)``, reading ahead for as long as a result cannot be handed over.
+
+    Spark sends a worker its input without waiting for results. When that overflows the socket's receive buffer, some
+    Linux kernels also discard the acknowledgements of what the worker is writing, and the task hangs until it reads.
+    """
+    ahead, reading = deque(), Lock()
+
+    def take() -> Batch | None:
+        with reading:
+            return ahead.popleft() if ahead else next(batches, None)
+
+    def taken() -> Iterator[Batch]:
+        while (batch := take()) is not None:
+            yield batch
+
+    def read_ahead_until(handed_over: Event) -> None:
+        while not handed_over.wait(STALL_SECONDS):
+            with reading:
+                ahead.extend(islice(batches, 1))
+
+    for result in compute(taken()):
+        handed_over = Event()
+        Thread(target=read_ahead_until, args=[handed_over], daemon=True).start()
+        try:
+            yield result
+        finally:
+            handed_over.set()
 
 
 def count_slots(texts: DataFrame, slots_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
