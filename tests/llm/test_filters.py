@@ -33,6 +33,7 @@ def test_the_risk_on_clean_text_is_kept_from_going_negative():
 def test_unconfirmed_toxic_texts_are_found_and_odd_rows_are_left_alone(spark):
     # The insults are invented words.
     toxic = [(n, f"{prose(n, 60)} grumblefool{n % 3} snarkwit grumblefools") for n in range(0, 600, 6)]
+    toxic.append((700, f"{prose(1, 20_000)} grumblefool snarkwit grumblefools {prose(2, 5000)}"))
     clean = [*((n, prose(n, 63)) for n in range(600) if n % 6), *odd_docs()]
     docs, confirmed = corpus(spark, toxic + clean), ids(spark, [*range(0, 300, 6), 0, None, 777])
     model = train_toxicity(docs, confirmed, len(toxic) / (len(toxic) + len(clean)), Training(max_unlabelled=500))

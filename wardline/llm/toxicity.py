@@ -4,7 +4,8 @@ Unlabelled text is a mixture with a known share of toxic text, the class prior.
 estimated as the loss on unlabelled text less the prior times that on toxic text. A model that memorizes its examples
 drives this estimate below zero, so it is held at zero: non-negative positive-unlabelled learning (Kiryo et al., 2017).
 
-The model is linear in the rates of hashed words and word beginnings. It sees nothing but the text.
+The model is linear in the log counts of hashed words and word beginnings. It sees nothing but the text, and judges that
+by its worst passage, so abuse is not diluted by a long text around it and stray words do not add up.
 """
 
 from dataclasses import dataclass
@@ -24,8 +25,7 @@ from wardline.sources.scratch import scratch_scope, stage
 SLOT_BITS = 22
 # A word also counts under its first so many bytes, so that what is learned carries over to its other forms.
 STEM_BYTES = (4, 5, 6, 7)
-# Rates are taken per this many words, of a text lengthened by as many, so that a lone word is not 100 percent.
-RATE_WORDS = 100
+PASSAGE_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class Training:
     min_z_score: float = 3.5
     steps: int = 400
     learning_rate: float = 0.1
-    penalty: float = 1e-6
+    # The weights have a normal prior with this standard deviation.
+    weight_deviation: float = 2.5
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid((_rates(texts, self.slots) * self.weights).sum(axis=1) + self.bias)
+        return _sigmoid((_worst_passages(texts, self.slots, self.weights) * self.weights).sum(axis=1) + self.bias)
 
 
 def train_toxicity(
@@ -72,12 +73,12 @@ def train_toxicity(
         slots = _telling_slots(toxic, unlabelled, training)
         if len(slots) == 0:
             return ToxicityModel(slots, np.zeros(0), np.log(prior / (1 - prior)))
-        examples = (_collect_rates(texts, slots) for texts in (toxic, unlabelled))
+        examples = (_collect_passages(texts, slots) for texts in (toxic, unlabelled))
         return ToxicityModel(slots, *fit_positive_unlabelled(*examples, prior, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, judged on the whole text.
+    """Add ``toxicity``, from 0 to 1, judged on every passage of the text.
 
     Equal texts get equal scores whatever their ids, and a null or empty text scores as one without a telling word.
     Other columns are passed on, and an empty table stays empty.
@@ -98,6 +99,7 @@ def fit_positive_unlabelled(
     """The non-negative weights and the bias that minimize the non-negative logistic risk, found with Adam."""
     parameters = np.append(np.zeros(positive.shape[1]), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, len(parameters)))
+    penalty = prior / len(positive) / training.weight_deviation**2
 
     def risk(features: np.ndarray, label: int) -> tuple[float, np.ndarray]:
         """The mean loss if all rows have the label, 1 or -1, and its gradient."""
@@ -110,7 +112,7 @@ def fit_positive_unlabelled(
         negative_risk, negative_gradient = mixed - prior * surplus, mixed_gradient - prior * surplus_gradient
         # A risk below zero can only come from overfitting, so that step is spent on raising it again.
         gradient = prior * risk(positive, 1)[1] + negative_gradient if negative_risk >= 0 else -negative_gradient
-        gradient[:-1] += training.penalty * parameters[:-1]
+        gradient[:-1] += penalty * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         rate = training.learning_rate * (1 - step / training.steps)
         parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -119,31 +121,40 @@ def fit_positive_unlabelled(
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the slot of every word and word beginning."""
-    lengths, owners, hashes = words.ends - words.starts, [words.owner], [words.hashes]
+    """The place and the slot of every word and word beginning."""
+    lengths, places, hashes = words.ends - words.starts, [np.arange(len(words))], [words.hashes]
     beginnings = words.content.load(words.starts, lengths)
     for size in STEM_BYTES:
-        longer = np.flatnonzero(lengths > size)
-        owners.append(words.owner[longer])
-        hashes.append(mix(beginnings[longer] << np.uint64(64 - 8 * size)))
-    return np.concatenate(owners), top_bits(np.concatenate(hashes), SLOT_BITS)
+        places.append(np.flatnonzero(lengths > size))
+        hashes.append(mix(beginnings[places[-1]] << np.uint64(64 - 8 * size)))
+    return np.concatenate(places), top_bits(np.concatenate(hashes), SLOT_BITS)
 
 
-def _rates(texts: pa.Array, slots: np.ndarray) -> np.ndarray:
+def _worst_passages(texts: pa.Array, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text, the log counts of the slots in the first passage in which their weights add up to the most."""
     words = Words(texts, NORMALIZED)
-    owner, slot = _features(words)
+    place, slot = _features(words)
     known = np.flatnonzero(np.isin(slot, slots, kind="table"))
-    cells = owner[known] * len(slots) + np.searchsorted(slots, slot[known])
-    counts = np.bincount(cells, minlength=len(texts) * len(slots)).reshape(len(texts), len(slots))
-    return np.log1p(counts * (RATE_WORDS / (words.counts[:, None] + RATE_WORDS)))
+    known = known[np.argsort(place[known], kind="stable")]
+    place, feature, owner = place[known], np.searchsorted(slots, slot[known]), words.owner[place[known]]
+
+    # A passage is tried from each telling word on. Its weights are whole numbers, whose sums no other text can round.
+    ends = np.searchsorted(place, place + np.minimum(words.room[place], PASSAGE_WORDS))
+    so_far = ragged.offsets_of(np.round(weights * 2**20).astype(np.int64)[feature])
+    by_weight = np.lexsort((so_far[:-1] - so_far[ends], owner))
+    worst = by_weight[np.flatnonzero(np.diff(owner, prepend=-1))]
+    inside = ragged.ranges(worst, ends[worst] - worst)
+    counts = np.bincount(owner[inside] * len(slots) + feature[inside], minlength=len(texts) * len(slots))
+    return np.log1p(counts.reshape(len(texts), len(slots)))
 
 
 def _telling_slots(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> np.ndarray:
     """The sorted slots that most surely occur in a larger share of the toxic texts than of the unlabelled ones."""
 
     def once_per_text(texts: pa.Array) -> np.ndarray:
-        owner, slot = _features(Words(texts, NORMALIZED))
-        pairs = np.sort(owner << SLOT_BITS | slot)
+        words = Words(texts, NORMALIZED)
+        place, slot = _features(words)
+        pairs = np.sort(words.owner[place] << SLOT_BITS | slot)
         return pairs[np.diff(pairs, prepend=-1) > 0] & (2**SLOT_BITS - 1)
 
     in_toxic = count_slots(toxic, once_per_text, 2**SLOT_BITS)
@@ -159,13 +170,15 @@ def _telling_slots(toxic: DataFrame, unlabelled: DataFrame, training: Training)
     return np.sort(seen[best[z_scores[best] > training.min_z_score]])
 
 
-def _collect_rates(texts: DataFrame, slots: np.ndarray) -> np.ndarray:
-    def rates(column: pa.Array) -> pa.ListArray:
-        matrix = _rates(column, slots).astype(np.float32)
+def _collect_passages(texts: DataFrame, slots: np.ndarray) -> np.ndarray:
+    """Until there are weights, the worst passage is the one with the most telling words."""
+
+    def describe(column: pa.Array) -> pa.ListArray:
+        matrix = _worst_passages(column, slots, np.ones(len(slots))).astype(np.float32)
         return ragged.to_lists(matrix.ravel(), np.arange(len(column) + 1) * len(slots))
 
-    rows = texts.select("doc_id", batch_function(texts.sparkSession, rates, "array<float>")("text").alias("rates"))
-    return rows.toArrow().sort_by("doc_id")["rates"].combine_chunks().flatten().to_numpy().reshape(-1, len(slots))
+    rows = texts.select("doc_id", batch_function(texts.sparkSession, describe, "array<float>")("text").alias("counts"))
+    return rows.toArrow().sort_by("doc_id")["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(slots))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
