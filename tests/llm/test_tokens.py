@@ -2,6 +2,7 @@
 
 import base64
 import json
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, corpus, in_id_order, odd_docs, passed_o
 from tests.llm.test_words import SPLIT_PATTERN
 from tests.support import assert_same_rows, table
 from wardline.errors import ConfigurationError
-from wardline.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks
+from wardline.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks, round_trip
 from wardline.llm.jobs import COUNTING_VOCABULARY, ENCODING_VOCABULARY, STORAGE_VOCABULARY
 from wardline.llm.token_counts import count_tokens
 from wardline.llm.token_store import Layout, TokenStore
@@ -32,6 +33,10 @@ def library_ids(path, texts):
     return encoding.encode_ordinary_batch(texts)
 
 
+def packed(ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def check_counts(spark, docs, path, **options):
     counted = passed_on(count_tokens(corpus(spark, docs), path, **options), "text", "n_tokens")
     assert len(counted) == len(docs)
@@ -67,6 +72,8 @@ def test_ids_are_those_of_the_ranks_and_decode_to_the_text(spark):
     texts, ids, decoded = zip(*passed_on(result, "text", "token_ids", "decoded"))
     assert len(texts) == len(odd_docs()) and list(ids) == library_ids(ranks, texts)
     assert list(decoded) == [(text or "").encode() for text in texts]
+    in_one_pass = passed_on(round_trip(corpus(spark, odd_docs()), ranks), "packed_ids", "decoded")
+    assert_same_rows(in_one_pass, zip(map(packed, ids), decoded))
 
 
 def test_every_token_and_every_script_encodes_as_the_ranks_say():

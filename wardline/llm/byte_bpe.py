@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from wardline.errors import ConfigurationError
 from wardline.llm import ragged
+from wardline.llm.corpus import derive
 from wardline.llm.piece_cache import EncodingCache
 from wardline.llm.pretokens import PreTokenizer
 from wardline.llm.vocabularies import tokenizer_input
@@ -51,6 +52,27 @@ def decode_ids(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
     return rows.withColumn("decoded", decode(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
+    """Encode as ``encode_texts`` does and decode again, in one worker per task instead of two.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and the bytes ``decoded`` from them.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks_path))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        id_lists = codec.value.encode(texts)
+        return ragged.to_struct(packed_ids=pack_ids(id_lists), decoded=codec.value.decode(id_lists))
+
+    both = batch_function(docs.sparkSession, there_and_back, "packed_ids binary, decoded binary")(tokenizer_input())
+    return derive(docs, both, lambda value: {name: value[name] for name in ("packed_ids", "decoded")})
+
+
+def pack_ids(id_lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = ragged.from_lists(id_lists)
+    return Bytes(ids.to_numpy().astype("<u4").tobytes(), 4 * offsets).to_arrow().cast(pa.binary())
+
+
 class ByteBpe:
     """Encodes and decodes Arrow columns. It is sent to workers as the serialized model, and loaded there."""
 

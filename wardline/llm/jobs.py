@@ -5,18 +5,13 @@ The folder holds Parquet tables: ``documents`` (doc_id, text), ``labels`` (doc_i
 job reports digests, by which two runs can be compared without storing either.
 """
 
-import hashlib
 import zlib
-from collections.abc import Callable
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from wardline.llm import ragged
-from wardline.llm.byte_bpe import decode_ids, encode_texts
+from wardline.llm.byte_bpe import pack_ids, round_trip
 from wardline.llm.corpus import sample_texts, whole_text
 from wardline.llm.decontamination import mark_contamination
 from wardline.llm.line_dedup import dedup_lines
@@ -100,12 +95,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
-    ranks = vocabulary_file(ENCODING_VOCABULARY)
-    encoded = encode_texts(read_table(spark, folder, "documents"), ranks).select("doc_id", "token_ids")
-    return decode_ids(encoded, ranks).select(
+    return round_trip(read_table(spark, folder, "documents"), vocabulary_file(ENCODING_VOCABULARY)).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(spark, lambda ids: hashlib.sha256(ids).hexdigest(), pa.string()).alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -120,7 +113,7 @@ def stored_tokens(spark: SparkSession, folder: str, output: str | None = None) -
     """Write the corpus as a token store, and read each document's place and checksum back from it."""
     store = TokenStore(spark, output_folder(spark, output))
     store.write(read_table(spark, folder, "documents"), vocabulary_file(STORAGE_VOCABULARY), END_OF_DOCUMENT)
-    checksum = _digest_of_ids(spark, zlib.crc32, pa.int64())
+    checksum = batch_function(spark, _checksums, "bigint")("token_ids")
     return store.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
@@ -139,12 +132,5 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def _digest_of_ids(spark: SparkSession, digest: Callable[[memoryview], object], result_type: pa.DataType) -> Column:
-    """A digest of ``token_ids`` written as little-endian unsigned 32-bit integers."""
-
-    def digests(id_lists: pa.ListArray) -> pa.Array:
-        ids, offsets = ragged.from_lists(id_lists)
-        packed = ids.to_numpy().astype("<u4").data
-        return pa.array([digest(packed[start:end]) for start, end in pairwise(offsets)], result_type)
-
-    return batch_function(spark, digests, from_arrow_type(result_type).simpleString())("token_ids")
+def _checksums(id_lists: pa.ListArray) -> pa.Array:
+    return pa.array(map(zlib.crc32, pack_ids(id_lists).to_pylist()), pa.int64())
