@@ -1,7 +1,6 @@
 """The jobs on the sample corpus, and the pipeline."""
 
 import hashlib
-import struct
 import zlib
 from itertools import accumulate
 
@@ -14,9 +13,11 @@ import corpus_pipeline
 from tests.llm.corpora import corpus, edited, odd_docs, passed_on, prose, write_folder
 from tests.llm.test_decontamination import ITEMS, QUESTION, items
 from tests.llm.test_near_duplicates import by_brute_force
-from tests.llm.test_tokens import library_ids
+from tests.llm.test_tokens import library_ids, packed
 from tests.support import assert_matches_sql, assert_same_rows, sql_connection, table
 from wardline.llm import jobs
+from wardline.llm.__main__ import main
+from wardline.llm.token_store import TokenStore
 from wardline.llm.vocabularies import vocabulary_file
 from wardline.plain_sql import PlainSql
 from wardline.sources.scratch import stage
@@ -50,10 +51,6 @@ def planted(spark, tmp_path_factory):
     )
 
 
-def packed(ids):
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 @pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.repeated_lines, jobs.repeated_passages])
 def test_jobs_equal_their_plain_sql(spark, sample_data, planted, job):
     for folder in (str(sample_data / "sf0.01"), planted):
@@ -92,6 +89,13 @@ def test_recall_on_the_sample_embeddings(spark, sample_data):
     assert len(found) == truth.size and np.mean([row.vec_id in truth[row.query_id // 20] for row in found]) >= 0.9
 
 
+def test_the_command_line_keeps_the_store_and_the_result(spark, sample, output):
+    folder, doc_ids, _ = sample
+    main(["stored_tokens", folder, "--output", f"{output}/store", "--save", f"{output}/result"])
+    assert spark.read.parquet(f"{output}/result").count() == len(doc_ids)
+    assert TokenStore(spark, f"{output}/store").documents().count() == len(doc_ids)
+
+
 def test_each_stage_acts_on_its_case_and_on_nothing_clean(spark, planted):
     docs = jobs.read_table(spark, planted, "documents")
     texts = [dict(passed_on(docs.where("doc_id BETWEEN 0 AND 999"), "doc_id", "text"))]
