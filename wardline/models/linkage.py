@@ -52,6 +52,9 @@ COMMONNESS_STEP = 8
 # Papers are taken to confirm at least this share of the true matches, however few they confirm of the clearest ones.
 MIN_PAPER_COVERAGE = 0.5
 
+# Papers miss many true matches, so it takes about this many votes to tell a kind from a weaker one.
+INHERITED_VOTES = 10
+
 
 class Kind(NamedTuple):
     """A kind of group."""
@@ -106,15 +109,17 @@ def fuzzy_patient_linkage(
 def estimate_precision(evidence: Mapping[Kind, Votes]) -> dict[Kind, float]:
     """For each kind, the estimated share of its groups that are one person.
 
-    A kind starts with one vote at the precision of the best kind that agrees on less or on commoner values, or at zero.
-    So a few lucky groups prove nothing, a rare kind inherits from a weaker one, and its own votes soon outweigh both.
+    One false group is added, so that a few lucky ones prove nothing. A rare kind can instead lean on the best kind that
+    agrees on less or on commoner values, until its own votes outweigh that.
     """
     clearest = evidence.get(Kind(RULES[-1], 0), Votes())
     coverage = max(MIN_PAPER_COVERAGE, (clearest.confirmed + 1) / (clearest.total + 1))
     precision: dict[Kind, float] = {}
     for kind in sorted(evidence, key=lambda kind: sum(kind.rule) - kind.commonness):
         prior = max((share for other, share in precision.items() if _is_weaker(other, kind)), default=0.0)
-        precision[kind] = min(1.0, (evidence[kind].confirmed / coverage + prior) / (evidence[kind].total + 1))
+        total, true = evidence[kind].total, evidence[kind].confirmed / coverage
+        leaning = (true + INHERITED_VOTES * prior) / (total + INHERITED_VOTES)
+        precision[kind] = min(1.0, max(true / (total + 1), leaning))
     return precision
 
 
