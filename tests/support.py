@@ -62,7 +62,7 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     """A DataFrame of the rows. Going through Arrow spares every test the start of a Python worker."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
 
 def sql_connection(root: str) -> duckdb.DuckDBPyConnection:

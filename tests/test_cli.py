@@ -33,6 +33,11 @@ def test_sql_sees_the_stages(root, capsys):
     assert "50|" in capsys.readouterr().out
 
 
+def test_a_running_session_keeps_its_own_settings(spark, root):
+    assert main(["normalize_patients", root]) == 0
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_a_failed_check_sets_the_exit_status(root):
     assert main(["validation_report", root]) == CHECK_FAILED
 

@@ -22,8 +22,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Leave ``master`` out under ``spark-submit``."""
-    conf = SparkConf().setAppName("wardline").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    """Start a session, or apply just ``settings`` to the running one. Leave ``master`` out under ``spark-submit``."""
+    defaults = {} if SparkSession.getActiveSession() else DEFAULT_SETTINGS
+    conf = SparkConf().setAppName("wardline").setAll(list({**defaults, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -64,5 +64,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
