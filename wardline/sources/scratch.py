@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,4 +65,11 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"file://{tempfile.gettempdir()}"
+    system, folder = file_system(spark, _private_local_root())
+    system.deleteOnExit(folder)
+    return _private_local_root()
+
+
+@cache
+def _private_local_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='wardline-')}"
