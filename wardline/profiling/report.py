@@ -34,8 +34,8 @@ def source_profile_report(spark: SparkSession, source: Source, output: str | Non
 
     def write_columns() -> None:
         sketched = stage(sketch_columns(cells, cells.as_declared(with_kind), *type_aggregates()))
-        save(types_from(sketched), folder, "inferred_types")
-        save(summary_from(sketched), folder, "column_statistics")
+        views = {"inferred_types": types_from(sketched), "column_statistics": summary_from(sketched)}
+        map_in_parallel(spark, lambda name: save(views[name], folder, name), views)
 
     return map_in_parallel(spark, lambda write: write(), [write_keys, write_samples, write_columns])[0]
 
