@@ -22,6 +22,8 @@ from wardline.llm.workers import batch_function, map_batches
 
 # Frequent pre-tokens are looked for in one batch from each of this many parts of the corpus.
 SAMPLED_BATCHES = 16
+# A batch nominates the pre-tokens that it holds at least this often.
+FREQUENT_FROM = 3
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str | Path, frequent_pieces: int = 90_000) -> DataFrame:
@@ -54,8 +56,8 @@ def _frequent_lengths(docs: DataFrame, vocabulary: Broadcast, size: int) -> Piec
         for batch in islice(batches, 1):
             pieces, counts = vocabulary.value.split(batch[0])[0].value_counts().flatten()
             counted = pa.record_batch({"piece": pieces.cast(pa.binary()), "n": counts})
-            short = counted.filter(pc.less_equal(pc.binary_length(pieces), KEY_BYTES))
-            yield short.sort_by([("n", "descending")]).slice(0, size)
+            worthwhile = (pc.binary_length(pieces).to_numpy() <= KEY_BYTES) & (counts.to_numpy() >= FREQUENT_FROM)
+            yield counted.filter(worthwhile).sort_by([("n", "descending")]).slice(0, size)
 
     parts = docs.select(tokenizer_input()).coalesce(SAMPLED_BATCHES)
     nominees = map_batches(parts, nominate, "piece binary, n bigint").toArrow()
