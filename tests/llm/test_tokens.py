@@ -20,7 +20,7 @@ from wardline.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks,
 from wardline.llm.jobs import COUNTING_VOCABULARY, ENCODING_VOCABULARY, STORAGE_VOCABULARY
 from wardline.llm.token_counts import count_tokens
 from wardline.llm.token_store import Layout, TokenStore
-from wardline.llm.vocabularies import vocabulary_file
+from wardline.llm.vocabularies import JsonVocabulary, vocabulary_file
 from wardline.session import session_settings
 
 
@@ -84,6 +84,14 @@ def test_every_token_and_every_script_encodes_as_the_ranks_say():
     assert ByteBpe(ranks).encode(pa.array(texts)).to_pylist() == library_ids(ranks, texts)
 
 
+def test_words_of_every_script_encode_as_they_do_in_the_library():
+    path = vocabulary_file(STORAGE_VOCABULARY)
+    codes = (*range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 0x1F000))
+    words = [f"A{chr(code)}{'?!' * (code % 2)}" for code in codes]
+    words += ["ΟΔΟΣ", "İstanbul.", "J\u030c", "\u1100\u1161", "...", "a.b.", "it's,"]
+    assert JsonVocabulary(path).encode_pieces([word.encode() for word in words]) == library_ids(path, words)
+
+
 def test_lists_that_cannot_be_decoded(spark):
     rows = table(spark, [(None,), ([],), ([64, None],), ([-1],), ([10**6],), ([64],)], "token_ids array<int>")
     decoded = decode_ids(rows, vocabulary_file(ENCODING_VOCABULARY)).collect()

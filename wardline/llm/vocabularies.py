@@ -2,6 +2,7 @@
 
 import json
 import os
+import unicodedata
 from functools import cached_property
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from wardline.errors import ConfigurationError
 from wardline.llm.corpus import whole_text
@@ -17,21 +19,24 @@ from wardline.llm.piece_cache import EncodingCache
 from wardline.llm.pretokens import PreTokenizer
 from wardline.llm.words import VERBATIM, Bytes, Words
 
+_COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPLIT_LETTER_RUNS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 # Normalizers that change each word by itself, and pre-tokenizers that split at white space and drop it.
-_WORDWISE_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
+_WORDWISE_NORMALIZERS = [_COLLAPSE_SPACE, *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase"))]
 _WORD_SPLITTERS = [
+    _SPLIT_LETTER_RUNS,
     *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
 ]
 
+# Byte-level vocabularies write a visible byte as itself, and the others as the letters from U+0100 on.
+_INVISIBLE_BYTES = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+_BYTE_LETTERS = {code: code for code in range(256)} | {code: n for n, code in enumerate(_INVISIBLE_BYTES, 0x100)}
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary in the folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -59,6 +64,7 @@ class JsonVocabulary:
         special = [token["content"] for token in rules["added_tokens"]]
         self._pretokenizer = PreTokenizer(special) if _is_byte_level(rules) else None
         self._by_words = _is_wordwise(rules)
+        self._lowers_letter_runs = self._by_words and _lowers_letter_runs(rules)
 
     def split(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The pieces of the texts, and the offsets that divide them by text."""
@@ -71,9 +77,12 @@ class JsonVocabulary:
         return Bytes.of(texts).to_arrow(), np.arange(len(texts) + 1)
 
     def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece, straight from the library."""
-        encodings = self._tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        """The ids of each piece, from the library."""
+        texts, model = [piece.decode() for piece in pieces], self._tokenizer.model
+        direct = [_plain_word_ids(model, text) if self._lowers_letter_runs else None for text in texts]
+        others = [text for text, ids in zip(texts, direct) if ids is None]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(encodings).ids if ids is None else ids for ids in direct]
 
     @cached_property
     def cache(self) -> EncodingCache:
@@ -93,6 +102,31 @@ class JsonVocabulary:
         return {name: value for name, value in vars(self).items() if name not in ("cache", "_tokenizer")}
 
 
+def _plain_word_ids(model: Model, word: str) -> list[int] | None:
+    """The ids of a word that is just letters and closing punctuation; ``None`` for any other.
+
+    Its pre-tokens are plain to see, which spares the library's costliest steps. Python lower-cases a sigma by its
+    place in the word and the library does not, so a word with one is not plain.
+    """
+    letters = word.rstrip(".,;:!?")
+    lowered = letters.lower()
+    if not lowered.isalpha() or "Σ" in letters or not unicodedata.is_normalized("NFC", letters):
+        return None
+    pretokens = filter(None, (lowered.encode().decode("latin-1").translate(_BYTE_LETTERS), word[len(letters) :]))
+    return [token.id for pretoken in pretokens for token in model.tokenize(pretoken)]
+
+
+def _lowers_letter_runs(rules: dict) -> bool:
+    """Whether the rules are exactly those that ``_plain_word_ids`` stands in for."""
+    first, *later = _steps(rules["pre_tokenizer"], "pretokenizers")
+    to_bytes = [(step["type"], step.get("add_prefix_space"), step.get("use_regex")) for step in later]
+    return (
+        _steps(rules["normalizer"], "normalizers") == [{"type": "NFC"}, _COLLAPSE_SPACE, {"type": "Lowercase"}]
+        and first == _SPLIT_LETTER_RUNS
+        and to_bytes == [("ByteLevel", False, False)]
+    )
+
+
 def _is_byte_level(rules: dict) -> bool:
     splitters = _steps(rules["pre_tokenizer"], "pretokenizers")
     plain = [(step["type"], step.get("add_prefix_space"), step.get("use_regex", True)) for step in splitters]
