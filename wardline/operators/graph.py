@@ -42,11 +42,16 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         hooks = remaining.groupBy("node").agg(F.min("other").alias("target"))
         merged = follow_links(hooks).select("node", F.col("target").alias("root"))
-        roots = stage(stack([_to_root(roots, "root", merged), merged]))
+        roots = stage(merge_components(roots, merged))
         remaining = stage(_descending_edges(_to_root(_to_root(remaining, "node", merged), "other", merged)))
     return roots
 
 
+def merge_components(components: DataFrame, of_roots: DataFrame) -> DataFrame:
+    """One table ``(node, root)`` from two, the second of which connects only nodes that are roots in the first."""
+    return stack([_to_root(components, "root", of_roots), of_roots])
+
+
 def star_edges(members: DataFrame, group: list[str]) -> DataFrame:
     """Edges that connect all nodes of a group: one from each to the group's smallest, not one per pair.
 
