@@ -27,8 +27,6 @@ from wardline.llm.workers import batch_function
 from wardline.sources.outputs import output_folder
 
 TOXIC_FROM = 0.7
-# The model of good text is fitted on at most this many of the documents that are labelled good.
-MAX_TARGET_DOCS = 100_000
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT = 2
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -43,14 +41,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out(), "toxicity", predicted).toDF("doc_id", "held_out", "score", "predicted")
 
 
-def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+def quality_selection(spark: SparkSession, folder: str, max_target_docs: int = 100_000) -> DataFrame:
     """Every document's importance weight against the text that is labelled good, and whether it is ``selected``.
 
-    The share that is drawn is the share of the labels that say good. Without labels, everything is selected.
+    The share that is drawn is the share of the labels that say good. Without labels, everything is selected. The model
+    of raw text counts all documents, and that of good text at most ``max_target_docs`` of those labelled so.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    ranking = importance_ranking(docs, sample_texts(docs, labels.where("quality = 1"), MAX_TARGET_DOCS))
+    ranking = importance_ranking(docs, sample_texts(docs, labels.where("quality = 1"), max_target_docs))
     selected = F.col("draw") <= round(share * ranking.count())
     return ranking.select("doc_id", "log_weight", "draw", selected.alias("selected"))
 
