@@ -1,13 +1,15 @@
 """BagMinHash against its promise, and the classes against a comparison of all pairs."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.llm.corpora import corpus, edited, in_id_order, normalized_words, odd_docs, passed_on, prose
+from tests.llm.corpora import corpus, edited, in_id_order, normalized_words, odd_docs, passed_on, plan_of, prose
 from tests.support import assert_same_rows
 from wardline.llm import near_duplicates
 from wardline.llm.bag_minhash import Bags, signatures
@@ -89,5 +91,19 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(passed_on(kept, "doc_id", "text"), [docs[1], (4, other), (5, None), (None, "own")])
 
 
+def test_no_join_gathers_a_group_of_copies_in_one_task(spark, monkeypatch):
+    join_keys, write = set(), DataFrameWriter.parquet
+
+    def note_joins_and_write(writer, *args, **kwargs):
+        for keys in re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[(.*?)\]", plan_of(writer._df)):
+            join_keys.add(tuple(re.findall(r"(\w+)#", keys)))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_joins_and_write)
+    docs = [(n, edited(prose(1, 200), n % 2, n)) for n in range(600)]
+    assert near_duplicate_classes(corpus(spark, docs)).groupBy("class_id").count().collect() == [(0, 600)]
+    assert {keys for keys in join_keys if "_lane" not in keys} == {("node",), ("doc", "text_hash")}
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []

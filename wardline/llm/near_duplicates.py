@@ -8,6 +8,8 @@ exact multiset overlaps one task gets from a matrix product, and a tile reports
 2. Wherever a hub's nodes still fall into several classes, those outside its largest class are compared with all the
    others. So every candidate pair is either verified or already connected. Before that, nodes that share too little
    with all others together are set aside, which spares documents that have only boilerplate in common.
+
+A text, bucket, hub or class may hold any share of the corpus, so every join on one of them is salted by its load.
 """
 
 import math
@@ -24,7 +26,8 @@ from wardline.llm.bag_minhash import Bags, band_hashes, signatures
 from wardline.llm.corpus import LAST_ID, ROW_KEY, keyed, packed, staged
 from wardline.llm.recurrence import Marks, find_recurring, records
 from wardline.llm.workers import batch_function, map_batches
-from wardline.operators.graph import connected_components
+from wardline.operators.graph import connected_components, merge_components
+from wardline.operators.joins import lookup_join
 from wardline.sources.scratch import stage
 
 # A text counts as at least this many shingles when tiles are filled, which bounds the number of texts in one.
@@ -73,11 +76,11 @@ def near_duplicate_classes(docs: DataFrame, rule: SimilarityRule = SimilarityRul
     unsettled = _able_to_match(stage(_unsettled(members, rough)), texts, rule)
     merged = _components(_verify(_exhaustive_tiles(unsettled, rule), texts, rule))
 
-    labelled = stage(_relabel(_relabel(nodes.drop("bands").withColumn("label", F.col("node")), rough), merged))
+    labelled = stage(_with_label(nodes.drop("bands"), merge_components(rough, merged)))
     head = F.min(F.struct(*ROW_KEY)).alias("head")
     classes = stage(labelled.groupBy("label").agg(head, F.sum("copies").alias("class_size")))
-    by_text = labelled.select(*_TEXT_KEY, "label").join(classes, "label")
-    return rows.join(by_text, _TEXT_KEY).select(
+    by_text = lookup_join(labelled.select(*_TEXT_KEY, "label"), classes, ["label"])
+    return lookup_join(rows.drop("sketch"), by_text, _TEXT_KEY).select(
         "doc_id",
         F.nullif("head.doc", F.lit(LAST_ID)).alias("class_id"),
         "class_size",
@@ -117,9 +120,8 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """``(hub, node, size)`` for the nodes of all buckets with more than one, the hubs themselves included."""
     banded = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    # Staged, because Spark splits a skewed join only if no side comes straight from an aggregate.
     hubs = stage(buckets.where("nodes > 1").drop("nodes"))
-    return banded.join(hubs, "bucket").select("hub", "node", "size").distinct()
+    return lookup_join(banded, hubs, ["bucket"]).select("hub", "node", "size").distinct()
 
 
 @staged
@@ -131,21 +133,22 @@ def _scattered_tiles(members: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Deal each node to a block of its smallest hub and to one of a random hub, so that the blocks overlap."""
     hubs = F.array(F.min("hub"), F.min_by("hub", F.xxhash64("node", "hub")))
     choices = members.groupBy("node", "size").agg(hubs.alias("hubs"))
-    dealt = choices.select("node", "size", F.posexplode("hubs").alias("turn", "hub"))
+    dealt = stage(choices.select("node", "size", F.posexplode("hubs").alias("turn", "hub")))
     blocks = _blocks(F.lit(True), rule).alias("blocks")
     sizes = dealt.groupBy("hub").agg(blocks, F.count_distinct("node").alias("nodes"))
     tile = F.xxhash64("hub", F.pmod(F.xxhash64("node", "turn"), F.col("blocks")))
-    placed = dealt.join(stage(sizes.where("nodes > 1")), "hub").select(tile.alias("tile"), "node").distinct()
+    placed = lookup_join(dealt, stage(sizes.where("nodes > 1")), ["hub"]).select(tile.alias("tile"), "node").distinct()
     return placed.withColumns({"label": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)})
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """``(leader, node, label, size)`` for hubs with several classes. Hubs with the same largest class are merged."""
-    labelled = stage(_relabel(members.withColumn("label", F.col("node")), components))
+    labelled = stage(_with_label(members, components))
     leader = F.max(F.struct("count", "label"))["label"]
     classes = labelled.groupBy("hub", "label").count()
     hubs = classes.groupBy("hub").agg(leader.alias("leader"), F.count("*").alias("classes"))
-    return labelled.join(stage(hubs.where("classes > 1")), "hub").select("leader", "node", "label", "size").distinct()
+    divided = lookup_join(labelled, stage(hubs.where("classes > 1")), ["hub"])
+    return divided.select("leader", "node", "label", "size").distinct()
 
 
 @staged
@@ -193,7 +196,7 @@ def _exhaustive_tiles(unsettled: DataFrame, rule: SimilarityRule) -> DataFrame:
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: cell(other, column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda other: cell(row, other))
     cells = F.when(outsider, F.array_union(down, across)).otherwise(down)
-    placed = unsettled.join(stage(grids.where("mixed")), "leader").withColumn("cell", F.explode(cells))
+    placed = lookup_join(unsettled, stage(grids.where("mixed")), ["leader"]).withColumn("cell", F.explode(cells))
     return placed.select(
         F.xxhash64("leader", "cell").alias("tile"),
         "node",
@@ -260,9 +263,9 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(map_batches(links.repartition(tasks), thin_out, "node bigint, other bigint"))
 
 
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = rows.join(components.toDF("label", "root"), "label", "left")
-    return found.withColumn("label", F.coalesce("root", "label")).drop("root")
+def _with_label(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Label each node with its root. A node has at most one row per band, so this join needs no salt."""
+    return rows.join(components, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
 def _group_numbers(values: np.ndarray) -> np.ndarray:
