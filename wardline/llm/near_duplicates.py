@@ -1,10 +1,11 @@
 """Classes of near-duplicate documents, by banded BagMinHash signatures and exact verification.
 
-Equal texts become one node. Nodes that agree on a band are candidates, and each band bucket is filed under its smallest
-node, its hub. Candidate pairs are never listed. They are compared in tiles, groups of a bounded number of words whose
+Equal texts become one node. Nodes that agree on a band are candidates, and each band bucket is filed under its most
+central node, its hub. Candidate pairs are never listed. They are compared in tiles, groups of a bounded size whose
 exact multiset overlaps one task gets from a matrix product, and a tile reports only a spanning forest of its links.
 
-1. Every node is dealt to at most two tiles. That is linear, and connects nearly all of even a huge group of copies.
+1. Every node is dealt to two small tiles, each of which holds its hub. That is linear, and connects nearly all of even
+   a huge group, also if the copies resemble only their original and not each other.
 2. Wherever a hub's nodes still fall into several classes, those outside its largest class are compared with all the
    others. So every candidate pair is either verified or already connected. Before that, nodes that share too little
    with all others together are set aside, which spares documents that have only boilerplate in common.
@@ -30,8 +31,10 @@ from wardline.operators.graph import connected_components, merge_components
 from wardline.operators.joins import lookup_join
 from wardline.sources.scratch import stage
 
-# A text counts as at least this many shingles when tiles are filled, which bounds the number of texts in one.
-MIN_LOAD = 256
+# A block holds about this many texts, or fewer if they are long. A tile's work grows with the square of its texts, so
+# the first step keeps them few. In the second every pair must meet, and larger blocks mean fewer copies of each text.
+SCATTERED_TEXTS = 128
+EXHAUSTIVE_TEXTS = 1024
 # Links are reduced to spanning forests this many at a time, before the search for components shuffles them.
 LINKS_PER_TASK = 2_000_000
 
@@ -117,11 +120,18 @@ def _sketch(rows: DataFrame, rule: SimilarityRule) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``(hub, node, size)`` for the nodes of all buckets with more than one, the hubs themselves included."""
+    """``(hub, centrality, node, size)`` for the nodes of all buckets with more than one, the hubs themselves included.
+
+    A hub's centrality is the summed size of its shared buckets. In a group of copies it is greatest for the original,
+    because an edit can only take a copy out of the buckets that most of the group is in.
+    """
     banded = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    hubs = stage(buckets.where("nodes > 1").drop("nodes"))
-    return lookup_join(banded, hubs, ["bucket"]).select("hub", "node", "size").distinct()
+    shared = lookup_join(banded, stage(banded.groupBy("bucket").count().where("count > 1")), ["bucket"])
+    centrality, buckets = F.sum("count").alias("centrality"), F.collect_list("bucket").alias("bucket")
+    rated = stage(shared.groupBy("node", "size").agg(centrality, buckets)).withColumn("bucket", F.explode("bucket"))
+    best = F.max(F.struct("centrality", F.col("node").alias("hub"))).alias("best")
+    hubs = stage(rated.groupBy("bucket").agg(best).select("bucket", "best.*"))
+    return lookup_join(rated.drop("centrality"), hubs, ["bucket"]).drop("bucket").distinct()
 
 
 @staged
@@ -130,14 +140,13 @@ def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _scattered_tiles(members: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """Deal each node to a block of its smallest hub and to one of a random hub, so that the blocks overlap."""
-    hubs = F.array(F.min("hub"), F.min_by("hub", F.xxhash64("node", "hub")))
-    choices = members.groupBy("node", "size").agg(hubs.alias("hubs"))
+    """Deal each node to a block of its most central hub and to one of a random hub, and each hub to all its blocks."""
+    hubs = F.array(F.max_by("hub", F.struct("centrality", "hub")), F.min_by("hub", F.xxhash64("node", "hub")))
+    choices = members.where("node != hub").groupBy("node", "size").agg(hubs.alias("hubs"))
     dealt = stage(choices.select("node", "size", F.posexplode("hubs").alias("turn", "hub")))
-    blocks = _blocks(F.lit(True), rule).alias("blocks")
-    sizes = dealt.groupBy("hub").agg(blocks, F.count_distinct("node").alias("nodes"))
-    tile = F.xxhash64("hub", F.pmod(F.xxhash64("node", "turn"), F.col("blocks")))
-    placed = lookup_join(dealt, stage(sizes.where("nodes > 1")), ["hub"]).select(tile.alias("tile"), "node").distinct()
+    sizes = stage(dealt.groupBy("hub").agg(_blocks(F.lit(True), SCATTERED_TEXTS, rule).alias("blocks")))
+    tile = F.xxhash64("hub", F.pmod(F.xxhash64("node", "turn"), F.col("blocks"))).alias("tile")
+    placed = lookup_join(dealt, sizes, ["hub"]).select(tile, F.explode(F.array("node", "hub")).alias("node")).distinct()
     return placed.withColumns({"label": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)})
 
 
@@ -184,8 +193,8 @@ def _exhaustive_tiles(unsettled: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Per leader, a grid of tiles: a row for each block of outsiders, and a column for each block of all its nodes."""
     outsider = F.col("label") != F.col("leader")
     grids = unsettled.groupBy("leader").agg(
-        _blocks(outsider, rule).alias("rows"),
-        _blocks(F.lit(True), rule).alias("columns"),
+        _blocks(outsider, EXHAUSTIVE_TEXTS, rule).alias("rows"),
+        _blocks(F.lit(True), EXHAUSTIVE_TEXTS, rule).alias("columns"),
         (F.min("label") != F.max("label")).alias("mixed"),
     )
     row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
@@ -206,8 +215,9 @@ def _exhaustive_tiles(unsettled: DataFrame, rule: SimilarityRule) -> DataFrame:
     )
 
 
-def _blocks(counted: Column, rule: SimilarityRule) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.greatest("size", F.lit(MIN_LOAD)))) / rule.block_shingles)
+def _blocks(counted: Column, texts_per_block: int, rule: SimilarityRule) -> Column:
+    load = F.greatest("size", F.lit(rule.block_shingles // texts_per_block))
+    return F.ceil(F.sum(F.when(counted, load)) / rule.block_shingles)
 
 
 @staged
@@ -222,7 +232,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFra
         asker, answerer = np.nonzero(overlaps / unions >= rule.threshold)
         return pa.table(_spanning_forest(labels, np.flatnonzero(asks)[asker], np.flatnonzero(answers)[answerer]))
 
-    return tiles.join(texts, "node").groupBy("tile").applyInArrow(link, "node bigint, other bigint")
+    return lookup_join(stage(tiles), texts, ["node"]).groupBy("tile").applyInArrow(link, "node bigint, other bigint")
 
 
 def _overlaps(bags: Bags, asks: np.ndarray, answers: np.ndarray, columns_at_once: int = 2048) -> np.ndarray:
