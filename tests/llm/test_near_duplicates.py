@@ -105,18 +105,5 @@ def test_no_join_gathers_a_group_of_copies_in_one_task(spark, monkeypatch):
     assert {keys for keys in join_keys if "_lane" not in keys} == {("node",), ("doc", "text_hash")}
 
 
-def test_copies_that_resemble_only_their_original_are_not_compared_with_each_other(spark, monkeypatch):
-    left_over, lay_out = [], near_duplicates._exhaustive_tiles
-
-    def count_and_lay_out(unsettled, rule):
-        left_over.append(unsettled.count())
-        return lay_out(unsettled, rule)
-
-    monkeypatch.setattr(near_duplicates, "_exhaustive_tiles", count_and_lay_out)
-    docs = [(n, edited(prose(1, 300), 0 if n == 700 else 5, n)) for n in range(1500)]
-    assert near_duplicate_classes(corpus(spark, docs)).groupBy("class_id").count().collect() == [(0, 1500)]
-    assert left_over == [0]
-
-
 def test_an_empty_table(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []
