@@ -55,6 +55,47 @@ def test_toxicity_on_held_out_documents(spark, sample_data):
     assert flagged[1] > 0.85 and flagged[0] < 0.01
 
 
+def flagged_shares(spark, folder, labels):
+    scored = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    return dict(scored.groupBy("toxic").avg("predicted").collect())
+
+
+@pytest.mark.parametrize("share, exact", [(0.05, True), (1 / 3, True), (1 / 3, False)])
+def test_copies_of_one_toxic_text_do_not_hide_the_others(spark, sample_data, tmp_path, share, exact):
+    docs, labels = (read_table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
+    toxic = docs.join(labels.where("toxic = 1"), "doc_id").orderBy(F.length("text"), "doc_id").collect()
+    original, first = toxic[len(toxic) // 2].text, 10**9
+    # The copies are made up for the test. Near copies end in their own id.
+    text = F.lit(original) if exact else F.concat_ws(" ", F.lit(original), "id")
+    numbers = spark.range(first, first + round(docs.count() * share / (1 - share)))
+    copies = numbers.select(F.col("id").alias("doc_id"), text.alias("text"))
+    confirmed = copies.where("doc_id % 5 < 2").select("doc_id", F.lit(1).alias("toxic"))
+    folder = write_folder(
+        tmp_path,
+        documents=docs.select("doc_id", "text").union(copies),
+        labels=labels.select("doc_id", "toxic").union(confirmed),
+    )
+    flagged = flagged_shares(spark, folder, labels)
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    # The insults are invented words: 600 of them, in 30 sets that never meet. Ten sets are rarer than the rest.
+    insults = [" ".join(f"q{20 * kind + n:03d}" for n in range(20)) for kind in range(30)]
+    toxic = [(n, f"{prose(n, 60)} {insults[n % 50 % 30]}") for n in range(450)]
+    clean = [(n, prose(n, 80)) for n in range(450, 4500)]
+    docs = corpus(spark, toxic + clean)
+    model = train_toxicity(docs, ids(spark, range(450)), 0.1)
+    assert_same_rows(passed_on(drop_toxic(docs, model, 0.7), "doc_id", "text"), clean)
+
+
+def test_a_group_of_copies_counts_once_in_the_prior(spark, tmp_path):
+    rows = [(n, prose(n % 4 if n < 40 else 0, 60)) for n in range(400)]
+    labels = table(spark, [(n, int(text == prose(0, 60))) for n, text in rows], "doc_id bigint, toxic int")
+    folder = write_folder(tmp_path, documents=table(spark, rows, "doc_id bigint, text string"), labels=labels)
+    assert toxicity_scores(spark, folder).select("score").distinct().collect() == [(pytest.approx(0.25),)]
+
+
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_data, tmp_path):
     folder, held_out = str(sample_data / "sf0.01"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, folder, "labels").withColumn("toxic", F.when(held_out, 1).otherwise(F.col("toxic")))

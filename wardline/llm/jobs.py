@@ -21,10 +21,11 @@ from wardline.llm.resampling import importance_ranking
 from wardline.llm.substring_dedup import dedup_substrings
 from wardline.llm.token_counts import count_tokens
 from wardline.llm.token_store import TokenStore
-from wardline.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from wardline.llm.toxicity import ToxicityModel, score_toxicity, toxic_share, train_toxicity
 from wardline.llm.vocabularies import vocabulary_file
 from wardline.llm.workers import batch_function
 from wardline.sources.outputs import output_folder
+from wardline.sources.scratch import scratch_scope
 
 TOXIC_FROM = 0.7
 CONTEXT_TOKENS = 1024
@@ -119,7 +120,9 @@ def stored_tokens(spark: SparkSession, folder: str, output: str | None = None) -
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Train on the two thirds of the documents that are not held out. Their clean labels only set the class prior."""
     docs, labels = (read_table(spark, folder, name).where(~_held_out()) for name in ("documents", "labels"))
-    return train_toxicity(docs, labels.where("toxic = 1"), labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    with scratch_scope():
+        groups = near_duplicate_classes(docs)
+        return train_toxicity(docs, labels.where("toxic = 1"), toxic_share(labels, groups), groups=groups)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -6,6 +6,9 @@ drives this estimate below zero, so it is held at zero: non-negative positive-un
 
 The model is linear in the log counts of hashed words and word beginnings. It sees nothing but the text, and judges that
 by its worst passage, so abuse is not diluted by a long text around it and stray words do not add up.
+
+A group of exact and near copies is one example. Were each copy to count, the ordinary words of a much-copied toxic text
+would pass for toxic, and the words of all other toxic texts would look rare.
 """
 
 from dataclasses import dataclass
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from wardline.errors import ConfigurationError
 from wardline.llm import ragged
 from wardline.llm.corpus import sample_texts, whole_text
+from wardline.llm.near_duplicates import near_duplicate_classes
 from wardline.llm.words import NORMALIZED, Words, mix, top_bits
 from wardline.llm.workers import batch_function, count_slots
 from wardline.sources.scratch import scratch_scope, stage
@@ -30,11 +34,10 @@ PASSAGE_WORDS = 256
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_toxic`` and ``max_unlabelled`` whole texts and ``max_features``."""
+    """The model is fitted on at most ``max_toxic`` and ``max_unlabelled`` whole texts, one per group of copies."""
 
     max_toxic: int = 4_000
     max_unlabelled: int = 16_000
-    max_features: int = 256
     min_z_score: float = 3.5
     steps: int = 400
     learning_rate: float = 0.1
@@ -42,6 +45,31 @@ class Training:
     weight_deviation: float = 2.5
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """The entries of a matrix that are not zero, row after row. It can be multiplied with a vector on either side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes numpy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+
+
+Matrix = np.ndarray | SparseMatrix
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A logistic model with one weight for each of the feature ``slots``."""
@@ -52,24 +80,43 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid((_worst_passages(texts, self.slots, self.weights) * self.weights).sum(axis=1) + self.bias)
+        return _sigmoid(_worst_passages(texts, self.slots, self.weights) @ self.weights + self.bias)
+
+
+def toxic_share(labels: DataFrame, groups: DataFrame) -> float:
+    """The share of toxic ones among the ``groups`` of ``near_duplicate_classes`` that have a label, or else 0.
+
+    Each group counts once, with the mean of its documents' ``toxic`` labels.
+    """
+    labelled = groups.join(labels.select("doc_id", "toxic"), "doc_id")
+    shares = labelled.groupBy("class_id").agg(F.avg("toxic").alias("share"))
+    # Decimals give the same sum in any order.
+    return float(shares.agg(F.avg(F.col("share").cast("decimal(13, 12)"))).first()[0] or 0)
 
 
 def train_toxicity(
-    docs: DataFrame, toxic_ids: DataFrame, prior: float, training: Training = Training()
+    docs: DataFrame,
+    toxic_ids: DataFrame,
+    prior: float,
+    training: Training = Training(),
+    groups: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, and from all ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents in ``docs``. Null, repeated and unknown ids add nothing. Without a toxic
-    example, an empty table included, the model gives every text the prior.
+    ``prior`` is the share of toxic documents in ``docs`` when each group of copies counts once, as in ``toxic_share``.
+    ``groups`` are the ``near_duplicate_classes`` of ``docs``, which are worked out here unless they are given.
+
+    Null, repeated and unknown ids add nothing. Without a toxic example, an empty table included, the model gives every
+    text the prior.
     """
     if not 0 <= prior <= 1:
         raise ConfigurationError("The class prior must lie between 0 and 1.")
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     with scratch_scope():
-        present = toxic_ids.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
-        toxic = stage(sample_texts(docs, present, training.max_toxic))
-        unlabelled = stage(sample_texts(docs, docs, training.max_unlabelled))
+        groups = near_duplicate_classes(docs) if groups is None else groups
+        confirmed = groups.join(toxic_ids.select("doc_id"), "doc_id", "left_semi")
+        toxic = stage(sample_texts(docs, _one_per_group(confirmed), training.max_toxic))
+        unlabelled = stage(sample_texts(docs, _one_per_group(groups), training.max_unlabelled))
         slots = _telling_slots(toxic, unlabelled, training)
         if len(slots) == 0:
             return ToxicityModel(slots, np.zeros(0), np.log(prior / (1 - prior)))
@@ -94,17 +141,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, training: Training = Training()
+    positive: Matrix, unlabelled: Matrix, prior: float, training: Training = Training()
 ) -> tuple[np.ndarray, float]:
     """The non-negative weights and the bias that minimize the non-negative logistic risk, found with Adam."""
     parameters = np.append(np.zeros(positive.shape[1]), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, len(parameters)))
     penalty = prior / len(positive) / training.weight_deviation**2
 
-    def risk(features: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+    def risk(features: Matrix, label: int) -> tuple[float, np.ndarray]:
         """The mean loss if all rows have the label, 1 or -1, and its gradient."""
-        margins = label * (features @ parameters[:-1].astype(features.dtype) + parameters[-1])
-        slopes = (-label * _sigmoid(-margins) / len(features)).astype(features.dtype)
+        margins = label * (features @ parameters[:-1] + parameters[-1])
+        slopes = -label * _sigmoid(-margins) / len(features)
         return np.logaddexp(0, -margins).mean(), np.append(slopes @ features, slopes.sum())
 
     for step in range(1, training.steps + 1):
@@ -120,6 +167,11 @@ def fit_positive_unlabelled(
     return parameters[:-1], float(parameters[-1])
 
 
+def _one_per_group(members: DataFrame) -> DataFrame:
+    """The smallest id that each group has among these rows, so a clean original never stands for its toxic copy."""
+    return members.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"))
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The place and the slot of every word and word beginning."""
     lengths, places, hashes = words.ends - words.starts, [np.arange(len(words))], [words.hashes]
@@ -130,7 +182,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), top_bits(np.concatenate(hashes), SLOT_BITS)
 
 
-def _worst_passages(texts: pa.Array, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _worst_passages(texts: pa.Array, slots: np.ndarray, weights: np.ndarray) -> SparseMatrix:
     """For each text, the log counts of the slots in the first passage in which their weights add up to the most."""
     words = Words(texts, NORMALIZED)
     place, slot = _features(words)
@@ -144,12 +196,12 @@ def _worst_passages(texts: pa.Array, slots: np.ndarray, weights: np.ndarray) ->
     by_weight = np.lexsort((so_far[:-1] - so_far[ends], owner))
     worst = by_weight[np.flatnonzero(np.diff(owner, prepend=-1))]
     inside = ragged.ranges(worst, ends[worst] - worst)
-    counts = np.bincount(owner[inside] * len(slots) + feature[inside], minlength=len(texts) * len(slots))
-    return np.log1p(counts.reshape(len(texts), len(slots)))
+    cells, counts = np.unique(owner[inside] << SLOT_BITS | feature[inside], return_counts=True)
+    return SparseMatrix(cells >> SLOT_BITS, cells & (2**SLOT_BITS - 1), np.log1p(counts), (len(texts), len(slots)))
 
 
 def _telling_slots(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> np.ndarray:
-    """The sorted slots that most surely occur in a larger share of the toxic texts than of the unlabelled ones."""
+    """All slots, sorted, that surely occur in a larger share of the toxic texts than of the unlabelled ones."""
 
     def once_per_text(texts: pa.Array) -> np.ndarray:
         words = Words(texts, NORMALIZED)
@@ -166,19 +218,22 @@ def _telling_slots(toxic: DataFrame, unlabelled: DataFrame, training: Training)
     pooled = (in_toxic + in_unlabelled) / (n_toxic + n_unlabelled + 1)
     error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_unlabelled))
     z_scores = (in_toxic / n_toxic - in_unlabelled / n_unlabelled) / error
-    best = np.argsort(-z_scores, kind="stable")[: training.max_features]
-    return np.sort(seen[best[z_scores[best] > training.min_z_score]])
+    return seen[z_scores > training.min_z_score]
 
 
-def _collect_passages(texts: DataFrame, slots: np.ndarray) -> np.ndarray:
+def _collect_passages(texts: DataFrame, slots: np.ndarray) -> SparseMatrix:
     """Until there are weights, the worst passage is the one with the most telling words."""
 
     def describe(column: pa.Array) -> pa.ListArray:
-        matrix = _worst_passages(column, slots, np.ones(len(slots))).astype(np.float32)
-        return ragged.to_lists(matrix.ravel(), np.arange(len(column) + 1) * len(slots))
-
-    rows = texts.select("doc_id", batch_function(texts.sparkSession, describe, "array<float>")("text").alias("counts"))
-    return rows.toArrow().sort_by("doc_id")["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(slots))
+        matrix = _worst_passages(column, slots, np.ones(len(slots)))
+        entries = ragged.to_struct(feature=matrix.columns.astype(np.int32), value=matrix.values.astype(np.float32))
+        return ragged.to_lists(entries, np.searchsorted(matrix.rows, np.arange(len(column) + 1)))
+
+    counts = batch_function(texts.sparkSession, describe, "array<struct<feature: int, value: float>>")("text")
+    rows = texts.select("doc_id", counts.alias("counts")).toArrow().sort_by("doc_id")
+    entries, offsets = ragged.from_lists(rows["counts"].combine_chunks())
+    features, values = (entries.field(name).to_numpy() for name in ("feature", "value"))
+    return SparseMatrix(ragged.owners(np.diff(offsets)), features, values, (len(rows), len(slots)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
