@@ -14,7 +14,7 @@ classifiers from only positive and unlabeled data", 2008).
 """
 
 import itertools
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from wardline import columns as c
 from wardline.analytics.identity import as_persons, identity_papers, linked_by_papers
 from wardline.functions.logic import present
 from wardline.models.spelling import with_names_in_order, with_shared_spellings
+from wardline.operators.blocks import explode_shared
 from wardline.operators.graph import connected_components, star_edges
 from wardline.operators.joins import lookup_join
 from wardline.sources.dataset import Dataset, Source
@@ -46,6 +47,10 @@ FIELDS = (
 Rule = tuple[int, ...]
 RULES: list[Rule] = sorted(itertools.product(*(range(len(levels) + 1) for levels in FIELDS)), key=sum)[1:]
 
+# A rule's groups are sought among the records that agree on the first of these levels that it asks for. Every rule asks
+# for one of them. Those with many values come first, as they make the smallest blocks.
+BLOCKING_LEVELS = ("birthdate", "last_name", "birth_name", "first_name", "birthplace", "city", "first_initial")
+
 # Commonness is 0 for values that up to this many records share, 1 up to its square, and so on.
 COMMONNESS_STEP = 8
 
@@ -95,7 +100,8 @@ def fuzzy_patient_linkage(
 
     reliable = groups.join(F.broadcast(kinds.where("accepted")), ["rule", "commonness"])
     reliable = reliable.select("rule", "key", F.struct("match_precision", "match_rule").alias("match"))
-    keys = _keys(records, {rule for rule, *_, accepted in report if accepted}).select(c.PATIENT, "rule", "key")
+    accepted_rules = {rule for rule, *_, accepted in report if accepted}
+    keys = stage(_keys(_hashed(records, F.col(c.PATIENT)), accepted_rules).select(c.PATIENT, "rule", "key"))
     members = stage(lookup_join(keys, stage(reliable), ["rule", "key"]))
     links = star_edges(members.withColumnRenamed(c.PATIENT, "node"), ["rule", "key"])
     roots = connected_components(links.select("node", "other").union(by_papers))
@@ -130,11 +136,12 @@ def _is_weaker(kind: Kind, other: Kind) -> bool:
 def _groups(records: DataFrame) -> DataFrame:
     """``(rule, key, commonness, confirmed)`` of each group; the last is null unless all members have papers."""
     levels = list(itertools.chain.from_iterable(FIELDS))
+    holder = F.when(F.col("has_papers"), F.xxhash64("paper_person_id")).alias("holder")
+    hashed = _hashed(records, holder, F.col("namesakes"), F.xxhash64(c.PATIENT).alias("record"))
     # Hashes keep the shuffle narrow. A missing value is hashed with the record's id, so that it agrees with nothing.
-    marks = {f"mark_{name}": F.hash(F.coalesce(name, c.PATIENT)) for name in levels}
-    marked = records.withColumns({**marks, "holder": F.when(F.col("has_papers"), F.xxhash64("paper_person_id"))})
+    marks = {f"mark_{name}": F.hash(F.coalesce(name, "record")) for name in levels}
     agrees_on = sum(F.when(F.min(mark) == F.max(mark), 2**bit).otherwise(0) for bit, mark in enumerate(marks))
-    sharing = _keys(marked, range(len(RULES))).groupBy("rule", "key")
+    sharing = _keys(hashed, range(len(RULES))).withColumns(marks).groupBy("rule", "key")
     counted = sharing.agg(
         F.count("*").alias("records"),
         agrees_on.alias("agrees_on"),
@@ -174,13 +181,33 @@ def _comparable_records(dataset: Dataset, by_papers: DataFrame) -> DataFrame:
     return persons.withColumnRenamed("person_id", "paper_person_id").join(documented, c.PATIENT, "left")
 
 
-def _keys(records: DataFrame, rule_numbers: Iterable[int]) -> DataFrame:
-    """One row per record and given rule for which it has all values: the rule's number, and their hash as ``key``."""
+def _hashed(records: DataFrame, *carried: Column) -> DataFrame:
+    """The ``carried`` columns, and each level of ``FIELDS`` as a hash that is null where the value is."""
     levels = itertools.chain.from_iterable(FIELDS)
-    hashed = records.withColumns({f"_{name}": F.when(present(name), F.xxhash64(F.lit(name), name)) for name in levels})
-    wanted = {number: " ^ ".join(f"_{name}" for name in _levels(RULES[number])) for number in rule_numbers}
-    keys = F.expr(f"array({', '.join(wanted.get(number, 'bigint(NULL)') for number in range(len(RULES)))})")
-    return hashed.select(*records.columns, F.posexplode(keys).alias("rule", "key")).where(present("key"))
+    hashes = (F.when(present(name), F.xxhash64(F.lit(name), name)).alias(name) for name in levels)
+    return records.select(*carried, *hashes)
+
+
+def _keys(hashed: DataFrame, rule_numbers: Collection[int]) -> DataFrame:
+    """One row per record and given rule for which it has all values: the rule's number, and their hash as ``key``.
+
+    A record that shares those values with no other is in no group of the rule, and mostly gets no row for it.
+    """
+    if not rule_numbers:
+        return hashed.where(F.lit(False)).withColumns({"rule": F.lit(0), "key": F.lit(0).cast("bigint")})
+    rules_by_level: dict[str, list[int]] = {}
+    for number in sorted(rule_numbers):
+        level = next(name for name in BLOCKING_LEVELS if name in _levels(RULES[number]))
+        rules_by_level.setdefault(level, []).append(number)
+
+    def key_array(numbers: list[int]) -> str:
+        return f"array({', '.join(' ^ '.join(_levels(RULES[number])) for number in numbers)})"
+
+    families = list(rules_by_level.values())
+    cases = " ".join(f"WHEN {family} THEN {key_array(numbers)}" for family, numbers in enumerate(families))
+    copies = hashed.select("*", F.posexplode(F.array(*rules_by_level)).alias("family", "block")).where(present("block"))
+    shared = explode_shared(copies, F.col("block"), F.expr(f"CASE family {cases} END"))
+    return shared.select(*hashed.columns, F.lit(families)[F.col("family")][F.col("position")].alias("rule"), "key")
 
 
 def _levels(rule: Rule) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline import columns as c
+from wardline.operators.blocks import explode_shared
 from wardline.operators.graph import connected_components, star_edges
 from wardline.operators.joins import lookup_join
 from wardline.sources.scratch import stage
@@ -32,15 +33,16 @@ def with_shared_spellings(records: DataFrame, fields: Sequence[str]) -> DataFram
     """
     value = F.col("value")
     cells = records.unpivot([c.PATIENT, c.BIRTHDATE], list(fields), "field", "value").dropna()
-    cells = cells.withColumn("node", F.concat_ws("|", c.BIRTHDATE, "field", value))
+    node = F.concat_ws("|", c.BIRTHDATE, "field", value).alias("node")
     deletions = F.transform(
         F.sequence(F.lit(1), F.length(value) + 1),
         lambda at: F.xxhash64(c.BIRTHDATE, "field", F.overlay(value, F.lit(""), at, 1)),
     )
-    variants = cells.drop(c.PATIENT).distinct().select("node", F.explode(F.array_distinct(deletions)).alias("key"))
-    roots = connected_components(star_edges(stage(variants), ["key"]))
+    spellings = cells.drop(c.PATIENT).distinct()
+    variants = explode_shared(spellings, F.hash(c.BIRTHDATE, "field"), F.array_distinct(deletions))
+    roots = connected_components(star_edges(stage(variants.select(node, "key")), ["key"]))
 
     entry = F.struct("field", F.substring_index("root", "|", -1))
-    changes = lookup_join(cells, roots, ["node"]).groupBy(c.PATIENT)
+    changes = lookup_join(cells.select(c.PATIENT, "field", node), roots, ["node"]).groupBy(c.PATIENT)
     found = records.join(changes.agg(F.map_from_entries(F.collect_set(entry)).alias("_shared")), c.PATIENT, "left")
     return found.withColumns({name: F.coalesce(F.col("_shared")[name], name) for name in fields}).drop("_shared")
