@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.joins import lookup_join, stack
 from wardline.sources.scratch import stage
 
 
@@ -15,20 +16,39 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return firsts.select(*keys, "_first.*").select(*rows.columns)
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    amount: Column,
+    name: str,
+    lookup: DataFrame | None = None,
+) -> DataFrame:
     """Add the sum of ``amount`` over the key's rows up to and including each one. With an amount of 1, number them.
 
     Keys must not be null, and ``order`` must tell a key's rows apart. The rows are cut into ranges of equal size,
     whatever the sizes of the groups. Each range is summed by itself and offset by the total of the ranges before it.
+
+    Each partition of the result holds neighbouring ranges, so it can be stored in order without another shuffle.
+    ``lookup`` has at most one row per key. Its columns are added as by a left join, without a shuffle of ``rows``.
     """
-    # Range bounds come from a sample, so the cut is written down before two branches rely on it.
-    ranged = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    # Range bounds come from a sample, so the cut is written down before two branches rely on it. Sorted rows compress.
+    cut = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = stage(cut.withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*keys, "_range")
         .agg(F.sum(amount).alias("_amount"))
         .select(*keys, "_range", F.coalesce(F.sum("_amount").over(earlier_ranges), F.lit(0)).alias("_offset"))
     )
-    within_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum(amount).over(within_range)
-    return ranged.join(offsets, [*keys, "_range"]).select(*rows.columns, total.alias(name))
+    if lookup is not None:
+        offsets = lookup_join(stage(offsets), lookup, keys, "left")
+    looked_up = [column for column in offsets.columns if column not in (*keys, "_range", "_offset")]
+
+    # An offset goes ahead of its rows, which read it from there. A join would scatter the keys of a range.
+    is_row = F.col("_offset").isNull()
+    within_range = Window.partitionBy("_range", *keys).orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.first("_offset").over(within_range) + F.sum(F.when(is_row, amount)).over(within_range)
+    added = {name: total, **{column: F.first(column).over(within_range) for column in looked_up}}
+    together = stack([ranged, offsets]).repartitionByRange("_range")
+    return together.withColumns(added).where(is_row).select(*rows.columns, *added)

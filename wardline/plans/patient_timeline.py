@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from wardline import columns as c
 from wardline.functions.logic import present
-from wardline.operators.joins import lookup_join, stack
+from wardline.operators.joins import stack
 from wardline.operators.ordering import running_total
 from wardline.plans.cohort import CohortStages
 from wardline.sources.dataset import Dataset, Source
 from wardline.sources.dictionary import ALLERGIES, ENCOUNTERS, MEDICATIONS, PATIENTS, PROCEDURES
 from wardline.sources.outputs import output_folder, save
-from wardline.sources.scratch import stage
 from wardline.sources.typed import typed
 from wardline.study import OVERDOSE_STUDY, Study
 
@@ -48,16 +47,16 @@ def patient_timeline_store(
     an earlier one. Events without a patient or a time go to ``timeline_quarantine`` with their source and the reason.
     """
     dataset, folder = Dataset.open(spark, source), output_folder(spark, output)
-    events = stage(stack(_events(dataset, event_type) for event_type in EVENT_TYPES).distinct())
+    events = stack(_events(dataset, event_type) for event_type in EVENT_TYPES)
     is_placed = present(c.PATIENT, "event_time")
     reason = F.when(F.col(c.PATIENT).isNull(), "no_patient").otherwise("no_time")
-    save(events.where(~is_placed).withColumn("reason", reason), folder, "timeline_quarantine")
+    save(events.where(~is_placed).distinct().withColumn("reason", reason), folder, "timeline_quarantine")
 
-    placed, visits = events.where(is_placed).drop("source"), CohortStages(dataset, study).visits
+    placed, visits = events.where(is_placed).drop("source").distinct(), CohortStages(dataset, study).visits
     first_days = visits.groupBy(c.PATIENT).agg(F.to_date(F.min(c.START)).alias("index_day"))
-    dated = lookup_join(_numbered(placed), first_days, [c.PATIENT], "left", key_rows=placed)
-    rows = dated.withColumn("days_from_index", F.datediff("day", "index_day").cast("bigint"))
-    shelved = rows.select(*_TYPES, _shelf(F.col(c.PATIENT)).alias("shelf")).orderBy("shelf", c.PATIENT, "event_no")
+    days_from_index = F.datediff(F.to_date("event_time"), "index_day").cast("bigint")
+    rows = _numbered(placed, first_days).withColumn("days_from_index", days_from_index)
+    shelved = rows.select(*_TYPES, "shelf").sortWithinPartitions("shelf", c.PATIENT, "event_no")
     return save(shelved, folder, "patient_timeline", partition_by="shelf").drop("shelf")
 
 
@@ -81,14 +80,13 @@ def _events(dataset: Dataset, event_type: str) -> DataFrame:
     return events.where(present("event_time")) if event_type == "death" else events
 
 
-def _numbered(events: DataFrame) -> DataFrame:
+def _numbered(events: DataFrame, per_patient: DataFrame) -> DataFrame:
+    """Add ``shelf``, ``event_no`` and the patient's columns. The rows come out cut into ranges of shelf and patient."""
     type_rank = F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type"))
-    helpers, order = {"day": F.to_date("event_time"), "type_rank": type_rank}, ["day", "type_rank", "event_time"]
-    for name in (c.ENCOUNTER, "code", "description", "end_time"):
-        helpers[f"no_{name}"] = F.col(name).isNull()
-        order += [f"no_{name}", name]
-    numbered = running_total(events.withColumns(helpers), [c.PATIENT], order, F.lit(1), "event_no")
-    return numbered.select(*events.columns, "day", "event_no")
+    details = map(F.asc_nulls_last, (c.ENCOUNTER, "code", "description", "end_time"))
+    order = [F.to_date("event_time"), type_rank, "event_time", *details]
+    shelved, lookup = (rows.withColumn("shelf", _shelf(F.col(c.PATIENT))) for rows in (events, per_patient))
+    return running_total(shelved, ["shelf", c.PATIENT], order, F.lit(1), "event_no", lookup)
 
 
 def _shelf(patient_id: Column) -> Column:
