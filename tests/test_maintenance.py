@@ -11,6 +11,7 @@ from tests.support import Interrupted, assert_matches_sql, assert_same_rows, sql
 from wardline import Dataset, Study, build_cohort
 from wardline import columns as c
 from wardline.errors import ConfigurationError, ReleaseError
+from wardline.maintenance import refresh
 from wardline.maintenance.backfill import YearlyCohort, cohort_yearly_backfill
 from wardline.maintenance.deliveries import Delivery, monthly_deliveries
 from wardline.maintenance.merge import MergedSource, merge_encounter_updates
@@ -69,6 +70,20 @@ def test_a_lookup_opens_only_its_files_and_a_hot_value_fills_several(spark, outp
     assert len(rare.inputFiles()) == 1 and 3 <= len(hot.inputFiles()) < len(numbers.read().inputFiles())
 
 
+def test_a_lookup_of_many_values_has_a_small_plan_and_finds_them_all(spark, output, capsys):
+    rows = spark.range(60_000).selectExpr("id AS k", "id AS v")
+    numbers = StoredTable(spark, output, rows.schema, ["k"], ["k"])
+    numbers.write_snapshot(rows, "base")
+    wanted = rows.where("k % 3 = 0").select("k")
+    around = numbers.read_around(wanted)
+    around.explain("formatted")
+    assert len(capsys.readouterr().out) < 30_000 and 20_000 <= around.count() < 35_000
+
+    numbers.write_changes(rows.where("k < 12").selectExpr("k", "-v AS v", "k % 2 = 0 AS is_deleted"), "changes")
+    expected = [(3, -3), (9, -9), *((key, key) for key in range(12, 60_000, 3))]
+    assert sorted(numbers.read(wanted).collect()) == sorted(numbers.read_keys(wanted).collect()) == expected
+
+
 def test_merging_is_the_same_split_reversed_and_repeated(spark, messy, output):
     dataset = Dataset.open(spark, messy)
     updates = typed_updates(dataset, MEDICATIONS)
@@ -159,6 +174,32 @@ def test_a_delivery_for_one_patient_opens_a_small_share_of_the_stored_files(spar
     assert cohort.table.history(delivery.label).select(c.PATIENT, c.STOP).collect() == [("p7", None)]
 
 
+def test_a_refresh_leaves_out_patients_whose_updates_lie_outside_the_study(spark, deliver, output, monkeypatch):
+    names, sprain = ("returns", "relabelled", "sprained"), {"reasondescription": "Sprain"}
+    root = deliver(
+        raw_patients=map(patient, names),
+        raw_encounters=[encounter(name, name) for name in names],
+        raw_medications=[medication(name, "2019-01-01") for name in names],
+        encounter_updates=[
+            update(1, 1, encounter("again", "returns", "2020-02-01T00:00Z", "NA")),
+            update(2, 1, encounter("relabelled", "relabelled") | sprain),
+            update(3, 1, encounter("ankle", "sprained") | sprain),
+        ],
+    )
+    dataset = Dataset.open(spark, root)
+    cohort, (delivery,) = LiveCohort(spark, dataset, output), monthly_deliveries(dataset, list(FEEDS))
+    redone, with_features = set(), refresh.with_features
+
+    def note_and_build(visits, pool, medications, study):
+        redone.update(row.patient_id for rows in (pool, medications) for row in rows.collect())
+        return with_features(visits, pool, medications, study)
+
+    monkeypatch.setattr(refresh, "with_features", note_and_build)
+    cohort.apply(delivery)
+    assert redone == {"returns"}
+    assert_same_rows(cohort.table.read().collect(), build_cohort(with_updates(dataset)).collect())
+
+
 @pytest.fixture
 def stages_with(spark, deliver):
     """Stages of one patient with a visit at each of the given times."""

@@ -55,24 +55,28 @@ class MergedSource:
     def merge(self, delivery: Delivery) -> None:
         """Write those of the delivery's updates that are newer than the stored row of their key.
 
-        Each also records the ``FORMER_PATIENT``, that of the row it replaces.
+        Where a row can move between patients, each also records the ``FORMER_PATIENT``, that of the row it replaces.
         """
         if self.table.has(delivery.label):
             return
         key = self.table.keys
         with scratch_scope():
             incoming = stage(latest_per_key(delivery.updates[self.source], key, UPDATE_ID))
-            stored = self.table.read_around(incoming).groupBy(*key)
-            replaced = stored.agg(F.max(LAST_UPDATE).alias(LAST_UPDATE), F.max(c.PATIENT).alias(FORMER_PATIENT))
+            stored = self.table.read_keys(incoming)
+            if c.PATIENT in key:
+                # Only earlier updates matter then, and Parquet's statistics skip the whole extract.
+                stored = stored.where(F.col(LAST_UPDATE).isNotNull())
+            replaced = stored.groupBy(*key).agg(
+                F.max(LAST_UPDATE).alias(LAST_UPDATE), F.max(c.PATIENT).alias(FORMER_PATIENT)
+            )
             is_newer = F.coalesce(F.col(UPDATE_ID) > F.col(LAST_UPDATE), F.lit(True))
             newer = null_safe_join(incoming, replaced, key, "left").where(is_newer).drop(LAST_UPDATE)
             changes = newer.withColumnsRenamed({UPDATE_ID: LAST_UPDATE, IS_DELETED: _REMOVED})
             self.table.write_changes(changes, delivery.label)
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of ``StoredTable.read_around``, with the update that wrote each, if one has."""
-        rows = self.table.read() if around is None else self.table.read_around(around)
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, FORMER_PATIENT)
+        """The current rows, or those of ``StoredTable.read(around)``, with the update that wrote each, if one has."""
+        return self.table.read(around).where(~F.col(_REMOVED)).drop(_REMOVED, FORMER_PATIENT)
 
 
 def _merge_all(dataset: Dataset, source: str, initial: DataFrame, folder: str) -> DataFrame:

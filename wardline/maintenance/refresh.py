@@ -86,8 +86,8 @@ class LiveCohort:
         if not self.table.has(INITIAL_LOAD):
             self.qualifying.write_snapshot(self.sources[ENCOUNTERS].read().where(qualifies(study)), INITIAL_LOAD)
             with scratch_scope():
-                everything = self.qualifying.read(), self.sources[PATIENTS].read(), self.sources[MEDICATIONS].read()
-                self.table.write_snapshot(self._build(*everything), INITIAL_LOAD)
+                pool = self._pool(self.qualifying.read(), self.sources[PATIENTS].read())
+                self.table.write_snapshot(self._build(pool, self.sources[MEDICATIONS].read()), INITIAL_LOAD)
 
     def apply(self, delivery: Delivery) -> None:
         """Merge a delivery into the sources, then insert, update and delete the cohort rows that it changes."""
@@ -97,22 +97,35 @@ class LiveCohort:
         merged = {name: source.table.history(delivery.label) for name, source in self.sources.items()}
         holder = F.explode(F.array_distinct(F.array(c.PATIENT, FORMER_PATIENT))).alias(c.PATIENT)
         holders = merged[ENCOUNTERS].select(holder, c.ENCOUNTER).dropna()
-        self.qualifying.write_changes(self._as_they_stand(holders), delivery.label)
         with scratch_scope():
-            concerned = (merged[PATIENTS], merged[MEDICATIONS], holders)
+            if not self.qualifying.has(delivery.label):
+                self.qualifying.write_changes(self._as_they_stand(holders), delivery.label)
+            concerned = (merged[PATIENTS], merged[MEDICATIONS], self.qualifying.history(delivery.label))
             touched = stage(stack(rows.select(c.PATIENT) for rows in concerned).dropna().distinct())
-            patients = self.sources[PATIENTS].read(touched).join(touched, c.PATIENT, "left_semi")
-            records = self.qualifying.read_around(touched), patients, self.sources[MEDICATIONS].read(touched)
-            rebuilt = self._build(*map_in_parallel(self.spark, stage, records))
-            self.table.write_changes(changes_between(self.table.read(touched), rebuilt, c.VISIT_KEY), delivery.label)
+            tables = self.qualifying, self.sources[PATIENTS], self.table
+            qualifying, patients, stored = map_in_parallel(self.spark, lambda table: stage(table.read(touched)), tables)
+            pool = self._pool(qualifying, patients)
+            in_cohort = stage(index_visits(pool, self.study).select(c.PATIENT).distinct())
+            rebuilt = self._build(pool, stage(self.sources[MEDICATIONS].read(in_cohort).select(*PRESCRIPTION)))
+            self.table.write_changes(changes_between(stored, rebuilt, c.VISIT_KEY), delivery.label)
 
     def _as_they_stand(self, visit_keys: DataFrame) -> DataFrame:
-        """For each key its qualifying encounter, or a removal. A later delivery may already have been merged."""
-        current = self.sources[ENCOUNTERS].read(visit_keys).where(qualifies(self.study))
-        return visit_keys.join(current, c.VISIT_KEY, "left").withColumn(IS_DELETED, F.col(c.START).isNull())
+        """For each key its qualifying encounter, or a removal. A later delivery may already have been merged.
 
-    def _build(self, qualifying: DataFrame, patients: DataFrame, medications: DataFrame) -> DataFrame:
-        """The cohort rows of the given patients."""
-        pool = stage(readmission_pool(qualifying, patients.select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE), self.study))
+        An encounter that neither was in the study nor is now has no row, and so does not have its patient redone.
+        """
+        current = self.sources[ENCOUNTERS].read(visit_keys).where(qualifies(self.study))
+        known = self.qualifying.read_keys(visit_keys).select(*c.VISIT_KEY)
+        standing = current.select(*VISIT).join(visit_keys, c.VISIT_KEY, "left_semi")
+        standing, known = map_in_parallel(self.spark, stage, (standing, known))
+        gone = known.distinct().join(standing, c.VISIT_KEY, "left_anti")
+        return stack([standing, gone]).withColumn(IS_DELETED, F.col(c.START).isNull())
+
+    def _pool(self, qualifying: DataFrame, patients: DataFrame) -> DataFrame:
+        """The readmission pool of the given patients."""
+        return stage(readmission_pool(qualifying, patients.select(c.PATIENT, c.BIRTHDATE, c.DEATHDATE), self.study))
+
+    def _build(self, pool: DataFrame, medications: DataFrame) -> DataFrame:
+        """The cohort rows of the pool's patients."""
         featured = with_features(index_visits(pool, self.study), pool, medications.select(*PRESCRIPTION), self.study)
         return featured.select(*c.RESULT_COLUMNS)

@@ -14,15 +14,16 @@ import json
 import re
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.operators.changes import IS_DELETED, apply_changes, latest_per_key
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import lookup_join, null_safe_join
 from wardline.sources import files
 from wardline.sources.inline import inline_table
 
@@ -30,6 +31,8 @@ from wardline.sources.inline import inline_table
 MAX_LIVE_STEPS = 8
 # Clustered rows are sorted by a hash below this number. It bounds the list of hashes that a lookup collects.
 CLUSTER_HASHES = 2**16
+# Up to this many hashes are listed in a filter, so that Parquet skips pages. Longer lists take seconds to plan.
+MAX_LISTED_HASHES = 256
 
 _STEP, _HASH = "step", "cluster_hash"
 
@@ -97,16 +100,23 @@ class StoredTable:
         ``only`` holds the wanted values of the ``cluster_by`` columns, once each. Files without them are not opened.
         """
         if only is None:
-            return self._current(self.live_steps())
-        return lookup_join(self.read_around(only), only, self.cluster_by, "left_semi").select(*self.columns)
+            return self._current(self.live_steps(), self._rows)
+        wanted = only.select(*self.cluster_by)
+        if self.cluster_by == self.keys:
+            return self._look_up(only, lambda rows: rows.join(wanted, self.keys, "left_semi"))
+        return self._look_up(only, lambda rows: lookup_join(rows, wanted, self.cluster_by, "left_semi"))
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the whole key of any of ``rows``. Null equals null."""
+        wanted = rows.select(*self.keys)
+        return self._look_up(rows, lambda stored: null_safe_join(stored, wanted, self.keys, "left_semi"))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows that share their ``cluster_by`` values with any of ``rows``, and some others.
 
         It spares the join of ``read`` to a caller that joins on those columns anyway.
         """
-        hashes = sorted(row[0] for row in rows.select(self._hash).distinct().collect())
-        return self._current(self.live_steps(), hashes)
+        return self._look_up(rows, lambda stored: stored)
 
     def history(self, label: str) -> DataFrame:
         """The rows that were written under a label, superseded or not."""
@@ -128,7 +138,7 @@ class StoredTable:
         first = MAX_LIVE_STEPS - 1
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        rows = self._changes(live[first:]) if first else self._current(live)
+        rows = self._latest(self._rows(live[first:])) if first else self._current(live, self._rows)
         merged = rows if self.cluster_by else rows.hint("rebalance")
         self._commit(merged, f"compacted-{live[-1].number}", below=live[:first], is_snapshot=first == 0)
 
@@ -155,15 +165,18 @@ class StoredTable:
         ranges = by_file.agg(F.min(_HASH), F.max(_HASH)).collect()
         files.write_text(self.spark, f"{folder}/_ranges.json", json.dumps(ranges))
 
-    def _current(self, live: list[Step], hashes: list[int] | None = None) -> DataFrame:
+    def _look_up(self, wanted: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Steps are narrowed before their changes are applied, so the rest of the table is not brought up to date."""
+        hashes = sorted(wanted.agg(F.collect_set(self._hash)).first()[0])
+        return self._current(self.live_steps(), lambda steps: narrow(self._rows(steps, hashes)))
+
+    def _current(self, live: list[Step], rows_of: Callable[[list[Step]], DataFrame]) -> DataFrame:
         snapshots, changes = ([step for step in live if step.is_snapshot == wanted] for wanted in (True, False))
         if not (self.keys and changes):
-            return self._rows(live, hashes).select(*self.columns)
-        snapshot = self._rows(snapshots, hashes).select(*self.columns)
-        return apply_changes(snapshot, self._changes(changes, hashes), self.keys)
+            return rows_of(live).select(*self.columns)
+        return apply_changes(rows_of(snapshots).select(*self.columns), self._latest(rows_of(changes)), self.keys)
 
-    def _changes(self, steps: list[Step], hashes: list[int] | None = None) -> DataFrame:
-        rows = self._rows(steps, hashes)
+    def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, _STEP) if self.keys else rows
 
     def _rows(self, steps: list[Step], hashes: list[int] | None = None) -> DataFrame:
@@ -171,7 +184,7 @@ class StoredTable:
         if not paths:
             return inline_table(self.spark, [], self._stored_schema.toDDL())
         rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        return rows if hashes is None else rows.where(f"{_HASH} IN ({', '.join(map(str, hashes))})")
+        return rows if hashes is None else rows.where(_has_hash_among(hashes))
 
     def _paths(self, step: Step, hashes: list[int] | None) -> list[str]:
         folder = self._folder(step)
@@ -201,3 +214,12 @@ class StoredTable:
 
     def _folder(self, step: Step) -> str:
         return f"{self.path}/step-{step.number:08d}-{step.attempt}"
+
+
+def _has_hash_among(hashes: list[int]) -> Column:
+    """A filter of bounded size: a short list, or else one bit per possible hash."""
+    if len(hashes) <= MAX_LISTED_HASHES:
+        return F.expr(f"{_HASH} IN ({', '.join(map(str, hashes))})")
+    bits = np.packbits(np.isin(np.arange(CLUSTER_HASHES), hashes), bitorder="little")
+    words = F.from_json(F.lit(json.dumps(bits.view("<i8").tolist())), "array<bigint>")
+    return F.bit_get(words[F.shiftright(_HASH, 6)], F.col(_HASH) % 64) == 1
